@@ -85,7 +85,7 @@ def retention_cohorts(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def active_customer_estimates(orders: DataFrame, customers: DataFrame, days: int = 30, precision: int = 14) -> DataFrame:
+def active_customers(orders: DataFrame, customers: DataFrame, days: int = 30, precision: int = 14) -> DataFrame:
     """Estimated distinct customers per industry and date, and over the `days` up to that date.
 
     Each day becomes one HyperLogLog sketch of 2 ** precision buckets (standard error 0.8% at 14). The

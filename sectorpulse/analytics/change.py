@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from sectorpulse.analytics.membership import sum_by_industry, with_industry
 from sectorpulse.analytics.periods import BASELINE_DAYS, Periods
 from sectorpulse.functions.numbers import is_finite, magnitude, relative_change
+from sectorpulse.functions.times import DAY, MICROSECOND, micros_between, moment
 from sectorpulse.operators.dedup import lines_once, once
+from sectorpulse.operators.joins import skew_safe_join
 from sectorpulse.operators.ranking import top_k
 from sectorpulse.storage.scratch import materialize
 
@@ -67,16 +69,18 @@ def inclusive_change(orders: DataFrame, customers: DataFrame, as_of: datetime |
 
 def revenue_change(orders: DataFrame, customers: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Revenue and order count of the last 24 hours against their daily average. Falling silent gives -1."""
-    daily_revenue, daily_orders = F.col("baseline_total") / BASELINE_DAYS, F.col("baseline_count") / BASELINE_DAYS
-    return _amount_totals(orders, customers, Periods.of(orders, as_of)).select(
-        "industry",
-        F.col("recent_total").alias("recent_revenue"),
-        daily_revenue.alias("daily_revenue"),
-        relative_change("recent_total", daily_revenue).alias("revenue_change"),
-        F.col("recent_count").alias("recent_orders"),
-        daily_orders.alias("daily_orders"),
-        relative_change("recent_count", daily_orders).alias("orders_change"),
-    )
+    return _against_daily_average(_amount_totals(orders, customers, Periods.of(orders, as_of)), BASELINE_DAYS)
+
+
+def weekday_change(orders: DataFrame, customers: DataFrame, as_of: datetime | None = None, weeks: int = 4) -> DataFrame:
+    """Like `revenue_change`, but against the same 24 hours of the past `weeks`.
+
+    Orders follow the week, so against an average day every Sunday looks like a slump and every Tuesday like a boom.
+    """
+    periods = Periods.of(orders, as_of, baseline_days=7 * weeks)
+    days_back = F.floor(micros_between("ordered_at", moment(periods.as_of)) / (DAY // MICROSECOND))
+    totals = _amount_totals(orders.where(days_back.isin([7 * week for week in range(weeks + 1)])), customers, periods)
+    return _against_daily_average(totals, weeks)
 
 
 def line_price_change(orders: DataFrame, customers: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -114,7 +118,7 @@ def change_contributors(
         .where((F.col("recent_orders") > 0) & (F.col("baseline_orders") > 0))
     )
     contribution = F.col("recent_amount") / F.col("recent_orders") - F.col("baseline_amount") / F.col("baseline_orders")
-    contributions = members.join(industries, "industry").withColumn("contribution", contribution)
+    contributions = skew_safe_join(members, industries, ["industry"]).withColumn("contribution", contribution)
     return top_k(contributions, k, [magnitude("contribution").desc(), "customer_id"], per=["industry"]).select(
         "industry", "rank_no", "customer_id", "recent_amount", "baseline_amount", "contribution"
     )
@@ -143,5 +147,18 @@ def price_volume_effects(orders: DataFrame, customers: DataFrame, as_of: datetim
     )
 
 
+def _against_daily_average(totals: DataFrame, baseline_days: int) -> DataFrame:
+    daily_revenue, daily_orders = F.col("baseline_total") / baseline_days, F.col("baseline_count") / baseline_days
+    return totals.select(
+        "industry",
+        F.col("recent_total").alias("recent_revenue"),
+        daily_revenue.alias("daily_revenue"),
+        relative_change("recent_total", daily_revenue).alias("revenue_change"),
+        F.col("recent_count").alias("recent_orders"),
+        daily_orders.alias("daily_orders"),
+        relative_change("recent_count", daily_orders).alias("orders_change"),
+    )
+
+
 def _amount_totals(orders: DataFrame, customers: DataFrame, periods: Periods) -> DataFrame:
     return sum_by_industry(amounts_in(orders, periods), customers, periods.split(count=F.lit(1), total="amount"))

@@ -9,6 +9,7 @@ from sectorpulse.analytics.periods import Periods
 from sectorpulse.functions.numbers import total
 from sectorpulse.functions.orders import is_measurable
 from sectorpulse.operators.dedup import lines_once, once
+from sectorpulse.operators.joins import KeyFilter
 from sectorpulse.operators.set_similarity import similar_sets
 from sectorpulse.storage.scratch import materialize
 
@@ -71,9 +72,9 @@ def heavy_pairs(orders: DataFrame, min_share: float = 0.001) -> DataFrame:
         .agg(total("lines").alias("lines"))
     )
     total_lines = F.lit(per_customer.agg(total("lines")).first()[0]).cast("bigint")
-    heavy = materialize(per_customer.where(F.try_divide("lines", total_lines) >= min_share))
+    of_heavy_customers = KeyFilter(per_customer.where(F.try_divide("lines", total_lines) >= min_share), ["customer_id"])
     return (
-        _line_counts(orders.join(heavy, "customer_id", "left_semi"))
+        _line_counts(of_heavy_customers(orders))
         .where(F.try_divide("count", total_lines) >= min_share)
         .select("customer_id", "product_id", F.col("count").alias("estimated_lines"), total_lines.alias("total_lines"))
     )

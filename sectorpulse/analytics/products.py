@@ -20,9 +20,10 @@ def list_prices(products: DataFrame) -> DataFrame:
 
 def priced_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
     """One row per order line, numbered from 1, with its value and its product's name and list price."""
-    lines = once(orders).select("order_id", "customer_id", "ordered_at", F.posexplode("order_lines").alias("at", "line"))
     return (
-        lines.select("*", "line.*")
+        once(orders)
+        .select("order_id", "customer_id", "ordered_at", F.posexplode("order_lines").alias("at", "line"))
+        .select("*", "line.*")
         .join(list_prices(products), "product_id", "left")
         .select(
             "order_id",

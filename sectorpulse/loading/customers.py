@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorpulse.functions.text import is_filled, joined_industries, or_empty, split_industries, trimmed
-from sectorpulse.functions.times import DAY, period_no
 from sectorpulse.loading.rejects import accepted, reject_where, set_aside
 from sectorpulse.operators.dedup import first_per_key, last_per_key
-from sectorpulse.operators.ordered import with_previous, with_running
+from sectorpulse.operators.ordered import version_history
 from sectorpulse.schemas import CUSTOMER_FIELDS, RAW_POSITION
-from sectorpulse.storage.scratch import materialize
 from sectorpulse.storage.versions import VersionedTable
 from sectorpulse.storage.warehouse import Warehouse
 
@@ -63,21 +61,8 @@ def industry_history(raw: DataFrame) -> DataFrame:
     A return to an earlier set starts a new version. Reordering or repeating industries does not.
     """
     industries = joined_industries(F.sort_array("specialized_industries"))
-    records = cleanse(accepted(check_ids(raw))).select(
-        "customer_id", F.col("landed_at").alias("valid_from"), "record_id", industries.alias("industries")
-    )
-    states = last_per_key(records, ["customer_id", "valid_from"], ["record_id"]).drop("record_id")
-
-    day = period_no("valid_from", DAY)
-    forward = {"keys": ["customer_id"], "slice_no": day, "order": ["valid_from"]}
-    backward = {"keys": ["customer_id"], "slice_no": -day, "order": [F.desc("valid_from")]}
-    is_change = ~F.col("industries").eqNullSafe(F.col("previous.industries"))
-    starts = materialize(with_previous(states, carry=["industries"], **forward).where(is_change).drop("previous"))
-    numbered = with_running(starts, "earlier_versions", F.sum, F.lit(1), **forward)
-    version_no = (F.zeroifnull("earlier_versions") + 1).cast("int")
-    return with_running(numbered, "valid_to", F.min, F.col("valid_from"), **backward).select(
-        "customer_id", version_no.alias("version_no"), "industries", "valid_from", "valid_to"
-    )
+    records = cleanse(accepted(check_ids(raw))).withColumn("industries", industries)
+    return version_history(records, "industries", key="customer_id", since="landed_at", tie_break="record_id")
 
 
 def rebuild_industry_history(warehouse: Warehouse, raw: DataFrame) -> DataFrame:

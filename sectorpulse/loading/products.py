@@ -7,7 +7,9 @@ from sectorpulse.functions.numbers import parse_decimal
 from sectorpulse.functions.text import is_filled
 from sectorpulse.loading.rejects import accepted, reject_where, rejected
 from sectorpulse.operators.dedup import last_per_key
+from sectorpulse.operators.ordered import version_history
 from sectorpulse.schemas import PRODUCT_FIELDS, RAW_POSITION
+from sectorpulse.storage.versions import VersionedTable
 from sectorpulse.storage.warehouse import Warehouse
 
 
@@ -32,6 +34,15 @@ def product_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def rebuild_price_history(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """Store the periods in which each product had one list price, and return the table."""
+    schema = "product_id string, version_no int, price double, valid_from timestamp_ntz, valid_to timestamp_ntz"
+    table = VersionedTable(warehouse.cleansed / "product_price_history", schema, ["product_id", "version_no"])
+    prices = valid_prices(raw)
+    table.replace(version_history(prices, "price", key="product_id", since="landed_at", tie_break="record_id"))
+    return table.read()
+
+
 def _checked(raw: DataFrame) -> DataFrame:
     identified = reject_where(raw, ~is_filled("product_id"), "no_product_id")
     return reject_where(identified, parse_decimal("price").isNull(), "bad_price")

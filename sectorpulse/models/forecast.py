@@ -67,7 +67,8 @@ def backtest_last_week(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return (
         forecast(daily, now and now.date() - 7 * DAY)
         .join(daily, ["industry", "order_date"], "left")
-        .select("industry", "order_date", F.zeroifnull("orders").alias("actual_orders"), "flat_orders", "predicted_orders")
+        .withColumn("actual_orders", F.zeroifnull("orders"))
+        .select("industry", "order_date", "actual_orders", "flat_orders", "predicted_orders")
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorpulse.functions.numbers import is_finite
@@ -13,10 +13,10 @@ from sectorpulse.storage.scratch import materialize
 FIGURES = ("order_count", "avg_amount", "avg_lines")
 
 
-def segment_customers(orders: DataFrame, segments: int = 5, starts: int = 2) -> DataFrame:
+def segment_customers(orders: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Each customer's `FIGURES` and its k-means segment on their standardized logarithms.
 
-    The best of several `starts` is kept. Segments are numbered from the least to the most frequent buyers.
+    Segments are numbered from the least to the most frequent buyers.
     """
     usable = orders.where(F.col("customer_id").isNotNull() & is_finite("amount") & (F.col("amount") > 0))
     figures = materialize(
@@ -25,19 +25,14 @@ def segment_customers(orders: DataFrame, segments: int = 5, starts: int = 2) ->
         .groupBy("customer_id")
         .agg(F.count("*").alias("order_count"), F.avg("amount").alias("avg_amount"), F.avg("lines").alias("avg_lines"))
     )
-    if figures.isEmpty():
+    logarithms = [F.log(name) for name in FIGURES]
+    moments = figures.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logarithms)).first()
+    if not any(deviation for _, deviation in moments):
         return figures.withColumn("segment_no", F.lit(0))
 
-    points = figures.withColumn("features", _standardized(figures))
-    fits = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points) for seed in range(starts))
-    model = min(fits, key=lambda fit: fit.summary.trainingCost)
+    scaled = [(value - mean) / (deviation or 1.0) for value, (mean, deviation) in zip(logarithms, moments)]
+    points = figures.withColumn("features", array_to_vector(F.array(*scaled)))
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(*figures.columns, numbers[F.col("prediction")].alias("segment_no"))
-
-
-def _standardized(figures: DataFrame) -> Column:
-    logarithms = [F.log(name) for name in FIGURES]
-    moments = figures.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logarithms)).first()
-    scaled = [(value - mean) / (deviation or 1.0) for value, (mean, deviation) in zip(logarithms, moments)]
-    return array_to_vector(F.array(*scaled))

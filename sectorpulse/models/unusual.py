@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from sectorpulse.analytics.membership import with_industry
 from sectorpulse.analytics.products import list_prices
 from sectorpulse.functions.numbers import finite
-from sectorpulse.functions.text import or_empty
 from sectorpulse.operators.dedup import lines_once
+from sectorpulse.operators.joins import skew_safe_join
 from sectorpulse.storage.scratch import materialize
 
 ASPECTS = ("mix", "volume", "price")
@@ -26,7 +26,7 @@ def score_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -
     Each score is in standard deviations above the mean order, and 0 for anything below that.
     """
     items = materialize(
-        lines_once(orders, ["product_id", "volume", "price"], or_empty("customer_id").alias("customer_id"))
+        lines_once(orders, ["product_id", "volume", "price"], "customer_id")
         .dropna(subset="product_id")
         .groupBy("order_id", "customer_id", "product_id")
         .agg(F.avg("volume").alias("volume"), F.avg(F.asinh(finite("price"))).alias("log_price"))
@@ -34,30 +34,43 @@ def score_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -
     item_count, volume_mean, volume_variance = items.agg(F.count("*"), F.avg("volume"), F.var_pop("volume")).first()
     product_norms = materialize(
         items.groupBy("product_id")
-        .agg((F.count("*") / max(item_count, 1)).alias("share"), F.percentile_approx("log_price", 0.5, 100).alias("usual"))
+        .agg(
+            F.try_divide(F.count("*"), F.lit(item_count)).alias("share"),
+            F.percentile_approx("log_price", 0.5, 100).alias("usual"),
+        )
         .join(list_prices(products).select("product_id", F.asinh("list_price").alias("listed")), "product_id", "left")
     )
     price_distance = F.least(F.abs(F.col("log_price") - F.col("usual")), F.abs(F.col("log_price") - F.col("listed")))
     expected_share = (F.coalesce("industry_share", "share") + F.col("share")) / 2
+    other_times = F.zeroifnull(F.col("times_bought") - 1)
     per_order = (
-        items.join(_habits(items, customers), ["customer_id", "product_id"])
+        items.join(_habits(items, customers), ["customer_id", "product_id"], "left")
         .join(product_norms, "product_id")
         .groupBy("order_id", "customer_id")
         .agg(
             F.count("*").alias("size"),
-            F.avg(F.log(F.col("times_bought") - 1 + PRIOR_ITEMS * expected_share)).alias("log_familiarity"),
+            F.avg(F.log(other_times + PRIOR_ITEMS * expected_share)).alias("log_familiarity"),
             F.min("volume").alias("least_volume"),
             F.max("volume").alias("greatest_volume"),
             F.max(price_distance).alias("price"),
         )
     )
-    usual_volume = F.col("volume_mean")
+    customer_norms = materialize(
+        items.groupBy("customer_id").agg(
+            F.count("*").alias("items_bought"),
+            F.count("volume").alias("volumes"),
+            F.avg("volume").alias("volume_mean"),
+            F.var_pop("volume").alias("volume_variance"),
+        )
+    )
+    other_items = F.zeroifnull(F.col("items_bought") - F.col("size"))
+    usual_volume = _blended("volume_mean", volume_mean)
     volume_distance = F.greatest(F.col("greatest_volume") - usual_volume, usual_volume - F.col("least_volume"))
-    measured = per_order.join(_customer_norms(items, volume_mean, volume_variance), "customer_id").select(
+    measured = skew_safe_join(per_order, customer_norms, ["customer_id"], "left").select(
         "order_id",
-        F.nullif("customer_id", F.lit("")).alias("customer_id"),
-        (F.log(F.col("items_bought") - F.col("size") + PRIOR_ITEMS) - F.col("log_familiarity")).alias("mix"),
-        F.try_divide(volume_distance, F.sqrt("volume_variance")).alias("volume"),
+        "customer_id",
+        (F.log(other_items + PRIOR_ITEMS) - F.col("log_familiarity")).alias("mix"),
+        F.try_divide(volume_distance, F.sqrt(_blended("volume_variance", volume_variance))).alias("volume"),
         "price",
     )
     return _combined(materialize(measured))
@@ -79,18 +92,10 @@ def _habits(items: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def _customer_norms(items: DataFrame, volume_mean: float | None, volume_variance: float | None) -> DataFrame:
-    def blended(own: Column, overall: float | None) -> Column:
-        evidence = F.count("volume")
-        return (evidence * F.zeroifnull(own) + PRIOR_ITEMS * (overall or 0.0)) / (evidence + PRIOR_ITEMS)
-
-    return materialize(
-        items.groupBy("customer_id").agg(
-            F.count("*").alias("items_bought"),
-            blended(F.avg("volume"), volume_mean).alias("volume_mean"),
-            blended(F.var_pop("volume"), volume_variance).alias("volume_variance"),
-        )
-    )
+def _blended(own: str, overall: float | None) -> Column:
+    """A figure of the customer's volumes, drawn towards the overall one the fewer volumes stand behind it."""
+    evidence = F.zeroifnull("volumes")
+    return (evidence * F.zeroifnull(own) + PRIOR_ITEMS * (overall or 0.0)) / (evidence + PRIOR_ITEMS)
 
 
 def _combined(measured: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorpulse.operators.joins import skew_safe_join
 from sectorpulse.storage.scratch import materialize, staged
 
 # Keeps a value that lies exactly on the limit from being lost to rounding.
@@ -25,7 +26,7 @@ def sigma_clip(rows: DataFrame, value: str, *, key: str, deviations: float) -> D
         state = materialize(_measure(unclipped, value, [key], deviations).withColumn("size", F.col("kept")))
         while not (unsettled := state.where("has_outliers")).isEmpty():
             limits = unsettled.select(key, "size", "low", "high", (F.col("passes") + 1).alias("passes"))
-            inside = values.join(limits, key).where(F.col(value).between(F.col("low"), F.col("high")))
+            inside = skew_safe_join(values, limits, [key]).where(F.col(value).between(F.col("low"), F.col("high")))
             narrowed = _measure(inside, value, [key, "size"], deviations)
             state = materialize(state.where(~F.col("has_outliers")).unionByName(narrowed))
     return state.select(key, "kept", (F.col("size") - F.col("kept")).alias("removed"), "mean", "greatest", "passes")
@@ -36,10 +37,14 @@ def _measure(kept: DataFrame, value: str, keys: list[str], deviations: float) ->
     reach = F.stddev_pop(value) * (deviations * _SLACK)
     low = F.greatest("low", F.nanvl(mean - reach, "low"))
     high = F.least("high", F.nanvl(mean + reach, "high"))
-    return kept.groupBy(*keys, "passes", "low", "high").agg(
-        F.count("*").alias("kept"),
-        mean.alias("mean"),
-        greatest.alias("greatest"),
-        F.struct(low.alias("low"), high.alias("high")).alias("next"),
-        ((least < greatest) & ((least < low) | (greatest > high))).alias("has_outliers"),
-    ).select(*keys, "passes", "kept", "mean", "greatest", "has_outliers", "next.*")
+    return (
+        kept.groupBy(*keys, "passes", "low", "high")
+        .agg(
+            F.count("*").alias("kept"),
+            mean.alias("mean"),
+            greatest.alias("greatest"),
+            F.struct(low.alias("low"), high.alias("high")).alias("next"),
+            ((least < greatest) & ((least < low) | (greatest > high))).alias("has_outliers"),
+        )
+        .select(*keys, "passes", "kept", "mean", "greatest", "has_outliers", "next.*")
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorpulse.operators.partitioning import join_aggregate
+from sectorpulse.operators.joins import skew_safe_join
 from sectorpulse.storage.scratch import materialize
 
 
@@ -23,8 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.min("end")["id"].alias("name"))
         )
-        renamed = edges.join(names.toDF("a", "new_a"), "a").join(names.toDF("b", "new_b"), "b")
-        edges = materialize(_simplified(renamed.select("new_a", "new_b").toDF("a", "b")))
+        for end in "ab":
+            edges = skew_safe_join(edges, names.toDF(end, f"new_{end}"), [end])
+        edges = materialize(_simplified(edges.select("new_a", "new_b").toDF("a", "b")))
         renamings.append(names)
 
     final = edges.toDF("node", "name")
@@ -33,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         final = followed.select("node", F.coalesce("later_name", "name").alias("name"))
     final = materialize(final)
     least = final.groupBy("name").agg(F.min("node").alias("component"))
-    return join_aggregate(final, least, ["name"]).select("node", "component")
+    return skew_safe_join(final, least, ["name"]).select("node", "component")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ def once(orders: DataFrame, *columns: ColumnOrName) -> DataFrame:
 def lines_once(orders: DataFrame, fields: Sequence[str], *columns: ColumnOrName) -> DataFrame:
     """One row per line of each distinct order: order_id, the order's `columns` and the line's `fields`."""
     lists = [F.col("order_lines")[name].alias(name) for name in fields]
-    zipped = once(orders, *columns, *lists).withColumn("_lines", F.arrays_zip(*fields)).drop(*fields)
+    narrow = once(orders.select("order_id", *columns, *lists))
+    zipped = narrow.withColumn("_lines", F.arrays_zip(*fields)).drop(*fields)
     return zipped.select("*", F.inline("_lines")).drop("_lines")
 
 

@@ -62,7 +62,7 @@ def _split(members: DataFrame, max_edits: int) -> DataFrame:
     `rest` is the part of the text that is not matched yet, and `width` the length of an indexed text's rest.
     """
     segment_no, rest = F.col("segment_no"), F.col("rest")
-    start, end = (F.floor(F.col("width") * number / (max_edits + 1)).cast("int") for number in (segment_no, segment_no + 1))
+    start, end = ((F.col("width") * (segment_no + step) / (max_edits + 1)).cast("int") for step in (0, 1))
     size, place = end - start, F.col("place")
 
     # Some intact segment has at most as many edits before it, and after it, as there are segments there.

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sectorpulse.operators.joins import skew_safe_join
 from sectorpulse.operators.partitioning import scatter
 from sectorpulse.storage.scratch import materialize
 
@@ -54,10 +55,9 @@ def frequent_itemsets(holdings: DataFrame, min_count: int) -> DataFrame:
         )
         if extensions.isEmpty():
             break
+        grown = remainders.select("*", F.posexplode("items").alias("at", "item_a")).withColumn("prefix", longer_prefix)
         remainders = materialize(
-            remainders.select("*", F.posexplode("items").alias("at", "item_a"))
-            .withColumn("prefix", longer_prefix)
-            .join(extensions, "prefix")
+            skew_safe_join(grown, extensions, ["prefix"])
             .withColumn("items", F.array_intersect(_after("items", "at"), "viable"))
             .where(F.size("items") > 1)
             .groupBy("prefix", "items")
@@ -79,18 +79,16 @@ def count_pairs(baskets: DataFrame, sums: Sequence[str], keys: Sequence[str] = (
     Pairs exist only between a generator and the map-side aggregation right behind it. A long list is first cut
     into tiles that go to different tasks, so one row never costs a task more than `tile` squared steps.
     """
-    last_start = F.size("items")
+    size, row_start, column_start = F.size("items"), F.col("row_start"), F.col("column_start")
     tiles = (
-        baskets.where(F.size("items") > 1)
-        .withColumn("row_start", F.explode(F.sequence(F.lit(1), last_start, F.lit(tile))))
-        .withColumn("column_start", F.explode(F.sequence("row_start", last_start, F.lit(tile))))
+        baskets.where(size > 1)
+        .withColumn("row_start", F.explode(F.sequence(F.lit(1), size, F.lit(tile))))
+        .withColumn("column_start", F.explode(F.sequence(row_start, size, F.lit(tile))))
         .select(
             *keys,
             *sums,
-            F.slice("items", F.col("row_start"), tile).alias("rows"),
-            F.when(F.col("column_start") > F.col("row_start"), F.slice("items", F.col("column_start"), tile)).alias(
-                "columns"
-            ),
+            F.slice("items", row_start, tile).alias("rows"),
+            F.when(column_start > row_start, F.slice("items", column_start, tile)).alias("columns"),
         )
     )
     return (

@@ -5,6 +5,7 @@ by time. Rows are sorted within their slice only, and what a slice needs from th
 one summary row.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
@@ -12,8 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorpulse.functions.columns import ColumnOrName
-from sectorpulse.functions.times import HOUR, MICROSECOND, period_no
+from sectorpulse.functions.times import MICROSECOND, period_no
 from sectorpulse.operators.dedup import last_per_key
+from sectorpulse.operators.partitioning import time_slice
+from sectorpulse.storage.scratch import materialize
 
 _EARLIER = (Window.unboundedPreceding, -1)
 
@@ -58,16 +61,27 @@ def with_previous(
     return with_running(rows, "previous", F.max, F.struct(*order, *carry), keys=keys, slice_no=slice_no, order=order)
 
 
+def version_history(records: DataFrame, value: str, *, key: str, since: str, tie_break: str) -> DataFrame:
+    """The periods in which each key had one non-null `value`: version_no from 1, valid_from and valid_to.
+
+    Of a key's records with the same time `since`, the last by `tie_break` counts. The last period has no end.
+    """
+    current = last_per_key(records.select(key, since, tie_break, value), [key, since], [tie_break])
+    states = current.select(key, F.col(since).alias("valid_from"), value)
+    slice_no = period_no("valid_from", time_slice(records.sparkSession))
+    forward = {"keys": [key], "slice_no": slice_no, "order": ["valid_from"]}
+    backward = {"keys": [key], "slice_no": -slice_no, "order": [F.desc("valid_from")]}
+
+    is_change = ~F.col(value).eqNullSafe(F.col("previous")[value])
+    starts = materialize(with_previous(states, carry=[value], **forward).where(is_change).drop("previous"))
+    counted = with_running(starts, "earlier", F.sum, F.lit(1), **forward)
+    return with_running(counted, "valid_to", F.min, F.col("valid_from"), **backward).select(
+        key, (F.zeroifnull("earlier") + 1).cast("int").alias("version_no"), value, "valid_from", "valid_to"
+    )
+
+
 def as_of_join(
-    facts: DataFrame,
-    versions: DataFrame,
-    value: str,
-    *,
-    key: str,
-    at: str,
-    since: str,
-    tie_break: str,
-    slice_length: timedelta = HOUR,
+    facts: DataFrame, versions: DataFrame, value: str, *, key: str, at: str, since: str, tie_break: str
 ) -> DataFrame:
     """Give each fact the `value` of its key's last version with `since` at or before `at`, else null.
 
@@ -81,7 +95,7 @@ def as_of_join(
         F.max,
         F.col("_version"),
         keys=[key],
-        slice_no=period_no(at, slice_length),
+        slice_no=period_no(at, time_slice(facts.sparkSession)),
         order=[at, F.col("_version").isNull()],
     )
     return timeline.where(F.col("_version").isNull()).select(*facts.columns, F.col("_in_force")[value].alias(value))
@@ -103,17 +117,16 @@ def with_overlap(rows: DataFrame, time: str, reach: timedelta, slice_length: tim
     )
 
 
-def with_trailing_totals(
-    rows: DataFrame, value: str, *, key: str, time: str, length: timedelta, slice_length: timedelta = HOUR
-) -> DataFrame:
+def with_trailing_totals(rows: DataFrame, value: str, *, key: str, time: str, length: timedelta) -> DataFrame:
     """Add `trailing_count` and `trailing_sum` of `value` over the key's rows in [time - length, time).
 
     That range is the end of one slice, a run of whole slices, and the start of the row's own. The three
     parts are added; nothing is subtracted, so a huge value leaves no rounding error once it has expired.
     """
-    slices, remainder = divmod(length, slice_length)
-    if remainder or slices < 2:
-        raise ValueError("The length must be a multiple of at least two slices.")
+    slice_length = math.gcd(length // MICROSECOND, time_slice(rows.sparkSession) // MICROSECOND) * MICROSECOND
+    if slice_length == length:
+        slice_length /= 2
+    slices = length // slice_length
     tick = period_no(time, MICROSECOND)
     own = rows.withColumns(
         {"_slice": period_no(time, slice_length), "_tick": tick, "_count": F.lit(1), "_sum": F.col(value)}

@@ -1,10 +1,11 @@
 """Keeping work spread over the cluster where Spark's size estimates would not."""
 
-from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sectorpulse.functions.columns import ColumnOrName
+from sectorpulse.functions.times import DAY, HOUR
 
 
 def scatter(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
@@ -12,21 +13,22 @@ def scatter(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
 
     The partition count is explicit so that adaptive execution does not merge the partitions by their bytes.
     """
-    spark = rows.sparkSession
-    width = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(width, *keys)
+    return rows.repartition(_shuffle_width(rows.sparkSession), *keys)
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of fewer splits than there are cores before costly parsing. Large scans pass as they are."""
+    """Spread a small scan before costly parsing, as its few row groups would leave most cores idle.
+
+    A scan with plenty of splits passes as it is.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.isStreaming or scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if scan.isStreaming or scan.rdd.getNumPartitions() > 2 * cores else scan.repartition(cores)
 
 
-def join_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` with an aggregate over the same `keys`, in a plan where Spark can split a hot key.
+def time_slice(spark: SparkSession) -> timedelta:
+    """The longest slice, down to an hour, that spreads a month of one key's rows over all shuffle partitions."""
+    return next((length for length in (DAY, 6 * HOUR) if 30 * DAY / length >= _shuffle_width(spark)), HOUR)
 
-    Adaptive execution splits skewed partitions only if both sides come straight from a shuffle. An aggregate
-    that is already partitioned by the keys would prevent that, so its partitioning is given up.
-    """
-    return rows.join(aggregate.hint("rebalance"), list(keys), how)
+
+def _shuffle_width(spark: SparkSession) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

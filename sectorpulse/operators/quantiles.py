@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sectorpulse.operators.joins import skew_safe_join
 from sectorpulse.storage.scratch import materialize
 
 
@@ -36,7 +37,7 @@ def exact_quantiles(
     ascending = Window.partitionBy(*keys, "percent").orderBy(F.asc_nulls_first("_inside"))
     scaled_position, target = F.col("_position") * 100, F.col("_size") * F.col("percent")
     return (
-        rows.join(materialize(sketches), list(keys))
+        skew_safe_join(rows, materialize(sketches), keys)
         .select(*keys, value, "_size", F.inline(F.array(*brackets)))
         .where(as_double <= F.col("_high"))
         .groupBy(*keys, "percent", "_size", F.when(as_double >= F.col("_low"), F.col(value)).alias("_inside"))

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorpulse.operators.partitioning import scatter
@@ -10,7 +10,7 @@ from sectorpulse.storage.scratch import materialize
 
 
 def similar_sets(
-    holdings: DataFrame, *, threshold: float, min_size: int = 1, recall: float = 0.98, crowd: int = 500
+    holdings: DataFrame, *, threshold: float, min_size: int = 1, recall: float = 0.99, crowd: int = 500
 ) -> DataFrame:
     """owner_a < owner_b, the items `shared` and their `similarity`, for (`owner`, `item`) rows.
 
@@ -45,7 +45,8 @@ def similar_sets(
         .join(owners.toDF("set_a", "one"), "set_a")
         .join(owners.toDF("set_b", "other"), "set_b")
         .where((F.col("set_a") != F.col("set_b")) | (F.col("one") < F.col("other")))
-        .select(F.least("one", "other").alias("owner_a"), F.greatest("one", "other").alias("owner_b"), "shared", "similarity")
+        .withColumns({"owner_a": F.least("one", "other"), "owner_b": F.greatest("one", "other")})
+        .select("owner_a", "owner_b", "shared", "similarity")
     )
 
 
@@ -67,13 +68,15 @@ def _owned_sets(holdings: DataFrame, min_size: int) -> DataFrame:
 
 
 def _banded(sets: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
-    def least_hash(row: int) -> Column:
-        seed = F.col("band") * rows_per_band + row
-        return F.array_min(F.transform("items", lambda item: F.xxhash64(item, seed)))
-
-    banded = scatter(sets, "set_id").withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-    bucket = F.xxhash64(*map(least_hash, range(rows_per_band)))
-    return materialize(banded.select(bucket.alias("bucket"), "set_id", F.size("items").alias("size")))
+    least_hashes = [F.min(F.xxhash64("item", F.col("band") * rows_per_band + row)) for row in range(rows_per_band)]
+    return materialize(
+        scatter(sets, "set_id")
+        .select("set_id", F.size("items").alias("size"), F.explode("items").alias("item"))
+        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+        .groupBy("set_id", "size", "band")
+        .agg(F.xxhash64(*least_hashes).alias("bucket"))
+        .select("bucket", "set_id", "size")
+    )
 
 
 def _split_crowds(members: DataFrame, sets: DataFrame, threshold: float, crowd: int) -> DataFrame:

@@ -4,10 +4,35 @@ A plan that stores something takes the warehouse as a third argument, and works
 Where SQL can state a plan's result, `sql/<plan>.sql` does so for DuckDB, as an independent check.
 """
 
+import inspect
+from collections.abc import Callable
 from importlib.resources import files
 
+from pyspark.sql import DataFrame
+
+from sectorpulse.plans import industries, loading, models, quality, sales, streams
+
+_SQL = files(__name__) / "sql"
+
+
+def all_plans() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    return {
+        name: plan
+        for module in (loading, streams, industries, sales, quality, models)
+        for name, plan in vars(module).items()
+        if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def has_expected_sql(plan: str) -> bool:
+    return (_SQL / f"{plan}.sql").is_file()
+
 
 def expected_sql(plan: str) -> str:
     """One DuckDB statement for the result of `plan`, over views named like the snapshot's tables."""
-    shared, query = ((files(__name__) / "sql" / f"{name}.sql").read_text("utf-8") for name in ("shared_steps", plan))
-    return f"{shared}\nSELECT * FROM (\n{query})"
+    return with_shared_steps((_SQL / f"{plan}.sql").read_text("utf-8"))
+
+
+def with_shared_steps(query: str) -> str:
+    return f"{(_SQL / 'shared_steps.sql').read_text('utf-8')}SELECT * FROM (\n{query})"

@@ -32,6 +32,12 @@ def industry_revenue_change(spark: SparkSession, folder: str, as_of: datetime |
     return change.revenue_change(tables["live_orders"], tables["customer_master"], as_of)
 
 
+def industry_weekday_change(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
+    """Each industry's revenue and orders of the last 24 hours against the same hours of the past four weeks."""
+    tables = Snapshot(spark, folder)
+    return change.weekday_change(tables["live_orders"], tables["customer_master"], as_of)
+
+
 def industry_line_price_change(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """The change in the mean unit price on each industry's order lines."""
     tables = Snapshot(spark, folder)
@@ -125,4 +131,4 @@ def industry_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 def approx_industry_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated ordering customers per industry, on each day and in the 30 days up to it."""
     tables = Snapshot(spark, folder)
-    return audience.active_customer_estimates(tables["live_orders"], tables["customer_master"])
+    return audience.active_customers(tables["live_orders"], tables["customer_master"])

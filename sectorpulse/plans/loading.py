@@ -87,6 +87,12 @@ def customer_industry_history(spark: SparkSession, folder: str, warehouse: Wareh
     return customers.rebuild_industry_history(warehouse, Snapshot(spark, folder)["raw_customers"])
 
 
+def product_price_history(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store which list price each product had from when to when, and return that table."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    return products.rebuild_price_history(warehouse, Snapshot(spark, folder)["raw_products"])
+
+
 def backfill_orders_from_history(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Add the history files' orders to the curated table, and list its orders with their origin."""
     tables, warehouse = Snapshot(spark, folder), warehouse or Warehouse.temporary(spark)

@@ -18,7 +18,7 @@ def forecast_industry_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_customer_industry(spark: SparkSession, folder: str) -> DataFrame:
-    """Every buying customer's industry, judged by its purchases alone."""
+    """Every buying customer's industry, told from its purchases alone."""
     tables = Snapshot(spark, folder)
     return affinity.predict_industries(tables["live_orders"], tables["customer_master"])
 

@@ -116,3 +116,8 @@ def message_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def order_redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
     """Orders that the broker delivered more than once."""
     return feed.redeliveries(Snapshot(spark, folder)["order_messages"])
+
+
+def message_outcomes_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each day's messages bring a new order, repeat one, or are invalid."""
+    return feed.message_outcomes(Snapshot(spark, folder)["order_messages"])

@@ -114,7 +114,8 @@ parsed AS (
                json_extract(doc, '$.order_lines[*]'),
                lambda line: {
                    'named': coalesce(json_type(line, 'product_id') = 'VARCHAR', false),
-                   'volume': CASE WHEN json_type(line, 'volume') <> 'VARCHAR' OR (line ->> 'volume') ~ ' *[+-]?\d+ *'
+                   'volume': CASE WHEN json_type(line, 'volume') <> 'VARCHAR'
+                                       OR regexp_full_match(line ->> 'volume', ' *[+-]?\d+ *')
                                   THEN try_cast(trunc(try_cast(line ->> 'volume' AS DOUBLE)) AS INT) END,
                    'price': try_cast(line ->> 'price' AS DOUBLE)}) END AS entries
     FROM documents

@@ -8,7 +8,7 @@ from sectorpulse.functions.text import INDUSTRY_SEPARATOR, is_filled, name_key,
 from sectorpulse.operators.components import connected_components
 from sectorpulse.operators.dedup import once
 from sectorpulse.operators.edit_distance import similar_texts
-from sectorpulse.operators.partitioning import join_aggregate
+from sectorpulse.operators.joins import skew_safe_join
 from sectorpulse.storage.scratch import materialize
 
 
@@ -99,13 +99,13 @@ def identity_groups(raw_customers: DataFrame) -> DataFrame:
     )
     named = records.where(is_filled("name"))
     hubs = named.groupBy("name").agg(F.min("customer_id").alias("hub"), F.count("*").alias("ids"))
-    links = join_aggregate(named, hubs.where(F.col("ids") > 1), ["name"]).select("customer_id", "hub")
+    links = skew_safe_join(named, hubs.where(F.col("ids") > 1), ["name"]).select("customer_id", "hub")
     groups = connected_components(links).toDF("customer_id", "group_id")
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return (
         records.select("customer_id")
         .distinct()
-        .join(join_aggregate(groups, sizes, ["group_id"]), "customer_id", "left")
+        .join(skew_safe_join(groups, sizes, ["group_id"]), "customer_id", "left")
         .select(
             "customer_id",
             F.coalesce("group_id", "customer_id").alias("group_id"),

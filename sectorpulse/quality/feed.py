@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sectorpulse.functions.numbers import total
 from sectorpulse.functions.times import DAY, HOUR, MICROSECOND, MINUTE, floor_to, micros_between, period_no
 from sectorpulse.loading.rejects import accepted
 from sectorpulse.operators.dedup import once
@@ -33,7 +34,7 @@ def orders_per_minute(orders: DataFrame, target: int = TARGET_PER_MINUTE) -> Dat
 
 
 def daily_volume(orders: DataFrame, maximum: int = MAX_PER_DAY) -> DataFrame:
-    """The orders on every date that the feed has run, judged against `maximum` and against the busiest date."""
+    """The orders on every date that the feed has run, set against `maximum` and against the busiest date."""
     arrival = F.to_date("enqueued_at")
     calendar = orders.agg(F.sequence(F.min(arrival), F.max(arrival)).alias("dates"))
     counts = once(orders, F.to_date("ordered_at").alias("order_date")).groupBy("order_date").count()
@@ -113,3 +114,27 @@ def redeliveries(messages: DataFrame) -> DataFrame:
         )
         .where(F.col("delivery_count") > 1)
     )
+
+
+def message_outcomes(messages: DataFrame) -> DataFrame:
+    """Per day of arrival, what becomes of the messages: each brings a new order, repeats one, or is invalid."""
+    is_valid = F.isnull("reason")
+    deliveries = materialize(
+        decode_messages(messages)
+        .groupBy(F.to_date("enqueued_at").alias("arrival_date"), F.when(is_valid, F.col("order_id")).alias("order_id"))
+        .count()
+    )
+    first_dates = deliveries.dropna(subset="order_id").groupBy("order_id").agg(F.min("arrival_date").alias("first"))
+    new_orders = first_dates.groupBy(F.col("first").alias("arrival_date")).agg(F.count("*").alias("new"))
+    return (
+        deliveries.groupBy("arrival_date")
+        .agg(F.sum("count").alias("message_count"), total("count", F.isnull("order_id")).alias("invalid_count"))
+        .join(new_orders, "arrival_date", "left")
+        .select(
+            "arrival_date",
+            "message_count",
+            F.zeroifnull("new").alias("new_order_count"),
+            (F.col("message_count") - F.zeroifnull("new") - F.col("invalid_count")).alias("repeat_count"),
+            "invalid_count",
+        )
+    )

@@ -11,8 +11,8 @@ from sectorpulse.functions.times import DAY, HOUR, MICROSECOND, micros_between,
 from sectorpulse.loading.landing import history_orders
 from sectorpulse.loading.rejects import accepted
 from sectorpulse.operators.dedup import once
+from sectorpulse.operators.joins import skew_safe_join
 from sectorpulse.operators.ordered import with_previous
-from sectorpulse.operators.partitioning import join_aggregate
 from sectorpulse.sources.csv_text import split_records
 from sectorpulse.sources.order_json import decode_lines
 from sectorpulse.storage.scratch import materialize
@@ -31,7 +31,7 @@ def audit_csv_files(files: DataFrame, required: Sequence[str]) -> DataFrame:
     )
     digests = files.select("file_path", "landed_at", F.sha2("csv_text", 256).alias("digest"))
     originals = digests.groupBy("digest").agg(F.min(F.struct("landed_at", "file_path"))["file_path"].alias("original"))
-    copies = join_aggregate(digests, originals, ["digest"])
+    copies = skew_safe_join(digests, originals, ["digest"])
     return contents.join(copies.select("file_path", F.nullif("original", "file_path").alias("copy_of")), "file_path")
 
 
@@ -55,7 +55,7 @@ def history_cadence(lines: DataFrame) -> DataFrame:
     expected = F.lit(DAY // MICROSECOND) / F.col("order_count")
     longest = F.lit(DAY * 1.5 // MICROSECOND) / F.col("order_count")
     return (
-        join_aggregate(gaps, times.groupBy(*keys).agg(F.count("*").alias("order_count")), keys)
+        skew_safe_join(gaps, times.groupBy(*keys).agg(F.count("*").alias("order_count")), keys)
         .groupBy(*keys, "order_count", (DAY.total_seconds() / F.col("order_count")).alias("expected_gap_seconds"))
         .agg(
             F.min("gap").alias("min_gap_micros"),

@@ -7,14 +7,14 @@ from sectorpulse.analytics.products import list_prices
 from sectorpulse.functions.numbers import MONEY_TOLERANCE, is_finite, total
 from sectorpulse.loading.products import valid_prices
 from sectorpulse.operators.dedup import lines_once
+from sectorpulse.operators.joins import skew_safe_join
 from sectorpulse.operators.ordered import as_of_join
 
 
 def catalog_price_deviations(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Per product with a list price: its lines, how many were charged below or above it, and in how many orders."""
     return (
-        _charged_lines(orders)
-        .join(list_prices(products).dropna(subset="list_price"), "product_id")
+        skew_safe_join(_charged_lines(orders), list_prices(products).dropna(subset="list_price"), ["product_id"])
         .groupBy("product_id", "list_price")
         .agg(
             F.count("*").alias("checked_lines"),
@@ -55,7 +55,8 @@ def unmatched_products(orders: DataFrame, products: DataFrame) -> DataFrame:
         .dropna(subset="product_id")
     )
     # Replays are removed after the join, when only the few lines of unknown products are left.
-    unknown = lines.join(products, "product_id", "left_anti").distinct().withColumn("status", F.lit("unknown"))
+    unlisted = skew_safe_join(lines, products, ["product_id"], "left_anti")
+    unknown = unlisted.distinct().withColumn("status", F.lit("unknown"))
     ordered = orders.select(F.explode("order_lines.product_id").alias("product_id")).distinct()
     unsold = products.join(ordered, "product_id", "left_anti").select("product_id", F.lit("unsold").alias("status"))
     return (

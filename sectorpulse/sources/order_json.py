@@ -61,7 +61,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """`decode_orders` for broker messages, whose payload is bytes."""
     reason = F.when(payload_size() == 0, EMPTY_PAYLOAD).when(payload_text().isNull(), NOT_UTF8)
     decoded = decode_orders(use_all_cores(messages), payload_text())
-    return decoded.withColumn("reason", F.when(F.col("reason").isNotNull(), F.coalesce(reason, "reason")))
+    return decoded.withColumn("reason", F.coalesce(reason, "reason"))
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:

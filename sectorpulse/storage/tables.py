@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorpulse.functions.times import day_label
+from sectorpulse.operators.joins import KeyFilter, skew_safe_join
 from sectorpulse.storage.files import Folder
 from sectorpulse.storage.scratch import staged
 from sectorpulse.storage.versions import Versions, conformed
@@ -44,7 +45,9 @@ class FolderTable:
     def add_missing(self, rows: DataFrame) -> None:
         """Append the rows whose keys the table lacks, so that a second run adds nothing twice."""
         stored = self.read().select(*self.keys)
-        self.append(rows if stored.isEmpty() else rows.join(stored.distinct(), self.keys, "left_anti"))
+        if not stored.isEmpty():
+            rows = skew_safe_join(rows, KeyFilter(rows, self.keys)(stored).distinct(), self.keys, "left_anti")
+        self.append(rows)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Append a stream's batch of new keys exactly once.
@@ -125,19 +128,20 @@ class CatalogTable(FolderTable):
             if not changed.isEmpty():
                 self._upsert(changed)
 
-    def keep_first(self, rows: DataFrame, position: Sequence[str]) -> None:
+    def keep_first(self, rows: DataFrame, position: Sequence[str], search: Column | None = None) -> None:
         """Add the `rows`, one per key, that are new or come before the stored row by `position`.
 
         This makes "the first one wins" independent of the order of loading. Stored rows without a full
-        position were loaded another way and always stay.
+        position were loaded another way and always stay. `search` limits where stored rows are looked for.
         """
-        stored = self.read().select(*self.keys, F.struct(*position).alias("_stored"))
+        stored = self.read() if search is None else self.read().where(search)
+        stored = stored.select(*self.keys, F.struct(*position).alias("_stored"))
         if stored.isEmpty():
             self.append(rows)
             return
         is_earlier = F.col("_stored")[position[-1]].isNotNull() & (F.struct(*position) < F.col("_stored"))
-        matches = rows.join(stored, self.keys).select(*self.keys, is_earlier.alias("is_earlier"))
-        with staged(matches.distinct()) as known:
+        matches = skew_safe_join(rows, KeyFilter(rows, self.keys)(stored), self.keys)
+        with staged(matches.select(*self.keys, is_earlier.alias("is_earlier")).distinct()) as known:
             self.append(rows.join(known, self.keys, "left_anti"))
             earlier = known.where("is_earlier")
             if not earlier.isEmpty():

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from sectorpulse.functions.numbers import finite, is_finite
 from sectorpulse.functions.orders import is_measurable
 from sectorpulse.functions.times import day_label, moment
+from sectorpulse.operators.joins import KeyFilter
 from sectorpulse.operators.ordered import with_trailing_totals
 from sectorpulse.operators.spans import merge_spans
-from sectorpulse.storage.scratch import staged
 from sectorpulse.storage.tables import ByDay, FolderTable
 from sectorpulse.storage.versions import VersionedTable
 from sectorpulse.streaming.job import BatchwiseJob, StreamJob, new_orders
@@ -81,21 +81,18 @@ class CustomerSessions(BatchwiseJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         earliest = moment(batch.agg(F.min("session_start")).first()[0])
-        with staged(batch.select("customer_id").distinct()) as active:
-            nearby = (
-                self.sessions.read(before=batch_id)
-                .where(F.col("session_end") >= earliest - self.gap)
-                .join(active, "customer_id", "left_semi")
-            )
-            merged = merge_spans(
-                nearby.unionByName(batch),
-                key="customer_id",
-                start="session_start",
-                end="session_end",
-                gap=self.gap,
-                sums=["order_count", "total_amount"],
-            )
-            self.sessions.upsert(merged, batch_id, instead_of=nearby)
+        of_batch_customers = KeyFilter(batch, ["customer_id"])
+        stored = self.sessions.read(before=batch_id)
+        nearby = of_batch_customers(stored.where(F.col("session_end") >= earliest - self.gap))
+        merged = merge_spans(
+            nearby.unionByName(batch),
+            key="customer_id",
+            start="session_start",
+            end="session_end",
+            gap=self.gap,
+            sums=["order_count", "total_amount"],
+        )
+        self.sessions.upsert(merged, batch_id, instead_of=nearby)
 
     def read(self) -> DataFrame:
         return self.sessions.read()
@@ -104,8 +101,8 @@ class CustomerSessions(BatchwiseJob):
 class AmountAlerts(BatchwiseJob):
     """Flags orders of more than `factor` times the mean of their customer's orders in the `lookback` before.
 
-    A batch is judged against a journal of which only the days in reach are read. Orders that are already in the
-    journal but were enqueued after the batch began are judged again, since their history has changed.
+    A batch is measured against a journal of which only the days in reach are read. Orders that are already in the
+    journal but were enqueued after the batch began are measured again, since their history has changed.
     """
 
     name = "amount_alerts"
@@ -130,22 +127,18 @@ class AmountAlerts(BatchwiseJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.journal.append_batch(batch, batch_id)
         earliest = moment(batch.agg(F.min("enqueued_at")).first()[0])
-        is_affected, mean = F.col("enqueued_at") >= earliest, F.try_divide("trailing_sum", "trailing_count")
-        is_alert = (F.col("trailing_count") >= self.min_history) & (mean > 0) & (F.col("amount") > self.factor * mean)
-        with staged(batch.select("customer_id").distinct()) as active:
-            history = (
-                self.journal.read()
-                .where(F.col("arrival_day") >= day_label(earliest - self.lookback))
-                .join(active, "customer_id", "left_semi")
-                .drop("arrival_day")
-            )
-            alerts = (
-                with_trailing_totals(history, "amount", key="customer_id", time="enqueued_at", length=self.lookback)
-                .where(is_affected & is_alert)
-                .withColumns({"history_orders": F.col("trailing_count"), "history_avg": mean})
-            )
-            outdated = self.alerts.read(before=batch_id).where(is_affected).join(active, "customer_id", "left_semi")
-            self.alerts.upsert(alerts, batch_id, instead_of=outdated)
+        of_batch_customers, is_affected = KeyFilter(batch, ["customer_id"]), F.col("enqueued_at") >= earliest
+        in_reach = self.journal.read().where(F.col("arrival_day") >= day_label(earliest - self.lookback))
+        history = of_batch_customers(in_reach.drop("arrival_day"))
+
+        size, mean = F.col("trailing_count"), F.try_divide("trailing_sum", "trailing_count")
+        alerts = (
+            with_trailing_totals(history, "amount", key="customer_id", time="enqueued_at", length=self.lookback)
+            .where(is_affected & (size >= self.min_history) & (mean > 0) & (F.col("amount") > self.factor * mean))
+            .withColumns({"history_orders": size, "history_avg": mean})
+        )
+        outdated = of_batch_customers(self.alerts.read(before=batch_id).where(is_affected))
+        self.alerts.upsert(alerts, batch_id, instead_of=outdated)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

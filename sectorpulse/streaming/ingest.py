@@ -1,7 +1,9 @@
 """Streams that fill the warehouse: order messages and customer files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from sectorpulse.functions.times import day_label, moment
 from sectorpulse.loading.customers import check_ids, cleanse
 from sectorpulse.loading.rejects import original_if_rejected, rejected, set_aside
 from sectorpulse.operators.dedup import first_per_key
@@ -15,7 +17,8 @@ class LiveOrders(BatchwiseJob):
     """Decodes order messages into curated.live_orders and quarantines the invalid ones.
 
     The table itself is the memory of what was loaded, so an order is taken once however late its copy comes.
-    It is taken from its first valid message, even if a lagging partition delivers that one second.
+    It is taken from its first valid message, even if a lagging partition delivers that one second. Each batch
+    scans the table's ids for that; with `remember`, only those of that many days and of the batch's own dates.
     """
 
     name = "live_orders"
@@ -25,12 +28,20 @@ class LiveOrders(BatchwiseJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         valid = set_aside(batch, self.warehouse.quarantine).select(*ORDER_FIELDS, *MESSAGE_POSITION)
-        self.warehouse.orders.keep_first(first_per_key(valid, ["order_id"], MESSAGE_POSITION), MESSAGE_POSITION)
+        orders = first_per_key(valid, ["order_id"], MESSAGE_POSITION)
+        self.warehouse.orders.keep_first(orders, MESSAGE_POSITION, search=self._days_to_search(valid))
         self.clock.advance(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.warehouse.orders.read()
 
+    def _days_to_search(self, orders: DataFrame) -> Column | None:
+        if self.remember is None:
+            return None
+        earliest, own_days = orders.agg(F.min("enqueued_at"), F.collect_set(day_label("ordered_at"))).first()
+        day = F.col("order_day")
+        return day.isin(own_days) | (day >= day_label(moment(earliest) - self.remember))
+
 
 class Quarantine(BatchwiseJob):
     """Keeps the messages that cannot be decoded, with position, bytes and reason, and loads no order."""

@@ -66,12 +66,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start or resume the job, with a batch at each interval `every`, or only for what is available now."""
         writer = self.writer(stream).option("checkpointLocation", (self.warehouse.checkpoints / self.name).path)
-        if every is None:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
         with default_settings(stream.sparkSession, STREAM_SETTINGS):
-            return writer.start()
+            return triggered(writer, every).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the result table."""
@@ -106,6 +102,12 @@ class BatchwiseJob(StreamJob):
         return self.prepare(stream).writeStream.foreachBatch(process)
 
 
+def triggered(writer: DataStreamWriter, every: timedelta | None) -> DataStreamWriter:
+    if every is None:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=f"{every.total_seconds()} seconds")
+
+
 def new_orders(stream: DataFrame, columns: Sequence[str], remember: timedelta | None = None) -> DataFrame:
     """order_id and `columns` of each order in `stream`, the first time that it comes.
 

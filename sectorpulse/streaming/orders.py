@@ -11,7 +11,7 @@ from sectorpulse import schemas
 from sectorpulse.functions.numbers import finite
 from sectorpulse.functions.text import distinct_industries, is_filled, joined_industries, trimmed
 from sectorpulse.functions.times import micros_between
-from sectorpulse.operators.partitioning import join_aggregate
+from sectorpulse.operators.joins import KeyFilter, skew_safe_join
 from sectorpulse.storage.tables import FolderTable
 from sectorpulse.storage.versions import VersionedTable
 from sectorpulse.streaming.job import BatchwiseJob, StreamJob, new_orders
@@ -58,7 +58,8 @@ class EnrichedOrders(BatchwiseJob):
 
 def orders_and_records(orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """The two streams that `WaitingOrders` reads, as one."""
-    records = raw_customers.select(trimmed("customer_id").alias("customer_id"), F.struct(*schemas.RAW_POSITION).alias("record"))
+    record = F.struct(*schemas.RAW_POSITION).alias("record")
+    records = raw_customers.select(trimmed("customer_id").alias("customer_id"), record)
     return orders.select("customer_id", "order_id", "enqueued_at").unionByName(records, allowMissingColumns=True)
 
 
@@ -90,13 +91,14 @@ class WaitingOrders(BatchwiseJob):
         landed = self.first_records.accumulate(records, batch_id, record=F.min)
 
         columns = ["customer_id", "order_id", "enqueued_at"]
-        arrived = batch.dropna(subset="order_id").join(self.customers(), "customer_id", "left_anti")
-        revisited = self.orders.read(before=batch_id).join(landed, "customer_id", "left_semi")
-        waiting = arrived.select(columns).union(revisited.select(columns)).distinct()
+        arrived = batch.dropna(subset="order_id").select(columns).distinct()
+        unknown = skew_safe_join(arrived, self.customers(), ["customer_id"], "left_anti")
+        revisited = KeyFilter(landed, ["customer_id"])(self.orders.read(before=batch_id))
+        waiting = unknown.unionByName(revisited.select(columns)).distinct()
 
         in_time = F.col("record.landed_at") <= F.col("enqueued_at") + self.patience
         wait = F.greatest(micros_between("enqueued_at", "record.landed_at"), F.lit(0))
-        matched = join_aggregate(waiting, self.first_records.read(), ["customer_id"], "left").withColumns(
+        matched = skew_safe_join(waiting, self.first_records.read(), ["customer_id"], "left").withColumns(
             {"record_id": F.when(in_time, F.col("record.record_id")), "wait_micros": F.when(in_time, wait)}
         )
         self.orders.upsert(matched, batch_id)

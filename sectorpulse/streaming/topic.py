@@ -64,7 +64,11 @@ class TopicThroughput(StreamJob):
         changed = (
             stream.withColumns({"bytes": payload_size(), "second": period_no("enqueued_at", SECOND) % 60})
             .groupBy(floor_to("enqueued_at", MINUTE).alias("minute_start"))
-            .agg(F.count("*").alias("message_count"), F.sum("bytes").alias("byte_count"), peak.alias("peak_second_bytes"))
+            .agg(
+                F.count("*").alias("message_count"),
+                F.sum("bytes").alias("byte_count"),
+                peak.alias("peak_second_bytes"),
+            )
             .withColumn("capacity_share", F.col("peak_second_bytes") / CAPACITY_BYTES_PER_SECOND)
             .withColumn("over_target", F.col("message_count") > TARGET_PER_MINUTE)
         )
@@ -109,13 +113,13 @@ class FeedSilences(StreamJob):
         spans = self.activity.read()
         now = moment(spans.agg(F.max("last_at")).first()[0])
         resumed_at = F.lead("first_at").over(Window.partitionBy("partition_id").orderBy("first_at"))
-        silences = spans.select(
-            "partition_id",
-            F.col("last_at").alias("silent_from"),
-            F.coalesce(resumed_at, now).alias("silent_to"),
-            resumed_at.isNull().alias("is_open"),
-        ).where(F.col("silent_to") > F.col("silent_from") + self.patience)
-        self.silences.replace(silences.withColumn("silent_micros", micros_between("silent_from", "silent_to")), batch_id)
+        silences = (
+            spans.withColumns({"silent_to": F.coalesce(resumed_at, now), "is_open": resumed_at.isNull()})
+            .withColumnRenamed("last_at", "silent_from")
+            .withColumn("silent_micros", micros_between("silent_from", "silent_to"))
+            .where(F.col("silent_to") > F.col("silent_from") + self.patience)
+        )
+        self.silences.replace(silences, batch_id)
 
     def read(self) -> DataFrame:
         return self.silences.read()
