@@ -108,6 +108,14 @@ def compact(options: argparse.Namespace) -> None:
     print("Rewritten days:", *compact_orders(_warehouse(options), options.days))
 
 
+def superseded(options: argparse.Namespace) -> None:
+    """List the files and folders of the three catalog tables that updates and compactions have replaced."""
+    warehouse = _warehouse(options)
+    for table in (warehouse.customers, warehouse.products, warehouse.orders):
+        for path in table.superseded():
+            print(path)
+
+
 def export(options: argparse.Namespace) -> None:
     """Write the curated orders as history files."""
     print("Written to", export_orders(_warehouse(options).orders.read(), options.target))
@@ -183,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     flowing.add_argument("--customers", nargs="+", metavar="FOLDER", required=True)
     add("recover", recover, warehouse, result)
     add("compact", compact, warehouse).add_argument("--days", nargs="+", metavar="YYYY-MM-DD")
+    add("superseded", superseded, warehouse)
     add("export", export, warehouse).add_argument("target", help="folder for the exports")
     add("publish", publish, warehouse, broker).add_argument("outbox", help="folder for the events")
     return parser

@@ -17,6 +17,9 @@ from sectorpulse.storage.scratch import staged
 from sectorpulse.storage.tables import FolderTable
 from sectorpulse.storage.warehouse import Warehouse
 
+# Ids from here on can only have been taken over from elsewhere. Counting on from them could overflow.
+_FOREIGN_IDS = 2**62
+
 
 def land_customer_files(warehouse: Warehouse, files: DataFrame) -> None:
     """Add the customer records of CSV `files` that the raw zone does not hold yet."""
@@ -46,7 +49,7 @@ def history_orders(lines: DataFrame, *columns: ColumnOrName) -> DataFrame:
 def _land(records: DataFrame, fields: Sequence[str], raw: FolderTable, rejects: FolderTable) -> None:
     stored = raw.read()
     known = stored.select(*(or_empty(name).alias(name) for name in fields)).distinct()
-    last_id = stored.agg(F.max("record_id")).first()[0] or 0
+    last_id = stored.where(F.col("record_id") < _FOREIGN_IDS).agg(F.max("record_id")).first()[0] or 0
     with staged(original_if_rejected(records, "record_text")) as parsed:
         usable = set_aside(parsed, rejects).select(*fields, *RECORD_POSITION)
         new = first_per_key(usable, fields, RECORD_POSITION).join(known, list(fields), "left_anti")

@@ -4,7 +4,7 @@ Each product that a customer has bought votes with the industries of its other b
 industries are subtracted from the counts exactly, so every prediction is a held-out one.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorpulse.analytics.customers import purchases
@@ -15,6 +15,8 @@ from sectorpulse.storage.scratch import materialize
 
 # Added to every product's count of labels, so that a product with few other buyers has a weaker vote.
 SMOOTHING = 3
+# A product votes only for industries with this share of its labels, which also bounds the votes per purchase.
+MIN_SHARE = 0.1
 
 
 def industry_affinity(bought: DataFrame, customers: DataFrame, k: int) -> DataFrame:
@@ -22,26 +24,22 @@ def industry_affinity(bought: DataFrame, customers: DataFrame, k: int) -> DataFr
 
     `bought` holds distinct pairs of customer_id and product_id.
     """
-    # Being a customer at all is one more product: it decides when a customer's own products have no other buyer.
-    everyone = bought.select("customer_id").distinct()
-    evidence = (
-        bought.unionByName(everyone, allowMissingColumns=True)
-        .select("customer_id", F.xxhash64("product_id").alias("product"))
-        .join(industry_lists(customers), "customer_id", "left")
-        .withColumn("industries", F.coalesce("industries", F.array()))
-    )
+    evidence = _with_labels(bought, customers)
+    same_product = Window.partitionBy("product_id")
+    fewest_other_labels = F.col("labels") - F.max("longest_list").over(same_product)
     buyers = materialize(
-        evidence.select("product", F.explode("industries").alias("industry"))
-        .groupBy("product", "industry")
-        .agg(F.count("*").alias("buyers"))
-        .withColumn("labels", F.sum("buyers").over(Window.partitionBy("product")))
+        evidence.withColumn("industry", F.explode("industries"))
+        .groupBy("product_id", "industry")
+        .agg(F.count("*").alias("buyers"), F.max(F.size("industries")).alias("longest_list"))
+        .withColumn("labels", F.sum("buyers").over(same_product))
+        .withColumn("can_vote", F.col("buyers") >= MIN_SHARE * fewest_other_labels)
+        .where("can_vote")
     )
-    other_buyers = F.col("buyers") - F.array_contains("industries", F.col("industry")).cast("int")
+    other_buyers = F.col("buyers") - _is_listed(F.col("industry"))
     other_labels = F.col("labels") - F.size("industries")
     votes = (
-        evidence.repartition("customer_id")
-        .join(buyers, "product")
-        .where(other_buyers > 0)
+        evidence.join(buyers, "product_id")
+        .where((other_buyers > 0) & (other_buyers >= MIN_SHARE * other_labels))
         .groupBy("customer_id", "industry")
         .agg(F.sum(other_buyers / (other_labels + SMOOTHING)).alias("votes"))
         .withColumn("affinity", F.col("votes") / F.sum("votes").over(Window.partitionBy("customer_id")))
@@ -51,17 +49,41 @@ def industry_affinity(bought: DataFrame, customers: DataFrame, k: int) -> DataFr
 
 
 def predict_industries(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The likeliest industry of every customer that has bought something, listed or not, and its vote share."""
+    """The likeliest industry of every customer that has bought something, listed or not, and its vote share.
+
+    A customer without votes gets the commonest industry of the other customers, with a confidence of 0.
+    """
     bought = materialize(purchases(orders).distinct())
     return (
-        bought.select("customer_id")
-        .distinct()
-        .join(industry_lists(customers), "customer_id", "left")
+        _with_labels(bought.select("customer_id").distinct(), customers)
         .join(industry_affinity(bought, customers, k=1), "customer_id", "left")
         .select(
             "customer_id",
-            (F.zeroifnull(F.array_size("industries")) > 0).alias("is_labelled"),
-            F.col("industry").alias("predicted_industry"),
+            (F.size("industries") > 0).alias("is_labelled"),
+            F.coalesce("industry", _commonest_among_others(customers)).alias("predicted_industry"),
             F.zeroifnull("affinity").alias("confidence"),
         )
     )
+
+
+def _commonest_among_others(customers: DataFrame) -> Column:
+    # Leaving one customer out lowers no more counts than its list is long, so one more leader is enough.
+    lists = industry_lists(customers)
+    longest_list = lists.agg(F.max(F.size("industries"))).first()[0] or 0
+    counts = lists.select(F.explode("industries").alias("industry")).groupBy("industry").count()
+    leaders = counts.orderBy(F.desc("count"), "industry").take(longest_list + 1)
+    standings = [
+        F.when(_is_listed(industry) < count, F.struct(_is_listed(industry) - count, F.lit(industry).alias("industry")))
+        for industry, count in leaders
+    ]
+    return F.array_min(F.array(*standings))["industry"] if standings else F.lit(None)
+
+
+def _with_labels(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    labelled = rows.join(industry_lists(customers), "customer_id", "left")
+    return labelled.withColumn("industries", F.coalesce("industries", F.array()))
+
+
+def _is_listed(industry: Column | str) -> Column:
+    """1 if the row's customer lists the industry, else 0."""
+    return F.array_contains("industries", industry).cast("int")

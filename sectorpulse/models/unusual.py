@@ -21,7 +21,7 @@ def score_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -
 
     - mix: how improbable its products are, given the customer's other orders and its industries' purchases.
     - volume: its furthest volume from the customer's usual one.
-    - price: its furthest price from the nearer of the product's list price and median charged price.
+    - price: its furthest price from the nearer of the product's list price and commonest charged price.
 
     Each score is in standard deviations above the mean order, and 0 for anything below that.
     """
@@ -33,10 +33,12 @@ def score_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -
     )
     item_count, volume_mean, volume_variance = items.agg(F.count("*"), F.avg("volume"), F.var_pop("volume")).first()
     product_norms = materialize(
-        items.groupBy("product_id")
+        items.groupBy("product_id", "log_price")
+        .count()
+        .groupBy("product_id")
         .agg(
-            F.try_divide(F.count("*"), F.lit(item_count)).alias("share"),
-            F.percentile_approx("log_price", 0.5, 100).alias("usual"),
+            F.try_divide(F.sum("count"), F.lit(item_count)).alias("share"),
+            F.max(F.struct("count", "log_price"))["log_price"].alias("usual"),
         )
         .join(list_prices(products).select("product_id", F.asinh("list_price").alias("listed")), "product_id", "left")
     )

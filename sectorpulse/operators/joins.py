@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorpulse.operators.partitioning import scatter
+
 # Five million 8-byte hashes make a broadcast table of about 200 MB.
 MAX_BROADCAST_KEYS = 5_000_000
 
@@ -19,6 +21,30 @@ def skew_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def member_matches(matches: DataFrame, members: DataFrame, tile: int = 256) -> DataFrame:
+    """Turn matches of groups, in the first two columns, into matches of their members: member_a < member_b.
+
+    `members` has a group and a member per row, and a group may match itself. This lets a similarity join treat
+    all copies of a value as one. A large group is cut into tiles, so that many tasks share its output.
+    """
+    members, details = members.toDF("group", "member"), matches.columns[2:]
+    tile_counts = members.groupBy("group").agg(F.ceil(F.count("*") / tile).alias("tiles"))
+    others = skew_safe_join(members, tile_counts, ["group"]).select(
+        "group", F.pmod(F.hash("member"), "tiles").alias("tile_no"), F.col("member").alias("other")
+    )
+    by_tile = (
+        matches.toDF("own_group", "group", *details)
+        .join(tile_counts, "group")
+        .withColumn("tile_no", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    )
+    return (
+        scatter(by_tile.join(members.toDF("own_group", "one"), "own_group"), "group", "tile_no")
+        .join(others, ["group", "tile_no"])
+        .where((F.col("own_group") != F.col("group")) | (F.col("one") < F.col("other")))
+        .select(F.least("one", "other").alias("member_a"), F.greatest("one", "other").alias("member_b"), *details)
+    )
+
+
 class KeyFilter:
     """Thins out stored rows to roughly those whose `keys` occur in `rows`, where they are read.
 

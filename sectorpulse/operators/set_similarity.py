@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorpulse.operators.joins import member_matches, skew_safe_join
 from sectorpulse.operators.partitioning import scatter
 from sectorpulse.storage.scratch import materialize
 
@@ -35,19 +36,16 @@ def similar_sets(
         .distinct()
         .union(distinct.where(F.col("owners") > 1).select("set_id", "set_id"))
     )
-    items, owners = distinct.select("set_id", "items"), sets.select("set_id", "owner")
-    return (
+    items = distinct.select("set_id", "items")
+    matches = (
         candidates.join(items.toDF("set_a", "items_a"), "set_a")
         .join(items.toDF("set_b", "items_b"), "set_b")
         .withColumn("shared", F.size(F.array_intersect("items_a", "items_b")).cast("bigint"))
         .withColumn("similarity", F.col("shared") / (F.size("items_a") + F.size("items_b") - F.col("shared")))
         .where(F.col("similarity") >= threshold)
-        .join(owners.toDF("set_a", "one"), "set_a")
-        .join(owners.toDF("set_b", "other"), "set_b")
-        .where((F.col("set_a") != F.col("set_b")) | (F.col("one") < F.col("other")))
-        .withColumns({"owner_a": F.least("one", "other"), "owner_b": F.greatest("one", "other")})
-        .select("owner_a", "owner_b", "shared", "similarity")
+        .select("set_a", "set_b", "shared", "similarity")
     )
+    return member_matches(matches, sets.select("set_id", "owner")).toDF("owner_a", "owner_b", "shared", "similarity")
 
 
 def _owned_sets(holdings: DataFrame, min_size: int) -> DataFrame:
@@ -84,9 +82,9 @@ def _split_crowds(members: DataFrame, sets: DataFrame, threshold: float, crowd:
     crowds = materialize(members.groupBy("bucket").count().where(F.col("count") > crowd))
     rarest = F.slice("items", 1, (F.col("size") - F.floor(F.col("size") * threshold) + 1).cast("int"))
     split = (
-        members.join(crowds, "bucket", "left_semi")
+        skew_safe_join(members, crowds, ["bucket"], "left_semi")
         .join(sets, "set_id")
         .withColumn("item", F.explode(rarest))
         .select(F.xxhash64("bucket", "item"), "set_id", "size")
     )
-    return members.join(crowds, "bucket", "left_anti").union(split)
+    return skew_safe_join(members, crowds, ["bucket"], "left_anti").union(split)

@@ -17,9 +17,11 @@ from sectorpulse.streaming.orders import DistinctOrders, EnrichedOrders, Waiting
 from sectorpulse.streaming.topic import FeedSilences, TopicLog, TopicThroughput
 
 
-def stream_live_orders(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_live_orders(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, **source_options: str
+) -> DataFrame:
     """Load the order messages into the curated table, each order once, and summarize its orders."""
-    orders = _catch_up(LiveOrders, "order_messages", spark, folder, warehouse)
+    orders = _catch_up(LiveOrders, "order_messages", spark, folder, warehouse, **source_options)
     return orders.select(*order_summary(), "enqueued_at")
 
 
@@ -103,10 +105,10 @@ def stream_amount_alerts(spark: SparkSession, folder: str, warehouse: Warehouse
 
 
 def _catch_up(
-    job: type[StreamJob], source: str, spark: SparkSession, folder: str, warehouse: Warehouse | None
+    job: type[StreamJob], source: str, spark: SparkSession, folder: str, warehouse: Warehouse | None, **options: str
 ) -> DataFrame:
     tables = Snapshot(spark, folder)
-    return _job(job, tables, warehouse).catch_up(tables.stream(source))
+    return _job(job, tables, warehouse).catch_up(tables.stream(source, **options))
 
 
 def _job(job: type[StreamJob], tables: Snapshot, warehouse: Warehouse | None) -> StreamJob:

@@ -8,7 +8,7 @@ from sectorpulse.functions.text import INDUSTRY_SEPARATOR, is_filled, name_key,
 from sectorpulse.operators.components import connected_components
 from sectorpulse.operators.dedup import once
 from sectorpulse.operators.edit_distance import similar_texts
-from sectorpulse.operators.joins import skew_safe_join
+from sectorpulse.operators.joins import member_matches, skew_safe_join
 from sectorpulse.storage.scratch import materialize
 
 
@@ -70,23 +70,12 @@ def unknown_customers(orders: DataFrame, customers: DataFrame, raw_customers: Da
 
 def similar_names(customers: DataFrame, max_edits: int = 2) -> DataFrame:
     """All pairs of customers whose names, ignoring case, spacing and punctuation, are `max_edits` apart at most."""
-    named = materialize(
-        customers.select("customer_id", name_key("company_name").alias("text")).where(is_filled("text"))
-    )
+    keyed = customers.select(name_key("company_name").alias("text"), "customer_id")
+    named = materialize(keyed).where(is_filled("text"))
     names = named.groupBy("text").count()
-    shared = names.where(F.col("count") > 1).select(
-        F.col("text").alias("text_a"), F.col("text").alias("text_b"), F.lit(0).alias("edit_distance")
-    )
-    return (
-        similar_texts(names.select("text"), max_edits)
-        .unionByName(shared)
-        .join(named.toDF("one", "text_a"), "text_a")
-        .join(named.toDF("other", "text_b"), "text_b")
-        .where((F.col("edit_distance") > 0) | (F.col("one") < F.col("other")))
-        .select(
-            F.least("one", "other").alias("customer_a"), F.greatest("one", "other").alias("customer_b"), "edit_distance"
-        )
-    )
+    shared = names.where(F.col("count") > 1).select("text", "text", F.lit(0))
+    matches = similar_texts(names.select("text"), max_edits).union(shared)
+    return member_matches(matches, named).toDF("customer_a", "customer_b", "edit_distance")
 
 
 def identity_groups(raw_customers: DataFrame) -> DataFrame:

@@ -38,18 +38,13 @@ def daily_volume(orders: DataFrame, maximum: int = MAX_PER_DAY) -> DataFrame:
     arrival = F.to_date("enqueued_at")
     calendar = orders.agg(F.sequence(F.min(arrival), F.max(arrival)).alias("dates"))
     counts = once(orders, F.to_date("ordered_at").alias("order_date")).groupBy("order_date").count()
+    days = materialize(calendar.select(F.explode("dates").alias("order_date")).join(counts, "order_date", "left"))
     count = F.zeroifnull("count")
-    # The window holds one row per calendar day.
-    peak = F.max(count).over(Window.partitionBy())
-    return (
-        calendar.select(F.explode("dates").alias("order_date"))
-        .join(counts, "order_date", "left")
-        .select(
-            "order_date",
-            count.alias("order_count"),
-            F.when(count < maximum // 2, "low").when(count > maximum, "high").otherwise("ok").alias("volume_status"),
-            (count < F.floor(peak / 2)).alias("below_half_peak"),
-        )
+    return days.select(
+        "order_date",
+        count.alias("order_count"),
+        F.when(count < maximum // 2, "low").when(count > maximum, "high").otherwise("ok").alias("volume_status"),
+        (count < F.floor(days.agg(F.max(count)).scalar() / 2)).alias("below_half_peak"),
     )
 
 

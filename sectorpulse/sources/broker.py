@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from sectorpulse.functions.times import in_utc
 
+BATCH_MESSAGES = 5_000_000
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -22,7 +24,7 @@ class Topic:
 
     def source_options(self) -> dict[str, str]:
         """A stream starts at the earliest message, and after that at the offsets in its checkpoint."""
-        start = {"subscribe": self.name, "startingOffsets": "earliest"}
+        start = {"subscribe": self.name, "startingOffsets": "earliest", "maxOffsetsPerTrigger": str(BATCH_MESSAGES)}
         return {"kafka.bootstrap.servers": self.servers, **start, **self.options}
 
     def sink_options(self) -> dict[str, str]:

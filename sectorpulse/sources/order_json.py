@@ -132,7 +132,7 @@ def _string(value: Column) -> Column:
 
 
 def _number(value: Column) -> Column:
-    return _numeric(value, parse_decimal(value.try_cast("string")), finite(value.try_cast("double")))
+    return _numeric(value, parse_decimal(value.try_cast("string")), value.try_cast("double"))
 
 
 def _volume(value: Column) -> Column:

@@ -1,5 +1,6 @@
 """Parquet tables over a folder, with or without an entry in the catalog. Each has one writer at a time."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -147,6 +148,17 @@ class CatalogTable(FolderTable):
             if not earlier.isEmpty():
                 self._upsert(rows.join(earlier, self.keys, "left_semi"))
 
+    def superseded(self) -> list[str]:
+        """The files and folders that rewrites have replaced. They may be deleted while no job is running."""
+        rewrites = list(self._rewrites.newest_first())
+        if self.by_day:
+            copies = _copies_by_day([*(version.folder for version in rewrites), self.folder])
+            replaced = [folder for folders in copies.values() for folder in folders[1:]]
+        else:
+            rewrites = rewrites[:1]
+            replaced = [self.folder / name for name in self.folder.names() if rewrites and name[0] not in "._"]
+        return [entry.path for entry in replaced + self._rewrites.all_except(rewrites)]
+
     def _upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, or put them in place of the stored rows with their keys. Untouched days stay."""
         stored, days = self.read(), []
@@ -170,11 +182,10 @@ class CatalogTable(FolderTable):
         if not self.by_day:
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_location(newest_first[0])}")
             return
-        locations = {}
-        for rewrite in newest_first:
-            for name in rewrite.names():
-                if day := unquote(name.partition("=")[2]):
-                    locations.setdefault(f"PARTITION ({self.by_day.name} = '{day}')", sql_location(rewrite / name))
+        locations = {
+            f"PARTITION ({self.by_day.name} = '{day}')": sql_location(folders[0])
+            for day, folders in _copies_by_day(newest_first).items()
+        }
         if locations:
             partitions = " ".join(f"{partition} LOCATION {location}" for partition, location in locations.items())
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
@@ -182,6 +193,16 @@ class CatalogTable(FolderTable):
             self.spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION {location}")
 
 
+def _copies_by_day(parents: Sequence[Folder]) -> dict[str, list[Folder]]:
+    """The partition folders of each day, in the order of their `parents`."""
+    copies = defaultdict(list)
+    for parent in parents:
+        for name in parent.names():
+            if day := unquote(name.partition("=")[2]):
+                copies[day].append(parent / name)
+    return copies
+
+
 def sql_location(folder: Folder) -> str:
     """The folder's absolute path as an SQL string literal."""
     return "'" + folder.qualified().replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -60,6 +60,12 @@ class Versions:
         yield folder
         folder.mark(_COMMITTED)
 
+    def all_except(self, kept: Sequence[Version]) -> list[Folder]:
+        """Every other version folder, including superseded and unfinished attempts."""
+        paths = {version.folder.path for version in kept}
+        folders = (self.root / name for name in self.root.names() if name.partition("-")[0].isdecimal())
+        return [folder for folder in folders if folder.path not in paths]
+
     def remove_own(self, before: int) -> None:
         """Remove the versions below `before` that this run wrote. Those of other runs stay."""
         for number, folder in self._own:
@@ -118,6 +124,12 @@ class VersionedTable:
             stored = self.read(before=number).join(added, self.keys, "left_semi")
             return self.upsert(stored.unionByName(added).groupBy(*self.keys).agg(*values), number)
 
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a retry needs. They may be deleted while no job is running."""
+        current = self._needed()
+        before_last = self._needed(current[0].number) if current else []
+        return [folder.path for folder in self.versions.all_except(current + before_last)]
+
     def _needed(self, before: int | None = None) -> list[Version]:
         needed = []
         for version in self.versions.newest_first(before):

@@ -86,6 +86,16 @@ def test_a_customers_own_labels_do_not_move_its_prediction(spark, sample):
     assert_same_rows(rows_of(after), [tuple(before)])
 
 
+def test_without_shared_products_the_commonest_label_of_the_others_is_predicted(spark):
+    labels = {"a": ["Glass"], "b": ["Mining"], "c": []}
+    customers = spark.createDataFrame([(key, key, listed) for key, listed in labels.items()], schemas.CUSTOMER)
+    orders = spark.createDataFrame([(key, key, [(key, 1, 1.0)], 1.0, None, None) for key in labels], schemas.LIVE_ORDER)
+    predicted = [row[2] for row in rows_of(predict_industries(orders, customers))]
+    assert predicted == ["Mining", "Glass", "Glass"]
+    predicted = [row[2] for row in rows_of(predict_industries(orders, customers.where("customer_id = 'a'")))]
+    assert predicted == [None, "Glass", "Glass"]
+
+
 def test_segments_are_tight_and_settled(spark, folder, has_patterns):
     rows = models.segment_customers(spark, folder).collect()
     expected = exact(

@@ -13,6 +13,7 @@ from sectorpulse.operators.clipping import sigma_clip
 from sectorpulse.operators.components import connected_components
 from sectorpulse.operators.edit_distance import similar_texts
 from sectorpulse.operators.itemsets import count_pairs, frequent_itemsets
+from sectorpulse.operators.joins import member_matches
 from sectorpulse.operators.ordered import as_of_join, with_previous, with_trailing_totals
 from sectorpulse.operators.quantiles import exact_quantiles
 from sectorpulse.operators.set_similarity import similar_sets
@@ -140,6 +141,15 @@ def test_pairs_are_counted_once_across_tiles(spark, chance):
     assert rows_of(found) == sorted((*pair, weight) for pair, weight in expected.items())
 
 
+def test_matches_of_groups_become_matches_of_members_across_tiles(spark):
+    groups = {"big": range(0, 40, 2), "small": [1, 99], "alone": [3]}
+    members = spark.createDataFrame([(group, x) for group in groups for x in groups[group]], "g string, m int")
+    matches = spark.createDataFrame([("big", "big", 0), ("small", "big", 1)], "a string, b string, distance int")
+    expected = [(*pair, 0) for pair in itertools.combinations(groups["big"], 2)]
+    expected += [(*sorted(pair), 1) for pair in itertools.product(groups["small"], groups["big"])]
+    assert rows_of(member_matches(matches, members, tile=3)) == sorted(expected)
+
+
 def test_frequent_itemsets(spark, chance):
     baskets = [chance.choices("aabbcdefghij", k=chance.randrange(8)) for _ in range(150)] + [list("cdefghi")] * 6
     counts = Counter(

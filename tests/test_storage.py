@@ -1,3 +1,4 @@
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -71,6 +72,30 @@ def test_an_earlier_delivery_moves_an_order_to_its_true_day(spark, open_warehous
     assert deliver(TUESDAY, 4) == [("2024-05-07", 4)]
 
 
+def test_what_is_listed_as_superseded_can_go(spark, open_warehouse, tmp_path, pairs):
+    warehouse, totals = open_warehouse(), tmp_path / "totals"
+    rows = [(str(day), "c", [], 1.0, day, day) for day in (MONDAY, TUESDAY)]
+    orders = spark.createDataFrame(rows, schemas.LIVE_ORDER)
+    products = spark.createDataFrame([("p", "Salt", 0.0)], schemas.PRODUCT)
+    warehouse.orders.append(orders)
+    warehouse.products.append(products)
+    for number in range(3):
+        warehouse.orders.rewrite(orders.limit(1))
+        warehouse.products.merge(products.withColumn("price", F.lit(number + 1.0)))
+        table = VersionedTable(Folder(spark, totals), PAIR, ["key"])
+        table.replace(pairs(a=number), number)
+
+    listed = [each.superseded() for each in (warehouse.orders, warehouse.products, table)]
+    assert len(listed[0]) == 3 and len(listed[1]) >= 3 and len(listed[2]) == 1
+    for path in map(Path, sum(listed, [])):
+        assert path.is_relative_to(tmp_path)
+        remove = shutil.rmtree if path.is_dir() else Path.unlink
+        remove(path)
+    assert rows_of(open_warehouse().orders.read(), *orders.columns) == rows_of(orders)
+    assert rows_of(open_warehouse().products.read()) == [("p", "Salt", 3.0)]
+    assert rows_of(table.read().union(table.read(before=2))) == [("a", 1), ("a", 2)]
+
+
 def test_tables_have_their_names_and_folders(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "root", cleansed=tmp_path / "it's elsewhere")
     warehouse.customers.append(spark.createDataFrame([("c", "C", ["Glass"])], schemas.CUSTOMER))
