@@ -1,80 +1,115 @@
 """An exact self-join on edit distance.
 
 It builds on Pass-Join (Li, Deng, Wang and Feng, VLDB 2011): cut a text into k + 1 segments, and any text
-within k edits holds one of them intact, nearly in place. Texts are compared only if they share such a
-segment. Real names share whole segments, such as a legal form, so a crowded bucket is split again by the same
-rule, applied to what is left of its texts without the shared segment. No pair is lost that way.
+within k edits holds one of them intact, nearly in place. Texts are compared only if they share such a segment.
+
+Real names share whole stretches, such as a legal form or a parent's name. So the cuts are placed where the
+texts of a bucket differ, and a bucket that is still crowded is split again by the same rule, applied to what is
+left of its texts without the shared segment. No pair is lost either way.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sectorpulse.operators.joins import skew_safe_join
 from sectorpulse.operators.partitioning import scatter
 from sectorpulse.storage.scratch import materialize
 
 
-def similar_texts(texts: DataFrame, max_edits: int, comparisons_per_text: int = 48) -> DataFrame:
+def similar_texts(texts: DataFrame, max_edits: int, comparisons_per_text: int = 200) -> DataFrame:
     """text_a, text_b and edit_distance, once for each pair of the distinct `text` values within `max_edits`.
 
     A bucket is split while it would take more than `comparisons_per_text` for each of its members. That
     number affects only the speed.
     """
+    return (
+        candidate_pairs(texts, max_edits, comparisons_per_text)
+        .withColumn("edit_distance", F.levenshtein("text_a", "text_b", max_edits))
+        .where(F.col("edit_distance") > 0)
+        .distinct()
+    )
+
+
+def candidate_pairs(texts: DataFrame, max_edits: int, comparisons_per_text: int) -> DataFrame:
+    """text_a and text_b for every comparison that has to be made."""
     # Every text is indexed under its own length, and probes for partners of that length or a little less.
-    length = F.length("text")
-    roles = [(False, 0), *((True, shorter) for shorter in range(max_edits + 1))]
-    entries = [F.struct(F.lit(probes).alias("probes"), (length - less).alias("width")) for probes, less in roles]
-    crowded = (
-        texts.select("text", F.col("text").alias("rest"), F.inline(F.array(*entries)))
-        .where(F.col("width") >= 0)
+    # `rest` is the part of it that is not matched yet, and `width` the length of an indexed text's rest.
+    roles = [(False, 0), *((True, surplus) for surplus in range(max_edits + 1))]
+    entries = [F.struct(F.lit(probes).alias("probes"), F.lit(surplus).alias("surplus")) for probes, surplus in roles]
+    members = materialize(
+        scatter(texts, "text")
+        .select("text", F.col("text").alias("rest"), F.inline(F.array(*entries)))
+        .withColumn("width", F.length("text") - F.col("surplus"))
         .withColumn("bucket", F.xxhash64("width"))
     )
-
     settled = []
     while True:
-        members = materialize(_split(scatter(crowded, "text").distinct(), max_edits))
-        comparisons = F.count_if("probes").cast("double") * F.count_if(~F.col("probes"))
-        # With max_edits characters or fewer left, a bucket's indexed texts all match each other anyway.
-        needs_split = (comparisons > F.count("*") * comparisons_per_text) & (F.min("width") > max_edits)
-        buckets = materialize(members.groupBy("bucket").agg(needs_split.alias("split")).where("split"))
-        settled.append(members.join(buckets, "bucket", "left_anti"))
-        if buckets.isEmpty():
+        cuts = materialize(_cuts(_crowded(members, comparisons_per_text), max_edits))
+        settled.append(skew_safe_join(members, cuts, ["bucket"], "left_anti"))
+        if cuts.isEmpty():
             break
-        crowded = members.join(buckets, "bucket", "left_semi")
+        members = materialize(_split(skew_safe_join(members, cuts, ["bucket"]), max_edits).distinct())
 
-    members = reduce(DataFrame.union, settled)
+    members = reduce(DataFrame.unionByName, settled)
     indexed = members.where(~F.col("probes")).select("bucket", F.col("text").alias("text_a"))
-    probing = members.where("probes").select("bucket", F.col("text").alias("text_b"))
-    is_first_meeting = (F.length("text_a") < F.length("text_b")) | (F.col("text_a") < F.col("text_b"))
+    probing = members.where("probes").select("bucket", "surplus", F.col("text").alias("text_b"))
+    is_first_meeting = (F.col("surplus") > 0) | (F.col("text_a") < F.col("text_b"))
+    return indexed.join(probing, "bucket").where(is_first_meeting).select("text_a", "text_b")
+
+
+def _crowded(members: DataFrame, comparisons_per_text: int) -> DataFrame:
+    """The indexed members of the buckets that would take too many comparisons."""
+    comparisons = F.count_if("probes").cast("double") * F.count_if(~F.col("probes"))
+    buckets = members.groupBy("bucket").agg((comparisons > F.count("*") * comparisons_per_text).alias("is_crowded"))
+    return skew_safe_join(members.where(~F.col("probes")), buckets.where("is_crowded"), ["bucket"], "left_semi")
+
+
+def _cuts(indexed: DataFrame, max_edits: int) -> DataFrame:
+    """Per bucket, the `edges` of segments that each hold an equal part of the variety among its texts.
+
+    A position's variety is the chance that two texts differ there. A bucket with too little of it is left out:
+    a good share of its pairs match, so comparing them all is no waste.
+    """
+    in_bucket = Window.partitionBy("bucket")
+    variety = F.col("variety")
+    reached = F.sum(variety).over(in_bucket.orderBy("position")) - variety / 2
+    edges = [F.lit(0)]
+    for number in range(1, max_edits + 1):
+        balanced = F.count_if(F.col("reached") < F.col("total") * number / (max_edits + 1))
+        edges.append(F.least(F.greatest(balanced, edges[-1] + 1), F.count("*") - (max_edits + 1 - number)))
+    letters = F.regexp_extract_all("rest", F.lit("(?s)."), 0)
     return (
-        indexed.join(probing, "bucket")
-        .where(is_first_meeting)
-        .select("text_a", "text_b", F.levenshtein("text_a", "text_b", max_edits).alias("edit_distance"))
-        .where(F.col("edit_distance") > 0)
-        .distinct()
+        indexed.select("bucket", F.posexplode(letters).alias("position", "letter"))
+        .groupBy("bucket", "position", "letter")
+        .count()
+        .groupBy("bucket", "position")
+        .agg((1 - F.sum(F.col("count") ** 2) / F.sum("count") ** 2).alias("variety"))
+        .withColumns({"reached": reached, "total": F.sum(variety).over(in_bucket)})
+        .where(F.col("total") > max_edits + 0.5)
+        .groupBy("bucket")
+        .agg(F.array(*edges, F.count("*")).cast("array<int>").alias("edges"))
     )
 
 
 def _split(members: DataFrame, max_edits: int) -> DataFrame:
-    """Move each member into one bucket per segment, or per place where a partner's segment can stand.
-
-    `rest` is the part of the text that is not matched yet, and `width` the length of an indexed text's rest.
-    """
-    segment_no, rest = F.col("segment_no"), F.col("rest")
-    start, end = ((F.col("width") * (segment_no + step) / (max_edits + 1)).cast("int") for step in (0, 1))
-    size, place = end - start, F.col("place")
+    """Move each member into one bucket per segment, or per place where a partner's segment can stand."""
+    segment_no, rest, place = F.col("segment_no"), F.col("rest"), F.col("place")
+    start = F.get("edges", segment_no)
+    size = F.get("edges", segment_no + 1) - start
 
     # Some intact segment has at most as many edits before it, and after it, as there are segments there.
-    surplus, later = F.length(rest) - F.col("width"), max_edits - segment_no
+    surplus, later = F.col("surplus"), max_edits - segment_no
     places = F.sequence(start + F.greatest(-segment_no, surplus - later), start + F.least(segment_no, surplus + later))
     return (
         members.withColumn("segment_no", F.explode(F.lit(list(range(max_edits + 1)))))
         .withColumn("place", F.explode(F.when(F.col("probes"), places).otherwise(F.array(start))))
-        .where((place >= 0) & (place + size <= F.length(rest)))
+        .where((place >= 0) & (place + size <= F.col("width") + surplus))
         .select(
             F.xxhash64("bucket", segment_no, F.substring(rest, place + 1, size)).alias("bucket"),
             "probes",
+            "surplus",
             "text",
             F.overlay(rest, F.lit(""), place + 1, size).alias("rest"),
             (F.col("width") - size).alias("width"),

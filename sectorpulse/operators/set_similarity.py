@@ -2,13 +2,15 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorpulse.operators.joins import member_matches, skew_safe_join
 from sectorpulse.operators.partitioning import scatter
 from sectorpulse.storage.scratch import materialize
 
+_BANDS_PER_STEP = 5
+
 
 def similar_sets(
     holdings: DataFrame, *, threshold: float, min_size: int = 1, recall: float = 0.99, crowd: int = 500
@@ -66,14 +68,20 @@ def _owned_sets(holdings: DataFrame, min_size: int) -> DataFrame:
 
 
 def _banded(sets: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
-    least_hashes = [F.min(F.xxhash64("item", F.col("band") * rows_per_band + row)) for row in range(rows_per_band)]
+    """Each set's bucket in every band. Bands are taken several at a time, to pass fewer rows to the aggregation."""
+
+    def bucket(band: int) -> Column:
+        seeds = range(band * rows_per_band, (band + 1) * rows_per_band)
+        return F.xxhash64(*(F.min(F.xxhash64(F.lit(seed), "salted_item")) for seed in seeds))
+
     return materialize(
         scatter(sets, "set_id")
         .select("set_id", F.size("items").alias("size"), F.explode("items").alias("item"))
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-        .groupBy("set_id", "size", "band")
-        .agg(F.xxhash64(*least_hashes).alias("bucket"))
-        .select("bucket", "set_id", "size")
+        .withColumn("step", F.explode(F.lit(list(range(0, bands, _BANDS_PER_STEP)))))
+        .withColumn("salted_item", F.xxhash64("step", "item"))
+        .groupBy("set_id", "size", "step")
+        .agg(F.array(*map(bucket, range(_BANDS_PER_STEP))).alias("buckets"))
+        .select(F.explode("buckets").alias("bucket"), "set_id", "size")
     )
 
 

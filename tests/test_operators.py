@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import string
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sectorpulse.operators.clipping import sigma_clip
 from sectorpulse.operators.components import connected_components
-from sectorpulse.operators.edit_distance import similar_texts
+from sectorpulse.operators.edit_distance import candidate_pairs, similar_texts
 from sectorpulse.operators.itemsets import count_pairs, frequent_itemsets
 from sectorpulse.operators.joins import member_matches
 from sectorpulse.operators.ordered import as_of_join, with_previous, with_trailing_totals
@@ -171,6 +172,15 @@ def test_edit_distance_join_loses_no_pair(spark, chance, max_edits, comparisons_
     assert sorted((*sorted(row[:2]), row[2]) for row in found.collect()) == [d for d in distances if d[2] <= max_edits]
 
 
+def test_long_texts_that_differ_in_one_stretch_take_few_comparisons(spark, chance):
+    stem = "".join(chance.choices(string.ascii_lowercase, k=1500))
+    texts = {"".join(chance.choices(string.ascii_lowercase, k=8)) + stem for _ in range(600)}
+    texts |= {"abcdefgh" + stem[:place] + "0" + stem[place + 1 :] for place in range(0, 1500, 50)}
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert candidate_pairs(frame, 2, comparisons_per_text=48).count() < 20 * len(texts)
+    assert similar_texts(frame, 2).count() == math.comb(30, 2)
+
+
 def test_splitting_crowded_buckets_loses_no_similar_set(spark, chance):
     sets = {owner: {*range(4), *chance.sample(range(4, 16), chance.randrange(2, 7))} for owner in range(120)}
     sets.update({owner + 1000: sets[0] for owner in range(3)})
