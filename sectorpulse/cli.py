@@ -77,7 +77,11 @@ def load(options: argparse.Namespace) -> None:
 
 def ingest(options: argparse.Namespace) -> None:
     """Stream order messages into the curated table."""
-    LiveOrders(_warehouse(options)).start(_messages(options), options.every).awaitTermination()
+    loader = LiveOrders(_warehouse(options))
+    if options.every is None:
+        loader.catch_up(_messages(options))
+    else:
+        loader.start(_messages(options), options.every).awaitTermination()
 
 
 def tail(options: argparse.Namespace) -> None:
@@ -89,7 +93,8 @@ def tail(options: argparse.Namespace) -> None:
 def rank(options: argparse.Namespace) -> DataFrame:
     """Rank the three most changed industries from the warehouse's tables."""
     warehouse = _warehouse(options)
-    return top_industries(warehouse.orders.read(), warehouse.customers.read(), options.as_of)
+    as_of = options.as_of or LiveOrders(warehouse).clock.now()
+    return top_industries(warehouse.orders.read(), warehouse.customers.read(), as_of)
 
 
 def flow(options: argparse.Namespace) -> DataFrame:

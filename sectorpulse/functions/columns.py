@@ -1,7 +1,10 @@
-"""Helpers for code that takes columns either by name or as expressions."""
+"""Columns in general: by name or as expressions, computed once, or fitted to a schema."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ColumnOrName = Column | str
 
@@ -10,6 +13,14 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def conformed(schema: str, present: Sequence[str]) -> list[Column]:
+    """The columns of `schema` in its order and types; those not `present` are null."""
+    return [
+        (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
+        for field in StructType.fromDDL(schema)
+    ]
+
+
 def with_evaluated(rows: DataFrame, name: str, expensive: Column) -> DataFrame:
     """Add a column that is computed once per row, however often later filters use it.
 

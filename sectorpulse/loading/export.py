@@ -24,7 +24,8 @@ def export_orders(orders: DataFrame, folder: str) -> str:
     run leaves the previous export in force.
     """
     lines = once(orders.select(*schemas.ORDER_FIELDS)).select(encode_order(time_suffix="+00:00"))
-    with Versions(Folder(orders.sparkSession, folder)).writing() as target:
+    exports = Versions(Folder(orders.sparkSession, folder))
+    with exports.writing(exports.next_number()) as target:
         lines.write.mode("append").text(target.path)
     return target.path
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorpulse.functions.columns import ColumnOrName
-from sectorpulse.functions.numbers import parse_decimal
 from sectorpulse.functions.text import or_empty
-from sectorpulse.loading.rejects import accepted, original_if_rejected, reject_where, set_aside
+from sectorpulse.loading.rejects import accepted, original_if_rejected, set_aside
 from sectorpulse.operators.dedup import first_per_key
 from sectorpulse.schemas import CUSTOMER_FIELDS, LINE_POSITION, ORDER_FIELDS, PRODUCT_FIELDS, RECORD_POSITION
-from sectorpulse.sources.csv_text import read_records
+from sectorpulse.sources.csv_text import read_price_records, read_records
 from sectorpulse.sources.order_json import decode_lines
 from sectorpulse.storage.scratch import staged
 from sectorpulse.storage.tables import FolderTable
@@ -29,8 +28,7 @@ def land_customer_files(warehouse: Warehouse, files: DataFrame) -> None:
 
 def land_product_files(warehouse: Warehouse, files: DataFrame) -> None:
     """Add the price list records of CSV `files` that have a real price and are not in the raw zone yet."""
-    records = reject_where(read_records(files, PRODUCT_FIELDS), parse_decimal("price").isNull(), "bad_price")
-    _land(records, PRODUCT_FIELDS, warehouse.raw_products, warehouse.rejected_product_files)
+    _land(read_price_records(files), PRODUCT_FIELDS, warehouse.raw_products, warehouse.rejected_product_files)
 
 
 def land_order_history(warehouse: Warehouse, lines: DataFrame) -> None:

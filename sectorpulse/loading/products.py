@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sectorpulse.functions.numbers import parse_decimal
 from sectorpulse.functions.text import is_filled
-from sectorpulse.loading.rejects import accepted, reject_where, rejected
+from sectorpulse.loading.rejects import accepted, reject_where, set_aside
 from sectorpulse.operators.dedup import last_per_key
 from sectorpulse.operators.ordered import version_history
 from sectorpulse.schemas import PRODUCT_FIELDS, RAW_POSITION
@@ -20,7 +20,7 @@ def valid_prices(raw: DataFrame) -> DataFrame:
 
 def upsert_products(warehouse: Warehouse, raw: DataFrame) -> None:
     """Give every product the name and price of its last valid raw record, and add the new ones."""
-    warehouse.rejected_products.add_missing(rejected(_checked(raw)))
+    set_aside(_checked(raw), warehouse.rejected_products)
     latest = last_per_key(valid_prices(raw).drop("source_file"), ["product_id"], RAW_POSITION)
     warehouse.products.merge(latest.select(*PRODUCT_FIELDS))
 

@@ -27,5 +27,6 @@ def original_if_rejected(rows: DataFrame, original: str) -> DataFrame:
 
 def set_aside(rows: DataFrame, rejects: FolderTable) -> DataFrame:
     """Store the rejected rows, each once however often this runs, and return the others."""
-    rejects.add_missing(rejected(rows))
+    if not rejected(rows).isEmpty():
+        rejects.add_missing(rejected(rows))
     return accepted(rows)

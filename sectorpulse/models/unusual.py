@@ -32,22 +32,12 @@ def score_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -
         .agg(F.avg("volume").alias("volume"), F.avg(F.asinh(finite("price"))).alias("log_price"))
     )
     item_count, volume_mean, volume_variance = items.agg(F.count("*"), F.avg("volume"), F.var_pop("volume")).first()
-    product_norms = materialize(
-        items.groupBy("product_id", "log_price")
-        .count()
-        .groupBy("product_id")
-        .agg(
-            F.try_divide(F.sum("count"), F.lit(item_count)).alias("share"),
-            F.max(F.struct("count", "log_price"))["log_price"].alias("usual"),
-        )
-        .join(list_prices(products).select("product_id", F.asinh("list_price").alias("listed")), "product_id", "left")
-    )
     price_distance = F.least(F.abs(F.col("log_price") - F.col("usual")), F.abs(F.col("log_price") - F.col("listed")))
     expected_share = (F.coalesce("industry_share", "share") + F.col("share")) / 2
     other_times = F.zeroifnull(F.col("times_bought") - 1)
     per_order = (
         items.join(_habits(items, customers), ["customer_id", "product_id"], "left")
-        .join(product_norms, "product_id")
+        .join(_product_norms(items, item_count, products), "product_id")
         .groupBy("order_id", "customer_id")
         .agg(
             F.count("*").alias("size"),
@@ -57,18 +47,10 @@ def score_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -
             F.max(price_distance).alias("price"),
         )
     )
-    customer_norms = materialize(
-        items.groupBy("customer_id").agg(
-            F.count("*").alias("items_bought"),
-            F.count("volume").alias("volumes"),
-            F.avg("volume").alias("volume_mean"),
-            F.var_pop("volume").alias("volume_variance"),
-        )
-    )
     other_items = F.zeroifnull(F.col("items_bought") - F.col("size"))
     usual_volume = _blended("volume_mean", volume_mean)
     volume_distance = F.greatest(F.col("greatest_volume") - usual_volume, usual_volume - F.col("least_volume"))
-    measured = skew_safe_join(per_order, customer_norms, ["customer_id"], "left").select(
+    measured = skew_safe_join(per_order, _customer_norms(items), ["customer_id"], "left").select(
         "order_id",
         "customer_id",
         (F.log(other_items + PRIOR_ITEMS) - F.col("log_familiarity")).alias("mix"),
@@ -78,6 +60,31 @@ def score_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -
     return _combined(materialize(measured))
 
 
+def _product_norms(items: DataFrame, item_count: int, products: DataFrame) -> DataFrame:
+    """Each product's `share` of all items, and its `usual` and `listed` price on a logarithmic scale."""
+    return materialize(
+        items.groupBy("product_id", "log_price")
+        .count()
+        .groupBy("product_id")
+        .agg(
+            F.try_divide(F.sum("count"), F.lit(item_count)).alias("share"),
+            F.max(F.struct("count", "log_price"))["log_price"].alias("usual"),
+        )
+        .join(list_prices(products).select("product_id", F.asinh("list_price").alias("listed")), "product_id", "left")
+    )
+
+
+def _customer_norms(items: DataFrame) -> DataFrame:
+    return materialize(
+        items.groupBy("customer_id").agg(
+            F.count("*").alias("items_bought"),
+            F.count("volume").alias("volumes"),
+            F.avg("volume").alias("volume_mean"),
+            F.var_pop("volume").alias("volume_variance"),
+        )
+    )
+
+
 def _habits(items: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer and product: in how many orders, and the product's mean share in the customer's industries."""
     bought = materialize(items.groupBy("customer_id", "product_id").agg(F.count("*").alias("times_bought")))

@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorpulse.functions.columns import ColumnOrName, with_evaluated
+from sectorpulse.functions.numbers import parse_decimal
 from sectorpulse.operators.partitioning import scatter
+from sectorpulse.schemas import PRODUCT_FIELDS
 
 EMPTY_FILE = "empty"
 BAD_HEADER = "bad_header"
 SHORT_RECORD = "short_record"
+BAD_PRICE = "bad_price"
 
 # Every repetition is possessive, so matching takes linear time and no stack however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -58,6 +61,12 @@ def read_records(files: DataFrame, required: Sequence[str]) -> DataFrame:
     )
 
 
+def read_price_records(files: DataFrame) -> DataFrame:
+    """`read_records` for price lists, where a record also needs a price that is a finite decimal number."""
+    bad_price = F.when(parse_decimal("price").isNull(), BAD_PRICE)
+    return read_records(files, PRODUCT_FIELDS).withColumn("reason", F.coalesce("reason", bad_price))
+
+
 def _fields(record: ColumnOrName) -> Column:
     written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.transform(written, _unquoted)

@@ -1,11 +1,16 @@
-"""Files in landing folders, in the shapes that the loading jobs take."""
+"""Files in landing folders: as text for the loading jobs, or typed for direct use."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sectorpulse.functions.numbers import parse_decimal
+from sectorpulse.functions.text import INDUSTRY_SEPARATOR
 from sectorpulse.functions.times import in_utc
+from sectorpulse.schemas import CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS
+from sectorpulse.sources.csv_text import read_price_records, read_records
+from sectorpulse.sources.order_json import decode_lines
 from sectorpulse.storage.scratch import materialize
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -44,6 +49,29 @@ def read_history_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame
     return lines.join(offsets, ["file_path", "block"]).select("file_path", line_no.alias("line_no"), "line_text")
 
 
+def read_customers(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The customers in CSV files, uncleansed, their industries as a list. Fails on an unusable file or record."""
+    records = _or_fail(read_records(read_csv_files(spark, folders), CUSTOMER_FIELDS), "record_no")
+    industries = F.split("specialized_industries", INDUSTRY_SEPARATOR)
+    return records.withColumn("specialized_industries", industries).select(*CUSTOMER_FIELDS)
+
+
+def read_products(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The products in CSV files, their price as a number. Fails on an unusable file, record or price."""
+    records = _or_fail(read_price_records(read_csv_files(spark, folders)), "record_no")
+    return records.withColumn("price", parse_decimal("price")).select(*PRODUCT_FIELDS)
+
+
+def read_orders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The orders in history files, repeated ones too. Fails on an invalid line."""
+    return _or_fail(decode_lines(read_history_lines(spark, folders)), "line_no").select(*ORDER_FIELDS)
+
+
+def _or_fail(rows: DataFrame, position: str) -> DataFrame:
+    complaint = F.concat_ws(" ", "reason", F.lit("in"), "file_path", F.lit("at"), position)
+    return rows.where(F.assert_true(F.isnull("reason"), complaint).isNull())
+
+
 def _as_landed(files: DataFrame) -> DataFrame:
     return files.select(
         F.col("path").alias("file_path"),

@@ -2,19 +2,22 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorpulse.functions.columns import conformed
 from sectorpulse.functions.times import day_label
 from sectorpulse.operators.joins import KeyFilter, skew_safe_join
 from sectorpulse.storage.files import Folder
 from sectorpulse.storage.scratch import staged
-from sectorpulse.storage.versions import Versions, conformed
+from sectorpulse.storage.versions import Versions
 
 _TAKEN_OVER = "_TAKEN_OVER"
+_FOLLOWED = "sectorpulse.followed_rewrite"
 
 
 class ByDay(NamedTuple):
@@ -92,9 +95,10 @@ class CatalogTable(FolderTable):
         super().__init__(folder, schema, keys, by_day)
         self.name = name
         self._rewrites = Versions(folder / "_rewrites")
+        self._followed = -1
 
     def create(self) -> "CatalogTable":
-        """Create the table over its folder unless it exists. Rows that already lie there become its rows."""
+        """Create the table over its folder unless it exists. Data already there in its layout becomes its rows."""
         partitioning = f"PARTITIONED BY ({self.by_day.name})" if self.by_day else ""
         self.folder.make()
         self.spark.sql(
@@ -104,49 +108,33 @@ class CatalogTable(FolderTable):
         self._check_location()
         if self.by_day:
             self.spark.catalog.recoverPartitions(self.name)
-        self._point_at([version.folder for version in self._rewrites.newest_first()])
+        self._followed = int(dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(_FOLLOWED, -1))
+        self._follow_rewrites()
         return self
 
     def read(self) -> DataFrame:
+        self._follow_rewrites()
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
     def append(self, rows: DataFrame) -> None:
+        self._follow_rewrites()
         self._laid_out(rows).write.insertInto(self.name)
 
     def rewrite(self, rows: DataFrame, days: Sequence[str] = ()) -> None:
         """Replace the table by `rows`; if it is partitioned, only `days` and the days of `rows`."""
         partition = self.by_day.name if self.by_day else None
-        with self._rewrites.writing() as folder:
+        with self._rewrites.writing(self._rewrites.next_number()) as folder:
             self._laid_out(rows).write.parquet(folder.path, mode="append", partitionBy=partition)
             for emptied in {f"{partition}={day}" for day in days}.difference(folder.names()):
                 (folder / emptied).make()
-        self._point_at([folder])
+        self._follow_rewrites()
 
     def merge(self, rows: DataFrame) -> None:
         """Insert or update `rows`, one per key. If the table already holds them all, nothing is written."""
         with staged(rows.subtract(self.read().select(*rows.columns))) as changed:
             if not changed.isEmpty():
-                self._upsert(changed)
-
-    def keep_first(self, rows: DataFrame, position: Sequence[str], search: Column | None = None) -> None:
-        """Add the `rows`, one per key, that are new or come before the stored row by `position`.
-
-        This makes "the first one wins" independent of the order of loading. Stored rows without a full
-        position were loaded another way and always stay. `search` limits where stored rows are looked for.
-        """
-        stored = self.read() if search is None else self.read().where(search)
-        stored = stored.select(*self.keys, F.struct(*position).alias("_stored"))
-        if stored.isEmpty():
-            self.append(rows)
-            return
-        is_earlier = F.col("_stored")[position[-1]].isNotNull() & (F.struct(*position) < F.col("_stored"))
-        matches = skew_safe_join(rows, KeyFilter(rows, self.keys)(stored), self.keys)
-        with staged(matches.select(*self.keys, is_earlier.alias("is_earlier")).distinct()) as known:
-            self.append(rows.join(known, self.keys, "left_anti"))
-            earlier = known.where("is_earlier")
-            if not earlier.isEmpty():
-                self._upsert(rows.join(earlier, self.keys, "left_semi"))
+                self.upsert(changed)
 
     def superseded(self) -> list[str]:
         """The files and folders that rewrites have replaced. They may be deleted while no job is running."""
@@ -159,11 +147,11 @@ class CatalogTable(FolderTable):
             replaced = [self.folder / name for name in self.folder.names() if rewrites and name[0] not in "._"]
         return [entry.path for entry in replaced + self._rewrites.all_except(rewrites)]
 
-    def _upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, or put them in place of the stored rows with their keys. Untouched days stay."""
         stored, days = self.read(), []
         if self.by_day:
-            touched = stored.join(rows, self.keys, "left_semi").select(self.by_day.name)
+            touched = KeyFilter(rows, self.keys)(stored).join(rows, self.keys, "left_semi").select(self.by_day.name)
             touched = touched.union(rows.select(day_label(self.by_day.time))).distinct()
             days = [day for (day,) in touched.collect()]
             stored = stored.where(F.col(self.by_day.name).isin(days))
@@ -176,9 +164,15 @@ class CatalogTable(FolderTable):
         if not f"{unquote(location)}/".startswith(f"{unquote(self.folder.qualified())}/"):
             raise ValueError(f"{self.name} already exists at {location}, not under {self.folder.path}.")
 
+    def _follow_rewrites(self) -> None:
+        """Point the catalog at the rewrites that it has missed, be it through a stop or from another session."""
+        missed = list(takewhile(lambda version: version.number > self._followed, self._rewrites.newest_first()))
+        if missed:
+            self._point_at([version.folder for version in missed])
+            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_FOLLOWED}' = '{missed[0].number}')")
+            self._followed = missed[0].number
+
     def _point_at(self, newest_first: list[Folder]) -> None:
-        if not newest_first:
-            return
         if not self.by_day:
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_location(newest_first[0])}")
             return

@@ -4,28 +4,32 @@ A version is a new folder, and it counts from the moment its marker is written.
 write completely or not at all, also on object stores.
 """
 
+import re
 import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sectorpulse.functions.columns import conformed
+from sectorpulse.functions.times import HOUR
 from sectorpulse.operators.dedup import last_per_key
 from sectorpulse.storage.files import Folder, OwnFolder
 from sectorpulse.storage.scratch import staged
 
-FULL = "full"
-CHANGES = "changes"
-
 _COMMITTED = "_COMMITTED"
+_NAME = re.compile(r"(?P<number>\d+)-\d+-from-(?P<first>\d+)")
 
 
 class Version(NamedTuple):
+    """A folder that holds the effect of the versions `first` to `number`; the whole table if `first` is 0."""
+
     number: int
-    kind: str
+    first: int
     folder: Folder
 
 
@@ -34,71 +38,72 @@ class Versions:
 
     def __init__(self, root: Folder):
         self.root = root
-        self._own: list[tuple[int, OwnFolder]] = []
-
-    def newest_first(self, before: int | None = None) -> Iterator[Version]:
-        """The complete versions. Of several attempts at one number only the last counts."""
-        for name in reversed(self.root.names()):
-            number = name.partition("-")[0]
-            if not number.isdecimal() or (before is not None and int(number) >= before):
-                continue
-            if (self.root / name).is_marked(_COMMITTED):
-                before = int(number)
-                yield Version(before, name.rpartition("-")[2], self.root / name)
+
+    def newest_first(self) -> Iterator[Version]:
+        """All complete versions. Of several attempts at one number only the last counts."""
+        return self._walk(None, lambda version: version.number)
+
+    def chain(self, before: int | None = None) -> list[Version]:
+        """The fewest versions that together give the latest state, or the state before the version `before`."""
+        return list(self._walk(before, lambda version: version.first))
 
     def latest(self) -> Version | None:
         return next(self.newest_first(), None)
 
+    def next_number(self) -> int:
+        latest = self.latest()
+        return latest.number + 1 if latest else 0
+
     @contextmanager
-    def writing(self, number: int | None = None, kind: str = FULL) -> Iterator[Folder]:
-        """An empty folder that becomes version `number`, by default the next, if the block succeeds."""
-        if number is None:
-            latest = self.latest()
-            number = latest.number + 1 if latest else 0
-        folder = self.root.new_child(f"{number:012d}-{time.time_ns()}-{kind}")
-        self._own.append((number, folder))
+    def writing(self, number: int, first: int = 0) -> Iterator[OwnFolder]:
+        """An empty folder that becomes a version if the block succeeds. Only the latest can be written again."""
+        if number < self.next_number() - 1:
+            raise ValueError(f"{self.root.path} is already past version {number}. Was a checkpoint reset?")
+        folder = self.root.new_child(f"{number:012d}-{time.time_ns()}-from-{first}")
         yield folder
         folder.mark(_COMMITTED)
 
     def all_except(self, kept: Sequence[Version]) -> list[Folder]:
         """Every other version folder, including superseded and unfinished attempts."""
         paths = {version.folder.path for version in kept}
-        folders = (self.root / name for name in self.root.names() if name.partition("-")[0].isdecimal())
+        folders = (self.root / name for name in self.root.names() if _NAME.fullmatch(name))
         return [folder for folder in folders if folder.path not in paths]
 
-    def remove_own(self, before: int) -> None:
-        """Remove the versions below `before` that this run wrote. Those of other runs stay."""
-        for number, folder in self._own:
-            if number < before:
-                folder.remove()
-        self._own = [(number, folder) for number, folder in self._own if number >= before]
+    def _walk(self, before: int | None, go_on_before: Callable[[Version], int]) -> Iterator[Version]:
+        for name in filter(None, map(_NAME.fullmatch, reversed(self.root.names()))):
+            version = Version(int(name["number"]), int(name["first"]), self.root / name[0])
+            if (before is None or version.number < before) and version.folder.is_marked(_COMMITTED):
+                before = go_on_before(version)
+                yield version
 
 
 class VersionedTable:
     """A keyed table whose updates cost as much as the changed rows, not as the table.
 
-    It is the last full version plus the changes since then. Numbering versions by batch or load makes a
-    retry harmless: it starts from `read(before=number)` again and supersedes its own first attempt.
+    Numbering versions by batch or load makes a retry harmless: it starts from `read(before=number)` again and
+    supersedes its own first attempt. Every `fan_in` versions are folded into one, every `fan_in` of those again,
+    and so on, which keeps the folders few and rewrites each row only a few times. What this run wrote and then
+    superseded is removed after `grace`, when no query should be reading it any more.
     """
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], max_changes: int = 20):
+    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], fan_in: int = 10, grace: timedelta = HOUR):
         self.spark = folder.spark
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.keys = list(keys)
-        self.max_changes = max_changes
+        self.fan_in = fan_in
+        self.grace = grace
         self.versions = Versions(folder)
+        self._own: list[tuple[int, float, OwnFolder]] = []
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before version `before`."""
-        return self._merged(self._needed(before))
+        return self._live_rows(self.versions.chain(before))
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
-        """Make `rows` the whole table. The state before stays readable for queries that are under way."""
-        previous = self._needed(number)
-        self._write(rows.withColumn("_live", F.lit(True)), number, FULL)
-        if previous:
-            self.versions.remove_own(before=previous[-1].number)
+        """Make `rows` the whole table, by default as the next version."""
+        number = self.versions.next_number() if number is None else number
+        self._write(rows.withColumn("_live", F.lit(True)), number, first=0)
 
     def upsert(self, rows: DataFrame, number: int, instead_of: DataFrame | None = None) -> DataFrame:
         """Insert or update `rows`, delete the other keys of `instead_of`, and return the stored `rows`."""
@@ -106,10 +111,9 @@ class VersionedTable:
         if instead_of is not None:
             deletions = instead_of.select(*self.keys, F.lit(False).alias("_live"))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        written = self._write(changes, number, CHANGES)
-        if len(self._needed()) > self.max_changes:
-            self.replace(self.read(), number)
-        return self._merged([written])
+        written = self._write(changes, number, first=number)
+        self._fold(number)
+        return self._live_rows([written])
 
     def accumulate(self, rows: DataFrame, number: int, **combine: Callable[[str], Column]) -> DataFrame:
         """Add `rows` to the stored rows with the same keys, and return those as they are afterwards.
@@ -117,52 +121,56 @@ class VersionedTable:
         Columns are summed unless `combine` names another aggregate for them.
         """
         values = [combine.get(name, F.sum)(name).alias(name) for name in self.columns if name not in self.keys]
-        added = rows.groupBy(*self.keys).agg(*values)
-        if not self._needed(number):
-            return self.upsert(added, number)
-        with staged(added) as added:
+        summed = rows.groupBy(*self.keys).agg(*values)
+        if not self.versions.chain(before=number):
+            return self.upsert(summed, number)
+        with staged(summed) as added:
             stored = self.read(before=number).join(added, self.keys, "left_semi")
             return self.upsert(stored.unionByName(added).groupBy(*self.keys).agg(*values), number)
 
     def superseded(self) -> list[str]:
         """The folders that neither a reader nor a retry needs. They may be deleted while no job is running."""
-        current = self._needed()
-        before_last = self._needed(current[0].number) if current else []
-        return [folder.path for folder in self.versions.all_except(current + before_last)]
-
-    def _needed(self, before: int | None = None) -> list[Version]:
-        needed = []
-        for version in self.versions.newest_first(before):
-            needed.append(version)
-            if version.kind == FULL:
-                break
-        return needed
-
-    def _write(self, rows: DataFrame, number: int | None, kind: str) -> Version:
-        precedence = F.lit(-1 if kind == FULL else number).cast("bigint").alias("_precedence")
-        typed = rows.select(*conformed(self.schema, rows.columns), precedence, "_live")
-        with self.versions.writing(number, kind) as folder:
-            typed.write.mode("append").parquet(folder.path)
-        return Version(number, kind, folder)
-
-    def _merged(self, versions: list[Version]) -> DataFrame:
-        if not versions:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, _precedence bigint, _live boolean")
-        rows = reader.parquet(*(version.folder.path for version in versions))
-        if len(versions) > 1:
-            rows = last_per_key(rows, self.keys, ["_precedence", "_live"])
-        return rows.where("_live").select(*self.columns)
+        needed = self.versions.chain() + self.versions.chain(before=self.versions.next_number() - 1)
+        return [folder.path for folder in self.versions.all_except(needed)]
+
+    def _fold(self, number: int) -> None:
+        span = 1
+        while (number + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        folded = [version for version in self.versions.chain() if version.number > number - span]
+        if len(folded) > 1:
+            rows, first = self._latest_rows(folded), folded[-1].first
+            self._write(rows if first else rows.where("_live"), number, first)
+
+    def _write(self, rows: DataFrame, number: int, first: int) -> Version:
+        version_no = F.lit(number).cast("bigint").alias("_version")
+        with self.versions.writing(number, first) as folder:
+            rows.select(*conformed(self.schema, rows.columns), version_no, "_live").write.parquet(folder.path, "append")
+        self._own.append((number, time.monotonic(), folder))
+        self._remove_own_superseded()
+        return Version(number, first, folder)
+
+    def _remove_own_superseded(self) -> None:
+        long_ago = time.monotonic() - self.grace.total_seconds()
+        horizon = max((number for number, written_at, _ in self._own if written_at <= long_ago), default=0)
+        needed = {version.folder.path for version in self.versions.chain(before=horizon)}
+        for number, written_at, folder in list(self._own):
+            if number < horizon and folder.path not in needed:
+                folder.remove()
+                self._own.remove((number, written_at, folder))
 
+    def _latest_rows(self, versions: list[Version]) -> DataFrame:
+        """The last row or deletion of each key. Within a version, a row goes before the deletion of its key."""
+        reader = self.spark.read.schema(f"{self.schema}, _version bigint, _live boolean")
+        rows = reader.parquet(*(version.folder.path for version in versions))
+        return last_per_key(rows, self.keys, ["_version", "_live"]) if len(versions) > 1 else rows
 
-def conformed(schema: str, present: Sequence[str]) -> list[Column]:
-    """The columns of `schema` in its order and types; those not `present` are null."""
-    return [
-        (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
-        for field in StructType.fromDDL(schema)
-    ]
+    def _live_rows(self, versions: list[Version]) -> DataFrame:
+        if not versions:
+            return _no_rows(self.spark, self.schema)
+        return self._latest_rows(versions).where("_live").select(*self.columns)
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
     return spark.range(1).select(*conformed(schema, ())).limit(0)

@@ -1,75 +1,166 @@
 """Streams that fill the warehouse: order messages and customer files."""
 
-from pyspark.sql import Column, DataFrame
+from abc import abstractmethod
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorpulse.functions.times import day_label, moment
+from sectorpulse.functions.times import DAY, day_label, moment
 from sectorpulse.loading.customers import check_ids, cleanse
-from sectorpulse.loading.rejects import original_if_rejected, rejected, set_aside
+from sectorpulse.loading.orders import compact_orders
+from sectorpulse.loading.rejects import accepted, original_if_rejected, rejected, set_aside
 from sectorpulse.operators.dedup import first_per_key
+from sectorpulse.operators.joins import KeyFilter, skew_safe_join
 from sectorpulse.schemas import CUSTOMER_FIELDS, MESSAGE_POSITION, ORDER_FIELDS, RECORD_POSITION
 from sectorpulse.sources.csv_text import read_records
 from sectorpulse.sources.order_json import decode_messages
+from sectorpulse.storage.scratch import staged
+from sectorpulse.storage.tables import CatalogTable, FolderTable
 from sectorpulse.streaming.job import BatchwiseJob
 
 
-class LiveOrders(BatchwiseJob):
-    """Decodes order messages into curated.live_orders and quarantines the invalid ones.
+def order_stream(messages: DataFrame) -> DataFrame:
+    """The valid orders in a stream of messages, as the jobs for live figures take them."""
+    return accepted(decode_messages(messages)).select(*ORDER_FIELDS, "enqueued_at")
+
+
+class Loader(BatchwiseJob):
+    """Loads each key into a catalog table once, from the row that comes first by `position`.
 
-    The table itself is the memory of what was loaded, so an order is taken once however late its copy comes.
-    It is taken from its first valid message, even if a lagging partition delivers that one second. Each batch
-    scans the table's ids for that; with `remember`, only those of that many days and of the batch's own dates.
+    The table itself is the memory of what was loaded, so a copy is recognized however late it comes. When a
+    lagging source delivers the first row second, it is noted as a correction. Corrections cost a rewrite, so they
+    are applied together: after every `upkeep_every` batches, and at the end of `catch_up`.
     """
 
-    name = "live_orders"
+    position: tuple[str, ...]
+    upkeep_every = 100
 
-    def parse(self, batch: DataFrame) -> DataFrame:
-        return original_if_rejected(decode_messages(batch), "payload")
+    @property
+    @abstractmethod
+    def table(self) -> CatalogTable:
+        """The table to load. Its rows without a position came another way, and always stay."""
+
+    @abstractmethod
+    def usable_rows(self, batch: DataFrame) -> DataFrame:
+        """Set the batch's rejects aside, and return the other rows in the table's form."""
+
+    def stored_rows(self, batch: DataFrame) -> DataFrame:
+        """The part of the table in which the batch's keys are looked up."""
+        return self.table.read()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        valid = set_aside(batch, self.warehouse.quarantine).select(*ORDER_FIELDS, *MESSAGE_POSITION)
-        orders = first_per_key(valid, ["order_id"], MESSAGE_POSITION)
-        self.warehouse.orders.keep_first(orders, MESSAGE_POSITION, search=self._days_to_search(valid))
-        self.clock.advance(batch, batch_id)
+        usable, keys = self.usable_rows(batch), self.table.keys
+        rows, stored = first_per_key(usable, keys, self.position), self.stored_rows(usable)
+        if stored.isEmpty():
+            self.table.append(rows)
+        else:
+            with staged(self._known_keys(usable, stored)) as known:
+                self.table.append(rows.join(known, keys, "left_anti"))
+                if not (earlier := known.where("is_earlier")).isEmpty():
+                    self.corrections.append(rows.join(earlier, keys, "left_semi"))
+        if (batch_id + 1) % self.upkeep_every == 0:
+            self.upkeep()
+
+    def upkeep(self) -> None:
+        self.apply_corrections()
+
+    def apply_corrections(self) -> None:
+        """Put the noted rows in place of the stored ones that they come before. Doing so twice does no harm."""
+        noted, keys = self.corrections.read(), self.table.keys
+        if noted.isEmpty():
+            return
+        with staged(self._known_keys(noted, self.table.read()).where("is_earlier")) as earlier:
+            if not earlier.isEmpty():
+                self.table.upsert(first_per_key(noted.join(earlier, keys, "left_semi"), keys, self.position))
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        self.start(stream).awaitTermination()
+        self.apply_corrections()
+        return self.read()
 
     def read(self) -> DataFrame:
-        return self.warehouse.orders.read()
+        return self.table.read()
 
-    def _days_to_search(self, orders: DataFrame) -> Column | None:
-        if self.remember is None:
-            return None
-        earliest, own_days = orders.agg(F.min("enqueued_at"), F.collect_set(day_label("ordered_at"))).first()
-        day = F.col("order_day")
-        return day.isin(own_days) | (day >= day_label(moment(earliest) - self.remember))
+    @cached_property
+    def corrections(self) -> FolderTable:
+        return FolderTable(self.warehouse.checkpoints / f"{self.name}_corrections", self.table.schema, self.table.keys)
 
+    def _known_keys(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """The keys that both have, and whether the first of `rows` `is_earlier` than the stored row."""
+        keys, position = self.table.keys, F.struct(*self.position)
+        offered = rows.groupBy(*keys).agg(F.min(position).alias("offered"))
+        held = KeyFilter(rows, keys)(stored).select(*keys, position.alias("held"))
+        is_earlier = F.col("held")[self.position[-1]].isNotNull() & (F.col("offered") < F.col("held"))
+        return skew_safe_join(offered, held, keys).select(*keys, is_earlier.alias("is_earlier")).distinct()
 
-class Quarantine(BatchwiseJob):
-    """Keeps the messages that cannot be decoded, with position, bytes and reason, and loads no order."""
 
-    name = "quarantine"
+class LiveOrders(Loader):
+    """Decodes order messages into curated.live_orders, each order from its first valid message.
+
+    Invalid messages go to the quarantine. Each batch scans the table's ids; with `remember`, only those of that
+    many days and of the batch's own dates. The upkeep also compacts the last `compacted_days`.
+    """
+
+    name = "live_orders"
+    position = MESSAGE_POSITION
+    compacted_days = 8
+
+    @property
+    def table(self) -> CatalogTable:
+        return self.warehouse.orders
 
     def parse(self, batch: DataFrame) -> DataFrame:
-        return rejected(decode_messages(batch)).select(*batch.columns, "reason")
+        return original_if_rejected(decode_messages(batch), "payload")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.warehouse.quarantine.add_missing(batch)
+        self.clock.advance(batch, batch_id)
+        super().apply(batch, batch_id)
 
-    def read(self) -> DataFrame:
-        return self.warehouse.quarantine.read()
+    def usable_rows(self, batch: DataFrame) -> DataFrame:
+        return set_aside(batch, self.warehouse.quarantine).select(*ORDER_FIELDS, *self.position)
+
+    def stored_rows(self, batch: DataFrame) -> DataFrame:
+        if self.remember is None:
+            return self.table.read()
+        earliest, own_days = batch.agg(F.min("enqueued_at"), F.collect_set(day_label("ordered_at"))).first()
+        day = F.col("order_day")
+        return self.table.read().where(day.isin(own_days) | (day >= day_label(moment(earliest) - self.remember)))
+
+    def upkeep(self) -> None:
+        super().upkeep()
+        if now := self.clock.now():
+            compact_orders(self.warehouse, [str(now.date() - age * DAY) for age in range(self.compacted_days)])
 
 
-class NewCustomers(BatchwiseJob):
+class NewCustomers(Loader):
     """Adds the new customers of CSV files to cleansed.customer as the files land, each from its first record."""
 
     name = "new_customers"
+    position = RECORD_POSITION
+
+    @property
+    def table(self) -> CatalogTable:
+        return self.warehouse.customers
 
     def parse(self, batch: DataFrame) -> DataFrame:
         return original_if_rejected(check_ids(read_records(batch, CUSTOMER_FIELDS)), "record_text")
 
+    def usable_rows(self, batch: DataFrame) -> DataFrame:
+        records = set_aside(batch, self.warehouse.rejected_customer_files)
+        return cleanse(records).select(*CUSTOMER_FIELDS, *self.position)
+
+
+class Quarantine(BatchwiseJob):
+    """Keeps the messages that cannot be decoded, with position, bytes and reason, and loads no order."""
+
+    name = "quarantine"
+
+    def parse(self, batch: DataFrame) -> DataFrame:
+        return rejected(decode_messages(batch)).select(*batch.columns, "reason")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        usable = set_aside(batch, self.warehouse.rejected_customer_files)
-        records = cleanse(usable).select(*CUSTOMER_FIELDS, *RECORD_POSITION)
-        self.warehouse.customers.keep_first(first_per_key(records, ["customer_id"], RECORD_POSITION), RECORD_POSITION)
+        set_aside(batch, self.warehouse.quarantine)
 
     def read(self) -> DataFrame:
-        return self.warehouse.customers.read()
+        return self.warehouse.quarantine.read()

@@ -98,7 +98,8 @@ class WaitingOrders(BatchwiseJob):
 
         in_time = F.col("record.landed_at") <= F.col("enqueued_at") + self.patience
         wait = F.greatest(micros_between("enqueued_at", "record.landed_at"), F.lit(0))
-        matched = skew_safe_join(waiting, self.first_records.read(), ["customer_id"], "left").withColumns(
+        first_records = KeyFilter(batch, ["customer_id"])(self.first_records.read())
+        matched = skew_safe_join(waiting, first_records, ["customer_id"], "left").withColumns(
             {"record_id": F.when(in_time, F.col("record.record_id")), "wait_micros": F.when(in_time, wait)}
         )
         self.orders.upsert(matched, batch_id)

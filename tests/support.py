@@ -49,7 +49,7 @@ class Stop(Exception):
 
 
 def stop(*arguments: object, **options: object) -> None:
-    raise Stop
+    raise Stop("stopped by the test")
 
 
 def order_text(order_id: str, timestamp: str, amount: float = 1) -> str:

@@ -9,15 +9,16 @@ import random
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sectorpulse import schemas
 from sectorpulse.functions.numbers import parse_decimal
 from sectorpulse.functions.times import format_iso, parse_iso
 from sectorpulse.loading.recovery import parse_free_text_time
+from sectorpulse.sources import landing
 from sectorpulse.sources.broker import Topic, as_messages, password_login
 from sectorpulse.sources.csv_text import read_records, split_records
-from sectorpulse.sources.landing import read_csv_files, read_history_lines, stream_csv_files
 from sectorpulse.sources.order_json import decode_messages
 from sectorpulse.streaming.ingest import NewCustomers
 from tests.support import rows_of, settings
@@ -168,25 +169,42 @@ def test_csv_files_are_read_from_several_folders(spark, tmp_path):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(f"é\r\n{name}".encode())
         os.utime(tmp_path / name, (0, 1_700_000_000))
-    landed = read_csv_files(spark, [str(tmp_path / "north"), str(tmp_path / "south")])
+    landed = landing.read_csv_files(spark, [str(tmp_path / "north"), str(tmp_path / "south")])
     time = datetime(2023, 11, 14, 22, 13, 20)
     assert rows_of(landed, "landed_at", "csv_text") == [(time, "é\r\nnorth/deep/a.csv"), (time, "é\r\nsouth/b.csv")]
 
 
 def test_csv_files_are_picked_up_as_they_land(spark, tmp_path, warehouse):
-    landing = tmp_path / "landing"
-    landing.mkdir()
+    folder = tmp_path / "landing"
+    folder.mkdir()
     for name, records in (("a.csv", "1,First,Glass"), ("b.csv", "1,Second,Glass\n 2 ,Other,x;;x")):
-        (landing / name).write_text(f"{HEADER}\n{records}")
-        customers = NewCustomers(warehouse).catch_up(stream_csv_files(spark, str(landing)))
+        (folder / name).write_text(f"{HEADER}\n{records}")
+        customers = NewCustomers(warehouse).catch_up(landing.stream_csv_files(spark, str(folder)))
     assert rows_of(customers, *schemas.CUSTOMER_FIELDS) == [("1", "First", ["Glass"]), ("2", "Other", ["x"])]
 
 
+@pytest.mark.parametrize(
+    "read, text, row, defect, complaint",
+    [
+        (landing.read_customers, f"{HEADER}\n1,,x; y;", ("1", "", ["x", " y", ""]), "2,B", "short_record"),
+        (landing.read_products, "product_id,product_name,price\n1,A, 1.5", ("1", "A", 1.5), "2,B,1.5d", "bad_price"),
+        (landing.read_orders, order(), ("o", "c", [("p", 9, 97.3)], 875.7, TIME), "{cut", "not_one_json_object"),
+    ],
+    ids=["customers", "products", "orders"],
+)
+def test_typed_readers_fail_at_the_place_of_a_defect(spark, tmp_path, read, text, row, defect, complaint):
+    (tmp_path / "good.csv").write_text(text)
+    assert rows_of(read(spark, [str(tmp_path)])) == [row]
+    (tmp_path / "bad.csv").write_text(f"{text}\n{defect}")
+    with pytest.raises(PySparkException, match=f"{complaint} in .*bad.csv at 2"):
+        read(spark, [str(tmp_path)]).collect()
+
+
 def test_history_lines_are_numbered_across_blocks(spark, tmp_path):
     for name in "ab":
         (tmp_path / name).write_text("".join(f"{name}{number}\n" for number in range(1, 2001)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = read_history_lines(spark, [str(tmp_path)]).collect()
+        lines = landing.read_history_lines(spark, [str(tmp_path)]).collect()
     assert len(lines) == 4000
     assert all(row.line_text == f"{row.file_path[-1]}{row.line_no}" for row in lines)
 

@@ -1,5 +1,5 @@
 import shutil
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -50,26 +50,46 @@ def test_an_unfinished_version_is_not_seen(open_table, pairs, monkeypatch):
 
 
 def test_changes_are_folded_and_only_the_own_old_versions_removed(open_table, pairs, tmp_path):
-    open_table().accumulate(pairs(a=1, b=1), 0)
+    open_table().accumulate(pairs(a=1, b=1, c=1), 0)
     (of_earlier_run,) = tmp_path.iterdir()
-    table = open_table(max_changes=2)
-    for number in (1, 2, 3, 4, 4, 5, 6, 6):
+    table = open_table(fan_in=2, grace=timedelta(0))
+    for number in (1, 2, 3, 3):
         table.accumulate(pairs(a=1), number)
-    assert rows_of(table.read()) == [("a", 7), ("b", 1)]
-    assert of_earlier_run.exists()
-    assert {int(path.name.split("-")[0]) for path in tmp_path.iterdir()} == {0, 4, 5, 6}
+    table.upsert(pairs(), 4, instead_of=pairs(c=1))
+    for number in (5, 5, 6):
+        table.accumulate(pairs(a=1), number)
+    assert rows_of(table.read()) == [("a", 6), ("b", 1)]
+    assert [version[:2] for version in table.versions.chain()] == [(6, 6), (5, 4), (3, 0)]
+    assert table.superseded() == [str(of_earlier_run)]
+
+
+def test_a_query_under_way_outlives_later_versions(open_table, pairs):
+    table = open_table()
+    table.replace(pairs(a=0))
+    under_way = table.read()
+    for value in (1, 2, 3):
+        table.replace(pairs(a=value))
+    assert rows_of(under_way) == [("a", 0)]
+
+
+def test_batch_numbers_that_start_over_are_refused(open_table, pairs):
+    for number in (0, 1):
+        open_table().accumulate(pairs(a=1), number)
+    with pytest.raises(ValueError, match="checkpoint"):
+        open_table().accumulate(pairs(a=1), 0)
+
 
+def test_an_upsert_can_move_the_only_order_of_a_day(spark, open_warehouse):
+    for day in (MONDAY, TUESDAY):
+        open_warehouse().orders.upsert(spark.createDataFrame([("o", "c", [], 1.0, day, day)], schemas.LIVE_ORDER))
+        assert rows_of(open_warehouse().orders.read(), "order_day") == [(str(day.date()),)]
 
-def test_an_earlier_delivery_moves_an_order_to_its_true_day(spark, open_warehouse):
-    def deliver(ordered_at, offset_no):
-        row = ("o", "c", [], 1.0, ordered_at, MONDAY, 0, offset_no)
-        rows = spark.createDataFrame([row], f"{schemas.LIVE_ORDER}, partition_id bigint, offset_no bigint")
-        open_warehouse().orders.keep_first(rows, schemas.MESSAGE_POSITION)
-        return rows_of(open_warehouse().orders.read(), "order_day", "offset_no")
 
-    assert deliver(MONDAY, 5) == [("2024-05-06", 5)]
-    assert deliver(TUESDAY, 6) == [("2024-05-06", 5)]
-    assert deliver(TUESDAY, 4) == [("2024-05-07", 4)]
+def test_a_rewrite_from_another_catalog_is_followed_before_the_next_append(spark, open_warehouse):
+    mine, other = open_warehouse().products, open_warehouse().products
+    other.merge(spark.createDataFrame([("p", "Salt", 1.0)], schemas.PRODUCT))
+    mine.append(spark.createDataFrame([("q", "Wax", 2.0)], schemas.PRODUCT))
+    assert rows_of(mine.read()) == rows_of(other.read()) == [("p", "Salt", 1.0), ("q", "Wax", 2.0)]
 
 
 def test_what_is_listed_as_superseded_can_go(spark, open_warehouse, tmp_path, pairs):

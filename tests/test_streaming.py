@@ -8,17 +8,18 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sectorpulse.loading.orders import stored_days
 from sectorpulse.plans import streams
 from sectorpulse.sources.snapshot import Snapshot
 from sectorpulse.storage.tables import CatalogTable
 from sectorpulse.storage.versions import VersionedTable
-from sectorpulse.streaming.customers import AmountAlerts, CustomerSessions
+from sectorpulse.streaming.customers import AmountAlerts, CustomerSessions, CustomerTotals
 from sectorpulse.streaming.industries import IndustryHourly, IndustryRanking
-from sectorpulse.streaming.ingest import LiveOrders
+from sectorpulse.streaming.ingest import LiveOrders, order_stream
 from sectorpulse.streaming.orders import DistinctOrders, EnrichedOrders
 from sectorpulse.streaming.topic import TopicLog
 from tests.awkward_data import awkward_tables
-from tests.support import assert_matches_sql, order_text, rows_of, stop, write_table
+from tests.support import Stop, assert_matches_sql, order_text, rows_of, stop, write_table
 
 STREAMED = ("live_orders", "order_messages", "customer_files", "raw_customers")
 PLANS = [name for name in vars(streams) if name.startswith(("stream_", "consume_", "quarantine_"))]
@@ -97,7 +98,7 @@ def test_a_batch_that_fails_between_its_writes_is_completed(
     plan(spark, str(feed.folder), warehouse)
     for table in STREAMED:
         feed.add(table, tables[table][0::2])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
+    with monkeypatch.context() as patch, pytest.raises((Stop, StreamingQueryException), match="stopped by the test"):
         patch.setattr(table_class, step, stop)
         plan(spark, str(feed.folder), warehouse)
     assert_matches_sql(plan(spark, str(feed.folder), warehouse), name, awkward)
@@ -170,6 +171,25 @@ def test_a_limited_search_still_finds_a_copy_with_the_same_date(feed, warehouse)
         assert rows_of(job.catch_up(feed.tables.stream("order_messages")), "offset_no") == [(0,)]
 
 
+def test_the_upkeep_corrects_a_late_first_delivery_and_compacts(feed, warehouse):
+    job = LiveOrders(warehouse)
+    job.upkeep_every = 4
+    deliveries = [(5, "o", "2024-04-01"), (4, "o", "2024-04-02"), (6, "p", "2024-05-01"), (7, "q", "2024-05-01")]
+    for offset_no, order_id, day in deliveries:
+        feed.add("order_messages", [(0, offset_no, NOON, order_text(order_id, f"{day}T00:00:00").encode())])
+        job.start(feed.tables.stream("order_messages")).awaitTermination()
+        assert job.read().where("order_id = 'o'").count() == 1
+    assert rows_of(job.read(), "offset_no", "order_id", "order_day") == deliveries[1:]
+    assert rows_of(stored_days(warehouse), "row_count", "file_count") == [(1, 1), (2, 1)]
+
+
+def test_live_figures_can_be_fed_from_messages(feed, warehouse):
+    payloads = [order_text("o", NOON.isoformat(), 5).encode()] * 2 + [b"{cut"]
+    feed.add("order_messages", [(0, offset_no, NOON, payload) for offset_no, payload in enumerate(payloads)])
+    totals = CustomerTotals(warehouse).catch_up(order_stream(feed.tables.stream("order_messages")))
+    assert rows_of(totals) == [("c", 1, 5.0, NOON, "o", NOON, 5.0)]
+
+
 def test_the_topic_log_reports_unreadable_messages(feed, warehouse):
     feed.add("order_messages", [(0, 1, NOON, b"\xff"), (0, 2, NOON, b"text"), (0, 3, NOON, None)])
     query = TopicLog(warehouse).start(feed.tables.stream("order_messages"))
