@@ -58,6 +58,7 @@ def inclusive_change(orders: DataFrame, customers: DataFrame, as_of: datetime |
     totals = _amount_totals(orders, customers, Periods.of(orders, as_of, BASELINE_DAYS - 1))
     last = F.col("recent_total") / F.col("recent_count")
     past = (F.col("baseline_total") + F.col("recent_total")) / (F.col("baseline_count") + F.col("recent_count"))
+    # The window has no partitions, but it only numbers the finished result: one row per industry.
     return totals.where(F.col("recent_count") > 0).select(
         "industry",
         past.alias("past_30_days_avg_price"),

@@ -8,8 +8,8 @@ from sectorpulse.functions.numbers import total
 from sectorpulse.functions.orders import is_measurable
 from sectorpulse.functions.text import is_filled, split_industries, trimmed
 from sectorpulse.functions.times import day_label
+from sectorpulse.operators.as_of import as_of_join
 from sectorpulse.operators.dedup import once
-from sectorpulse.operators.ordered import as_of_join
 
 ALL = "*"
 

@@ -23,6 +23,7 @@ from sectorpulse.plans import all_plans
 from sectorpulse.session import session_builder
 from sectorpulse.sources.broker import Topic
 from sectorpulse.sources.landing import read_csv_files, read_history_lines
+from sectorpulse.storage.scratch import scratch_folder
 from sectorpulse.storage.warehouse import Warehouse
 from sectorpulse.streaming.ingest import LiveOrders
 from sectorpulse.streaming.job import triggered
@@ -86,8 +87,8 @@ def ingest(options: argparse.Namespace) -> None:
 
 def tail(options: argparse.Namespace) -> None:
     """Print the first messages of each batch, from the start of the topic."""
-    console = describe_messages(_messages(options)).writeStream.format("console").option("truncate", "false")
-    triggered(console, options.every).start().awaitTermination()
+    console = triggered(describe_messages(_messages(options)).writeStream.format("console"), options.every)
+    console.start(truncate=False, checkpointLocation=scratch_folder(_session()).path).awaitTermination()
 
 
 def rank(options: argparse.Namespace) -> DataFrame:

@@ -30,13 +30,17 @@ def recommend(orders: DataFrame, products: DataFrame, customers: DataFrame, k: i
         "customer_id", "industry", (F.col("affinity") ** 2).alias("weight")
     )
     overall = owned.select("customer_id", F.lit(NO_INDUSTRY), F.lit(OVERALL_WEIGHT))
+    lists = tastes.union(overall).join(owned, "customer_id")
+    own_products = bought.withColumnRenamed("product_id", "owned_id")
+    # A customer's purchases travel with its lists, so that its many candidates are made, summed, cleared of what
+    # it owns and ranked in one place.
     scores = (
-        scatter(tastes.union(overall).join(owned, "customer_id"), "customer_id")
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned") + k)))
-        .join(_bestsellers(bought, customers), ["industry", "place"])
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum(F.col("weight") * F.col("share")).alias("score"))
-        .join(bought, ["customer_id", "product_id"], "left_anti")
+        scatter(lists.unionByName(own_products, allowMissingColumns=True), "customer_id")
+        .withColumn("place", F.explode_outer(F.sequence(F.lit(1), F.col("owned") + k)))
+        .join(_bestsellers(bought, customers), ["industry", "place"], "left")
+        .groupBy("customer_id", F.coalesce("product_id", "owned_id").alias("product_id"))
+        .agg(F.when(F.count("owned_id") == 0, F.sum(F.col("weight") * F.col("share"))).alias("score"))
+        .dropna(subset="score")
     )
     best = top_k(scores, k, [magnitude("score").desc(), "product_id"], per=["customer_id"])
     return best.select("customer_id", "rank_no", "product_id")

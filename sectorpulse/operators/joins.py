@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorpulse.operators.partitioning import scatter
@@ -11,14 +11,21 @@ from sectorpulse.operators.partitioning import scatter
 MAX_BROADCAST_KEYS = 5_000_000
 
 
-def skew_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join whose hot keys adaptive execution can always split. A small side is still broadcast.
+def skew_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
+) -> DataFrame:
+    """An inner or left join whose hot keys adaptive execution can always split. A small side is still broadcast.
 
     Spark leaves a skewed join alone if an aggregation before or after it shares its partitioning. Joining on a
-    hash of the keys as well gives the join a partitioning of its own.
+    hash of the keys as well gives the join a partitioning of its own. `where` is a further join condition.
     """
-    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (left, right))
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    renamed = {key: f"_right_{key}" for key in keys}
+    condition = F.hash(*keys) == F.hash(*renamed.values())
+    for key, right_key in renamed.items():
+        condition &= F.col(key) == F.col(right_key)
+    if where is not None:
+        condition &= where
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def member_matches(matches: DataFrame, members: DataFrame, tile: int = 256) -> DataFrame:

@@ -80,27 +80,6 @@ def version_history(records: DataFrame, value: str, *, key: str, since: str, tie
     )
 
 
-def as_of_join(
-    facts: DataFrame, versions: DataFrame, value: str, *, key: str, at: str, since: str, tie_break: str
-) -> DataFrame:
-    """Give each fact the `value` of its key's last version with `since` at or before `at`, else null.
-
-    Facts and versions are merged into one timeline, so the work is a sort and not facts times versions.
-    """
-    current = last_per_key(versions.select(key, since, tie_break, value), [key, since], [tie_break])
-    events = current.select(key, F.col(since).alias(at), F.struct(since, value).alias("_version"))
-    timeline = with_running(
-        facts.unionByName(events, allowMissingColumns=True),
-        "_in_force",
-        F.max,
-        F.col("_version"),
-        keys=[key],
-        slice_no=period_no(at, time_slice(facts.sparkSession)),
-        order=[at, F.col("_version").isNull()],
-    )
-    return timeline.where(F.col("_version").isNull()).select(*facts.columns, F.col("_in_force")[value].alias(value))
-
-
 def with_overlap(rows: DataFrame, time: str, reach: timedelta, slice_length: timedelta) -> DataFrame:
     """Prepare `rows` for a window that looks back at most `reach`, which must fit in a slice.
 

@@ -1,4 +1,9 @@
-"""A self-join on the Jaccard similarity of sets: MinHash banding proposes pairs, an exact check decides."""
+"""A self-join on the Jaccard similarity of sets.
+
+MinHash banding brings likely pairs together, and is the only step that can miss one. Inside the join a bitmap
+filter (Sandes, Teodoro and Melo, Information Systems 2020) rules out most chance meetings in a few
+instructions, so only near matches are shuffled on to the exact check.
+"""
 
 import math
 
@@ -10,52 +15,59 @@ from sectorpulse.operators.partitioning import scatter
 from sectorpulse.storage.scratch import materialize
 
 _BANDS_PER_STEP = 5
+_BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
+_OUTLINE = ("set_id", "size", *_BITMAP)
 
 
 def similar_sets(
-    holdings: DataFrame, *, threshold: float, min_size: int = 1, recall: float = 0.99, crowd: int = 500
+    holdings: DataFrame, *, threshold: float, min_size: int = 1, recall: float = 0.99, crowd: int = 5000
 ) -> DataFrame:
     """owner_a < owner_b, the items `shared` and their `similarity`, for (`owner`, `item`) rows.
 
     Every pair returned reaches `threshold`. One exactly at it is found with probability `recall`, a more
     similar one more surely, and equal sets always. Buckets with more than `crowd` sets are split without loss.
     """
-    sets = _owned_sets(holdings, min_size)
-    distinct = materialize(sets.groupBy("set_id", "items").agg(F.count("*").alias("owners")))
+    held = materialize(holdings.select("owner", "item").distinct())
+    owned = _owned_sets(held.where(~F.col("owner").isin(_alone_in_size(held, threshold))), min_size)
+    sets = materialize(
+        owned.groupBy("set_id", "items")
+        .agg(F.count("*").alias("owners"))
+        .withColumns({"size": F.size("items"), **{name: _bitmap_word(n) for n, name in enumerate(_BITMAP)}})
+    )
 
-    # One more hash per band for every tenfold growth keeps the chance meetings of a set about constant.
-    rows_per_band = max(3, math.ceil(math.log10(distinct.count() + 1)))
+    # One more hash per band for every tenfold growth holds the chance meetings of a set in check.
+    rows_per_band = max(3, math.ceil(math.log10(sets.count() + 1)) - 2)
     missing_band = 1 - threshold**rows_per_band
     bands = math.ceil(math.log(1 - recall) / math.log(missing_band)) if missing_band else 1
+    members = _split_crowds(_banded(sets, bands, rows_per_band), sets, threshold, crowd)
 
-    members = _split_crowds(_banded(distinct, bands, rows_per_band), distinct, threshold, crowd)
-    candidates = (
-        members.toDF("bucket", "set_a", "size_a")
-        .join(members.toDF("bucket", "set_b", "size_b"), "bucket")
-        .where(F.col("set_a") < F.col("set_b"))
-        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold)
-        .select("set_a", "set_b")
-        .distinct()
-        .union(distinct.where(F.col("owners") > 1).select("set_id", "set_id"))
-    )
-    items = distinct.select("set_id", "items")
+    items = sets.select("set_id", "items")
     matches = (
-        candidates.join(items.toDF("set_a", "items_a"), "set_a")
+        _candidates(members, threshold)
+        .union(sets.where(F.col("owners") > 1).select("set_id", "set_id"))
+        .join(items.toDF("set_a", "items_a"), "set_a")
         .join(items.toDF("set_b", "items_b"), "set_b")
         .withColumn("shared", F.size(F.array_intersect("items_a", "items_b")).cast("bigint"))
         .withColumn("similarity", F.col("shared") / (F.size("items_a") + F.size("items_b") - F.col("shared")))
         .where(F.col("similarity") >= threshold)
         .select("set_a", "set_b", "shared", "similarity")
     )
-    return member_matches(matches, sets.select("set_id", "owner")).toDF("owner_a", "owner_b", "shared", "similarity")
+    return member_matches(matches, owned.select("set_id", "owner")).toDF("owner_a", "owner_b", "shared", "similarity")
+
 
+def _alone_in_size(held: DataFrame, threshold: float) -> list:
+    """The owners whose set is too far in size from every other to match one. A hot owner's is never gathered."""
+    size_class = F.floor(F.log("count") / math.log(1.01 / threshold))
+    classes = held.groupBy("owner").count().groupBy(size_class).agg(F.count("*"), F.min("owner")).collect()
+    taken = {number for number, _, _ in classes}
+    return [owner for number, owners, owner in classes if owners == 1 and not taken & {number - 1, number + 1}]
 
-def _owned_sets(holdings: DataFrame, min_size: int) -> DataFrame:
+
+def _owned_sets(held: DataFrame, min_size: int) -> DataFrame:
     """Each owner's `items` as numbers, rarest first, and a `set_id` that equal sets share.
 
     A set holds an item once, so its size is bounded by the number of items however many rows its owner has.
     """
-    held = materialize(holdings.select("owner", "item").distinct())
     by_rarity = held.groupBy("item").count().orderBy("count", "item")
     codes = materialize(by_rarity.select("item", F.monotonically_increasing_id().alias("code")))
     return materialize(
@@ -67,6 +79,17 @@ def _owned_sets(holdings: DataFrame, min_size: int) -> DataFrame:
     )
 
 
+def _bitmap_word(word_no: int) -> Column:
+    """64 bits of a bitmap in which every item flips one bit. Bitmaps differ in no more bits than sets in items."""
+
+    def flip(word: Column, item: Column) -> Column:
+        bit = F.pmod(F.hash(item), F.lit(64 * len(_BITMAP))) - 64 * word_no
+        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+        return F.when(bit.between(0, 63), word.bitwiseXOR(mask)).otherwise(word)
+
+    return F.aggregate("items", F.lit(0).cast("bigint"), flip)
+
+
 def _banded(sets: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
     """Each set's bucket in every band. Bands are taken several at a time, to pass fewer rows to the aggregation."""
 
@@ -76,23 +99,40 @@ def _banded(sets: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
 
     return materialize(
         scatter(sets, "set_id")
-        .select("set_id", F.size("items").alias("size"), F.explode("items").alias("item"))
+        .select(*_OUTLINE, F.explode("items").alias("item"))
         .withColumn("step", F.explode(F.lit(list(range(0, bands, _BANDS_PER_STEP)))))
         .withColumn("salted_item", F.xxhash64("step", "item"))
-        .groupBy("set_id", "size", "step")
+        .groupBy(*_OUTLINE, "step")
         .agg(F.array(*map(bucket, range(_BANDS_PER_STEP))).alias("buckets"))
-        .select(F.explode("buckets").alias("bucket"), "set_id", "size")
+        .select(F.explode("buckets").alias("bucket"), *_OUTLINE)
     )
 
 
 def _split_crowds(members: DataFrame, sets: DataFrame, threshold: float, crowd: int) -> DataFrame:
     """Split the buckets that popular items fill. Two similar sets must also share one of their rarest items."""
     crowds = materialize(members.groupBy("bucket").count().where(F.col("count") > crowd))
+    if crowds.isEmpty():
+        return members
     rarest = F.slice("items", 1, (F.col("size") - F.floor(F.col("size") * threshold) + 1).cast("int"))
     split = (
         skew_safe_join(members, crowds, ["bucket"], "left_semi")
-        .join(sets, "set_id")
+        .join(sets.select("set_id", "items"), "set_id")
         .withColumn("item", F.explode(rarest))
-        .select(F.xxhash64("bucket", "item"), "set_id", "size")
+        .select(F.xxhash64("bucket", "item"), *_OUTLINE)
     )
     return skew_safe_join(members, crowds, ["bucket"], "left_anti").union(split)
+
+
+def _candidates(members: DataFrame, threshold: float) -> DataFrame:
+    """set_a < set_b that share a bucket, unless their sizes or bitmaps prove that they differ in too many items."""
+    differing_bits = sum(F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))) for name in _BITMAP)
+    differing_at_least = F.greatest(differing_bits, F.abs(F.col("a.size") - F.col("b.size")))
+    sizes = F.col("a.size") + F.col("b.size")
+    similarity_at_most = (sizes - differing_at_least) / (sizes + differing_at_least)
+    return (
+        members.alias("a")
+        .join(members.alias("b"), "bucket")
+        .where((similarity_at_most >= threshold) & (F.col("a.set_id") < F.col("b.set_id")))
+        .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"))
+        .distinct()
+    )

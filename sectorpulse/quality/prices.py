@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from sectorpulse.analytics.products import list_prices
 from sectorpulse.functions.numbers import MONEY_TOLERANCE, is_finite, total
 from sectorpulse.loading.products import valid_prices
+from sectorpulse.operators.as_of import as_of_join
 from sectorpulse.operators.dedup import lines_once
 from sectorpulse.operators.joins import skew_safe_join
-from sectorpulse.operators.ordered import as_of_join
 
 
 def catalog_price_deviations(orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -31,12 +31,12 @@ def split_records(files: DataFrame, required: Sequence[str]) -> DataFrame:
     Columns: file_path, landed_at, record_no, record_text, fields, header (the field names), and
     file_problem, which is null if the header has all `required` names.
     """
-    headed = with_evaluated(files, "header", _fields(F.regexp_extract("csv_text", _RECORD, 1)))
+    headed = files.withColumn("header", _fields(F.regexp_extract("csv_text", _RECORD, 1)))
     lacking = F.array_except(F.array(*map(F.lit, required)), "header")
     problem = F.when(F.col("csv_text") == "", EMPTY_FILE).when(F.size(lacking) > 0, BAD_HEADER)
     texts = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD), 1), "")
     records = (
-        with_evaluated(headed, "file_problem", problem)
+        headed.withColumn("file_problem", problem)
         .select("*", F.posexplode_outer(texts).alias("record_no", "record_text"))
         .withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("bigint"))
         .drop("csv_text")

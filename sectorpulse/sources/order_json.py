@@ -28,9 +28,9 @@ _ENCODED = f"order_id string, customer_id string, order_lines {schemas.ORDER_LIN
 def decode_orders(rows: DataFrame, text: ColumnOrName) -> DataFrame:
     """Add the order that `text` holds, its `timestamp_text`, and the `reason` if it is invalid.
 
-    A valid order is one JSON object with non-empty strings order_id and customer_id, a finite amount, an
-    ISO timestamp, and a list order_lines whose entries all have a product_id, a volume and a finite price.
-    Numbers may be quoted, and extra keys are ignored. Works on batches and on streams.
+    The decoder forgives what senders merely do differently: key order, spacing, extra keys, numbers in quotes.
+    It refuses anything that leaves a value missing or in doubt; `order_defect` lists those cases. It works on
+    batches and on streams.
     """
     written = F.col("_written")
     lines = F.transform(

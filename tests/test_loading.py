@@ -1,4 +1,7 @@
-"""What the loading jobs promise besides their results: reruns, stops, rejects and files."""
+"""What the loading jobs promise besides their results: reruns, stops, rejects and files.
+
+The broken records in here are made up for the tests.
+"""
 
 import json
 import math

@@ -10,12 +10,13 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from sectorpulse.operators.as_of import as_of_join
 from sectorpulse.operators.clipping import sigma_clip
 from sectorpulse.operators.components import connected_components
 from sectorpulse.operators.edit_distance import candidate_pairs, similar_texts
 from sectorpulse.operators.itemsets import count_pairs, frequent_itemsets
 from sectorpulse.operators.joins import member_matches
-from sectorpulse.operators.ordered import as_of_join, with_previous, with_trailing_totals
+from sectorpulse.operators.ordered import with_previous, with_trailing_totals
 from sectorpulse.operators.quantiles import exact_quantiles
 from sectorpulse.operators.set_similarity import similar_sets
 from sectorpulse.operators.spans import merge_spans, sum_over_ranges
@@ -50,7 +51,8 @@ def test_previous_row_across_slices(spark, chance):
     assert_same_rows(rows_of(found, "key", "n", "previous.n"), expected)
 
 
-def test_as_of_join(spark, chance):
+@pytest.mark.parametrize("max_fan_out", [256, 2])
+def test_as_of_join_by_periods_and_by_timeline(spark, chance, max_fan_out):
     facts = [(n, chance.choice(["a", "a", "b", "c", None]), at(10 * chance.randrange(90))) for n in range(300)]
     versions = [(chance.choice("ab"), at(30 * chance.randrange(3, 25)), n, chance.choice([n, None])) for n in range(40)]
     joined = as_of_join(
@@ -61,6 +63,7 @@ def test_as_of_join(spark, chance):
         at="time",
         since="since",
         tie_break="id",
+        max_fan_out=max_fan_out,
     )
     in_force = [max((v for v in versions if v[0] == f[1] and v[1] <= f[2]), default=[None])[-1] for f in facts]
     assert rows_of(joined, "n", "value") == list(enumerate(in_force))

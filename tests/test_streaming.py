@@ -1,4 +1,7 @@
-"""Every streaming job must reach the batch result from shuffled batches, through a failure and restarts."""
+"""Every streaming job must reach the batch result from shuffled batches, through a failure and restarts.
+
+The broken payloads in here are made up for the tests.
+"""
 
 import random
 import time
