@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorpulse.functions.times import period_no
 from sectorpulse.operators.joins import skew_safe_join
-from sectorpulse.operators.ordered import with_running
-from sectorpulse.operators.partitioning import time_slice
+from sectorpulse.operators.ordered import with_running, with_slices
 from sectorpulse.storage.scratch import materialize
 
 
@@ -47,14 +45,9 @@ def _through_periods(facts: DataFrame, versions: DataFrame, value: str, key: str
 
 def _through_timeline(facts: DataFrame, versions: DataFrame, value: str, key: str, at: str) -> DataFrame:
     events = versions.select(key, F.col("_since").alias(at), F.struct("_since", value).alias("_version"))
-    is_fact = F.isnull("_version")
-    timeline = with_running(
-        facts.unionByName(events, allowMissingColumns=True),
-        "_in_force",
-        F.max,
-        F.col("_version"),
-        keys=[key],
-        slice_no=period_no(at, time_slice(facts.sparkSession)),
-        order=[at, is_fact],
-    )
-    return timeline.where(is_fact).withColumn(value, F.col("_in_force")[value])
+    # The serial number lets the facts of one instant be sliced. Versions have none, and so sort before them.
+    numbered = facts.withColumn("_serial", F.monotonically_increasing_id())
+    timeline = {"keys": [key], "order": [at, "_serial"]}
+    sliced = with_slices(materialize(numbered.unionByName(events, allowMissingColumns=True)), **timeline)
+    in_force = with_running(sliced, "_in_force", F.max, F.col("_version"), **timeline)
+    return in_force.where(F.isnull("_version")).withColumn(value, F.col("_in_force")[value])

@@ -1,64 +1,84 @@
 """Window operations over groups of any size.
 
-A plain window sorts a whole group in one task. Here a group is cut into slices along its sort order, usually
-by time. Rows are sorted within their slice only, and what a slice needs from the others is passed to it as
-one summary row.
+A plain window sorts a whole group in one task. Here a large group is cut into slices along its sort order. Rows
+are sorted within their slice only, and what a slice needs from the others is passed to it as one summary row.
 """
 
-import math
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorpulse.functions.columns import ColumnOrName
-from sectorpulse.functions.times import MICROSECOND, period_no
-from sectorpulse.operators.dedup import last_per_key
-from sectorpulse.operators.partitioning import time_slice
+from sectorpulse.operators.joins import skew_safe_join
+from sectorpulse.operators.partitioning import shuffle_width
 from sectorpulse.storage.scratch import materialize
 
-_EARLIER = (Window.unboundedPreceding, -1)
+MIN_SLICE_ROWS = 5000
+SLICES_PER_PARTITION = 16
+
+
+def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `slice_no`, which rises along `order` within a group, and is null in a group that stays whole.
+
+    The cuts are rows drawn by their hash, so slices have about the same size however the rows crowd in one key
+    or one instant, and their number follows the partitions and not the data. `order` should leave no large ties,
+    and `rows` should be cheap to read several times.
+    """
+    slice_rows = max(MIN_SLICE_ROWS, rows.count() // (SLICES_PER_PARTITION * shuffle_width(rows.sparkSession)))
+    grouped, position = rows.withColumn("_group", F.xxhash64(*keys)), F.struct(*order)
+    drawn = grouped.where(F.pmod(F.xxhash64(*keys, *order), F.lit(slice_rows)) == 0)
+    cuts = materialize(drawn.groupBy("_group").agg(F.sort_array(F.collect_set(position)).alias("_cuts")))
+    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
+    if most_cuts is None:
+        return rows.withColumn("slice_no", F.lit(None).cast("int"))
+
+    # A binary search for the number of cuts up to the row, written out so that it stays in generated code.
+    slice_no = F.col("slice_no")
+    sliced = skew_safe_join(grouped, cuts.withColumn("slice_no", F.lit(0)), ["_group"], "left")
+    for bit in reversed(range(most_cuts.bit_length())):
+        is_past = F.get("_cuts", slice_no + (2**bit - 1)) <= position
+        sliced = sliced.withColumn("slice_no", F.when(is_past, slice_no + 2**bit).otherwise(slice_no))
+    return sliced.drop("_group", "_cuts")
 
 
 def with_running(
-    rows: DataFrame,
+    sliced: DataFrame,
     name: str,
     combine: Callable[[str], Column],
     value: Column,
     *,
     keys: Sequence[str],
-    slice_no: Column,
-    order: Sequence[ColumnOrName],
+    order: Sequence[str],
+    direction: Callable[[str], Column] = F.asc,
 ) -> DataFrame:
-    """Add `combine(value)` over all earlier rows with the same `keys`; null for the first.
+    """To the result of `with_slices`, add `combine(value)` over the group's rows before each; null for the first.
 
-    `combine` is an aggregate that can be applied to its own results: sum, min or max. `slice_no` must never
-    fall along `order`. `rows` is read twice.
+    `combine` is an aggregate that can be applied to its own results: sum, min or max. With the `direction`
+    `F.desc` it runs over the rows after each.
     """
-    sliced = rows.withColumns({"_slice": slice_no, "_value": value})
-    over_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*_EARLIER)
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    over_slices = earlier.partitionBy(*keys).orderBy(direction("slice_no"))
+    in_slice = earlier.partitionBy(*keys, "slice_no").orderBy("_is_row", *map(direction, order))
     summaries = (
-        sliced.groupBy(*keys, "_slice")
+        sliced.where(F.col("slice_no").isNotNull())
+        .withColumn("_value", value)
+        .groupBy(*keys, "slice_no")
         .agg(combine("_value").alias("_value"))
         .withColumns({"_value": combine("_value").over(over_slices), "_is_row": F.lit(False)})
-        .where(F.col("_value").isNotNull())
     )
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_is_row", *order).rowsBetween(*_EARLIER)
     return (
-        sliced.withColumn("_is_row", F.lit(True))
+        sliced.withColumns({"_value": value, "_is_row": F.lit(True)})
         .unionByName(summaries, allowMissingColumns=True)
         .withColumn(name, combine("_value").over(in_slice))
         .where("_is_row")
-        .drop("_slice", "_value", "_is_row")
+        .drop("_value", "_is_row")
     )
 
 
-def with_previous(
-    rows: DataFrame, *, keys: Sequence[str], slice_no: Column, order: Sequence[str], carry: Sequence[str] = ()
-) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """`lag` for hot groups: add the struct `previous`, with `order` and `carry` of the row before."""
-    return with_running(rows, "previous", F.max, F.struct(*order, *carry), keys=keys, slice_no=slice_no, order=order)
+    sliced = with_slices(rows, keys, order)
+    return with_running(sliced, "previous", F.max, F.struct(*order, *carry), keys=keys, order=order).drop("slice_no")
 
 
 def version_history(records: DataFrame, value: str, *, key: str, since: str, tie_break: str) -> DataFrame:
@@ -66,75 +86,13 @@ def version_history(records: DataFrame, value: str, *, key: str, since: str, tie
 
     Of a key's records with the same time `since`, the last by `tie_break` counts. The last period has no end.
     """
-    current = last_per_key(records.select(key, since, tie_break, value), [key, since], [tie_break])
-    states = current.select(key, F.col(since).alias("valid_from"), value)
-    slice_no = period_no("valid_from", time_slice(records.sparkSession))
-    forward = {"keys": [key], "slice_no": slice_no, "order": ["valid_from"]}
-    backward = {"keys": [key], "slice_no": -slice_no, "order": [F.desc("valid_from")]}
-
+    timeline = {"keys": [key], "order": ["valid_from"]}
+    states = materialize(
+        records.groupBy(key, F.col(since).alias("valid_from")).agg(F.max_by(value, tie_break).alias(value))
+    )
     is_change = ~F.col(value).eqNullSafe(F.col("previous")[value])
-    starts = materialize(with_previous(states, carry=[value], **forward).where(is_change).drop("previous"))
-    counted = with_running(starts, "earlier", F.sum, F.lit(1), **forward)
-    return with_running(counted, "valid_to", F.min, F.col("valid_from"), **backward).select(
+    starts = materialize(with_previous(states, carry=[value], **timeline).where(is_change).drop("previous"))
+    counted = with_running(with_slices(starts, **timeline), "earlier", F.sum, F.lit(1), **timeline)
+    return with_running(counted, "valid_to", F.min, F.col("valid_from"), direction=F.desc, **timeline).select(
         key, (F.zeroifnull("earlier") + 1).cast("int").alias("version_no"), value, "valid_from", "valid_to"
     )
-
-
-def with_overlap(rows: DataFrame, time: str, reach: timedelta, slice_length: timedelta) -> DataFrame:
-    """Prepare `rows` for a window that looks back at most `reach`, which must fit in a slice.
-
-    Adds `slice_no` and `is_own`. A row near the end of its slice is repeated in the next with `is_own` false.
-    Partition the window by `slice_no` as well, and keep the own rows afterwards.
-    """
-    if reach > slice_length:
-        raise ValueError("A slice must be at least as long as the reach of the window.")
-    slices = F.sequence(period_no(time, slice_length), period_no(F.col(time) + reach, slice_length))
-    return (
-        rows.select("*", F.posexplode(slices).alias("_copy_no", "slice_no"))
-        .withColumn("is_own", F.col("_copy_no") == 0)
-        .drop("_copy_no")
-    )
-
-
-def with_trailing_totals(rows: DataFrame, value: str, *, key: str, time: str, length: timedelta) -> DataFrame:
-    """Add `trailing_count` and `trailing_sum` of `value` over the key's rows in [time - length, time).
-
-    That range is the end of one slice, a run of whole slices, and the start of the row's own. The three
-    parts are added; nothing is subtracted, so a huge value leaves no rounding error once it has expired.
-    """
-    slice_length = math.gcd(length // MICROSECOND, time_slice(rows.sparkSession) // MICROSECOND) * MICROSECOND
-    if slice_length == length:
-        slice_length /= 2
-    slices = length // slice_length
-    tick = period_no(time, MICROSECOND)
-    own = rows.withColumns(
-        {"_slice": period_no(time, slice_length), "_tick": tick, "_count": F.lit(1), "_sum": F.col(value)}
-    )
-    expiring = own.select(
-        key,
-        (F.col("_slice") + slices).alias("_slice"),
-        (F.col("_tick") + length // MICROSECOND).alias("_tick"),
-        F.col("_count").alias("_expiring_count"),
-        F.col("_sum").alias("_expiring_sum"),
-    )
-    between = Window.partitionBy(key).orderBy("_slice").rangeBetween(1 - slices, -1)
-    whole_slices = (
-        own.groupBy(key, "_slice")
-        .agg(*(F.sum(F.sum(part)).over(between).alias(part) for part in ("_count", "_sum")))
-        .withColumn("_tick", F.lit(-1))
-    )
-    in_slice = Window.partitionBy(key, "_slice")
-    before = in_slice.orderBy("_tick").rangeBetween(*_EARLIER)
-    from_now = in_slice.orderBy(F.desc("_tick")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = [
-        (
-            F.zeroifnull(F.sum(f"_{part}").over(before)) + F.zeroifnull(F.sum(f"_expiring_{part}").over(from_now))
-        ).alias(f"trailing_{part}")
-        for part in ("count", "sum")
-    ]
-    return (
-        own.unionByName(expiring, allowMissingColumns=True)
-        .unionByName(whole_slices, allowMissingColumns=True)
-        .select(*rows.columns, *totals)
-        .where(F.col(time).isNotNull())
-    )

@@ -1,11 +1,8 @@
 """Keeping work spread over the cluster where Spark's size estimates would not."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorpulse.functions.columns import ColumnOrName
-from sectorpulse.functions.times import DAY, HOUR
 
 
 def scatter(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
@@ -13,7 +10,7 @@ def scatter(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
 
     The partition count is explicit so that adaptive execution does not merge the partitions by their bytes.
     """
-    return rows.repartition(_shuffle_width(rows.sparkSession), *keys)
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
@@ -25,10 +22,6 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan if scan.isStreaming or scan.rdd.getNumPartitions() > 2 * cores else scan.repartition(cores)
 
 
-def time_slice(spark: SparkSession) -> timedelta:
-    """The longest slice, down to an hour, that spreads a month of one key's rows over all shuffle partitions."""
-    return next((length for length in (DAY, 6 * HOUR) if 30 * DAY / length >= _shuffle_width(spark)), HOUR)
-
-
-def _shuffle_width(spark: SparkSession) -> int:
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's shuffle partitions, or its cores if those are more."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

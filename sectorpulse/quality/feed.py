@@ -7,8 +7,9 @@ from sectorpulse.functions.numbers import total
 from sectorpulse.functions.times import DAY, HOUR, MICROSECOND, MINUTE, floor_to, micros_between, period_no
 from sectorpulse.loading.rejects import accepted
 from sectorpulse.operators.dedup import once
-from sectorpulse.operators.ordered import with_overlap, with_previous
+from sectorpulse.operators.ordered import with_previous
 from sectorpulse.operators.quantiles import exact_quantiles
+from sectorpulse.operators.trailing import with_overlap
 from sectorpulse.sources.order_json import decode_messages
 from sectorpulse.storage.scratch import materialize
 
@@ -16,8 +17,6 @@ from sectorpulse.storage.scratch import materialize
 TARGET_PER_MINUTE = 10
 MAX_PER_DAY = 200
 
-_OFFSET_SLICE_BITS = 16
-
 
 def orders_per_minute(orders: DataFrame, target: int = TARGET_PER_MINUTE) -> DataFrame:
     """Each minute's orders, whether that is below, on or above `target`, and the orders of the hour up to it."""
@@ -75,13 +74,8 @@ def arrival_delays(orders: DataFrame) -> DataFrame:
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The holes in each partition's offsets, with the arrival times of the messages on either side."""
-    neighbours = with_previous(
-        messages.select("partition_id", "offset_no", "enqueued_at"),
-        keys=["partition_id"],
-        slice_no=F.shiftright("offset_no", _OFFSET_SLICE_BITS),
-        order=["offset_no"],
-        carry=["enqueued_at"],
-    )
+    positions = messages.select("partition_id", "offset_no", "enqueued_at")
+    neighbours = with_previous(positions, keys=["partition_id"], order=["offset_no"], carry=["enqueued_at"])
     first_missing = F.col("previous.offset_no") + 1
     return neighbours.where(first_missing < F.col("offset_no")).select(
         "partition_id",

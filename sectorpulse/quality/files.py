@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sectorpulse.functions.numbers import MONEY_TOLERANCE, total
 from sectorpulse.functions.orders import line_count
-from sectorpulse.functions.times import DAY, MICROSECOND, MINUTE, micros_between, period_no
+from sectorpulse.functions.times import DAY, MICROSECOND, micros_between
 from sectorpulse.loading.landing import history_orders
 from sectorpulse.loading.rejects import accepted
 from sectorpulse.operators.dedup import once
@@ -45,10 +45,10 @@ def history_cadence(lines: DataFrame) -> DataFrame:
         accepted(decode_lines(lines))
         .groupBy("file_path", "order_id")
         .agg(F.min_by("ordered_at", "line_no").alias("ordered_at"))
-        .select("file_path", F.to_date("ordered_at").alias("order_date"), "ordered_at")
+        .select("file_path", F.to_date("ordered_at").alias("order_date"), "ordered_at", "order_id")
     )
     gaps = (
-        with_previous(times, keys=keys, slice_no=period_no("ordered_at", MINUTE), order=["ordered_at"])
+        with_previous(times, keys, order=["ordered_at", "order_id"])
         .groupBy(*keys, micros_between("previous.ordered_at", "ordered_at").alias("gap"))
         .count()
     )

@@ -6,7 +6,7 @@ They are evaluated where an order is read, so only ids and verdicts are shuffled
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorpulse.functions.columns import with_evaluated
@@ -21,7 +21,8 @@ from sectorpulse.functions.orders import (
 )
 from sectorpulse.functions.times import MINUTE, micros_between
 from sectorpulse.operators.dedup import once
-from sectorpulse.operators.ordered import with_overlap
+from sectorpulse.operators.ordered import with_previous
+from sectorpulse.storage.scratch import materialize
 
 
 def amount_mismatches(orders: DataFrame) -> DataFrame:
@@ -102,11 +103,9 @@ def double_submissions(orders: DataFrame, within: timedelta = MINUTE) -> DataFra
     content = F.to_json(F.struct("order_lines.product_id", "order_lines.volume", prices))
     comparable = orders.dropna(subset=["customer_id", "ordered_at"]).where(line_count() > 0)
     digests = once(comparable, "customer_id", "ordered_at", F.unhex(F.sha2(content, 256)).alias("digest"))
-    alike = Window.partitionBy("customer_id", "digest", "slice_no").orderBy("ordered_at", "order_id")
     return (
-        with_overlap(digests, "ordered_at", reach=within, slice_length=10 * within)
-        .withColumn("previous", F.lag(F.struct("order_id", "ordered_at")).over(alike))
-        .where(F.col("is_own") & (F.col("ordered_at") <= F.col("previous.ordered_at") + within))
+        with_previous(materialize(digests), keys=["customer_id", "digest"], order=["ordered_at", "order_id"])
+        .where(F.col("ordered_at") <= F.col("previous.ordered_at") + within)
         .select(
             "order_id",
             "customer_id",

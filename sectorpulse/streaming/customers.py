@@ -10,9 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from sectorpulse.functions.numbers import finite, is_finite
 from sectorpulse.functions.orders import is_measurable
 from sectorpulse.functions.times import day_label, moment
-from sectorpulse.operators.joins import KeyFilter
-from sectorpulse.operators.ordered import with_trailing_totals
+from sectorpulse.operators.joins import KeyFilter, skew_safe_join
 from sectorpulse.operators.spans import merge_spans
+from sectorpulse.operators.trailing import trailing_totals
+from sectorpulse.storage.scratch import staged
 from sectorpulse.storage.tables import ByDay, FolderTable
 from sectorpulse.storage.versions import VersionedTable
 from sectorpulse.streaming.job import BatchwiseJob, StreamJob, new_orders
@@ -132,13 +133,15 @@ class AmountAlerts(BatchwiseJob):
         history = of_batch_customers(in_reach.drop("arrival_day"))
 
         size, mean = F.col("trailing_count"), F.try_divide("trailing_sum", "trailing_count")
-        alerts = (
-            with_trailing_totals(history, "amount", key="customer_id", time="enqueued_at", length=self.lookback)
-            .where(is_affected & (size >= self.min_history) & (mean > 0) & (F.col("amount") > self.factor * mean))
+        suspect_instants = (
+            trailing_totals(history, "amount", key="customer_id", time="enqueued_at", length=self.lookback)
+            .where(is_affected & (size >= self.min_history) & (mean > 0) & (F.col("greatest") > self.factor * mean))
             .withColumns({"history_orders": size, "history_avg": mean})
         )
         outdated = of_batch_customers(self.alerts.read(before=batch_id).where(is_affected))
-        self.alerts.upsert(alerts, batch_id, instead_of=outdated)
+        with staged(suspect_instants) as instants:
+            suspects = skew_safe_join(history, instants, ["customer_id", "enqueued_at"])
+            self.alerts.upsert(suspects.where(F.col("amount") > self.factor * mean), batch_id, instead_of=outdated)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from sectorpulse.operators import ordered
 from sectorpulse.storage.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.support import write_snapshot
@@ -52,6 +53,12 @@ def empty(tmp_path_factory) -> str:
     return write_snapshot(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def tiny_slices(monkeypatch):
+    """Lets windows over a few hundred rows be sliced like those over billions."""
+    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 5)
+
+
 @pytest.fixture
 def open_warehouse(spark, tmp_path):
     """Opens the same folders under new database names each time, as a restart with an empty catalog would."""

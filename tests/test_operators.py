@@ -16,10 +16,11 @@ from sectorpulse.operators.components import connected_components
 from sectorpulse.operators.edit_distance import candidate_pairs, similar_texts
 from sectorpulse.operators.itemsets import count_pairs, frequent_itemsets
 from sectorpulse.operators.joins import member_matches
-from sectorpulse.operators.ordered import with_previous, with_trailing_totals
+from sectorpulse.operators.ordered import version_history, with_previous, with_slices
 from sectorpulse.operators.quantiles import exact_quantiles
 from sectorpulse.operators.set_similarity import similar_sets
 from sectorpulse.operators.spans import merge_spans, sum_over_ranges
+from sectorpulse.operators.trailing import trailing_totals
 from tests.support import assert_same_rows, rows_of
 
 START = datetime(1969, 12, 31, 20)
@@ -43,16 +44,33 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def test_previous_row_across_slices(spark, chance):
+def test_a_hot_key_at_one_instant_is_sliced_in_order(spark):
+    key = F.when(F.col("id") % 3 > 0, F.col("id"))
+    rows = spark.range(300_000).select("id", key.alias("key"), F.lit("noon").alias("time"))
+    hot = with_slices(rows, ["key"], ["time", "id"]).where(F.isnull("key"))
+    slices = rows_of(hot.groupBy("slice_no").agg(F.min("id"), F.max("id"), F.count("*")))
+    assert all(one[2] < other[1] for one, other in itertools.pairwise(slices))
+    assert max(size for *_, size in slices) < 30_000
+
+
+def test_version_history_across_slices(spark, chance, tiny_slices):
+    values = chance.choices("aab", k=300)
+    records = spark.createDataFrame([("k", n, 0, x) for n, x in enumerate(values)], "k string, n int, id int, x string")
+    starts = [n for n, value in enumerate(values) if n == 0 or value != values[n - 1]]
+    expected = [("k", no, values[n], n, end) for no, (n, end) in enumerate(zip(starts, [*starts[1:], None]), 1)]
+    assert rows_of(version_history(records, "x", key="k", since="n", tie_break="id")) == expected
+
+
+def test_previous_row_across_slices(spark, chance, tiny_slices):
     numbers = {key: sorted(chance.sample(range(-300, 300), size)) for key, size in (("hot", 200), ("a", 9), ("b", 1))}
     rows = spark.createDataFrame([(key, n) for key in numbers for n in numbers[key]], "key string, n int")
-    found = with_previous(rows, keys=["key"], slice_no=F.shiftright("n", 3), order=["n"])
+    found = with_previous(rows, keys=["key"], order=["n"])
     expected = [(key, *pair) for key, values in numbers.items() for pair in zip(values, [None, *values])]
     assert_same_rows(rows_of(found, "key", "n", "previous.n"), expected)
 
 
 @pytest.mark.parametrize("max_fan_out", [256, 2])
-def test_as_of_join_by_periods_and_by_timeline(spark, chance, max_fan_out):
+def test_as_of_join_by_periods_and_by_timeline(spark, chance, tiny_slices, max_fan_out):
     facts = [(n, chance.choice(["a", "a", "b", "c", None]), at(10 * chance.randrange(90))) for n in range(300)]
     versions = [(chance.choice("ab"), at(30 * chance.randrange(3, 25)), n, chance.choice([n, None])) for n in range(40)]
     joined = as_of_join(
@@ -73,10 +91,10 @@ def test_trailing_totals_keep_no_trace_of_an_expired_huge_value(spark, chance):
     rows = [(0, "a", at(0), 1e200)]
     rows += [(n, chance.choice("aab"), at(15 * chance.randrange(60)), chance.random()) for n in range(1, 200)]
     frame, length = spark.createDataFrame(rows, "n int, key string, time timestamp_ntz, x double"), timedelta(hours=3)
-    found = with_trailing_totals(frame, "x", key="key", time="time", length=length)
-    windows = [[r[3] for r in rows if r[1] == key and time - length <= r[2] < time] for _, key, time, _ in rows]
-    expected = [(n, len(values), sum(values)) for n, values in enumerate(windows)]
-    assert_same_rows(rows_of(found, "n", "trailing_count", "trailing_sum"), expected)
+    found = trailing_totals(frame, "x", key="key", time="time", length=length)
+    windows = {(k, t): [r[3] for r in rows if r[1] == k and t - length <= r[2] < t] for _, k, t, _ in rows}
+    expected = [(*instant, len(values), sum(values)) for instant, values in windows.items()]
+    assert_same_rows(rows_of(found.drop("greatest")), expected)
 
 
 def test_spans_merge_through_a_long_one(spark):

@@ -19,7 +19,7 @@ def test_matches_sql_on_sample_tables(spark, sample, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_edge_cases(spark, awkward, name):
+def test_matches_sql_on_edge_cases(spark, awkward, tiny_slices, name):
     assert assert_matches_sql(PLANS[name](spark, awkward), name, awkward) > 0
 
 
