@@ -10,6 +10,8 @@ from sectorpulse.storage.scratch import materialize, staged
 
 # Keeps a value that lies exactly on the limit from being lost to rounding.
 _SLACK = 1 + 1e-12
+# Among nearly equal values the mean's own rounding error can exceed their spread, and would exclude them all.
+_NOISE = 1e-9
 
 
 def sigma_clip(rows: DataFrame, value: str, *, key: str, deviations: float) -> DataFrame:
@@ -34,7 +36,7 @@ def sigma_clip(rows: DataFrame, value: str, *, key: str, deviations: float) -> D
 
 def _measure(kept: DataFrame, value: str, keys: list[str], deviations: float) -> DataFrame:
     mean, least, greatest = F.avg(value), F.min(value), F.max(value)
-    reach = F.stddev_pop(value) * (deviations * _SLACK)
+    reach = F.greatest(F.stddev_pop(value) * (deviations * _SLACK), F.abs(mean) * _NOISE)
     low = F.greatest("low", F.nanvl(mean - reach, "low"))
     high = F.least("high", F.nanvl(mean + reach, "high"))
     return (

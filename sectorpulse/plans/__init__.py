@@ -1,7 +1,8 @@
 """Every job and report, bound to a snapshot folder: `plan(spark, folder)` returns a DataFrame.
 
 A plan that stores something takes the warehouse as a third argument, and works in a temporary one without it.
-Where SQL can state a plan's result, `sql/<plan>.sql` does so for DuckDB, as an independent check.
+Where SQL can state a plan's result, `sql/<plan>.sql` does so for DuckDB, as an independent check. The other
+files there give the exact figures that estimates and models are measured against.
 """
 
 import inspect
@@ -29,10 +30,7 @@ def has_expected_sql(plan: str) -> bool:
     return (_SQL / f"{plan}.sql").is_file()
 
 
-def expected_sql(plan: str) -> str:
-    """One DuckDB statement for the result of `plan`, over views named like the snapshot's tables."""
-    return with_shared_steps((_SQL / f"{plan}.sql").read_text("utf-8"))
-
-
-def with_shared_steps(query: str) -> str:
-    return f"{(_SQL / 'shared_steps.sql').read_text('utf-8')}SELECT * FROM (\n{query})"
+def expected_sql(name: str) -> str:
+    """The complete DuckDB statement of `sql/<name>.sql`, over views named like the snapshot's tables."""
+    shared_steps, query = ((_SQL / f"{file}.sql").read_text("utf-8") for file in ("shared_steps", name))
+    return f"{shared_steps}SELECT * FROM (\n{query})"

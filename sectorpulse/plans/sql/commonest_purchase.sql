@@ -1,0 +1 @@
+SELECT customer_id, product_id, median(price) FROM lines GROUP BY ALL ORDER BY count(*) DESC LIMIT 1

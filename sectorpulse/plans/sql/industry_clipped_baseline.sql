@@ -1,5 +1,6 @@
 WITH RECURSIVE passes AS (
-    SELECT industry, list(amount) AS kept, count(*) AS size, 0 AS pass_no FROM period_orders WHERE NOT recent GROUP BY industry
+    SELECT industry, list(amount) AS kept, count(*) AS size, 0 AS pass_no
+    FROM period_orders WHERE NOT recent GROUP BY industry
     UNION ALL
     SELECT industry, [amount FOR amount IN kept IF abs(amount - mean) <= 4 * deviation] AS narrowed, size, pass_no + 1
     FROM (SELECT *, list_avg(kept) AS mean, list_stddev_pop(kept) AS deviation FROM passes)

@@ -1,6 +1,7 @@
 WITH hours AS (
     SELECT min(enqueued_at) AS earliest,
-           unnest(generate_series(date_trunc('hour', min(enqueued_at)), max(enqueued_at), INTERVAL 1 HOUR)) AS as_of_hour
+           unnest(generate_series(date_trunc('hour', min(enqueued_at)), max(enqueued_at), INTERVAL 1 HOUR))
+               AS as_of_hour
     FROM live_orders
 ),
 replayed AS (
@@ -11,6 +12,7 @@ replayed AS (
     WHERE as_of_hour >= earliest AND enqueued_at <= as_of_hour GROUP BY ALL
 )
 SELECT as_of_hour,
-       row_number() OVER (PARTITION BY as_of_hour ORDER BY round(abs(change_in_24_hours), 10) DESC, industry)::INT AS rank_no,
+       row_number() OVER (PARTITION BY as_of_hour ORDER BY round(abs(change_in_24_hours), 10) DESC, industry)::INT
+           AS rank_no,
        industry, change_in_24_hours
 FROM replayed WHERE change_in_24_hours IS NOT NULL QUALIFY rank_no <= 3

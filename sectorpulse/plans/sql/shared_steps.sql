@@ -44,7 +44,8 @@ csv_lines AS (
     )
 ),
 csv_texts AS (
-    SELECT dataset, file_path, landed_at, position, regexp_replace(string_agg(line, chr(10) ORDER BY n), '\r$', '') AS text
+    SELECT dataset, file_path, landed_at, position,
+           regexp_replace(string_agg(line, chr(10) ORDER BY n), '\r$', '') AS text
     FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY dataset, file_path ORDER BY n) AS position FROM csv_lines)
     GROUP BY ALL
 ),
@@ -68,12 +69,14 @@ customer_records AS (
 
 -- Cleansing, for raw rows and for CSV records alike.
 cleansed AS (
-    SELECT * EXCLUDE (pieces), list_filter(pieces, lambda piece, n: piece <> '' AND list_position(pieces, piece) = n) AS industries
+    SELECT * EXCLUDE (pieces),
+           list_filter(pieces, lambda piece, n: piece <> '' AND list_position(pieces, piece) = n) AS industries
     FROM (
         SELECT is_raw, source_file, landed_at, record_id, trim(customer_id, blank) AS customer_id,
                trim(coalesce(company_name, ''), blank) AS company_name,
                (coalesce(company_name, ''), coalesce(specialized_industries, '')) AS as_stored,
-               list_transform(string_split(coalesce(specialized_industries, ''), ';'), lambda piece: trim(piece, blank)) AS pieces
+               list_transform(string_split(coalesce(specialized_industries, ''), ';'), lambda piece: trim(piece, blank))
+                   AS pieces
         FROM (SELECT true AS is_raw, * FROM raw_customers
               UNION ALL BY NAME
               SELECT false AS is_raw, file_path AS source_file, record_no AS record_id, * FROM customer_records),
@@ -123,7 +126,8 @@ parsed AS (
 decoded AS (
     SELECT text, order_id, customer_id,
            try_cast(time.local AS TIMESTAMP) - to_minutes(coalesce(
-               try_cast(time.sign || time.hours AS INT) * 60 + try_cast(time.sign || time.minutes AS INT), 0)) AS ordered_at,
+               try_cast(time.sign || time.hours AS INT) * 60 + try_cast(time.sign || time.minutes AS INT),
+               0)) AS ordered_at,
            amount, len(entries)::INT AS line_count,
            coalesce(list_sum([line.volume FOR line IN entries]), 0)::BIGINT AS total_volume,
            coalesce(list_sum([line.volume * line.price FOR line IN entries]), 0) AS lines_value

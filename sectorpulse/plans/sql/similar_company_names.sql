@@ -10,5 +10,6 @@ pairs AS (
            'ABCDEFGHIJKLMNOPQRSTUVWXYZ!#$%&()*+,-./:;<=>?@[]^_{|}~' AS narrow
     FROM keys AS a JOIN keys AS b ON a.customer_id < b.customer_id AND abs(len(a.key) - len(b.key)) <= 2
 )
-SELECT customer_a, customer_b, levenshtein(translate(one, wide, narrow), translate(other, wide, narrow))::INT AS edit_distance
+SELECT customer_a, customer_b,
+       levenshtein(translate(one, wide, narrow), translate(other, wide, narrow))::INT AS edit_distance
 FROM pairs WHERE edit_distance <= 2

@@ -1,4 +1,5 @@
-SELECT order_id, customer_id, enqueued_at, amount, count(*) OVER past AS history_orders, avg(amount) OVER past AS history_avg
+SELECT order_id, customer_id, enqueued_at, amount, count(*) OVER past AS history_orders,
+       avg(amount) OVER past AS history_avg
 FROM orders WHERE customer_id IS NOT NULL AND isfinite(amount)
 WINDOW past AS (
     PARTITION BY customer_id ORDER BY enqueued_at

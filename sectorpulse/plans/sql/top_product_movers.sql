@@ -5,4 +5,5 @@ WITH volumes AS (
     FROM lines JOIN periods USING (order_id) LEFT JOIN catalog USING (product_id)
     WHERE product_id IS NOT NULL AND volume IS NOT NULL GROUP BY product_id, product_name
 )
-SELECT row_number() OVER (ORDER BY abs(volume_change) DESC, product_id)::INT AS rank_no, * FROM volumes QUALIFY rank_no <= 20
+SELECT row_number() OVER (ORDER BY abs(volume_change) DESC, product_id)::INT AS rank_no, *
+FROM volumes QUALIFY rank_no <= 20

@@ -1,0 +1 @@
+SELECT product_id, list_price FROM catalog ANTI JOIN lines USING (product_id)

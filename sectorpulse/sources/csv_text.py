@@ -21,7 +21,7 @@ SHORT_RECORD = "short_record"
 BAD_PRICE = "bad_price"
 
 # Every repetition is possessive, so matching takes linear time and no stack however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
 _RECORD = rf"(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
 
 

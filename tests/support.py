@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from sectorpulse.plans import expected_sql, with_shared_steps
+from sectorpulse.plans import expected_sql
 
 TEXT, TIME, LONG, DOUBLE = pa.string(), pa.timestamp("us"), pa.int64(), pa.float64()
 LINES = pa.list_(pa.struct({"product_id": TEXT, "volume": pa.int32(), "price": DOUBLE}))
@@ -82,9 +82,9 @@ def duck(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
         return relation.columns, relation.fetchall()
 
 
-def exact(folder: str, query: str) -> list[tuple]:
-    """The rows of a DuckDB query that may use the shared steps."""
-    return duck(folder, with_shared_steps(query))[1]
+def exact(folder: str, name: str) -> list[tuple]:
+    """The rows of one of the library's DuckDB statements."""
+    return duck(folder, expected_sql(name))[1]
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -17,18 +17,7 @@ def folder(request):
 
 
 def test_active_customers_are_within_five_percent(spark, folder):
-    truth = exact(
-        folder,
-        """
-        WITH visits AS (
-            SELECT DISTINCT industry, customer_id, ordered_at::DATE AS day
-            FROM orders JOIN memberships USING (customer_id) WHERE day IS NOT NULL
-        )
-        SELECT industry, days.day, count(*) FILTER (visits.day = days.day), count(DISTINCT customer_id)
-        FROM (SELECT DISTINCT industry, day FROM visits) AS days JOIN visits USING (industry)
-        WHERE days.day - visits.day BETWEEN 0 AND 29 GROUP BY ALL
-        """,
-    )
+    truth = exact(folder, "exact_active_customers")
     estimates = rows_of(industries.approx_industry_active_customers(spark, folder))
     for estimate, true in zip(estimates, sorted(truth), strict=True):
         assert estimate[:2] == true[:2]
@@ -36,8 +25,7 @@ def test_active_customers_are_within_five_percent(spark, folder):
 
 
 def test_quantiles_are_within_one_percent_in_rank(spark, folder):
-    query = "SELECT (industry, if(recent, 'recent', 'baseline')), list(amount) FROM period_orders GROUP BY ALL"
-    groups = dict(exact(folder, query))
+    groups = dict(exact(folder, "amounts_by_industry_and_period"))
     rows = industries.approx_industry_amount_quantiles(spark, folder).collect()
     assert sorted(row[:2] for row in rows) == sorted(groups)
     for row in rows:
@@ -51,7 +39,7 @@ def test_quantiles_are_within_one_percent_in_rank(spark, folder):
 
 def test_samples_have_their_size_weight_and_mean(spark, folder):
     populations, samples = defaultdict(dict), defaultdict(list)
-    for industry, order_id, amount in exact(folder, "SELECT industry, order_id, amount FROM industry_orders"):
+    for industry, order_id, amount in exact(folder, "orders_by_industry"):
         populations[industry][order_id] = amount
     for row in industries.sample_orders_by_industry(spark, folder).collect():
         assert row.amount == populations[row.industry][row.order_id]
@@ -75,18 +63,7 @@ def test_a_sample_does_not_depend_on_row_order_or_repeats(spark, sample):
 
 
 def test_similar_customers_all_qualify_and_few_are_missed(spark, folder):
-    truth = exact(
-        folder,
-        """
-        WITH held AS (
-            SELECT *, count(*) OVER (PARTITION BY customer_id) AS size
-            FROM (SELECT DISTINCT customer_id, product_id FROM lines WHERE product_id IS NOT NULL) QUALIFY size >= 8
-        )
-        SELECT a.customer_id, b.customer_id, count(*) AS shared, shared / (a.size + b.size - shared)
-        FROM held AS a JOIN held AS b USING (product_id) WHERE a.customer_id < b.customer_id
-        GROUP BY 1, 2, a.size, b.size HAVING 5 * shared >= 3 * (a.size + b.size - shared)
-        """,
-    )
+    truth = exact(folder, "exact_similar_customers")
     found = rows_of(sales.approx_similar_customers(spark, folder))
     assert set(found) <= set(truth)
     assert len(set(found)) == len(found) >= 0.9 * len(truth) > 0

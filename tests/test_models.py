@@ -33,15 +33,7 @@ def has_patterns(folder, awkward):
 
 def test_the_forecast_beats_the_flat_average(spark, folder, has_patterns):
     result = models.forecast_industry_orders(spark, folder)
-    expected = exact(
-        folder,
-        """
-        SELECT industry, now::DATE - back::INT AS day, count(*) FILTER (ordered_at::DATE = day),
-               count(*) FILTER (now::DATE - ordered_at::DATE BETWEEN 8 AND 35) / 28
-        FROM orders JOIN memberships USING (customer_id), clock, range(1, 8) AS days (back)
-        GROUP BY 1, 2 HAVING max(now::DATE - ordered_at::DATE) > 7
-        """,
-    )
+    expected = exact(folder, "actual_and_flat_orders")
     rows = result.collect()
     assert_same_rows([row[:4] for row in rows], expected)
     assert all(0 <= row.predicted_orders < math.inf for row in rows)
@@ -58,15 +50,7 @@ def test_the_forecast_ignores_later_orders(spark, sample):
 
 
 def test_predicted_industries_halve_the_misses_of_guessing(spark, folder, has_patterns):
-    labels = dict(
-        exact(
-            folder,
-            """
-            SELECT customer_id, coalesce(list(DISTINCT industry) FILTER (industry IS NOT NULL), [])
-            FROM lines LEFT JOIN memberships USING (customer_id) WHERE customer_id || product_id IS NOT NULL GROUP BY 1
-            """,
-        )
-    )
+    labels = dict(exact(folder, "labels_of_buyers"))
     frequency = Counter(label for listed in labels.values() for label in listed)
     rows = models.predict_customer_industry(spark, folder).collect()
     assert sorted(row[:2] for row in rows) == sorted((key, bool(listed)) for key, listed in labels.items())
@@ -98,13 +82,7 @@ def test_without_shared_products_the_commonest_label_of_the_others_is_predicted(
 
 def test_segments_are_tight_and_settled(spark, folder, has_patterns):
     rows = models.segment_customers(spark, folder).collect()
-    expected = exact(
-        folder,
-        """
-        SELECT customer_id, count(*), avg(amount), avg(len(order_lines)) FROM orders
-        WHERE customer_id IS NOT NULL AND isfinite(amount) AND amount > 0 AND len(order_lines) > 0 GROUP BY 1
-        """,
-    )
+    expected = exact(folder, "customer_order_figures")
     assert_same_rows([row[:4] for row in rows], expected)
     segments = np.array([row.segment_no for row in rows])
     assert set(segments) == set(range(5))
@@ -118,13 +96,7 @@ def test_segments_are_tight_and_settled(spark, folder, has_patterns):
 
 def test_lapsed_customers_score_higher(spark, folder, has_patterns):
     rows = models.predict_customer_lapse(spark, folder).collect()
-    expected = exact(
-        folder,
-        """
-        SELECT customer_id, count(*) FILTER (enqueued_at <= now - INTERVAL 14 DAY) AS past, past = count(*)
-        FROM orders, clock WHERE customer_id IS NOT NULL GROUP BY 1 HAVING past > 0
-        """,
-    )
+    expected = exact(folder, "lapse_outcomes")
     assert_same_rows([row[:3] for row in rows], expected)
     assert all(0 <= row.lapse_score <= 1 for row in rows)
     if has_patterns:
@@ -144,12 +116,7 @@ def test_lapse_scores_ignore_later_orders(spark, sample):
 
 def test_recommendations_are_new_and_beat_the_bestsellers(spark, folder, has_patterns):
     past, later, suggested = defaultdict(set), defaultdict(set), defaultdict(dict)
-    query = """
-        SELECT lines.customer_id, product_id, enqueued_at <= now - INTERVAL 14 DAY
-        FROM lines JOIN orders USING (order_id) JOIN catalog USING (product_id), clock
-        WHERE lines.customer_id IS NOT NULL
-        """
-    for customer, product, is_past in exact(folder, query):
+    for customer, product, is_past in exact(folder, "past_and_later_purchases"):
         (past if is_past else later)[customer].add(product)
     buyers = Counter(product for owned in past.values() for product in owned)
     bestsellers = sorted(buyers, key=lambda product: (-buyers[product], product))
@@ -169,17 +136,15 @@ def test_recommendations_are_new_and_beat_the_bestsellers(spark, folder, has_pat
 
 def test_every_order_with_a_product_gets_finite_scores(spark, awkward):
     rows = models.score_unusual_orders(spark, awkward).collect()
-    expected = exact(awkward, "SELECT DISTINCT order_id, customer_id FROM lines WHERE product_id IS NOT NULL")
+    expected = exact(awkward, "orders_with_products")
     assert_same_rows([row[:2] for row in rows], expected)
     assert all(0 <= score < math.inf for row in rows for score in row[2:6])
 
 
 def test_planted_oddities_stand_out_for_their_own_reason(spark, sample):
     tables = Snapshot(spark, sample)
-    customer, product, price = exact(
-        sample, "SELECT customer_id, product_id, median(price) FROM lines GROUP BY ALL ORDER BY count(*) DESC LIMIT 1"
-    )[0]
-    unsold = exact(sample, "SELECT product_id, 50, list_price FROM catalog ANTI JOIN lines USING (product_id)")
+    customer, product, price = exact(sample, "commonest_purchase")[0]
+    unsold = [(product_id, 50, list_price) for product_id, list_price in exact(sample, "unsold_list_prices")]
     planted = {"mix": sorted(unsold)[:6], "volume": [(product, 5000, price)], "price": [(product, 50, price * 40)]}
     rows = [(reason, customer, lines, None, None, None) for reason, lines in planted.items()]
     orders = tables["live_orders"].union(spark.createDataFrame(rows, schemas.LIVE_ORDER))

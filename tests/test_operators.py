@@ -147,6 +147,11 @@ def test_clipping(spark):
     )
 
 
+def test_clipping_keeps_values_that_differ_only_by_rounding(spark):
+    rows = spark.createDataFrame([("k", 0.3)] * 1000 + [("k", 0.1 + 0.2)], "key string, x double")
+    assert rows_of(sigma_clip(rows, "x", key="key", deviations=4), "kept") == [(1001,)]
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark, chance):
     chain = chance.sample(range(1000, 1600), 600)
     edges = [*itertools.pairwise(chain), *((500, leaf) for leaf in range(200, 500)), (1, 2), (2, 1), (7, 7)]

@@ -143,6 +143,7 @@ def test_csv_records_equal_those_of_the_csv_module(spark):
             lengths = chance.choices(range(4), k=chance.randrange(4))
             writer.writerow(["".join(chance.choices(pieces, k=length)) for length in lengths])
         texts.append(text.getvalue())
+    texts.append("a,b\r\ncut,off\r")
     texts.append('a,2" pipe,b\nnext,"' + 'long "" \n' * 10_000 + '"')
 
     found = split_records(files(spark, *texts), ["a"]).dropna(subset="fields").collect()
