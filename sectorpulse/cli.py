@@ -22,6 +22,7 @@ from sectorpulse.loading.setup import set_up_tables, table_inventory
 from sectorpulse.plans import all_plans
 from sectorpulse.session import session_builder
 from sectorpulse.sources.broker import Topic
+from sectorpulse.sources.file_stream import file_stream
 from sectorpulse.sources.landing import read_csv_files, read_history_lines
 from sectorpulse.storage.scratch import scratch_folder
 from sectorpulse.storage.warehouse import Warehouse
@@ -153,7 +154,7 @@ def _messages(options: argparse.Namespace) -> DataFrame:
         raise SystemExit("Give either --servers or --messages.")
     if options.servers:
         return _topic(options).stream(_session())
-    return _session().readStream.schema(schemas.MESSAGE).parquet(options.messages)
+    return file_stream(_session(), schemas.MESSAGE).parquet(options.messages)
 
 
 def _seconds(text: str) -> timedelta:

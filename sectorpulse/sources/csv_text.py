@@ -16,6 +16,7 @@ from sectorpulse.operators.partitioning import scatter
 from sectorpulse.schemas import PRODUCT_FIELDS
 
 EMPTY_FILE = "empty"
+NOT_UTF8 = "not_utf8"
 BAD_HEADER = "bad_header"
 SHORT_RECORD = "short_record"
 BAD_PRICE = "bad_price"
@@ -29,11 +30,15 @@ def split_records(files: DataFrame, required: Sequence[str]) -> DataFrame:
     """One row per non-empty record of `files`, the header as `record_no` 0, also for an empty file.
 
     Columns: file_path, landed_at, record_no, record_text, fields, header (the field names), and
-    file_problem, which is null if the header has all `required` names.
+    file_problem, which is null if the text is UTF-8 and its header has all `required` names.
     """
     headed = files.withColumn("header", _fields(F.regexp_extract("csv_text", _RECORD, 1)))
     lacking = F.array_except(F.array(*map(F.lit, required)), "header")
-    problem = F.when(F.col("csv_text") == "", EMPTY_FILE).when(F.size(lacking) > 0, BAD_HEADER)
+    problem = (
+        F.when(F.col("csv_text") == "", EMPTY_FILE)
+        .when(~F.is_valid_utf8("csv_text"), NOT_UTF8)
+        .when(F.size(lacking) > 0, BAD_HEADER)
+    )
     texts = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD), 1), "")
     records = (
         headed.withColumn("file_problem", problem)
@@ -47,7 +52,7 @@ def split_records(files: DataFrame, required: Sequence[str]) -> DataFrame:
 def read_records(files: DataFrame, required: Sequence[str]) -> DataFrame:
     """The `required` fields of every record, exactly as written, or the `reason` why it is unusable.
 
-    A file that is empty or lacks a required name gives one row, with `record_no` 0. Other columns and
+    A file that is unusable as a whole gives one row, with `record_no` 0. Other columns and
     surplus fields are ignored, and of two columns with one name the last counts.
     """
     places = {name: F.size("header") - F.array_position(F.reverse("header"), name) for name in required}

@@ -10,6 +10,7 @@ from sectorpulse.functions.text import INDUSTRY_SEPARATOR
 from sectorpulse.functions.times import in_utc
 from sectorpulse.schemas import CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS
 from sectorpulse.sources.csv_text import read_price_records, read_records
+from sectorpulse.sources.file_stream import file_stream
 from sectorpulse.sources.order_json import decode_lines
 from sectorpulse.storage.scratch import materialize
 
@@ -18,14 +19,14 @@ _CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
 
 
 def read_csv_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """file_path, landed_at and csv_text of every UTF-8 CSV file in or below `folders`."""
+    """file_path, landed_at and csv_text of every CSV file in or below `folders`. Spark skips files of 0 bytes."""
     return _as_landed(spark.read.format("binaryFile").options(**_CSV_FILES).load(list(folders)))
 
 
 def stream_csv_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """Like `read_csv_files`, but each file once, as it lands."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return _as_landed(reader.options(**{**_CSV_FILES, **options}).load(folder))
+    reader = file_stream(spark, _BINARY_FILE, **{**_CSV_FILES, **options})
+    return _as_landed(reader.format("binaryFile").load(folder))
 
 
 def read_history_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:

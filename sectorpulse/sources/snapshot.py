@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorpulse import schemas
+from sectorpulse.sources.file_stream import file_stream
 
 TABLES = {
     "customer_files": schemas.LANDED_FILE,
@@ -16,8 +17,6 @@ TABLES = {
     "live_orders": schemas.LIVE_ORDER,
 }
 
-BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
-
 
 class Snapshot:
     """Reads the tables with their declared schemas, as a whole or as a stream."""
@@ -30,9 +29,7 @@ class Snapshot:
         return self.spark.read.schema(TABLES[table]).parquet(f"{self.folder}/{table}.parquet")
 
     def stream(self, table: str, **options: str) -> DataFrame:
-        """The table's files from the oldest on, with file source `options`. A backlog comes in bounded batches."""
-        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        limit = {} if "maxFilesPerTrigger" in options else {"maxBytesPerTrigger": batch_bytes}
+        """The table's files from the oldest on, with file source `options`."""
         # The file source refuses the path of a single file, but takes a pattern that matches only that file.
         pattern = f"{self.folder}/{{{table}.parquet}}"
-        return self.spark.readStream.schema(TABLES[table]).options(**{**limit, **options}).parquet(pattern)
+        return file_stream(self.spark, TABLES[table], **options).parquet(pattern)

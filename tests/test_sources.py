@@ -184,6 +184,22 @@ def test_csv_files_are_picked_up_as_they_land(spark, tmp_path, warehouse):
     assert rows_of(customers, *schemas.CUSTOMER_FIELDS) == [("1", "First", ["Glass"]), ("2", "Other", ["x"])]
 
 
+def test_a_file_that_lands_with_an_old_modification_time_is_not_skipped(spark, tmp_path, warehouse):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for name, modified in (("new", 1_700_000_000), ("restored", 1_000_000_000)):
+        (folder / f"{name}.csv").write_text(f"{HEADER}\n{name},,")
+        os.utime(folder / f"{name}.csv", (0, modified))
+        customers = NewCustomers(warehouse).catch_up(landing.stream_csv_files(spark, str(folder)))
+    assert rows_of(customers, "customer_id") == [("new",), ("restored",)]
+
+
+def test_a_file_in_another_encoding_is_rejected_and_not_garbled(spark, tmp_path):
+    (tmp_path / "latin.csv").write_text(f"{HEADER}\n1,Café,Glass", "latin-1")
+    records = read_records(landing.read_csv_files(spark, [str(tmp_path)]), schemas.CUSTOMER_FIELDS)
+    assert rows_of(records, "record_no", "reason") == [(0, "not_utf8")]
+
+
 @pytest.mark.parametrize(
     "read, text, row, defect, complaint",
     [
