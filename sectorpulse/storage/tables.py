@@ -1,5 +1,6 @@
 """Parquet tables over a folder, with or without an entry in the catalog. Each has one writer at a time."""
 
+import secrets
 from collections import defaultdict
 from collections.abc import Sequence
 from itertools import takewhile
@@ -17,6 +18,7 @@ from sectorpulse.storage.scratch import staged
 from sectorpulse.storage.versions import Versions
 
 _TAKEN_OVER = "_TAKEN_OVER"
+_ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 _FOLLOWED = "sectorpulse.followed_rewrite"
 
 
@@ -44,7 +46,8 @@ class FolderTable:
 
     def append(self, rows: DataFrame) -> None:
         partition = self.by_day.name if self.by_day else None
-        self._laid_out(rows).write.parquet(self.folder.path, mode="append", partitionBy=partition)
+        writer = self._laid_out(rows).write.option(_ATTEMPT_ID, _new_attempt_id())
+        writer.parquet(self.folder.path, mode="append", partitionBy=partition)
 
     def add_missing(self, rows: DataFrame) -> None:
         """Append the rows whose keys the table lacks, so that a second run adds nothing twice."""
@@ -119,7 +122,9 @@ class CatalogTable(FolderTable):
 
     def append(self, rows: DataFrame) -> None:
         self._follow_rewrites()
-        self._laid_out(rows).write.insertInto(self.name)
+        self.spark.catalog.refreshTable(self.name)
+        target = f"{self.name} WITH ('{_ATTEMPT_ID}' = '{_new_attempt_id()}')"
+        self.spark.sql(f"INSERT INTO {target} SELECT * FROM {{rows}}", rows=self._laid_out(rows))
 
     def rewrite(self, rows: DataFrame, days: Sequence[str] = ()) -> None:
         """Replace the table by `rows`; if it is partitioned, only `days` and the days of `rows`."""
@@ -187,6 +192,14 @@ class CatalogTable(FolderTable):
             self.spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION {location}")
 
 
+def _new_attempt_id() -> int:
+    """Gives an append a work folder of its own under `_temporary`.
+
+    By default all jobs share one, and a job's commit also publishes the tasks that a killed job left in it.
+    """
+    return 1 + secrets.randbits(30)
+
+
 def _copies_by_day(parents: Sequence[Folder]) -> dict[str, list[Folder]]:
     """The partition folders of each day, in the order of their `parents`."""
     copies = defaultdict(list)

@@ -79,6 +79,15 @@ def test_batch_numbers_that_start_over_are_refused(open_table, pairs):
         open_table().accumulate(pairs(a=1), 0)
 
 
+@pytest.mark.parametrize("name", ["raw_orders", "customers", "orders"])
+def test_the_finished_tasks_of_a_killed_append_are_not_published_by_the_next(spark, warehouse, name):
+    table, rows = getattr(warehouse, name), spark.createDataFrame([("o", "c")], "order_id string, customer_id string")
+    left_over = table.folder / "_temporary/0/task_202405060000_0001_m_000099"
+    rows.write.parquet((left_over / "order_day=none" if table.by_day else left_over).path)
+    table.add_missing(rows)
+    assert table.read().count() == 1
+
+
 def test_an_upsert_can_move_the_only_order_of_a_day(spark, open_warehouse):
     for day in (MONDAY, TUESDAY):
         open_warehouse().orders.upsert(spark.createDataFrame([("o", "c", [], 1.0, day, day)], schemas.LIVE_ORDER))
