@@ -26,7 +26,8 @@ WITH docs AS MATERIALIZED (
     SELECT *, list(word) OVER (PARTITION BY row_no ORDER BY word_no ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING) AS ahead
     FROM words
 ), repeats AS (
-    SELECT row_no, word, word_no, len(ahead) = 35 AND count(*) OVER (PARTITION BY array_to_string(ahead, ' ')) > 1 AS repeats
+    SELECT row_no, word, word_no,
+           len(ahead) = 35 AND count(*) OVER (PARTITION BY array_to_string(ahead, ' ')) > 1 AS repeats
     FROM windows
 ), marked AS (
     SELECT *, bool_or(repeats) OVER (PARTITION BY row_no ORDER BY word_no ROWS 34 PRECEDING) AS removed FROM repeats
@@ -42,7 +43,8 @@ WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false, doc_id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark) t(is_item, id, text)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ), stretches AS (
     SELECT row_no, is_item, id, n_words, word_no,
            list(word) OVER (PARTITION BY row_no ORDER BY word_no ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
@@ -59,7 +61,8 @@ WITH texts AS MATERIALIZED (
     FROM candidates JOIN windows USING (phrase)
 )
 SELECT id AS doc_id, len(words) AS n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
-       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, count(hit) > 0 AS contaminated
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       count(hit) > 0 AS contaminated
 FROM texts LEFT JOIN hits USING (row_no)
 WHERE NOT is_item
 GROUP BY row_no, id, len(words)

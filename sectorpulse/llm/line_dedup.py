@@ -135,7 +135,7 @@ def _probes(max_edits: int) -> Column:
 
 def _meetings(distinct: DataFrame, max_edits: int) -> DataFrame:
     """`bucket`, `node` and whether it is `indexed` there, for the index keys at which one line finds another."""
-    own_segments = [number for number, (shorter, _, shift) in enumerate(_probe_shapes(max_edits)) if shorter == shift == 0]
+    own_segments = [n for n, (shorter, _, shift) in enumerate(_probe_shapes(max_edits)) if shorter == shift == 0]
     probes = distinct.select("node", F.posexplode("probes").alias("number", "bucket")).select(
         "bucket", "node", F.col("number").isin(own_segments).alias("indexed")
     )

@@ -7,7 +7,7 @@ followed by an index vector of its *shape*, the kinds of its first and last char
 a word that occurs once.
 
 A document is pooled into the mean of its word vectors, with its length and how much its words repeat. The network is
-fitted on four fifths of a bounded sample of the labelled texts, and the temperature (Guo et al., ICML 2017) on the rest.
+fitted on four fifths of a bounded sample of the labelled texts, and the temperature (Guo et al., 2017) on the rest.
 
 Odd input: a null or blank text is pooled into zeros and scored like any other. Texts of any length are read in full,
 and equal texts get equal scores. If the examples all have one label, that is the score of every text, and without
@@ -205,7 +205,9 @@ def _shape_slots(words: Words) -> np.ndarray:
     return _slots(shapes * GOLDEN, SHAPE_SLOTS)
 
 
-def _sum_by_text(table: np.ndarray, slots: np.ndarray, text_no: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+def _sum_by_text(
+    table: np.ndarray, slots: np.ndarray, text_no: np.ndarray, n_texts: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The sum of the table's rows at each text's slots, and the number of different slots."""
     pairs, counts = np.unique(text_no * len(table) + slots, return_counts=True)
     bounds = np.searchsorted(pairs, np.arange(n_texts + 1) * len(table))

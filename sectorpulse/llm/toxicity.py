@@ -2,8 +2,8 @@
 
 This is the model of Wang and Manning (ACL 2012). A feature says whether a hashed n-gram occurs anywhere in the text,
 so a toxic remark weighs as much at the end of a long text as in a short one. N-grams lie within one word and the
-spaces around it, with A-Z in lower case. Spark counts them over a bounded sample of the labelled texts, and the
-weights of the n-grams that tell most about the label are then fitted on that sample.
+spaces around it, in lower case. Spark counts them over a bounded sample of the labelled texts, and the weights
+of the n-grams that tell most about the label are then fitted on that sample.
 
 Odd input: a null or empty text has no n-grams and gets the score of the bias. Texts of any length are read in full,
 and equal texts get equal scores. If the examples all have one label, that is the score of every text, and without
@@ -110,7 +110,7 @@ class _FeatureFinder:
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The text's number and the hash of all n-grams, for one size after the other."""
     words = Words(texts, LOWER_ALPHANUMERIC)
-    points = code_points(" " + words.data.decode("utf-8", "replace")).astype(np.uint64)
+    points = code_points(" " + words.data.decode("utf-8", "replace").lower()).astype(np.uint64)
     text_no = np.repeat(owners(words.counts), np.diff(np.flatnonzero(points == SPACE)))
     last, hashes = np.arange(len(points) - 1), points[:-1] * GOLDEN
     for size in range(2, NGRAM_SIZES.stop):

@@ -80,7 +80,7 @@ def _build_trie(rules: Iterable[UrlRule], max_chars: int) -> dict:
     for verdict, host, path in rules:
         _require_verdict(verdict)
         if not host or "/" in host or path[:1] not in ("", "/"):
-            raise ValueError(f"A rule needs a host and a path that is empty or starts with a slash: {host!r}, {path!r}.")
+            raise ValueError(f"A rule needs a host and a path that is empty or starts with /: {host!r}, {path!r}.")
         if (chars := chars + len(host) + len(path)) > max_chars:
             raise ValueError(f"The rules have more than {max_chars} characters, which is too much to broadcast.")
         host, node = host.translate(LOWER_CASE), root

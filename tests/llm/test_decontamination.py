@@ -11,7 +11,8 @@ from tests.support import assert_same_rows, rows_of
 
 # The items are made up for the test.
 QUESTION = "Which river runs through the seven hills of the old capital city?"
-ODD_ITEMS = [(1, QUESTION), (1, QUESTION), (10, QUESTION.upper()), (2, "Café noir"), (3, None), (4, "?!"), (None, "zebra")]
+ODD_ITEMS = [(1, QUESTION), (1, QUESTION), (10, QUESTION.upper()), (2, "Café noir")]
+ODD_ITEMS += [(3, None), (4, "?!"), (None, "zebra")]
 ODD_DOCS = [
     (1, None),
     (2, ""),

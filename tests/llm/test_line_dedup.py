@@ -91,7 +91,8 @@ def test_only_emptied_documents_are_dropped(spark):
 
 def test_the_query_leaves_one_copy_of_a_line_at_most_and_most_lines_alone(spark, sample):
     def long_lines(docs):
-        return [line for (text,) in rows_of(docs, "text") for line in text.split("\n") if len(line) >= 20 and line.strip()]
+        lines = (line for (text,) in rows_of(docs, "text") for line in text.split("\n"))
+        return [line for line in lines if len(line) >= 20 and line.strip()]
 
     before, after = long_lines(read_table(spark, sample, "documents")), long_lines(line_dedup(spark, sample))
     assert len(after) == len(set(after)) and set(after) <= set(before)

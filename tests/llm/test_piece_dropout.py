@@ -13,7 +13,8 @@ from sectorpulse.llm.queries import read_table, sentencepiece_dropout
 from tests.llm.corpus import assert_columns_untouched, documents, prose
 from tests.support import rows_of
 
-ODD_TEXTS = ["", " ", "  two  spaces  ", "<s> <0x41> </s>", "\x00\t\r\n", "日本語 😀 ᚠ é", "the" * 700, " " * 600, prose(1, 60_000)]
+ODD_TEXTS = ["", " ", "  two  spaces  ", "<s> <0x41> </s>", "\x00\t\r\n", "日本語 😀 ᚠ é"]
+ODD_TEXTS += ["the" * 700, " " * 600, prose(1, 60_000)]
 
 
 @pytest.fixture(scope="module")
@@ -85,7 +86,8 @@ def test_odd_texts_come_back_exactly(spark, vocabulary, model, dropout):
 def test_bytes_that_are_not_utf8_come_back_too(spark, vocabulary):
     # Text that is corrupted on purpose for the test.
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.unhex(F.lit("61FF62E282")).cast("string").alias("text"))
-    assert decode_pieces(encode_pieces(docs, vocabulary), vocabulary).select(F.hex("decoded")).first()[0] == "61FF62E282"
+    decoded = decode_pieces(encode_pieces(docs, vocabulary), vocabulary)
+    assert decoded.select(F.hex("decoded")).first()[0] == "61FF62E282"
 
 
 def test_decoding_odd_ids(spark, vocabulary, model):

@@ -56,8 +56,8 @@ def test_odd_rows(spark):
 
 
 def test_a_single_shingle_has_the_hash_that_spark_gives_it(spark):
-    row = spark.range(1).select(fingerprint(F.lit("Just  four\nWords é")), F.xxhash64(F.lit("just four words é"))).first()
-    assert row[0] == row[1]
+    same = fingerprint(F.lit("Just  four\nWords é")) == F.xxhash64(F.lit("just four words é"))
+    assert spark.range(1).select(same).first()[0]
 
 
 @pytest.mark.parametrize("max_distance, key_blocks", [(4, 1), (4, 2), (3, 3)])

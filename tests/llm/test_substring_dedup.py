@@ -64,7 +64,8 @@ def test_shards_and_crowds_lose_no_repeat(spark, window, vocabulary, crowd):
     for doc_id in range(40):
         start = chance.randrange(100)
         quoted = " ".join(shared[start : start + chance.randrange(2 * window)])
-        rows.append((doc_id, f"{prose(doc_id + 1, chance.randrange(60), vocabulary)}\n{quoted}\t{prose(-doc_id - 99, 20, vocabulary)}"))
+        before, after = prose(doc_id + 1, chance.randrange(60), vocabulary), prose(doc_id + 99, 20, vocabulary)
+        rows.append((doc_id, f"{before}\n{quoted}\t{after}"))
     expected = plain_result(rows, window)
     assert 0 < sum(row[2] for row in expected) < sum(row[1] for row in expected)
     assert_same_rows(actual_result(spark, rows, window, 20, crowd), expected)
@@ -73,7 +74,8 @@ def test_shards_and_crowds_lose_no_repeat(spark, window, vocabulary, crowd):
 def test_odd_rows(spark):
     # These words differ only in their middles, which the hashes that choose a shard do not read.
     twins = [" ".join(f"{i:08}{middle}{i:08}" for i in range(40)) for middle in "xy"]
-    rows = [(1, None), (2, ""), (3, " \n"), (4, prose(1, 34)), (5, prose(1, 34)), (6, prose(2, 35)), (None, prose(2, 36))]
+    rows = [(1, None), (2, ""), (3, " \n"), (4, prose(1, 34)), (5, prose(1, 34))]
+    rows += [(6, prose(2, 35)), (None, prose(2, 36))]
     rows += [(7, "la " * 35), (8, "lu " * 36), (9, "a b c " * 900), (10, prose(3, 50)), (10, prose(3, 50))]
     rows += [(10, prose(4, 50)), (11, prose(4, 50).upper()), (12, f"{prose(5, 60_000)} é\u00a0😀 {prose(5, 40)}")]
     rows += enumerate(twins, 13)

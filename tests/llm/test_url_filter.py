@@ -54,7 +54,8 @@ def test_the_trie_equals_trying_every_rule(spark):
     rules = [UrlRule(chance.choice([ALLOW, BLOCK]), *address()) for _ in range(120)]
     expected = []
     for host, path in (address() for _ in range(600)):
-        fitting = [(r.host + r.path, r.verdict) for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        of_host = [rule for rule in rules if f".{host}".endswith(f".{rule.host}")]
+        fitting = [(rule.host + rule.path, rule.verdict) for rule in of_host if path.startswith(rule.path)]
         best = max(fitting, key=lambda rule: (len(rule[0]), rule[1] == BLOCK, rule[0]), default=(None, BLOCK))
         expected.append((f"https://{host}{path}", *best))
     judged = judge_urls(pages(spark, [row[0] for row in expected]), rules, default=BLOCK)
