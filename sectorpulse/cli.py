@@ -14,10 +14,11 @@ from sectorpulse.analytics.change import top_industries
 from sectorpulse.flow import run_flow
 from sectorpulse.loading.customers import load_new_customers, upsert_customers
 from sectorpulse.loading.export import Outbox, export_orders
-from sectorpulse.loading.landing import land_customer_files, land_product_files
-from sectorpulse.loading.orders import backfill_orders, compact_orders
+from sectorpulse.loading.ledger import account_for_customer_files, account_for_order_history, account_for_product_files
+from sectorpulse.loading.orders import archive_orders, compact_orders, load_raw_orders
 from sectorpulse.loading.products import upsert_products
 from sectorpulse.loading.recovery import recover_orders
+from sectorpulse.loading.repairs import Repairs
 from sectorpulse.loading.setup import set_up_tables, table_inventory
 from sectorpulse.plans import all_plans
 from sectorpulse.session import session_builder
@@ -26,8 +27,9 @@ from sectorpulse.sources.file_stream import file_stream
 from sectorpulse.sources.landing import read_csv_files, read_history_lines
 from sectorpulse.storage.scratch import scratch_folder
 from sectorpulse.storage.warehouse import Warehouse
-from sectorpulse.streaming.ingest import LiveOrders
+from sectorpulse.streaming.ingest import LiveOrders, order_stream
 from sectorpulse.streaming.job import triggered
+from sectorpulse.streaming.live_tables import LiveTables
 from sectorpulse.streaming.topic import describe_messages
 
 
@@ -64,32 +66,51 @@ def setup(options: argparse.Namespace) -> DataFrame:
 
 
 def load(options: argparse.Namespace) -> None:
-    """Land customer, product and history files, and load them into their tables."""
+    """Land customer, product and history files, enter them in the ledger, and load them into their tables."""
     warehouse = _warehouse(options)
     if options.customers:
-        land_customer_files(warehouse, read_csv_files(warehouse.spark, options.customers))
+        account_for_customer_files(warehouse, read_csv_files(warehouse.spark, options.customers))
         apply = upsert_customers if options.update_customers else load_new_customers
         apply(warehouse, warehouse.raw_customers.read())
     if options.products:
-        land_product_files(warehouse, read_csv_files(warehouse.spark, options.products))
+        account_for_product_files(warehouse, read_csv_files(warehouse.spark, options.products))
         upsert_products(warehouse, warehouse.raw_products.read())
     if options.history:
-        backfill_orders(warehouse, read_history_lines(warehouse.spark, options.history))
+        account_for_order_history(warehouse, read_history_lines(warehouse.spark, options.history))
+        load_raw_orders(warehouse)
 
 
 def ingest(options: argparse.Namespace) -> None:
     """Stream order messages into the curated table."""
-    loader = LiveOrders(_warehouse(options))
-    if options.every is None:
-        loader.catch_up(_messages(options))
-    else:
-        loader.start(_messages(options), options.every).awaitTermination()
+    LiveOrders(_warehouse(options)).start(_messages(options), options.every).awaitTermination()
+
+
+def live(options: argparse.Namespace) -> None:
+    """Keep the ranking, hourly totals, sessions, alerts and industry histories current as tables of `curated`."""
+    warehouse = _warehouse(options)
+    warehouse.raw_customers.folder.make()
+    records = file_stream(warehouse.spark, schemas.RAW_CUSTOMER).parquet(warehouse.raw_customers.folder.path)
+    LiveTables(warehouse).run(order_stream(_messages(options)), records, options.every)
+
+
+def sql(options: argparse.Namespace) -> DataFrame:
+    """Enter the warehouse's tables into the catalog, and run a statement over them."""
+    warehouse = _warehouse(options)
+    for table in (warehouse.ledger, warehouse.customers, warehouse.products, warehouse.orders):
+        table.taken()
+    LiveTables(warehouse).publish()
+    return warehouse.spark.sql(options.statement)
 
 
 def tail(options: argparse.Namespace) -> None:
-    """Print the first messages of each batch, from the start of the topic."""
-    console = triggered(describe_messages(_messages(options)).writeStream.format("console"), options.every)
-    console.start(truncate=False, checkpointLocation=scratch_folder(_session()).path).awaitTermination()
+    """Print every message, from the start of the topic."""
+
+    def print_all(batch: DataFrame, batch_id: int) -> None:
+        for message in batch.toLocalIterator():
+            print(message.partition_id, message.offset_no, message.status, message.message_text or "", sep="\t")
+
+    console = triggered(describe_messages(_messages(options)).writeStream.foreachBatch(print_all), options.every)
+    console.start(checkpointLocation=scratch_folder(_session()).path).awaitTermination()
 
 
 def rank(options: argparse.Namespace) -> DataFrame:
@@ -110,6 +131,18 @@ def recover(options: argparse.Namespace) -> DataFrame:
     return recover_orders(_warehouse(options))
 
 
+def repair(options: argparse.Namespace) -> DataFrame:
+    """Load the quarantined messages that operators have corrected, and tell how each message has fared."""
+    repairs = Repairs(_warehouse(options))
+    repairs.replay(_session().read.schema(schemas.REPAIR).parquet(options.repairs))
+    return repairs.outcomes()
+
+
+def archive(options: argparse.Namespace) -> None:
+    """Move the orders that the ranking no longer needs to curated.live_orders_archive."""
+    print("Archived days:", *archive_orders(_warehouse(options), options.as_of))
+
+
 def compact(options: argparse.Namespace) -> None:
     """Rewrite the days of the order table that have small files or replayed rows."""
     print("Rewritten days:", *compact_orders(_warehouse(options), options.days))
@@ -192,13 +225,17 @@ def _parser() -> argparse.ArgumentParser:
         loading.add_argument(f"--{dataset}", nargs="+", metavar="FOLDER")
     loading.add_argument("--update-customers", action="store_true", help="also update customers that are known")
     add("ingest", ingest, warehouse, source, every)
+    add("live", live, warehouse, source, every)
+    add("sql", sql, warehouse, result).add_argument("statement")
     add("tail", tail, source, every)
     add("rank", rank, warehouse, as_of, result)
     flowing = add("flow", flow, warehouse, source, as_of, result)
     flowing.add_argument("--customers", nargs="+", metavar="FOLDER", required=True)
     add("recover", recover, warehouse, result)
+    add("repair", repair, warehouse, result).add_argument("repairs", help="Parquet folder of corrected payloads")
+    add("archive", archive, warehouse, as_of)
     add("compact", compact, warehouse).add_argument("--days", nargs="+", metavar="YYYY-MM-DD")
     add("superseded", superseded, warehouse)
-    add("export", export, warehouse).add_argument("target", help="folder for the exports")
+    add("export", export, warehouse).add_argument("target", help="folder for the files")
     add("publish", publish, warehouse, broker).add_argument("outbox", help="folder for the events")
     return parser

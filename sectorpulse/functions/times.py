@@ -4,7 +4,8 @@
 its clock changes, so everything here is interval arithmetic.
 """
 
-from datetime import datetime, timedelta, timezone
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -60,6 +61,24 @@ def day_label(time: ColumnOrName) -> Column:
     return F.coalesce(column(time).cast("date").cast("string"), F.lit(NO_DAY))
 
 
+def shifted_days(labels: Iterable[str], shifts: Iterable[int]) -> set[str]:
+    """The labels of the days that lie any of `shifts` days after one of the labelled dates."""
+    numbers = [date.fromisoformat(label).toordinal() for label in labels]
+    shifted = {number + shift for shift in shifts for number in numbers}
+    return {str(date.fromordinal(number)) for number in shifted if 1 <= number <= date.max.toordinal()}
+
+
+def span_label(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The first and the last date of a stretch of time: the name of the partition that stores it."""
+    return F.concat_ws("_", day_label(start), day_label(end))
+
+
+def spans_touching(span_labels: Iterable[str], days: set[str]) -> list[str]:
+    """Those of the labelled stretches that include any of the labelled days."""
+    spans = (label.partition("_") for label in span_labels)
+    return [f"{first}_{last}" for first, _, last in spans if any(first <= day <= last for day in days)]
+
+
 _ISO_CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _ISO_TIME = (
     rf"\A((?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T{_ISO_CLOCK}:[0-5][0-9](?:\.[0-9]{{1,6}})?)"

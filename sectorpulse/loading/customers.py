@@ -7,12 +7,11 @@ from sectorpulse.functions.text import is_filled, joined_industries, or_empty, s
 from sectorpulse.loading.rejects import accepted, reject_where, set_aside
 from sectorpulse.operators.dedup import first_per_key, last_per_key
 from sectorpulse.operators.ordered import version_history
-from sectorpulse.schemas import CUSTOMER_FIELDS, RAW_POSITION
-from sectorpulse.storage.versions import VersionedTable
+from sectorpulse.schemas import CUSTOMER_FIELDS, INDUSTRY_VERSION, RAW_POSITION
+from sectorpulse.storage.partitioned import PartitionedTable
+from sectorpulse.storage.scratch import staged
 from sectorpulse.storage.warehouse import Warehouse
 
-_HISTORY = "customer_id string, version_no int, industries string, valid_from timestamp_ntz, valid_to timestamp_ntz"
-
 
 def check_ids(records: DataFrame) -> DataFrame:
     """Reject the records that have no id once it is trimmed."""
@@ -42,6 +41,17 @@ def upsert_customers(warehouse: Warehouse, raw: DataFrame) -> None:
     warehouse.customers.merge(latest.select(*CUSTOMER_FIELDS))
 
 
+def apply_later_records(warehouse: Warehouse, raw: DataFrame) -> None:
+    """`upsert_customers` for records that come in any order: a stored row gives way only to a later record."""
+    table = warehouse.customers
+    latest = last_per_key(_cleansed(warehouse, raw), ["customer_id"], RAW_POSITION)
+    held = table.read().dropna(subset="record_id").select("customer_id", F.struct(*RAW_POSITION).alias("held"))
+    is_later = F.col("held").isNull() | (F.struct(*RAW_POSITION) > F.col("held"))
+    with staged(latest.join(held, "customer_id", "left").where(is_later).drop("held")) as later:
+        if not later.isEmpty():
+            table.upsert(later)
+
+
 def customer_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Every customer of `after`, with the `outcome` inserted, updated or unchanged compared with `before`."""
     industries = joined_industries("specialized_industries").alias("industries")
@@ -67,7 +77,7 @@ def industry_history(raw: DataFrame) -> DataFrame:
 
 def rebuild_industry_history(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Store `industry_history` in the cleansed area, in place of the previous one, and return the table."""
-    table = VersionedTable(warehouse.cleansed / "customer_industry_history", _HISTORY, ["customer_id", "version_no"])
+    table = PartitionedTable(warehouse.cleansed / "customer_industry_history", INDUSTRY_VERSION)
     table.replace(industry_history(raw))
     return table.read()
 

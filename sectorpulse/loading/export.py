@@ -1,5 +1,7 @@
 """Orders on their way out: as history files, and as events for the broker."""
 
+import time
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,28 +16,41 @@ from sectorpulse.sources.order_json import encode_order, order_defect, read_enco
 from sectorpulse.storage.files import Folder
 from sectorpulse.storage.scratch import staged
 from sectorpulse.storage.tables import FolderTable
-from sectorpulse.storage.versions import Versions
+
+_FILE_PREFIX = "orders-export-"
+_COMPLETE = "_EXPORT_COMPLETE"
 
 
 def export_orders(orders: DataFrame, folder: str) -> str:
-    """Write each order once as a line of JSON, in place of the export before, and return the files' folder.
+    """Write each order once as a line of JSON into `folder`, in place of the export before, and return its path.
 
-    Every export gets a new numbered subfolder of `folder` and takes over when it is complete, so a failed
-    run leaves the previous export in force.
+    The files are written under a hidden name and moved in when all are there, so a job that fails leaves the previous
+    export in force. That one's files are not deleted but kept under `_replaced`, where Spark's readers do not look.
+    Other files in the folder are left alone.
     """
-    lines = once(orders.select(*schemas.ORDER_FIELDS)).select(encode_order(time_suffix="+00:00"))
-    exports = Versions(Folder(orders.sparkSession, folder))
-    with exports.writing(exports.next_number()) as target:
-        lines.write.mode("append").text(target.path)
+    target, run = Folder(orders.sparkSession, folder), str(time.time_ns())
+    pending = target.new_child(f"_pending-{run}")
+    try:
+        lines = once(orders.select(*schemas.ORDER_FIELDS)).select(encode_order(time_suffix="+00:00"))
+        lines.write.mode("append").text(pending.path)
+        # The marker sorts first, so it is gone before any file is, and it is the last thing to come back.
+        if earlier := [name for name in target.names() if name == _COMPLETE or name.startswith(_FILE_PREFIX)]:
+            kept = (target / "_replaced").new_child(run)
+            for name in earlier:
+                (target / name).move_to(kept / name)
+        for number, name in enumerate(name for name in pending.names() if name.startswith("part-")):
+            (pending / name).move_to(target / f"{_FILE_PREFIX}{number:05d}.json")
+        target.mark(_COMPLETE)
+    finally:
+        pending.remove()
     return target.path
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The orders of the current export in `folder`, each with its `json_line`."""
-    current = Versions(Folder(spark, folder)).latest()
-    if current is None:
+    """The orders of the export in `folder`, each with its `json_line`."""
+    if not Folder(spark, folder).is_marked(_COMPLETE):
         raise FileNotFoundError(f"There is no complete export in {folder}.")
-    return read_encoded(spark.read.text(current.folder.path).toDF("json_line"), "json_line")
+    return read_encoded(spark.read.text(folder, pathGlobFilter=f"{_FILE_PREFIX}*").toDF("json_line"), "json_line")
 
 
 class SendError(RuntimeError):

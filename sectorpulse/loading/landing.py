@@ -34,8 +34,13 @@ def land_product_files(warehouse: Warehouse, files: DataFrame) -> None:
 def land_order_history(warehouse: Warehouse, lines: DataFrame) -> None:
     """Add the orders on the `lines` of history files to the raw zone, each from its first valid line."""
     with staged(original_if_rejected(decode_lines(lines), "line_text")) as decoded:
-        valid = set_aside(decoded, warehouse.rejected_lines).select(*ORDER_FIELDS, *LINE_POSITION)
-        warehouse.raw_orders.add_missing(first_per_key(valid, ["order_id"], LINE_POSITION))
+        add_decoded_lines(warehouse, decoded)
+
+
+def add_decoded_lines(warehouse: Warehouse, decoded: DataFrame) -> None:
+    """`land_order_history` for lines that are decoded already, and cheap to read several times."""
+    valid = set_aside(decoded, warehouse.rejected_lines).select(*ORDER_FIELDS, *LINE_POSITION)
+    warehouse.raw_orders.add_missing(first_per_key(valid, ["order_id"], LINE_POSITION))
 
 
 def history_orders(lines: DataFrame, *columns: ColumnOrName) -> DataFrame:
@@ -44,14 +49,19 @@ def history_orders(lines: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return first_per_key(valid, ["order_id"], LINE_POSITION).drop(*LINE_POSITION)
 
 
-def _land(records: DataFrame, fields: Sequence[str], raw: FolderTable, rejects: FolderTable) -> None:
+def add_parsed_records(parsed: DataFrame, fields: Sequence[str], raw: FolderTable, rejects: FolderTable) -> None:
+    """Set the unusable CSV records aside and add the new ones. `parsed` should be cheap to read several times."""
     stored = raw.read()
     known = stored.select(*(or_empty(name).alias(name) for name in fields)).distinct()
     last_id = stored.where(F.col("record_id") < _FOREIGN_IDS).agg(F.max("record_id")).first()[0] or 0
+    usable = set_aside(parsed, rejects).select(*fields, *RECORD_POSITION)
+    new = first_per_key(usable, fields, RECORD_POSITION).join(known, list(fields), "left_anti")
+    # Ids rise with the position, so later loads can tell which of two records came first.
+    record_id = F.monotonically_increasing_id() + (last_id + 1)
+    numbered = new.orderBy(*RECORD_POSITION).withColumn("record_id", record_id)
+    raw.append(numbered.withColumnRenamed("file_path", "source_file"))
+
+
+def _land(records: DataFrame, fields: Sequence[str], raw: FolderTable, rejects: FolderTable) -> None:
     with staged(original_if_rejected(records, "record_text")) as parsed:
-        usable = set_aside(parsed, rejects).select(*fields, *RECORD_POSITION)
-        new = first_per_key(usable, fields, RECORD_POSITION).join(known, list(fields), "left_anti")
-        # Ids rise with the position, so later loads can tell which of two records came first.
-        record_id = F.monotonically_increasing_id() + (last_id + 1)
-        numbered = new.orderBy(*RECORD_POSITION).withColumn("record_id", record_id)
-        raw.append(numbered.withColumnRenamed("file_path", "source_file"))
+        add_parsed_records(parsed, fields, raw, rejects)

@@ -1,12 +1,15 @@
-"""Upkeep of the curated order table: filling in history, and compacting what the stream has written."""
+"""Upkeep of the curated order table: filling in history, compacting what the stream has written, and archiving."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorpulse.analytics.periods import Periods
 from sectorpulse.functions.numbers import finite, total
 from sectorpulse.functions.orders import line_count
+from sectorpulse.functions.times import NO_DAY, day_label
 from sectorpulse.loading.landing import land_order_history
 from sectorpulse.operators.dedup import once
 from sectorpulse.schemas import ORDER_FIELDS
@@ -21,6 +24,11 @@ def backfill_orders(warehouse: Warehouse, lines: DataFrame) -> None:
     History orders never passed the broker, so they are the rows without an `enqueued_at`.
     """
     land_order_history(warehouse, lines)
+    load_raw_orders(warehouse)
+
+
+def load_raw_orders(warehouse: Warehouse) -> None:
+    """Add the raw zone's orders that neither the curated table nor its archive holds."""
     warehouse.orders.add_missing(warehouse.raw_orders.read().select(*ORDER_FIELDS))
 
 
@@ -49,6 +57,31 @@ def compact_orders(
     return due_days
 
 
+def archive_orders(warehouse: Warehouse, as_of: datetime | None = None) -> list[str]:
+    """Move the orders dated before the first day of the baseline to the archive, and return the days they were in.
+
+    An order without a time is dated by its arrival. `as_of` defaults to the latest arrival. Orders are copied before
+    their days are emptied, so after a stop some are in both tables until the next run. Do not run this while another
+    job writes to the table.
+    """
+    table = warehouse.orders
+    first_day = day_label(Periods.of(stored_orders(warehouse), as_of).bounds[0])
+    is_old = day_label(F.coalesce("ordered_at", "enqueued_at")) < first_day
+    old = table.read().where(((F.col("order_day") < first_day) | (F.col("order_day") == NO_DAY)) & is_old)
+    days = sorted(old.where(first_day != NO_DAY).agg(F.collect_set("order_day")).first()[0])
+    if days:
+        table.archive.add_missing(once(old), days)
+        table.rewrite(table.read_days({NO_DAY}.intersection(days)).where(~is_old), days)
+    return days
+
+
+def stored_orders(warehouse: Warehouse) -> DataFrame:
+    """The orders of the curated table and of its archive, with where each is `stored_in`: live or archive."""
+    live = warehouse.orders.read().withColumn("stored_in", F.lit("live"))
+    archived = warehouse.orders.archived().withColumn("stored_in", F.lit("archive"))
+    return live.unionByName(archived, allowMissingColumns=True)
+
+
 def stored_days(warehouse: Warehouse) -> DataFrame:
     """Per day of the curated table: its rows, lines, summed finite amounts and files."""
     return (

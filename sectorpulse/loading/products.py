@@ -9,7 +9,7 @@ from sectorpulse.loading.rejects import accepted, reject_where, set_aside
 from sectorpulse.operators.dedup import last_per_key
 from sectorpulse.operators.ordered import version_history
 from sectorpulse.schemas import PRODUCT_FIELDS, RAW_POSITION
-from sectorpulse.storage.versions import VersionedTable
+from sectorpulse.storage.partitioned import PartitionedTable
 from sectorpulse.storage.warehouse import Warehouse
 
 
@@ -37,7 +37,7 @@ def product_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def rebuild_price_history(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Store the periods in which each product had one list price, and return the table."""
     schema = "product_id string, version_no int, price double, valid_from timestamp_ntz, valid_to timestamp_ntz"
-    table = VersionedTable(warehouse.cleansed / "product_price_history", schema, ["product_id", "version_no"])
+    table = PartitionedTable(warehouse.cleansed / "product_price_history", schema)
     prices = valid_prices(raw)
     table.replace(version_history(prices, "price", key="product_id", since="landed_at", tie_break="record_id"))
     return table.read()

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorpulse.analytics.membership import daily_totals
-from sectorpulse.storage.versions import VersionedTable
+from sectorpulse.functions.times import day_label
+from sectorpulse.storage.partitioned import PartitionedTable
+from sectorpulse.storage.scratch import staged
 from sectorpulse.storage.warehouse import Warehouse
 
 _SUMMARY = "industry string, order_date date, order_count bigint, total_amount double, last_load int"
@@ -14,7 +16,7 @@ class IndustryDaily:
     """Order count and amount per industry and date. A late order restates its own date and no other."""
 
     def __init__(self, warehouse: Warehouse):
-        self.table = VersionedTable(warehouse.curated / "industry_daily", _SUMMARY, ["industry", "order_date"])
+        self.table = PartitionedTable(warehouse.curated / "industry_daily", _SUMMARY, day_label("order_date"))
 
     def merge(self, load_no: int, orders: DataFrame, customers: DataFrame) -> None:
         """Merge load 1, 2, 3 and so on; a load that is already in the summary is skipped.
@@ -25,9 +27,13 @@ class IndustryDaily:
         merged = latest.number if latest else 0
         if load_no > merged + 1:
             raise ValueError(f"Load {merged + 1} must be merged before load {load_no}.")
-        if load_no == merged + 1:
-            added = daily_totals(orders, customers).withColumn("last_load", F.lit(load_no))
-            self.table.accumulate(added, load_no, last_load=F.max)
+        if load_no <= merged:
+            return
+        with staged(daily_totals(orders, customers).withColumn("last_load", F.lit(load_no))) as added:
+            stored = self.table.read(added.agg(F.collect_set(self.table.label)).first()[0])
+            sums = [F.sum(name).alias(name) for name in ("order_count", "total_amount")]
+            by_date = stored.unionByName(added).groupBy("industry", "order_date")
+            self.table.replace(by_date.agg(*sums, F.max("last_load").alias("last_load")), load_no)
 
     def read(self) -> DataFrame:
         mean = (F.col("total_amount") / F.col("order_count")).alias("avg_amount")

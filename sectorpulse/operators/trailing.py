@@ -26,17 +26,20 @@ def with_overlap(rows: DataFrame, time: str, reach: timedelta, slice_length: tim
     )
 
 
-def trailing_totals(rows: DataFrame, value: str, *, key: str, time: str, length: timedelta) -> DataFrame:
+def trailing_totals(
+    rows: DataFrame, value: str, *, key: str, time: str, length: timedelta, count: str | None = None
+) -> DataFrame:
     """Per key and time: the `greatest` value then, and `trailing_count` and `trailing_sum` in [time - length, time).
 
     That range is the end of one slice, a run of whole slices, and the start of the time's own. The three parts are
-    added; nothing is subtracted, so a huge value leaves no rounding error once it has expired.
+    added; nothing is subtracted, so a huge value leaves no rounding error once it has expired. The column `count`,
+    if given, says how many rows each row stands for.
     """
     slice_length = _slice_length(rows.sparkSession, length)
     slices = length // slice_length
     instants = (
         rows.groupBy(key, time)
-        .agg(F.count("*").alias("_count"), F.sum(value).alias("_sum"), F.max(value).alias("greatest"))
+        .agg(F.sum(count or F.lit(1)).alias("_count"), F.sum(value).alias("_sum"), F.max(value).alias("greatest"))
         .withColumns({"_slice": period_no(time, slice_length), "_tick": period_no(time, MICROSECOND)})
     )
     expiring = instants.select(

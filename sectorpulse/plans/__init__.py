@@ -6,6 +6,7 @@ files there give the exact figures that estimates and models are measured agains
 """
 
 import inspect
+import re
 from collections.abc import Callable
 from importlib.resources import files
 
@@ -31,6 +32,13 @@ def has_expected_sql(plan: str) -> bool:
 
 
 def expected_sql(name: str) -> str:
-    """The complete DuckDB statement of `sql/<name>.sql`, over views named like the snapshot's tables."""
-    shared_steps, query = ((_SQL / f"{file}.sql").read_text("utf-8") for file in ("shared_steps", name))
-    return f"{shared_steps}SELECT * FROM (\n{query})"
+    """The complete DuckDB statement of `sql/<name>.sql`, over views named like the snapshot's tables.
+
+    In a file, `FROM <other>` stands for the statement of another one.
+    """
+    query = re.sub(r"FROM <(\w+)>", lambda other: f"FROM (\n{_text_of(other[1])})", _text_of(name))
+    return f"{_text_of('shared_steps')}SELECT * FROM (\n{query})"
+
+
+def _text_of(name: str) -> str:
+    return (_SQL / f"{name}.sql").read_text("utf-8")

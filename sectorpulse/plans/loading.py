@@ -1,5 +1,7 @@
 """Batch loads. Each starts the warehouse from the snapshot, runs its job, and reports from the written tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from sectorpulse.flow import run_flow
 from sectorpulse.functions.numbers import finite, parse_decimal
 from sectorpulse.functions.orders import line_count, order_summary
 from sectorpulse.functions.times import DAY, moment
-from sectorpulse.loading import customers, export, landing, orders, products, recovery, setup
+from sectorpulse.loading import customers, export, landing, ledger, orders, products, recovery, setup
+from sectorpulse.loading.repairs import Repairs
 from sectorpulse.loading.summary import IndustryDaily
 from sectorpulse.operators.dedup import once
 from sectorpulse.schemas import CUSTOMER_FIELDS
@@ -56,6 +59,17 @@ def land_order_history(spark: SparkSession, folder: str, warehouse: Warehouse |
     return warehouse.raw_orders.read().select(*order_summary(), "file_path")
 
 
+def account_for_landed_files(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Land all customer, product and history files, and tell from the ledger what became of each."""
+    tables, warehouse = Snapshot(spark, folder), warehouse or Warehouse.temporary(spark)
+    warehouse.raw_customers.take_over(tables["raw_customers"])
+    warehouse.raw_products.take_over(tables["raw_products"])
+    ledger.account_for_customer_files(warehouse, tables["customer_files"])
+    ledger.account_for_product_files(warehouse, tables["product_files"])
+    ledger.account_for_order_history(warehouse, tables["order_file_lines"])
+    return warehouse.ledger.read()
+
+
 def load_cleansed_customers(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Add the raw zone's new customers to the customer table, and list the table with the new ones marked."""
     tables, warehouse = Snapshot(spark, folder), warehouse or Warehouse.temporary(spark)
@@ -116,6 +130,36 @@ def recover_free_text_timestamps(spark: SparkSession, folder: str, warehouse: Wa
     return recovery.recover_orders(warehouse)
 
 
+def replay_repaired_messages(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the messages, apply the operators' repairs to the quarantined ones, and tell how each of those fared."""
+    tables, warehouse = Snapshot(spark, folder), warehouse or Warehouse.temporary(spark)
+    LiveOrders(warehouse).catch_up(tables.stream("order_messages"))
+    repairs = Repairs(warehouse)
+    repairs.replay(tables["message_repairs"])
+    return repairs.outcomes()
+
+
+def archive_old_orders(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, as_of: datetime | None = None
+) -> DataFrame:
+    """Move the orders that the ranking no longer needs to the archive, and list where each order stands.
+
+    All orders are then offered again, as a replay would, so that the list also shows that none comes back.
+    """
+    given, warehouse = once(Snapshot(spark, folder)["live_orders"]), warehouse or Warehouse.temporary(spark)
+    warehouse.orders.take_over(given)
+    orders.archive_orders(warehouse, as_of)
+    warehouse.orders.add_missing(given)
+    return orders.stored_orders(warehouse).select(
+        "order_id",
+        "stored_in",
+        F.coalesce("ordered_at", "enqueued_at").cast("date").alias("order_date"),
+        "customer_id",
+        finite("amount").alias("amount"),
+        line_count().alias("line_count"),
+    )
+
+
 def refresh_industry_daily(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the daily industry summary in three loads: up to a week ago, up to a day ago, and the last day."""
     tables, warehouse = Snapshot(spark, folder), warehouse or Warehouse.temporary(spark)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorpulse.quality import customers, feed, files, orders, prices
+from sectorpulse.quality import customers, drift, feed, files, orders, prices
 from sectorpulse.schemas import CUSTOMER_FIELDS, PRODUCT_FIELDS
 from sectorpulse.sources.snapshot import Snapshot
 
@@ -121,3 +121,8 @@ def order_redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
 def message_outcomes_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each day's messages bring a new order, repeat one, or are invalid."""
     return feed.message_outcomes(Snapshot(spark, folder)["order_messages"])
+
+
+def order_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields and value types that each day's order messages carry, with the new and undeclared ones marked."""
+    return drift.schema_drift(Snapshot(spark, folder)["order_messages"])

@@ -10,9 +10,16 @@ from sectorpulse.sources.order_json import payload_size
 from sectorpulse.sources.snapshot import Snapshot
 from sectorpulse.storage.warehouse import Warehouse
 from sectorpulse.streaming.customers import AmountAlerts, CustomerSessions, CustomerTotals
-from sectorpulse.streaming.industries import IndustryHourly, IndustryRanking, IndustrySlidingDay
+from sectorpulse.streaming.industries import (
+    IndustryHourly,
+    IndustryRanking,
+    IndustrySlidingDay,
+    RankingWithCustomers,
+    orders_and_changes,
+)
 from sectorpulse.streaming.ingest import LiveOrders, NewCustomers, Quarantine
 from sectorpulse.streaming.job import StreamJob
+from sectorpulse.streaming.live_tables import LiveTables
 from sectorpulse.streaming.orders import DistinctOrders, EnrichedOrders, WaitingOrders, orders_and_records
 from sectorpulse.streaming.topic import FeedSilences, TopicLog, TopicThroughput
 
@@ -89,6 +96,14 @@ def stream_top_3_industries(spark: SparkSession, folder: str, warehouse: Warehou
     return _catch_up(IndustryRanking, "live_orders", spark, folder, warehouse)
 
 
+def stream_ranking_follows_customers(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Every industry's change and rank, restated whenever a raw record adds a customer or changes its industries."""
+    tables, warehouse = Snapshot(spark, folder), warehouse or Warehouse.temporary(spark)
+    warehouse.customers.take_over(tables["customer_master"])
+    stream = orders_and_changes(tables.stream("live_orders"), tables.stream("raw_customers"))
+    return RankingWithCustomers(warehouse).catch_up(stream)
+
+
 def stream_customer_totals(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each customer's running totals and latest order."""
     return _catch_up(CustomerTotals, "live_orders", spark, folder, warehouse)
@@ -104,6 +119,14 @@ def stream_amount_alerts(spark: SparkSession, folder: str, warehouse: Warehouse
     return _catch_up(AmountAlerts, "live_orders", spark, folder, warehouse)
 
 
+def publish_live_tables(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Keep the five live tables in the catalog, and give each one's rows and a control total per date."""
+    tables = Snapshot(spark, folder)
+    live = LiveTables(warehouse or Warehouse.temporary(spark), customers=lambda: tables["customer_master"])
+    live.run(tables.stream("live_orders"), tables.stream("raw_customers"))
+    return live.control_totals()
+
+
 def _catch_up(
     job: type[StreamJob], source: str, spark: SparkSession, folder: str, warehouse: Warehouse | None, **options: str
 ) -> DataFrame:

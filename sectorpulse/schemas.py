@@ -24,6 +24,14 @@ RAW_PRODUCT = (
 LANDED_FILE = "file_path string, landed_at timestamp_ntz, csv_text string"
 FILE_LINE = "file_path string, line_no bigint, line_text string"
 MESSAGE = "partition_id bigint, offset_no bigint, enqueued_at timestamp_ntz, payload binary"
+REPAIR = "repair_id bigint, partition_id bigint, offset_no bigint, repaired_at timestamp_ntz, payload binary"
+LEDGER_ENTRY = (
+    "dataset string, file_path string, status string, record_count bigint, added_count bigint, "
+    "duplicate_count bigint, rejected_count bigint"
+)
+INDUSTRY_VERSION = (
+    "customer_id string, version_no int, industries string, valid_from timestamp_ntz, valid_to timestamp_ntz"
+)
 
 # What "first" and "last" mean among records, raw rows, history lines and messages.
 RECORD_POSITION = ("landed_at", "file_path", "record_no")

@@ -22,6 +22,13 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A table by day has hundreds of folders. Listing them takes less time than starting a job to do it, and writing them
+# costs by the file and not by the byte, so that even a few rows should be spread over all cores.
+PARTITION_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+}
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder with the recommended settings; master and sizing are left to the deployment."""

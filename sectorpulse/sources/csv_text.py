@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from sectorpulse.functions.columns import ColumnOrName, with_evaluated
 from sectorpulse.functions.numbers import parse_decimal
 from sectorpulse.operators.partitioning import scatter
-from sectorpulse.schemas import PRODUCT_FIELDS
+from sectorpulse.schemas import PRODUCT_FIELDS, RECORD_POSITION
 
+HIDDEN_NAME = "hidden_name"
 EMPTY_FILE = "empty"
 NOT_UTF8 = "not_utf8"
 BAD_HEADER = "bad_header"
@@ -35,7 +36,8 @@ def split_records(files: DataFrame, required: Sequence[str]) -> DataFrame:
     headed = files.withColumn("header", _fields(F.regexp_extract("csv_text", _RECORD, 1)))
     lacking = F.array_except(F.array(*map(F.lit, required)), "header")
     problem = (
-        F.when(F.col("csv_text") == "", EMPTY_FILE)
+        F.when(F.isnull("csv_text"), HIDDEN_NAME)
+        .when(F.col("csv_text") == "", EMPTY_FILE)
         .when(~F.is_valid_utf8("csv_text"), NOT_UTF8)
         .when(F.size(lacking) > 0, BAD_HEADER)
     )
@@ -49,27 +51,35 @@ def split_records(files: DataFrame, required: Sequence[str]) -> DataFrame:
     return with_evaluated(scatter(records, "file_path", "record_no"), "fields", _fields("record_text"))
 
 
-def read_records(files: DataFrame, required: Sequence[str]) -> DataFrame:
-    """The `required` fields of every record, exactly as written, or the `reason` why it is unusable.
+def check_records(files: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Every header and record with its `required` fields, exactly as written, or the `reason` why it is unusable.
 
-    A file that is unusable as a whole gives one row, with `record_no` 0. Other columns and
-    surplus fields are ignored, and of two columns with one name the last counts.
+    Other columns and surplus fields are ignored, and of two columns with one name the last counts. A required `price`
+    must be a finite decimal number.
     """
     places = {name: F.size("header") - F.array_position(F.reverse("header"), name) for name in required}
     values = [F.get("fields", place.cast("int")).alias(name) for name, place in places.items()]
     is_short = F.size("fields") <= F.array_max(F.array(*places.values()))
-    reason = F.coalesce("file_problem", F.when(is_short, SHORT_RECORD))
-    return (
-        split_records(files, required)
-        .where(F.col("file_problem").isNull() == (F.col("record_no") > 0))
-        .select("file_path", "landed_at", "record_no", "record_text", *values, reason.alias("reason"))
-    )
+    reason = F.coalesce("file_problem", F.when(is_short, SHORT_RECORD)).alias("reason")
+    records = split_records(files, required).select(*RECORD_POSITION, "record_text", *values, "file_problem", reason)
+    if "price" not in required:
+        return records
+    return records.withColumn("reason", F.coalesce("reason", F.when(parse_decimal("price").isNull(), BAD_PRICE)))
+
+
+def records_to_load(checked: DataFrame) -> DataFrame:
+    """Of `check_records`, the records of usable files, and one row with `record_no` 0 for each unusable file."""
+    return checked.where(F.col("file_problem").isNull() == (F.col("record_no") > 0)).drop("file_problem")
+
+
+def read_records(files: DataFrame, required: Sequence[str]) -> DataFrame:
+    """The `records_to_load` of `files`."""
+    return records_to_load(check_records(files, required))
 
 
 def read_price_records(files: DataFrame) -> DataFrame:
-    """`read_records` for price lists, where a record also needs a price that is a finite decimal number."""
-    bad_price = F.when(parse_decimal("price").isNull(), BAD_PRICE)
-    return read_records(files, PRODUCT_FIELDS).withColumn("reason", F.coalesce("reason", bad_price))
+    """`read_records` for price lists."""
+    return read_records(files, PRODUCT_FIELDS)
 
 
 def _fields(record: ColumnOrName) -> Column:

@@ -1,31 +1,47 @@
 """Files in landing folders: as text for the loading jobs, or typed for direct use."""
 
+import bz2
+import gzip
+import io
+import lzma
+import zlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sectorpulse.functions.columns import no_rows
 from sectorpulse.functions.numbers import parse_decimal
 from sectorpulse.functions.text import INDUSTRY_SEPARATOR
 from sectorpulse.functions.times import in_utc
 from sectorpulse.schemas import CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS
-from sectorpulse.sources.csv_text import read_price_records, read_records
+from sectorpulse.sources.csv_text import HIDDEN_NAME, read_price_records, read_records
 from sectorpulse.sources.file_stream import file_stream
 from sectorpulse.sources.order_json import decode_lines
+from sectorpulse.storage.files import Folder
 from sectorpulse.storage.scratch import materialize
 
+MAX_UNPACKED_BYTES = 1 << 30
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
 
 
 def read_csv_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """file_path, landed_at and csv_text of every CSV file in or below `folders`. Spark skips files of 0 bytes."""
-    return _as_landed(spark.read.format("binaryFile").options(**_CSV_FILES).load(list(folders)))
+    """file_path, landed_at and csv_text of every file in or below `folders`, whatever its name or size.
+
+    Files packed with gzip, bzip2 or xz are unpacked. One that is damaged or holds over `MAX_UNPACKED_BYTES` stays
+    packed, and is then rejected like any other file that is not CSV. The text of a file with a hidden name, as uploads
+    have until they are complete, is null.
+    """
+    read = _as_landed(spark.read.format("binaryFile").load(list(folders), recursiveFileLookup=True))
+    landed_at, no_text = in_utc(F.timestamp_millis("modified_millis")), F.when(~F.col("is_hidden"), "")
+    return read.union(_passed_over(spark, folders).select("path", landed_at, no_text))
 
 
 def stream_csv_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """Like `read_csv_files`, but each file once, as it lands."""
-    reader = file_stream(spark, _BINARY_FILE, **{**_CSV_FILES, **options})
+    """Like `read_csv_files`, but each file once, as it lands. Hidden files and those of 0 bytes give no row."""
+    reader = file_stream(spark, _BINARY_FILE, **{"recursiveFileLookup": "true", **options})
     return _as_landed(reader.format("binaryFile").load(folder))
 
 
@@ -33,7 +49,8 @@ def read_history_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame
     """file_path, line_no (from 1) and line_text of every line of the files in or below `folders`.
 
     A large file is read in blocks by many tasks. Each numbers its own lines, and the sizes of the blocks
-    before it give the offset, so no task needs the whole file.
+    before it give the offset, so no task needs the whole file. A file of 0 bytes has one empty line, and one with a
+    hidden name a single line whose text is null.
     """
     lines = materialize(
         spark.read.text(list(folders), recursiveFileLookup=True).select(
@@ -47,7 +64,8 @@ def read_history_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame
     last_line_no = F.sum("size").over(Window.partitionBy("file_path").orderBy("block"))
     offsets = materialize(blocks.select("file_path", "block", (last_line_no - F.col("last")).alias("offset")))
     line_no = F.col("serial") + F.col("offset")
-    return lines.join(offsets, ["file_path", "block"]).select("file_path", line_no.alias("line_no"), "line_text")
+    read = lines.join(offsets, ["file_path", "block"]).select("file_path", line_no.alias("line_no"), "line_text")
+    return read.union(_passed_over(spark, folders).select("encoded_path", F.lit(1), F.when(~F.col("is_hidden"), "")))
 
 
 def read_customers(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
@@ -70,12 +88,44 @@ def read_orders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
 
 def _or_fail(rows: DataFrame, position: str) -> DataFrame:
     complaint = F.concat_ws(" ", "reason", F.lit("in"), "file_path", F.lit("at"), position)
-    return rows.where(F.assert_true(F.isnull("reason"), complaint).isNull())
+    is_sound = F.assert_true(F.isnull("reason"), complaint).isNull()
+    return rows.where(F.when(F.col("reason") == HIDDEN_NAME, False).otherwise(is_sound))
 
 
 def _as_landed(files: DataFrame) -> DataFrame:
     return files.select(
         F.col("path").alias("file_path"),
         in_utc("modificationTime").alias("landed_at"),
-        F.col("content").cast("string").alias("csv_text"),
+        _unpacked(F.col("content")).cast("string").alias("csv_text"),
     )
+
+
+def _passed_over(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The files for which Spark's readers give no row."""
+    entries = (entry for folder in folders for entry in Folder(spark, folder).files())
+    schema = "path string, encoded_path string, size bigint, modified_millis bigint, is_hidden boolean"
+    skipped = [tuple(entry) for entry in entries if entry.is_hidden or entry.size == 0]
+    return spark.createDataFrame(skipped, schema) if skipped else no_rows(spark, schema)
+
+
+def _unpacked(content: Column) -> Column:
+    # The first bytes of gzip, bzip2 and xz files.
+    openers, limit = {b"\x1f\x8b": gzip.open, b"BZh": bz2.open, b"\xfd7zXZ\x00": lzma.open}, MAX_UNPACKED_BYTES
+
+    # Nested so that it travels with the task, and workers need not have this package.
+    def unpack(packed: bytes) -> bytes | None:
+        opener = next(opener for signature, opener in openers.items() if packed.startswith(signature))
+        try:
+            with opener(io.BytesIO(packed)) as stream:
+                text = stream.read(limit + 1)
+        except (OSError, EOFError, zlib.error, lzma.LZMAError):
+            return None
+        return text if len(text) <= limit else None
+
+    @F.arrow_udf("binary")
+    def unpack_all(files: pa.Array) -> pa.Array:
+        return pa.array([packed and unpack(packed) for packed in files.to_pylist()], pa.binary())
+
+    # Only packed files are handed to Python.
+    packed = F.coalesce(*(F.when(F.substring(content, 1, len(start)) == F.lit(start), content) for start in openers))
+    return F.coalesce(unpack_all(packed), content)

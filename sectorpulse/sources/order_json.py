@@ -64,6 +64,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return decoded.withColumn("reason", F.coalesce(reason, "reason"))
 
 
+def peek_at_messages(messages: DataFrame) -> DataFrame:
+    """order_id and ordered_at as `decode_messages` gives them for every valid message, at a fraction of its cost."""
+    written = F.from_json(payload_text(), "order_id string, timestamp string", _STRICT_JSON)
+    return messages.select(F.inline(F.array(written))).select("order_id", parse_iso("timestamp").alias("ordered_at"))
+
+
 def decode_lines(lines: DataFrame) -> DataFrame:
     """`decode_orders` for the lines of history files. Blank lines are skipped."""
     return decode_orders(use_all_cores(lines).where(trimmed("line_text") != ""), "line_text")
@@ -89,6 +95,18 @@ def payload_text() -> Column:
     return F.try_validate_utf8(F.col("payload").cast("string"))
 
 
+def payload_object() -> Column:
+    """The payload as a variant; null unless it is exactly one JSON object, in which no key is repeated."""
+    text = payload_text()
+
+    def first_entry(entries: Column) -> Column:
+        is_whole = F.try_variant_get(F.get(entries, 1), "$.amount", "int") == F.hash(text)
+        return F.when(is_whole & (F.size(entries) == 2), F.get(entries, 0))
+
+    entries = F.try_parse_json(_before_checksum(text)).try_cast("array<variant>")
+    return F.when(trimmed(text).startswith("{"), F.get(F.transform(F.array(entries), first_entry), 0))
+
+
 def encode_order(time_suffix: str = "") -> Column:
     """The row's order as one line of JSON. Missing and non-finite values become JSON null."""
     lines = F.transform("order_lines", lambda line: line.withField("price", finite(line["price"])))
@@ -111,14 +129,17 @@ def read_encoded(rows: DataFrame, text: ColumnOrName) -> DataFrame:
     )
 
 
-def _single_object(text: ColumnOrName) -> Column:
-    """The parsed object, or null unless the text is exactly one.
+def _before_checksum(text: ColumnOrName) -> Column:
+    """The text as the first entry of a list, before an entry with its checksum.
 
-    `from_json` stops after the first value and overlooks what follows. Parsing the text as the first entry
-    of a list, before an entry with its checksum, makes it read to the end.
+    Spark's parsers stop after the first value and overlook what follows. This makes them read to the end.
     """
-    checksum = F.hash(text)
-    listed = F.concat(F.lit("["), text, F.lit(',{"amount":'), checksum.cast("string"), F.lit("}]"))
+    return F.concat(F.lit("["), text, F.lit(',{"amount":'), F.hash(text).cast("string"), F.lit("}]"))
+
+
+def _single_object(text: ColumnOrName) -> Column:
+    """The parsed object, or null unless the text is exactly one."""
+    checksum, listed = F.hash(text), _before_checksum(text)
 
     def first_entry(entries: Column) -> Column:
         is_whole = (F.size(entries) == 2) & (F.get(entries, 1)["amount"].try_cast("int") == checksum)

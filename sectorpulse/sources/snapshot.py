@@ -10,6 +10,7 @@ TABLES = {
     "product_files": schemas.LANDED_FILE,
     "order_file_lines": schemas.FILE_LINE,
     "order_messages": schemas.MESSAGE,
+    "message_repairs": schemas.REPAIR,
     "raw_customers": schemas.RAW_CUSTOMER,
     "raw_products": schemas.RAW_PRODUCT,
     "customer_master": schemas.CUSTOMER,

@@ -1,8 +1,21 @@
 """The few file system calls that Spark's readers and writers leave to the caller."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class FileEntry(NamedTuple):
+    """A file by its plain and its percent-encoded path. It `is_hidden` if Spark's readers pass over its name."""
+
+    path: str
+    encoded_path: str
+    size: int
+    modified_millis: int
+    is_hidden: bool
+
+
 class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""
 
@@ -20,6 +33,30 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def files(self) -> Iterator[FileEntry]:
+        """Every file in or below the folder, whose path may be a pattern."""
+        system, pattern = self._locate()
+
+        def below(statuses, is_hidden: bool) -> Iterator[FileEntry]:
+            for status in statuses:
+                path = status.getPath()
+                hidden = is_hidden or _is_hidden(path.getName())
+                if status.isDirectory():
+                    yield from below(system.listStatus(path), hidden)
+                else:
+                    encoded = Folder(self.spark, path.toString())._locate()[1].toUri().toString()
+                    yield FileEntry(path.toString(), encoded, status.getLen(), status.getModificationTime(), hidden)
+
+        for match in system.globStatus(pattern) or ():
+            yield from below(system.listStatus(match.getPath()), False)
+
+    def move_to(self, target: "Folder") -> None:
+        """Give this file or folder another path, which must be free."""
+        system, path = self._locate()
+        new_path = target._locate()[1]
+        if system.exists(new_path) or not system.rename(path, new_path):
+            raise OSError(f"{self.path} could not be moved to {target.path}.")
+
     def qualified(self) -> str:
         """The absolute path with its scheme."""
         system, path = self._locate()
@@ -64,3 +101,7 @@ class OwnFolder(Folder):
     def remove_at_exit(self) -> None:
         system, path = self._locate()
         system.deleteOnExit(path)
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or (name.startswith("_") and "=" not in name) or name.endswith("._COPYING_")

@@ -4,11 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorpulse.storage.files import Folder, OwnFolder
 
+_SCOPE: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
+
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new empty folder under `spark.checkpoint.dir` that lasts until the application ends."""
@@ -23,7 +26,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting the lineage this gives the planner a measured size, so the result is broadcast in a
     join if it is small and only then.
     """
-    return _written(rows, scratch_folder(rows.sparkSession))
+    folder = scratch_folder(rows.sparkSession)
+    _SCOPE.get([]).append(folder)
+    return _written(rows, folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove at the end of the block what `materialize` writes within it, so that a long run leaves nothing behind."""
+    folders: list[OwnFolder] = []
+    outer = _SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 @contextmanager

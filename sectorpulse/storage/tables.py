@@ -2,17 +2,19 @@
 
 import secrets
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import cached_property
 from itertools import takewhile
-from typing import NamedTuple
+from typing import NamedTuple, Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorpulse.functions.columns import conformed
+from sectorpulse.functions.columns import conformed, no_rows
 from sectorpulse.functions.times import day_label
 from sectorpulse.operators.joins import KeyFilter, skew_safe_join
+from sectorpulse.session import PARTITION_SETTINGS, default_settings
 from sectorpulse.storage.files import Folder
 from sectorpulse.storage.scratch import staged
 from sectorpulse.storage.versions import Versions
@@ -44,19 +46,35 @@ class FolderTable:
         self.folder.make()
         return self.spark.read.schema(self._stored_schema()).parquet(self.folder.path)
 
+    def read_days(self, days: Iterable[str]) -> DataFrame:
+        """The rows of some days, without the partition column. No other day's files are listed."""
+        names = sorted({f"{self.by_day.name}={day}" for day in days}.intersection(self.folder.names()))
+        if not names:
+            return no_rows(self.spark, self.schema)
+        with default_settings(self.spark, PARTITION_SETTINGS):
+            return self.spark.read.schema(self.schema).parquet(*((self.folder / name).path for name in names))
+
     def append(self, rows: DataFrame) -> None:
         partition = self.by_day.name if self.by_day else None
         writer = self._laid_out(rows).write.option(_ATTEMPT_ID, _new_attempt_id())
-        writer.parquet(self.folder.path, mode="append", partitionBy=partition)
+        with default_settings(self.spark, PARTITION_SETTINGS):
+            writer.parquet(self.folder.path, mode="append", partitionBy=partition)
+
+    def taken(self, days: Iterable[str] | None = None) -> DataFrame:
+        """The rows whose keys must not be added again, of all days or of some."""
+        return self.read() if days is None else self.read_days(days)
 
-    def add_missing(self, rows: DataFrame) -> None:
-        """Append the rows whose keys the table lacks, so that a second run adds nothing twice."""
-        stored = self.read().select(*self.keys)
+    def add_missing(self, rows: DataFrame, days: Iterable[str] | None = None) -> None:
+        """Append the rows whose keys the table lacks, so that a second run adds nothing twice.
+
+        If earlier copies of the rows can only lie in certain `days`, only those are looked at.
+        """
+        stored = self.taken(days).select(*self.keys)
         if not stored.isEmpty():
             rows = skew_safe_join(rows, KeyFilter(rows, self.keys)(stored).distinct(), self.keys, "left_anti")
         self.append(rows)
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+    def append_batch(self, rows: DataFrame, batch_id: int, days: Iterable[str] | None = None) -> None:
         """Append a stream's batch of new keys exactly once.
 
         Only the first batch after a start or a failure can be a repetition, so only that one is looked up.
@@ -66,7 +84,7 @@ class FolderTable:
         if is_new:
             self.append(rows)
         else:
-            self.add_missing(rows)
+            self.add_missing(rows, days)
         self._next_batch_id = batch_id + 1
 
     def take_over(self, rows: DataFrame) -> None:
@@ -100,7 +118,7 @@ class CatalogTable(FolderTable):
         self._rewrites = Versions(folder / "_rewrites")
         self._followed = -1
 
-    def create(self) -> "CatalogTable":
+    def create(self) -> Self:
         """Create the table over its folder unless it exists. Data already there in its layout becomes its rows."""
         partitioning = f"PARTITIONED BY ({self.by_day.name})" if self.by_day else ""
         self.folder.make()
@@ -120,17 +138,22 @@ class CatalogTable(FolderTable):
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def read_days(self, days: Iterable[str]) -> DataFrame:
+        return self.read().where(F.col(self.by_day.name).isin(list(days))).drop(self.by_day.name)
+
     def append(self, rows: DataFrame) -> None:
         self._follow_rewrites()
         self.spark.catalog.refreshTable(self.name)
         target = f"{self.name} WITH ('{_ATTEMPT_ID}' = '{_new_attempt_id()}')"
-        self.spark.sql(f"INSERT INTO {target} SELECT * FROM {{rows}}", rows=self._laid_out(rows))
+        with default_settings(self.spark, PARTITION_SETTINGS):
+            self.spark.sql(f"INSERT INTO {target} SELECT * FROM {{rows}}", rows=self._laid_out(rows))
 
     def rewrite(self, rows: DataFrame, days: Sequence[str] = ()) -> None:
         """Replace the table by `rows`; if it is partitioned, only `days` and the days of `rows`."""
         partition = self.by_day.name if self.by_day else None
         with self._rewrites.writing(self._rewrites.next_number()) as folder:
-            self._laid_out(rows).write.parquet(folder.path, mode="append", partitionBy=partition)
+            with default_settings(self.spark, PARTITION_SETTINGS):
+                self._laid_out(rows).write.parquet(folder.path, mode="append", partitionBy=partition)
             for emptied in {f"{partition}={day}" for day in days}.difference(folder.names()):
                 (folder / emptied).make()
         self._follow_rewrites()
@@ -152,14 +175,17 @@ class CatalogTable(FolderTable):
             replaced = [self.folder / name for name in self.folder.names() if rewrites and name[0] not in "._"]
         return [entry.path for entry in replaced + self._rewrites.all_except(rewrites)]
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert `rows`, or put them in place of the stored rows with their keys. Untouched days stay."""
-        stored, days = self.read(), []
+    def upsert(self, rows: DataFrame, within: Iterable[str] | None = None) -> None:
+        """Insert `rows`, or put them in place of the stored rows with their keys. Untouched days stay.
+
+        If the stored rows are known to lie `within` certain days, no other day is searched.
+        """
+        stored, days = self.read() if within is None else self.read_days(within), []
         if self.by_day:
-            touched = KeyFilter(rows, self.keys)(stored).join(rows, self.keys, "left_semi").select(self.by_day.name)
-            touched = touched.union(rows.select(day_label(self.by_day.time))).distinct()
-            days = [day for (day,) in touched.collect()]
-            stored = stored.where(F.col(self.by_day.name).isin(days))
+            replaced = KeyFilter(rows, self.keys)(stored).join(rows, self.keys, "left_semi")
+            touched = replaced.unionByName(rows, allowMissingColumns=True).select(day_label(self.by_day.time))
+            days = [day for (day,) in touched.distinct().collect()]
+            stored = self.read_days(days)
         kept = stored.join(rows, self.keys, "left_anti")
         self.rewrite(kept.unionByName(rows, allowMissingColumns=True), days)
 
@@ -192,6 +218,28 @@ class CatalogTable(FolderTable):
             self.spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION {location}")
 
 
+class ArchivingTable(CatalogTable):
+    """A catalog table whose old rows can move to an `archive` of the same layout. Their keys stay taken."""
+
+    def __init__(
+        self, name: str, folder: Folder, schema: str, keys: Sequence[str], by_day: ByDay, archive_folder: Folder
+    ):
+        super().__init__(name, folder, schema, keys, by_day)
+        self._archive_folder = archive_folder
+
+    @cached_property
+    def archive(self) -> CatalogTable:
+        return CatalogTable(f"{self.name}_archive", self._archive_folder, self.schema, self.keys, self.by_day).create()
+
+    def archived(self, days: Iterable[str] | None = None) -> DataFrame:
+        """The archive's rows of all days or of some. Asking does not create it."""
+        return self.archive.taken(days) if self._archive_folder.names() else no_rows(self.spark, self.schema)
+
+    def taken(self, days: Iterable[str] | None = None) -> DataFrame:
+        """The table's rows and, of the archived ones, the keys alone."""
+        return super().taken(days).unionByName(self.archived(days).select(*self.keys), allowMissingColumns=True)
+
+
 def _new_attempt_id() -> int:
     """Gives an append a work folder of its own under `_temporary`.
 

@@ -1,32 +1,31 @@
-"""Tables that change by adding numbered versions, never by overwriting files.
+"""Numbered versions of a table, so that it can change without any file being overwritten.
 
 A version is a new folder, and it counts from the moment its marker is written. A reader therefore sees a
-write completely or not at all, also on object stores.
+write completely or not at all, also on object stores. Numbering versions by batch or load makes a retry harmless:
+it starts from the state before its number again, and supersedes its own first attempt.
 """
 
 import re
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from sectorpulse.functions.columns import conformed
+from sectorpulse.functions.columns import conformed, no_rows
 from sectorpulse.functions.times import HOUR
 from sectorpulse.operators.dedup import last_per_key
 from sectorpulse.storage.files import Folder, OwnFolder
-from sectorpulse.storage.scratch import staged
 
 _COMMITTED = "_COMMITTED"
 _NAME = re.compile(r"(?P<number>\d+)-\d+-from-(?P<first>\d+)")
 
 
 class Version(NamedTuple):
-    """A folder that holds the effect of the versions `first` to `number`; the whole table if `first` is 0."""
+    """A folder that holds the effect of the versions `first` to `number`."""
 
     number: int
     first: int
@@ -38,10 +37,11 @@ class Versions:
 
     def __init__(self, root: Folder):
         self.root = root
+        self._own: list[tuple[int, float, OwnFolder]] = []
 
-    def newest_first(self) -> Iterator[Version]:
-        """All complete versions. Of several attempts at one number only the last counts."""
-        return self._walk(None, lambda version: version.number)
+    def newest_first(self, before: int | None = None) -> Iterator[Version]:
+        """All complete versions, or those before the number `before`. Of several attempts only the last counts."""
+        return self._walk(before, lambda version: version.number)
 
     def chain(self, before: int | None = None) -> list[Version]:
         """The fewest versions that together give the latest state, or the state before the version `before`."""
@@ -62,13 +62,24 @@ class Versions:
         folder = self.root.new_child(f"{number:012d}-{time.time_ns()}-from-{first}")
         yield folder
         folder.mark(_COMMITTED)
+        self._own.append((number, time.monotonic(), folder))
 
-    def all_except(self, kept: Sequence[Version]) -> list[Folder]:
+    def all_except(self, kept: Iterable[Version]) -> list[Folder]:
         """Every other version folder, including superseded and unfinished attempts."""
         paths = {version.folder.path for version in kept}
         folders = (self.root / name for name in self.root.names() if _NAME.fullmatch(name))
         return [folder for folder in folders if folder.path not in paths]
 
+    def remove_own(self, needed_before: Callable[[int], Iterable[Version]], grace: timedelta) -> None:
+        """Remove what this run wrote and has not needed for `grace`, when no query should be reading it any more."""
+        long_ago = time.monotonic() - grace.total_seconds()
+        horizon = max((number for number, written_at, _ in self._own if written_at <= long_ago), default=0)
+        needed = {version.folder.path for version in needed_before(horizon)}
+        for number, written_at, folder in list(self._own):
+            if number < horizon and folder.path not in needed:
+                folder.remove()
+                self._own.remove((number, written_at, folder))
+
     def _walk(self, before: int | None, go_on_before: Callable[[Version], int]) -> Iterator[Version]:
         for name in filter(None, map(_NAME.fullmatch, reversed(self.root.names()))):
             version = Version(int(name["number"]), int(name["first"]), self.root / name[0])
@@ -78,99 +89,47 @@ class Versions:
 
 
 class VersionedTable:
-    """A keyed table whose updates cost as much as the changed rows, not as the table.
+    """The sink of a stream in update mode, which holds its own state: a keyed table that a batch only writes to.
 
-    Numbering versions by batch or load makes a retry harmless: it starts from `read(before=number)` again and
-    supersedes its own first attempt. Every `fan_in` versions are folded into one, every `fan_in` of those again,
-    and so on, which keeps the folders few and rewrites each row only a few times. What this run wrote and then
-    superseded is removed after `grace`, when no query should be reading it any more.
+    Every `fan_in` versions are folded into one, every `fan_in` of those again, and so on, which keeps the folders
+    few and rewrites each row only a few times.
     """
 
     def __init__(self, folder: Folder, schema: str, keys: Sequence[str], fan_in: int = 10, grace: timedelta = HOUR):
         self.spark = folder.spark
         self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
         self.keys = list(keys)
         self.fan_in = fan_in
         self.grace = grace
         self.versions = Versions(folder)
-        self._own: list[tuple[int, float, OwnFolder]] = []
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before version `before`."""
-        return self._live_rows(self.versions.chain(before))
-
-    def replace(self, rows: DataFrame, number: int | None = None) -> None:
-        """Make `rows` the whole table, by default as the next version."""
-        number = self.versions.next_number() if number is None else number
-        self._write(rows.withColumn("_live", F.lit(True)), number, first=0)
-
-    def upsert(self, rows: DataFrame, number: int, instead_of: DataFrame | None = None) -> DataFrame:
-        """Insert or update `rows`, delete the other keys of `instead_of`, and return the stored `rows`."""
-        changes = rows.withColumn("_live", F.lit(True))
-        if instead_of is not None:
-            deletions = instead_of.select(*self.keys, F.lit(False).alias("_live"))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
-        written = self._write(changes, number, first=number)
-        self._fold(number)
-        return self._live_rows([written])
-
-    def accumulate(self, rows: DataFrame, number: int, **combine: Callable[[str], Column]) -> DataFrame:
-        """Add `rows` to the stored rows with the same keys, and return those as they are afterwards.
-
-        Columns are summed unless `combine` names another aggregate for them.
-        """
-        values = [combine.get(name, F.sum)(name).alias(name) for name in self.columns if name not in self.keys]
-        summed = rows.groupBy(*self.keys).agg(*values)
-        if not self.versions.chain(before=number):
-            return self.upsert(summed, number)
-        with staged(summed) as added:
-            stored = self.read(before=number).join(added, self.keys, "left_semi")
-            return self.upsert(stored.unionByName(added).groupBy(*self.keys).agg(*values), number)
 
-    def superseded(self) -> list[str]:
-        """The folders that neither a reader nor a retry needs. They may be deleted while no job is running."""
-        needed = self.versions.chain() + self.versions.chain(before=self.versions.next_number() - 1)
-        return [folder.path for folder in self.versions.all_except(needed)]
+    def read(self) -> DataFrame:
+        return self._latest_rows(self.versions.chain())
 
-    def _fold(self, number: int) -> None:
+    def upsert(self, rows: DataFrame, number: int) -> None:
+        """Insert or update `rows` as the version `number`."""
+        self._write(rows, number, first=number)
         span = 1
         while (number + 1) % (span * self.fan_in) == 0:
             span *= self.fan_in
         folded = [version for version in self.versions.chain() if version.number > number - span]
         if len(folded) > 1:
-            rows, first = self._latest_rows(folded), folded[-1].first
-            self._write(rows if first else rows.where("_live"), number, first)
+            self._write(self._latest_rows(folded), number, folded[-1].first)
+        self.versions.remove_own(self.versions.chain, self.grace)
 
-    def _write(self, rows: DataFrame, number: int, first: int) -> Version:
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a retry needs. They may be deleted while no job is running."""
+        needed = self.versions.chain() + self.versions.chain(before=self.versions.next_number() - 1)
+        return [folder.path for folder in self.versions.all_except(needed)]
+
+    def _write(self, rows: DataFrame, number: int, first: int) -> None:
         version_no = F.lit(number).cast("bigint").alias("_version")
         with self.versions.writing(number, first) as folder:
-            rows.select(*conformed(self.schema, rows.columns), version_no, "_live").write.parquet(folder.path, "append")
-        self._own.append((number, time.monotonic(), folder))
-        self._remove_own_superseded()
-        return Version(number, first, folder)
-
-    def _remove_own_superseded(self) -> None:
-        long_ago = time.monotonic() - self.grace.total_seconds()
-        horizon = max((number for number, written_at, _ in self._own if written_at <= long_ago), default=0)
-        needed = {version.folder.path for version in self.versions.chain(before=horizon)}
-        for number, written_at, folder in list(self._own):
-            if number < horizon and folder.path not in needed:
-                folder.remove()
-                self._own.remove((number, written_at, folder))
+            rows.select(*conformed(self.schema, rows.columns), version_no).write.parquet(folder.path, "append")
 
     def _latest_rows(self, versions: list[Version]) -> DataFrame:
-        """The last row or deletion of each key. Within a version, a row goes before the deletion of its key."""
-        reader = self.spark.read.schema(f"{self.schema}, _version bigint, _live boolean")
-        rows = reader.parquet(*(version.folder.path for version in versions))
-        return last_per_key(rows, self.keys, ["_version", "_live"]) if len(versions) > 1 else rows
-
-    def _live_rows(self, versions: list[Version]) -> DataFrame:
         if not versions:
-            return _no_rows(self.spark, self.schema)
-        return self._latest_rows(versions).where("_live").select(*self.columns)
-
-
-def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
-    return spark.range(1).select(*conformed(schema, ())).limit(0)
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(f"{self.schema}, _version bigint")
+        rows = reader.parquet(*(version.folder.path for version in versions))
+        return (last_per_key(rows, self.keys, ["_version"]) if len(versions) > 1 else rows).drop("_version")

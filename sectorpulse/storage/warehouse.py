@@ -7,9 +7,10 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from sectorpulse import schemas
+from sectorpulse.session import PARTITION_SETTINGS, default_settings
 from sectorpulse.storage.files import Folder
 from sectorpulse.storage.scratch import scratch_folder
-from sectorpulse.storage.tables import ByDay, CatalogTable, FolderTable, sql_location
+from sectorpulse.storage.tables import ArchivingTable, ByDay, CatalogTable, FolderTable, sql_location
 
 ORDER_DAY = ByDay("order_day", time="ordered_at")
 
@@ -18,7 +19,7 @@ class Warehouse:
     """The tables under one root folder. Each is created, if absent, when it is first used.
 
     The three areas default to subfolders of `root` and can each be put elsewhere. `catalog_prefix` goes
-    before the database names `cleansed` and `curated`, so that several warehouses can share one catalog.
+    before the database names `raw`, `cleansed` and `curated`, so that several warehouses can share one catalog.
     """
 
     def __init__(
@@ -49,11 +50,12 @@ class Warehouse:
 
     @cached_property
     def raw_customers(self) -> FolderTable:
-        return FolderTable(self.raw / "customers", schemas.RAW_CUSTOMER, ["record_id"])
+        """Here and in `raw_products`, a row that was landed and not taken over has its number in its file."""
+        return FolderTable(self.raw / "customers", f"{schemas.RAW_CUSTOMER}, record_no bigint", ["record_id"])
 
     @cached_property
     def raw_products(self) -> FolderTable:
-        return FolderTable(self.raw / "products", schemas.RAW_PRODUCT, ["record_id"])
+        return FolderTable(self.raw / "products", f"{schemas.RAW_PRODUCT}, record_no bigint", ["record_id"])
 
     @cached_property
     def raw_orders(self) -> FolderTable:
@@ -63,7 +65,7 @@ class Warehouse:
     def customers(self) -> CatalogTable:
         """cleansed.customer. Streamed rows keep their record's position, to decide between two deliveries."""
         name = f"{self._database('cleansed', self.cleansed)}.customer"
-        schema = f"{schemas.CUSTOMER}, landed_at timestamp_ntz, file_path string, record_no bigint"
+        schema = f"{schemas.CUSTOMER}, landed_at timestamp_ntz, file_path string, record_no bigint, record_id bigint"
         return CatalogTable(name, self.cleansed / "customer", schema, ["customer_id"]).create()
 
     @cached_property
@@ -73,11 +75,18 @@ class Warehouse:
         return CatalogTable(name, self.cleansed / "product", schemas.PRODUCT, ["product_id"]).create()
 
     @cached_property
-    def orders(self) -> CatalogTable:
+    def orders(self) -> ArchivingTable:
         """curated.live_orders, partitioned by order day. Streamed rows keep their message's position."""
         name = f"{self._database('curated', self.curated)}.live_orders"
         schema = f"{schemas.LIVE_ORDER}, partition_id bigint, offset_no bigint"
-        return CatalogTable(name, self.curated / "live_orders", schema, ["order_id"], ORDER_DAY).create()
+        folder, archive = self.curated / "live_orders", self.curated / "live_orders_archive"
+        return ArchivingTable(name, folder, schema, ["order_id"], ORDER_DAY, archive).create()
+
+    @cached_property
+    def ledger(self) -> CatalogTable:
+        """raw.landed_files: what became of every file of the landing area."""
+        name = f"{self._database('raw', self.raw)}.landed_files"
+        return CatalogTable(name, self.raw / "landed_files", schemas.LEDGER_ENTRY, ["dataset", "file_path"]).create()
 
     @cached_property
     def quarantine(self) -> FolderTable:
@@ -107,6 +116,17 @@ class Warehouse:
     def rejected_product_files(self) -> FolderTable:
         return self._rejected_csv("product_files")
 
+    def publish(self, name: str, query: str) -> None:
+        """Let `curated.<name>` show the rows of `query`. A reader gets the old ones or the new, never a mixture."""
+        view = self.curated_name(name)
+        verb = "ALTER VIEW" if self.spark.catalog.tableExists(view) else "CREATE VIEW"
+        with default_settings(self.spark, PARTITION_SETTINGS):
+            self.spark.sql(f"{verb} {view} AS {query}")
+
+    def curated_name(self, name: str) -> str:
+        """The name under which SQL reaches a table of the curated area."""
+        return f"{self._database('curated', self.curated)}.{name}"
+
     def _rejected_csv(self, name: str) -> FolderTable:
         """Unusable CSV records. Record 0 stands for a file that was rejected as a whole."""
         schema = "file_path string, record_no bigint, record_text string, reason string"

@@ -7,16 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from sectorpulse import schemas
 from sectorpulse.functions.numbers import finite, is_finite
 from sectorpulse.functions.orders import is_measurable
-from sectorpulse.functions.times import day_label, moment
-from sectorpulse.operators.joins import KeyFilter, skew_safe_join
+from sectorpulse.functions.text import trimmed
+from sectorpulse.functions.times import DAY, day_label, floor_to, shifted_days, span_label, spans_touching
+from sectorpulse.loading.customers import industry_history
+from sectorpulse.operators.joins import skew_safe_join
 from sectorpulse.operators.spans import merge_spans
 from sectorpulse.operators.trailing import trailing_totals
-from sectorpulse.storage.scratch import staged
+from sectorpulse.storage.partitioned import PartitionedTable
+from sectorpulse.storage.scratch import scratch_scope, staged
 from sectorpulse.storage.tables import ByDay, FolderTable
 from sectorpulse.storage.versions import VersionedTable
-from sectorpulse.streaming.job import BatchwiseJob, StreamJob, new_orders
+from sectorpulse.streaming.job import PublishedJob, StreamJob, new_orders
 
 
 class CustomerTotals(StreamJob):
@@ -51,24 +55,24 @@ class CustomerTotals(StreamJob):
         return self.totals.read()
 
 
-class CustomerSessions(BatchwiseJob):
+class CustomerSessions(PublishedJob):
     """Groups each customer's orders that follow one another within `gap` into sessions.
 
     New orders are merged with the stored sessions that they could touch. An order of any lateness can so join
-    two sessions, which `session_window` allows only until its watermark.
+    two sessions, which `session_window` allows only until its watermark. Sessions are stored by their first and last
+    day, so a batch reads and writes only those that reach its own days.
     """
 
     name = "customer_sessions"
     gap = timedelta(minutes=30)
 
     @cached_property
-    def sessions(self) -> VersionedTable:
+    def table(self) -> PartitionedTable:
         schema = (
             "customer_id string, session_start timestamp_ntz, session_end timestamp_ntz, order_count bigint, "
             "total_amount double"
         )
-        # The end is part of the key so that a filter on it reaches the scan.
-        return VersionedTable(self.folder, schema, ["customer_id", "session_start", "session_end"])
+        return PartitionedTable(self.folder, schema, span_label("session_start", "session_end"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         usable = stream.dropna(subset=["customer_id", "ordered_at"])
@@ -80,11 +84,11 @@ class CustomerSessions(BatchwiseJob):
             F.zeroifnull(finite("amount")).alias("total_amount"),
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        earliest = moment(batch.agg(F.min("session_start")).first()[0])
-        of_batch_customers = KeyFilter(batch, ["customer_id"])
-        stored = self.sessions.read(before=batch_id)
-        nearby = of_batch_customers(stored.where(F.col("session_end") >= earliest - self.gap))
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        reach = F.sequence(*((F.col("session_start") + side * self.gap).cast("date") for side in (-1, 1)))
+        days = batch.select(F.explode(reach).alias("day")).agg(F.collect_set(day_label("day"))).first()[0]
+        labels = spans_touching(self.table.labels(before=batch_id), set(days))
+        nearby, others = _split_by_customers(self.table.read(labels, before=batch_id), batch)
         merged = merge_spans(
             nearby.unionByName(batch),
             key="customer_id",
@@ -93,21 +97,19 @@ class CustomerSessions(BatchwiseJob):
             gap=self.gap,
             sums=["order_count", "total_amount"],
         )
-        self.sessions.upsert(merged, batch_id, instead_of=nearby)
-
-    def read(self) -> DataFrame:
-        return self.sessions.read()
+        self.table.replace(others.unionByName(merged), batch_id, labels)
 
 
-class AmountAlerts(BatchwiseJob):
-    """Flags orders of more than `factor` times the mean of their customer's orders in the `lookback` before.
+class AmountAlerts(PublishedJob):
+    """Flags orders of more than `factor` times the mean of their customer's orders in the `lookback_days` before.
 
-    A batch is measured against a journal of which only the days in reach are read. Orders that are already in the
-    journal but were enqueued after the batch began are measured again, since their history has changed.
+    Single orders are read from a journal only for the days that are measured and for those in which their histories
+    begin. The days between come as one stored sum per customer. If a batch brings orders of earlier days, its
+    customers' later orders are measured again, since their history has changed.
     """
 
     name = "amount_alerts"
-    lookback = timedelta(days=30)
+    lookback_days = 30
     min_history = 5
     factor = 5
 
@@ -117,31 +119,87 @@ class AmountAlerts(BatchwiseJob):
         return FolderTable(self.folder / "journal", schema, ["order_id"], ByDay("arrival_day", time="enqueued_at"))
 
     @cached_property
-    def alerts(self) -> VersionedTable:
+    def daily_sums(self) -> PartitionedTable:
+        """Each customer's day as if it were one order at midnight that counts `orders` times."""
+        schema = "customer_id string, enqueued_at timestamp_ntz, amount double, orders bigint"
+        return PartitionedTable(self.folder / "daily_sums", schema, day_label("enqueued_at"))
+
+    @cached_property
+    def table(self) -> PartitionedTable:
         schema = f"{self.journal.schema}, history_orders bigint, history_avg double"
-        return VersionedTable(self.folder / "alerts", schema, ["order_id", "customer_id", "enqueued_at"])
+        return PartitionedTable(self.folder / "alerts", schema, day_label("enqueued_at"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         usable = stream.where(F.col("customer_id").isNotNull() & is_finite("amount"))
         return new_orders(usable, ["customer_id", "enqueued_at", "amount"], self.remember)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.journal.append_batch(batch, batch_id)
-        earliest = moment(batch.agg(F.min("enqueued_at")).first()[0])
-        of_batch_customers, is_affected = KeyFilter(batch, ["customer_id"]), F.col("enqueued_at") >= earliest
-        in_reach = self.journal.read().where(F.col("arrival_day") >= day_label(earliest - self.lookback))
-        history = of_batch_customers(in_reach.drop("arrival_day"))
-
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        own_days = self.take_stock(batch, day_label("enqueued_at"))
+        self.journal.append_batch(batch, batch_id, own_days)
+        sums = (
+            self.daily_sums.read(own_days, before=batch_id)
+            .unionByName(_counted_once(batch))
+            .groupBy("customer_id", floor_to("enqueued_at", DAY).alias("enqueued_at"))
+            .agg(F.sum("amount").alias("amount"), F.sum("orders").alias("orders"))
+        )
+        self.daily_sums.replace(sums, batch_id)
+
+        measured = shifted_days(own_days, range(self.lookback_days + 1)).intersection(self.daily_sums.labels())
+        _, other_alerts = _split_by_customers(self.table.read(measured, before=batch_id), batch)
+        with staged(self._suspect_instants(batch, measured)) as instants:
+            suspects = skew_safe_join(self.journal.read_days(measured), instants, ["customer_id", "enqueued_at"])
+            alerts = suspects.where(F.col("amount") > self.factor * F.col("history_avg"))
+            self.table.replace(other_alerts.unionByName(alerts), batch_id, measured)
+
+    def _suspect_instants(self, batch: DataFrame, days: set[str]) -> DataFrame:
+        """The times in `days` at which a customer of the batch sent an order that is too large, with its history."""
+        edges = shifted_days(days, (-self.lookback_days, 0))
+        between = self.daily_sums.read(shifted_days(days, range(-self.lookback_days, 0)) - edges)
+        history, _ = _split_by_customers(between.unionByName(_counted_once(self.journal.read_days(edges))), batch)
+        totals = trailing_totals(
+            history, "amount", key="customer_id", time="enqueued_at", length=self.lookback_days * DAY, count="orders"
+        )
         size, mean = F.col("trailing_count"), F.try_divide("trailing_sum", "trailing_count")
-        suspect_instants = (
-            trailing_totals(history, "amount", key="customer_id", time="enqueued_at", length=self.lookback)
-            .where(is_affected & (size >= self.min_history) & (mean > 0) & (F.col("greatest") > self.factor * mean))
-            .withColumns({"history_orders": size, "history_avg": mean})
+        return (
+            totals.where(day_label("enqueued_at").isin(days))
+            .where((size >= self.min_history) & (mean > 0) & (F.col("greatest") > self.factor * mean))
+            .select("customer_id", "enqueued_at", size.alias("history_orders"), mean.alias("history_avg"))
         )
-        outdated = of_batch_customers(self.alerts.read(before=batch_id).where(is_affected))
-        with staged(suspect_instants) as instants:
-            suspects = skew_safe_join(history, instants, ["customer_id", "enqueued_at"])
-            self.alerts.upsert(suspects.where(F.col("amount") > self.factor * mean), batch_id, instead_of=outdated)
 
-    def read(self) -> DataFrame:
-        return self.alerts.read()
+
+class IndustryHistory(PublishedJob):
+    """Keeps which industries each customer had from when to when, from the stream of raw customer records.
+
+    A record may fall anywhere into a history, so the batch's customers are worked out anew from all their records.
+    """
+
+    name = "industry_history"
+
+    @cached_property
+    def records(self) -> FolderTable:
+        return FolderTable(self.folder / "records", schemas.RAW_CUSTOMER, ["record_id"])
+
+    @cached_property
+    def table(self) -> PartitionedTable:
+        return PartitionedTable(self.folder / "history", schemas.INDUSTRY_VERSION)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.withColumn("customer_id", trimmed("customer_id"))
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        self.records.append_batch(batch, batch_id)
+        records, _ = _split_by_customers(self.records.read(), batch)
+        _, others = _split_by_customers(self.table.read(before=batch_id), batch)
+        with scratch_scope():
+            self.table.replace(others.unionByName(industry_history(records)), batch_id)
+
+
+def _counted_once(orders: DataFrame) -> DataFrame:
+    return orders.drop("order_id").withColumn("orders", F.lit(1))
+
+
+def _split_by_customers(rows: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the batch's customers, and those of all others."""
+    customers = batch.select("customer_id").distinct()
+    own, others = (skew_safe_join(rows, customers, ["customer_id"], how) for how in ("left_semi", "left_anti"))
+    return own, others

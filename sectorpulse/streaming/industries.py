@@ -1,33 +1,108 @@
-"""Industry figures kept current from the stream of orders.
+"""Industry figures kept current from the stream of orders, and true to the customer table as it is now.
 
-A batch is summed per customer and hour before it meets the customer table, and the sums are added to stored
-ones. No watermark is set, so no order is too late to count.
+Orders go into a journal by day whether or not their customer is known. A batch adds its sums to the stored hours of
+its own days. When a customer has been added or has changed its industries, the days on which it ordered are summed
+anew from the journal. Nothing is subtracted, so a huge amount leaves no rounding error behind when it moves. No
+watermark is set, so no order is too late to count.
 """
 
 from datetime import timedelta
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from sectorpulse.analytics.change import most_changed, with_means
-from sectorpulse.analytics.membership import count_and_amount, industry_lists, sum_by_industry
-from sectorpulse.analytics.periods import Periods
+from sectorpulse.analytics.membership import count_and_amount, sum_by_industry
+from sectorpulse.analytics.periods import BASELINE_DAYS, Periods
+from sectorpulse.functions.numbers import magnitude
 from sectorpulse.functions.orders import is_measurable
-from sectorpulse.functions.times import HOUR, day_label, floor_to, moment
+from sectorpulse.functions.text import distinct_industries
+from sectorpulse.functions.times import HOUR, day_label, floor_to, moment, shifted_days
+from sectorpulse.loading.customers import apply_later_records
+from sectorpulse.storage.partitioned import PartitionedTable
+from sectorpulse.storage.scratch import staged
 from sectorpulse.storage.tables import FolderTable
-from sectorpulse.storage.versions import VersionedTable
 from sectorpulse.storage.warehouse import ORDER_DAY
-from sectorpulse.streaming.job import BatchwiseJob, new_orders
+from sectorpulse.streaming.job import PublishedJob, new_orders
 
-_HOUR_KEYS = ["industry", "hour_start"]
-_HOUR_TOTALS = "industry string, hour_start timestamp_ntz, order_count bigint, total_amount double"
+_JOURNAL = "order_id string, customer_id string, ordered_at timestamp_ntz, amount double, enqueued_at timestamp_ntz"
+_TOTALS = "order_count bigint, total_amount double"
+_MEANS = "past_30_days_avg_price double, last_24_hours_avg_price double, change_in_24_hours double"
 
 
-class _IndustryJob(BatchwiseJob):
+class _IndustryJob(PublishedJob):
+    """Keeps `hours`: per industry and hour the sums of `values`, whose types are `totals`."""
+
+    totals = _TOTALS
+    _members_checksum: int | None = None
+
+    def values(self) -> dict[str, Column]:
+        return count_and_amount()
+
+    def first_day(self) -> str:
+        """The label of the first day that can still matter to the result."""
+        return ""
+
+    @cached_property
+    def journal(self) -> FolderTable:
+        return FolderTable(self.folder / "orders", _JOURNAL, ["order_id"], ORDER_DAY)
+
+    @cached_property
+    def members(self) -> PartitionedTable:
+        """The industries by which the stored hours were summed."""
+        return PartitionedTable(self.folder / "members", "customer_id string, specialized_industries array<string>")
+
+    @cached_property
+    def hours(self) -> PartitionedTable:
+        schema = f"industry string, hour_start timestamp_ntz, {self.totals}"
+        return PartitionedTable(self.folder / "hours", schema, day_label("hour_start"))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return new_orders(stream, ["customer_id", "ordered_at", "amount", "enqueued_at"], self.remember)
 
+    def update_hours(self, batch: DataFrame, batch_id: int) -> set[str]:
+        """Work the batch and any change of the customers into `hours`, and return the days that this changed."""
+        own_days = self.take_stock(batch, F.when(is_measurable(), day_label("ordered_at")))
+        first_day = self.first_day()
+        own_days = {day for day in own_days if day >= first_day}
+        orders = batch.where(is_measurable() & (day_label("ordered_at") >= first_day))
+        self.journal.append_batch(orders, batch_id, own_days)
+
+        restated = self._follow_customers(batch_id)
+        unsummed = self.journal.read_days(restated).unionByName(orders.where(~day_label("ordered_at").isin(restated)))
+        stored = self.hours.read(own_days - restated, before=batch_id)
+        hours = stored.unionByName(self.sum_by_hour(unsummed, self.values())).groupBy("industry", "hour_start")
+        self.hours.replace(hours.agg(*_sums(*self.values())), batch_id, restated)
+        return own_days | restated
+
+    def sum_by_hour(self, orders: DataFrame, values: dict[str, Column]) -> DataFrame:
+        timed = orders.withColumn("hour_start", floor_to("ordered_at", HOUR))
+        return sum_by_industry(timed, self.members.read(), values, "hour_start")
+
+    def _follow_customers(self, batch_id: int) -> set[str]:
+        """Bring `members` up to date, and return the days with orders of the customers that changed."""
+        industries = F.sort_array(distinct_industries("specialized_industries")).alias("specialized_industries")
+        current = self.customers().select("customer_id", industries)
+        checksum = F.coalesce(F.bit_xor(F.xxhash64(*current.columns)), F.lit(0)).alias("checksum")
+        if self._members_checksum is not None and current.agg(checksum).first()[0] == self._members_checksum:
+            # A repeated batch finds the members that its first attempt stored, and must restate the same days.
+            if self.members.versions.latest().number < batch_id:
+                return set()
+        else:
+            self._members_checksum, stored = None, Observation()
+            self.members.replace(current.observe(stored, checksum), batch_id)
+            self._members_checksum = stored.get["checksum"]
+        if batch_id == 0:
+            return set()
+        both = self.members.read().union(self.members.read(before=batch_id))
+        with staged(both.groupBy(*both.columns).count().where(F.col("count") == 1).select("customer_id")) as changed:
+            if changed.isEmpty():
+                return set()
+            orders = self.journal.read().where(F.col("order_day") >= self.first_day())
+            return set(orders.join(changed, "customer_id", "left_semi").agg(F.collect_set("order_day")).first()[0])
+
 
 class IndustryHourly(_IndustryJob):
     """Publishes an industry's hour once the broker's time is more than `grace` past its end.
@@ -37,35 +112,27 @@ class IndustryHourly(_IndustryJob):
 
     name = "industry_hourly"
     grace = timedelta(hours=24)
+    totals = f"{_TOTALS}, late_count bigint, late_amount double"
 
-    @cached_property
-    def all_hours(self) -> VersionedTable:
-        return VersionedTable(self.folder / "all", f"{_HOUR_TOTALS}, late_count bigint, late_amount double", _HOUR_KEYS)
-
-    @cached_property
-    def closed_hours(self) -> VersionedTable:
-        return VersionedTable(self.folder / "closed", self.all_hours.schema, _HOUR_KEYS)
+    @property
+    def table(self) -> PartitionedTable:
+        return self.hours
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        deadline = F.col("hour_start") + HOUR + self.grace
-        late = (F.col("enqueued_at") > deadline).cast("int")
-        values = {
+    def values(self) -> dict[str, Column]:
+        late = (F.col("enqueued_at") > F.col("hour_start") + HOUR + self.grace).cast("int")
+        return {
             "order_count": 1 - late,
             "total_amount": (1 - late) * F.col("amount"),
             "late_count": late,
             "late_amount": late * F.col("amount"),
         }
-        added = sum_by_industry(_by_hour(batch), self.customers(), values, "hour_start")
-        touched = self.all_hours.accumulate(added, batch_id)
 
-        self.clock.advance(batch, batch_id)
-        before, now = moment(self.clock.now(before=batch_id)), moment(self.clock.now())
-        was_closed = F.coalesce(deadline < before, F.lit(False))
-        closing = self.all_hours.read().where(~was_closed & (deadline < now))
-        self.closed_hours.upsert(closing.union(touched.where(was_closed)), batch_id)
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        self.update_hours(batch, batch_id)
 
-    def read(self) -> DataFrame:
-        return self.closed_hours.read()
+    def result_sql(self) -> str:
+        first_open = f"{self.clock.as_sql()} - INTERVAL '{(HOUR + self.grace).total_seconds()}' SECOND"
+        return f"SELECT * FROM ({self.hours.as_sql()}) WHERE hour_start < {first_open}"
 
 
 class IndustrySlidingDay(_IndustryJob):
@@ -77,74 +144,95 @@ class IndustrySlidingDay(_IndustryJob):
     name = "industry_sliding_day"
 
     @cached_property
-    def windows(self) -> VersionedTable:
-        schema = "industry string, window_start timestamp_ntz, order_count bigint, total_amount double"
-        return VersionedTable(self.folder, schema, ["industry", "window_start"])
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        added = (
-            sum_by_industry(_by_hour(batch), self.customers(), count_and_amount(), "hour_start")
+    def table(self) -> PartitionedTable:
+        schema = f"industry string, window_start timestamp_ntz, {_TOTALS}, avg_amount double"
+        return PartitionedTable(self.folder / "windows", schema, day_label("window_start"))
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        days = shifted_days(self.update_hours(batch, batch_id), (-1, 0))
+        windows = (
+            self.hours.read(shifted_days(days, (0, 1)))
             .withColumn("hours_in", F.explode(F.sequence(F.lit(0), F.lit(23))))
             .withColumn("window_start", F.col("hour_start") - F.lit(HOUR) * F.col("hours_in"))
+            .where(day_label("window_start").isin(days))
+            .groupBy("industry", "window_start")
+            .agg(*_sums(*self.values()))
+            .withColumn("avg_amount", F.col("total_amount") / F.col("order_count"))
         )
-        self.windows.accumulate(added, batch_id)
-
-    def read(self) -> DataFrame:
-        return self.windows.read().withColumn("avg_amount", F.col("total_amount") / F.col("order_count"))
+        self.table.replace(windows, batch_id, days)
 
 
 class IndustryRanking(_IndustryJob):
     """Refreshes the three most changed industries after every batch.
 
-    The bounds of the periods cut through three hours. Those are read order by order from a journal, and all
+    The bounds of the periods cut through three hours. Those are read order by order from the journal, and all
     other hours from their stored sums, so the ranking is exact without a scan of 31 days of orders.
     """
 
     name = "industry_ranking"
+    schema = f"rank_no int, industry string, {_MEANS}, as_of timestamp_ntz"
 
     @cached_property
-    def journal(self) -> FolderTable:
-        schema = "order_id string, ordered_at timestamp_ntz, amount double, industries array<string>"
-        return FolderTable(self.folder / "journal", schema, ["order_id"], ORDER_DAY)
+    def table(self) -> PartitionedTable:
+        return PartitionedTable(self.folder / "ranking", self.schema)
 
-    @cached_property
-    def hours(self) -> VersionedTable:
-        return VersionedTable(self.folder / "hours", _HOUR_TOTALS, _HOUR_KEYS)
+    def first_day(self) -> str:
+        """The clock never goes back, so what lies before the baseline now will never count."""
+        return min(self._days_ago(BASELINE_DAYS + 1), default="")
 
-    @cached_property
-    def ranking(self) -> VersionedTable:
-        schema = (
-            "rank_no int, industry string, past_30_days_avg_price double, last_24_hours_avg_price double, "
-            "change_in_24_hours double, as_of timestamp_ntz"
-        )
-        return VersionedTable(self.folder / "ranking", schema, ["rank_no"])
+    def rank(self, changes: DataFrame) -> DataFrame:
+        return most_changed(changes).withColumn("as_of", moment(self.clock.now()))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        orders, customers = _by_hour(batch), self.customers()
-        self.journal.append_batch(orders.join(industry_lists(customers), "customer_id"), batch_id)
-        self.hours.accumulate(sum_by_industry(orders, customers, count_and_amount(), "hour_start"), batch_id)
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        self.update_hours(batch, batch_id)
+        periods, time = Periods(self.clock.now()), F.col("ordered_at")
+        cut_hours = [floor_to(bound, HOUR) for bound in periods.bounds]
+        is_cut = reduce(or_, ((time >= hour) & (time < hour + HOUR) for hour in cut_hours))
 
-        self.clock.advance(batch, batch_id)
-        periods = Periods(self.clock.now())
+        single_orders = periods.restrict(self.journal.read_days(self._days_ago(0, 1, BASELINE_DAYS + 1)).where(is_cut))
+        cut = self.sum_by_hour(single_orders, periods.split(count=F.lit(1), total="amount")).drop("hour_start")
+        hours = self.hours.read(self._days_ago(*range(BASELINE_DAYS + 2))).withColumnRenamed("hour_start", "ordered_at")
         values = periods.split(count="order_count", total="total_amount")
-        totals = self._pieces(periods).groupBy("industry").agg(*(F.sum(values[name]).alias(name) for name in values))
-        self.ranking.replace(most_changed(with_means(totals)).withColumn("as_of", moment(periods.as_of)), batch_id)
-
-    def read(self) -> DataFrame:
-        return self.ranking.read()
-
-    def _pieces(self, periods: Periods) -> DataFrame:
-        """Sums that each lie wholly in one period, dated by `ordered_at`."""
-        is_cut = floor_to("ordered_at", HOUR).isin([floor_to(bound, HOUR) for bound in periods.bounds])
-        single_orders = (
-            self.journal.read()
-            .where(F.col("order_day").isin([day_label(bound) for bound in periods.bounds]) & is_cut)
-            .withColumns(count_and_amount())
-            .select(F.explode("industries").alias("industry"), "ordered_at", *count_and_amount())
-        )
-        whole_hours = self.hours.read().withColumnRenamed("hour_start", "ordered_at").where(~is_cut)
-        return periods.restrict(whole_hours.unionByName(single_orders))
+        whole = periods.restrict(hours.where(~is_cut)).withColumns(values).select("industry", *values)
+        totals = whole.unionByName(cut).groupBy("industry").agg(*_sums(*values))
+        self.table.replace(self.rank(with_means(totals)), batch_id)
+
+    def _days_ago(self, *ages: int) -> set[str]:
+        now = self.clock.now()
+        return shifted_days([str(now.date())] if now else [], (-age for age in ages))
+
+
+def orders_and_changes(orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """The two streams that `RankingWithCustomers` reads, as one."""
+    return orders.unionByName(raw_customers.select(F.struct("*").alias("record")), allowMissingColumns=True)
+
+
+class RankingWithCustomers(IndustryRanking):
+    """Takes raw customer records into the warehouse's customer table as they come, and ranks all industries.
+
+    The ranking is refreshed after every batch, whether that brings orders or records.
+    """
+
+    name = "industry_changes"
+    schema = f"industry string, baseline_orders bigint, recent_orders bigint, {_MEANS}, rank_no int"
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        orders = super().prepare(stream.where(F.col("record").isNull()))
+        return orders.unionByName(stream.select("record").dropna(), allowMissingColumns=True)
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        records = batch.dropna(subset="record").select("record.*")
+        if not records.isEmpty():
+            apply_later_records(self.warehouse, records)
+        super().update(batch.where(F.col("record").isNull()).drop("record"), batch_id)
+
+    def rank(self, changes: DataFrame) -> DataFrame:
+        # The window has no partitions, but it only numbers the finished result: one row per industry.
+        by_change = Window.orderBy(magnitude("change_in_24_hours").desc_nulls_last(), "industry")
+        rank_no = F.when(F.col("change_in_24_hours").isNotNull(), F.row_number().over(by_change))
+        counts = {"baseline_count": "baseline_orders", "recent_count": "recent_orders"}
+        return changes.withColumnsRenamed(counts).withColumn("rank_no", rank_no)
 
 
-def _by_hour(orders: DataFrame) -> DataFrame:
-    return orders.where(is_measurable()).withColumn("hour_start", floor_to("ordered_at", HOUR))
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]

@@ -1,12 +1,16 @@
 """Streams that fill the warehouse: order messages and customer files."""
 
 from abc import abstractmethod
+from datetime import timedelta
 from functools import cached_property
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from sectorpulse.functions.times import DAY, day_label, moment
+from sectorpulse.functions.times import NO_DAY, day_label
 from sectorpulse.loading.customers import check_ids, cleanse
 from sectorpulse.loading.orders import compact_orders
 from sectorpulse.loading.rejects import accepted, original_if_rejected, rejected, set_aside
@@ -14,9 +18,10 @@ from sectorpulse.operators.dedup import first_per_key
 from sectorpulse.operators.joins import KeyFilter, skew_safe_join
 from sectorpulse.schemas import CUSTOMER_FIELDS, MESSAGE_POSITION, ORDER_FIELDS, RECORD_POSITION
 from sectorpulse.sources.csv_text import read_records
-from sectorpulse.sources.order_json import decode_messages
+from sectorpulse.sources.file_stream import file_stream
+from sectorpulse.sources.order_json import decode_messages, peek_at_messages
 from sectorpulse.storage.scratch import staged
-from sectorpulse.storage.tables import CatalogTable, FolderTable
+from sectorpulse.storage.tables import ArchivingTable, CatalogTable, FolderTable
 from sectorpulse.streaming.job import BatchwiseJob
 
 
@@ -28,64 +33,31 @@ def order_stream(messages: DataFrame) -> DataFrame:
 class Loader(BatchwiseJob):
     """Loads each key into a catalog table once, from the row that comes first by `position`.
 
-    The table itself is the memory of what was loaded, so a copy is recognized however late it comes. When a
-    lagging source delivers the first row second, it is noted as a correction. Corrections cost a rewrite, so they
-    are applied together: after every `upkeep_every` batches, and at the end of `catch_up`.
+    When a lagging source delivers the first row second, the same batch puts it in place of the stored one.
     """
 
     position: tuple[str, ...]
-    upkeep_every = 100
 
     @property
     @abstractmethod
     def table(self) -> CatalogTable:
         """The table to load. Its rows without a position came another way, and always stay."""
 
-    @abstractmethod
-    def usable_rows(self, batch: DataFrame) -> DataFrame:
-        """Set the batch's rejects aside, and return the other rows in the table's form."""
-
-    def stored_rows(self, batch: DataFrame) -> DataFrame:
-        """The part of the table in which the batch's keys are looked up."""
-        return self.table.read()
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        usable, keys = self.usable_rows(batch), self.table.keys
-        rows, stored = first_per_key(usable, keys, self.position), self.stored_rows(usable)
-        if stored.isEmpty():
+    def load(self, usable: DataFrame, days: list[str] | None = None) -> None:
+        """Store a batch's rows, whose keys the table can hold on any day, or only on `days`."""
+        keys = self.table.keys
+        rows = first_per_key(usable, keys, self.position)
+        if days == []:
             self.table.append(rows)
-        else:
-            with staged(self._known_keys(usable, stored)) as known:
-                self.table.append(rows.join(known, keys, "left_anti"))
-                if not (earlier := known.where("is_earlier")).isEmpty():
-                    self.corrections.append(rows.join(earlier, keys, "left_semi"))
-        if (batch_id + 1) % self.upkeep_every == 0:
-            self.upkeep()
-
-    def upkeep(self) -> None:
-        self.apply_corrections()
-
-    def apply_corrections(self) -> None:
-        """Put the noted rows in place of the stored ones that they come before. Doing so twice does no harm."""
-        noted, keys = self.corrections.read(), self.table.keys
-        if noted.isEmpty():
             return
-        with staged(self._known_keys(noted, self.table.read()).where("is_earlier")) as earlier:
-            if not earlier.isEmpty():
-                self.table.upsert(first_per_key(noted.join(earlier, keys, "left_semi"), keys, self.position))
-
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        self.start(stream).awaitTermination()
-        self.apply_corrections()
-        return self.read()
+        with staged(self._known_keys(usable, self.table.taken(days))) as known:
+            self.table.append(rows.join(known, keys, "left_anti"))
+            if not (earlier := known.where("is_earlier")).isEmpty():
+                self.table.upsert(rows.join(earlier, keys, "left_semi"), days)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    @cached_property
-    def corrections(self) -> FolderTable:
-        return FolderTable(self.warehouse.checkpoints / f"{self.name}_corrections", self.table.schema, self.table.keys)
-
     def _known_keys(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         """The keys that both have, and whether the first of `rows` `is_earlier` than the stored row."""
         keys, position = self.table.keys, F.struct(*self.position)
@@ -98,39 +70,75 @@ class Loader(BatchwiseJob):
 class LiveOrders(Loader):
     """Decodes order messages into curated.live_orders, each order from its first valid message.
 
-    Invalid messages go to the quarantine. Each batch scans the table's ids; with `remember`, only those of that
-    many days and of the batch's own dates. The upkeep also compacts the last `compacted_days`.
+    Invalid messages go to the quarantine. The stream's state knows every order id and the dates that it came with, so
+    a batch reads the table only if it repeats an id, and then only those days. What other jobs have loaded in the
+    meantime enters the state when the stream starts. Every `compact_every` batches, the days written are compacted.
     """
 
     name = "live_orders"
     position = MESSAGE_POSITION
-    compacted_days = 8
+    compact_every = 100
 
     @property
-    def table(self) -> CatalogTable:
+    def table(self) -> ArchivingTable:
         return self.warehouse.orders
 
+    @cached_property
+    def announced(self) -> FolderTable:
+        """The stored orders that did not come through this stream, which reads them as a second source."""
+        schema = "order_id string, ordered_at timestamp_ntz"
+        return FolderTable(self.checkpoint / "announced", schema, ["order_id"])
+
+    def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        planned = [int(name) for name in (self.checkpoint / "offsets").names() if name.isdecimal()]
+        self._last_planned, self._written_days = max(planned, default=-1), set()
+        self._announce_stored_orders(is_first_start=not planned)
+        return super().start(stream, every)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The messages, and a row with the `repeat_days` of each id that an earlier batch or another job had too."""
+        announced = file_stream(stream.sparkSession, self.announced.schema, maxFilesPerTrigger=str(2**31 - 1))
+        announced = announced.parquet(self.announced.folder.path).withColumn("batch_time", F.timestamp_micros(F.lit(0)))
+        sightings = peek_at_messages(stream).dropna().withColumn("batch_time", F.current_timestamp()).union(announced)
+        date = F.col("ordered_at").cast("date")
+        dates = F.coalesce(F.sequence(F.min(date), F.max(date)).cast("array<string>"), F.array())
+        repeats = (
+            sightings.groupBy("order_id")
+            .agg(
+                (F.min("batch_time") < F.max("batch_time")).alias("is_repeat"),
+                F.array_append(dates, F.when(F.bool_or(date.isNull()), NO_DAY)).alias("repeat_days"),
+            )
+            .where("is_repeat")
+        )
+        return stream.unionByName(repeats.select("repeat_days"), allowMissingColumns=True)
+
     def parse(self, batch: DataFrame) -> DataFrame:
         return original_if_rejected(decode_messages(batch), "payload")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.clock.advance(batch, batch_id)
-        super().apply(batch, batch_id)
-
-    def usable_rows(self, batch: DataFrame) -> DataFrame:
-        return set_aside(batch, self.warehouse.quarantine).select(*ORDER_FIELDS, *self.position)
-
-    def stored_rows(self, batch: DataFrame) -> DataFrame:
-        if self.remember is None:
-            return self.table.read()
-        earliest, own_days = batch.agg(F.min("enqueued_at"), F.collect_set(day_label("ordered_at"))).first()
-        day = F.col("order_day")
-        return self.table.read().where(day.isin(own_days) | (day >= day_label(moment(earliest) - self.remember)))
-
-    def upkeep(self) -> None:
-        super().upkeep()
-        if now := self.clock.now():
-            compact_orders(self.warehouse, [str(now.date() - age * DAY) for age in range(self.compacted_days)])
+        messages = batch.where(F.col("repeat_days").isNull())
+        self._written_days |= self.take_stock(messages, day_label("ordered_at"))
+        usable = set_aside(messages, self.warehouse.quarantine).select(*ORDER_FIELDS, *self.position)
+        if batch_id <= self._last_planned:
+            # An earlier run began this batch, so the state knows neither what it stored nor what was loaded since.
+            self.load(usable)
+        else:
+            self.load(usable, batch.select(F.explode("repeat_days").alias("day")).agg(F.collect_set("day")).first()[0])
+        if (batch_id + 1) % self.compact_every == 0:
+            compact_orders(self.warehouse, sorted(self._written_days))
+            self._written_days.clear()
+
+    def _announce_stored_orders(self, is_first_start: bool) -> None:
+        """Each file of the table and its archive is looked at once. Streamed rows are skipped by their statistics."""
+        spark, seen = self.warehouse.spark, FolderTable(self.checkpoint / "announced_files", "path string", ["path"])
+        self.announced.folder.make()
+        files = set(self.table.taken().inputFiles())
+        if files and (new_files := files.difference(path for (path,) in seen.read().collect())):
+            rows = spark.read.schema(self.table.schema).parquet(*map(unquote, new_files))
+            rows = rows if is_first_start else rows.where(F.col("offset_no").isNull())
+            if not rows.isEmpty():
+                self.announced.append(rows)
+            seen.append(spark.createDataFrame(pa.table({"path": sorted(new_files)})))
 
 
 class NewCustomers(Loader):
@@ -146,9 +154,9 @@ class NewCustomers(Loader):
     def parse(self, batch: DataFrame) -> DataFrame:
         return original_if_rejected(check_ids(read_records(batch, CUSTOMER_FIELDS)), "record_text")
 
-    def usable_rows(self, batch: DataFrame) -> DataFrame:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         records = set_aside(batch, self.warehouse.rejected_customer_files)
-        return cleanse(records).select(*CUSTOMER_FIELDS, *self.position)
+        self.load(cleanse(records).select(*CUSTOMER_FIELDS, *self.position))
 
 
 class Quarantine(BatchwiseJob):

@@ -1,36 +1,44 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sectorpulse.analytics.periods import latest_arrival
-from sectorpulse.session import STREAM_SETTINGS, default_settings
-from sectorpulse.storage.files import Folder
+from sectorpulse.session import PARTITION_SETTINGS, STREAM_SETTINGS, default_settings
+from sectorpulse.storage.files import Folder, OwnFolder
+from sectorpulse.storage.partitioned import PartitionedTable
 from sectorpulse.storage.scratch import staged
-from sectorpulse.storage.versions import VersionedTable
 from sectorpulse.storage.warehouse import Warehouse
 
 
 class Clock:
-    """The latest `enqueued_at` that a job has seen. Unlike a watermark, it never causes a row to be dropped."""
+    """The latest `enqueued_at` that a job has seen. Unlike a watermark, it never causes a row to be dropped.
+
+    It is kept as the name of an empty folder, so neither reading nor setting it takes a Spark job.
+    """
 
     def __init__(self, folder: Folder):
-        self._table = VersionedTable(folder, "enqueued_at timestamp_ntz", keys=[])
+        self._folder = folder
+        self._own: OwnFolder | None = None
+
+    def now(self) -> datetime | None:
+        times = (name.removeprefix("at-") for name in self._folder.names() if name.startswith("at-"))
+        return max((datetime.fromisoformat(time.replace("_", ":")) for time in times), default=None)
 
-    def now(self, before: int | None = None) -> datetime | None:
-        """The time after the last batch, or before the batch `before`."""
-        return latest_arrival(self._table.read(before))
+    def as_sql(self) -> str:
+        now = self.now()
+        return f"TIMESTAMP_NTZ '{now}'" if now else "CAST(NULL AS TIMESTAMP_NTZ)"
 
-    def advance(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self._table.read(before=batch_id).union(batch.select("enqueued_at"))
-        self._table.replace(seen.agg(F.max("enqueued_at").alias("enqueued_at")), batch_id)
+    def advance(self, time: datetime | None) -> None:
+        now = self.now()
+        if time is not None and (now is None or time > now):
+            earlier, self._own = self._own, self._folder.new_child(f"at-{time.isoformat().replace(':', '_')}")
+            if earlier:
+                earlier.remove()
 
 
 class StreamJob(ABC):
@@ -53,6 +61,7 @@ class StreamJob(ABC):
         self.customers = customers or (lambda: warehouse.customers.read())
         self.remember = remember
         self.folder = warehouse.curated / self.name
+        self.checkpoint = warehouse.checkpoints / self.name
         self.clock = Clock(warehouse.checkpoints / f"{self.name}_clock")
 
     @abstractmethod
@@ -65,7 +74,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start or resume the job, with a batch at each interval `every`, or only for what is available now."""
-        writer = self.writer(stream).option("checkpointLocation", (self.warehouse.checkpoints / self.name).path)
+        writer = self.writer(stream).option("checkpointLocation", self.checkpoint.path)
         with default_settings(stream.sparkSession, STREAM_SETTINGS):
             return triggered(writer, every).start()
 
@@ -99,7 +108,45 @@ class BatchwiseJob(StreamJob):
             with staged(self.parse(batch), self.warehouse.spark) as rows:
                 self.apply(rows, batch_id)
 
-        return self.prepare(stream).writeStream.foreachBatch(process)
+        return self.prepare(stream).writeStream.outputMode("update").foreachBatch(process)
+
+    def take_stock(self, batch: DataFrame, label: Column) -> set[str]:
+        """Advance the clock to the batch's latest arrival, and return the partitions that `label` names in it."""
+        latest, labels = batch.agg(F.max("enqueued_at"), F.collect_set(label)).first()
+        self.clock.advance(latest)
+        return set(labels)
+
+
+class PublishedJob(BatchwiseJob):
+    """A job whose result SQL reads as `curated.<name>`. The name moves on to each batch once that is complete."""
+
+    @property
+    @abstractmethod
+    def table(self) -> PartitionedTable:
+        """Where the result is stored."""
+
+    @abstractmethod
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the batch's effect, like `apply`."""
+
+    def result_sql(self) -> str:
+        return self.table.as_sql()
+
+    def publish(self) -> None:
+        """Enter the result as it stands into the catalog, which is all that a new session needs to read it."""
+        self.warehouse.publish(self.name, self.result_sql())
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.update(batch, batch_id)
+        self.publish()
+
+    def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        self.publish()
+        return super().start(stream, every)
+
+    def read(self) -> DataFrame:
+        with default_settings(self.warehouse.spark, PARTITION_SETTINGS):
+            return self.warehouse.spark.sql(self.result_sql())
 
 
 def triggered(writer: DataStreamWriter, every: timedelta | None) -> DataStreamWriter:
@@ -114,18 +161,9 @@ def new_orders(stream: DataFrame, columns: Sequence[str], remember: timedelta |
     Ids are kept in the state store for good, or for `remember` after they were first seen. That is measured in
     processing time, so a late order is never dropped; at worst a very late copy passes again.
     """
-
-    # Nested so that it travels with the task, and workers need not have this package.
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("order_id")
-            yield batch.take(pc.index_in(pc.unique(ids), ids))
-
-    # Stateful deduplication has no map-side step. Without this one, a flood of copies would all go to one task.
     narrow = stream.select("order_id", *columns)
-    thinned = narrow.mapInArrow(first_copies, narrow.schema)
     if remember is None:
-        return thinned.dropDuplicates(["order_id"])
-    timed = thinned.withColumn("_seen_at", F.current_timestamp())
+        return narrow.dropDuplicates(["order_id"])
+    timed = narrow.withColumn("_seen_at", F.current_timestamp())
     expiring = timed.withWatermark("_seen_at", f"{remember.total_seconds()} seconds")
     return expiring.dropDuplicatesWithinWatermark(["order_id"]).drop("_seen_at")

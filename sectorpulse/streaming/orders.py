@@ -10,11 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from sectorpulse import schemas
 from sectorpulse.functions.numbers import finite
 from sectorpulse.functions.text import distinct_industries, is_filled, joined_industries, trimmed
-from sectorpulse.functions.times import micros_between
-from sectorpulse.operators.joins import KeyFilter, skew_safe_join
+from sectorpulse.functions.times import day_label, micros_between
+from sectorpulse.operators.joins import skew_safe_join
+from sectorpulse.storage.partitioned import PartitionedTable
+from sectorpulse.storage.scratch import staged
 from sectorpulse.storage.tables import FolderTable
-from sectorpulse.storage.versions import VersionedTable
-from sectorpulse.streaming.job import BatchwiseJob, StreamJob, new_orders
+from sectorpulse.streaming.job import BatchwiseJob, PublishedJob, StreamJob, new_orders
 
 
 class DistinctOrders(StreamJob):
@@ -63,46 +64,49 @@ def orders_and_records(orders: DataFrame, raw_customers: DataFrame) -> DataFrame
     return orders.select("customer_id", "order_id", "enqueued_at").unionByName(records, allowMissingColumns=True)
 
 
-class WaitingOrders(BatchwiseJob):
+class WaitingOrders(PublishedJob):
     """Holds the orders of customers that are not loaded, and matches them when a raw record lands in time.
 
-    Only a customer's first record can be an order's first match, so one record per customer is remembered. A
-    stream-stream join would pair every order with every record, and drop whatever is behind its watermark.
+    Only a customer's first record can be an order's first match, so the stream's state holds that record for each
+    customer, and the days on which its orders came. A batch touches the days of its own orders, and others only for
+    a customer whose first record it brings. A stream-stream join would pair every order with every record.
     """
 
     name = "waiting_orders"
     patience = timedelta(days=7)
 
     @cached_property
-    def first_records(self) -> VersionedTable:
-        schema = "customer_id string, record struct<landed_at: timestamp_ntz, record_id: bigint>"
-        return VersionedTable(self.folder / "first_records", schema, ["customer_id"])
-
-    @cached_property
-    def orders(self) -> VersionedTable:
+    def table(self) -> PartitionedTable:
         schema = "order_id string, customer_id string, enqueued_at timestamp_ntz, record_id bigint, wait_micros bigint"
-        return VersionedTable(self.folder / "orders", schema, ["customer_id", "order_id"])
+        return PartitionedTable(self.folder, schema, day_label("enqueued_at"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_filled("customer_id"))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        records = batch.dropna(subset="record").select("customer_id", "record")
-        landed = self.first_records.accumulate(records, batch_id, record=F.min)
-
-        columns = ["customer_id", "order_id", "enqueued_at"]
-        arrived = batch.dropna(subset="order_id").select(columns).distinct()
-        unknown = skew_safe_join(arrived, self.customers(), ["customer_id"], "left_anti")
-        revisited = KeyFilter(landed, ["customer_id"])(self.orders.read(before=batch_id))
-        waiting = unknown.unionByName(revisited.select(columns)).distinct()
-
-        in_time = F.col("record.landed_at") <= F.col("enqueued_at") + self.patience
-        wait = F.greatest(micros_between("enqueued_at", "record.landed_at"), F.lit(0))
-        first_records = KeyFilter(batch, ["customer_id"])(self.first_records.read())
-        matched = skew_safe_join(waiting, first_records, ["customer_id"], "left").withColumns(
-            {"record_id": F.when(in_time, F.col("record.record_id")), "wait_micros": F.when(in_time, wait)}
+        """One row for each `order` of the batch, and one without an order for the state of each of its customers."""
+        is_order, batch_time = F.col("record").isNull(), F.current_timestamp()
+        keys = F.when(is_order, F.array(F.lit(None), F.struct("order_id", "enqueued_at")))
+        own_day = F.when(is_order & F.col("order").isNull(), day_label("enqueued_at"))
+        return (
+            stream.where(is_filled("customer_id"))
+            .withColumn("record", F.col("record").withField("batch_time", batch_time))
+            .withColumn("order", F.explode_outer(keys))
+            .groupBy("customer_id", "order")
+            .agg(F.min("record").alias("record"), F.collect_set(own_day).alias("days"))
+            .withColumn("days", F.when(F.col("record.batch_time") == batch_time, F.col("days")))
         )
-        self.orders.upsert(matched, batch_id)
 
-    def read(self) -> DataFrame:
-        return self.orders.read()
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        customers = batch.where(F.col("order").isNull()).drop("order")
+        orders = batch.dropna(subset="order").select("customer_id", "order.*")
+        with staged(skew_safe_join(orders, self.customers(), ["customer_id"], "left_anti")) as unknown:
+            touched = unknown.select(day_label("enqueued_at")).union(customers.select(F.explode("days")))
+            stored = self.table.read([day for (day,) in touched.distinct().collect()], before=batch_id)
+            waiting = stored.unionByName(unknown.join(stored, "order_id", "left_anti"), allowMissingColumns=True)
+
+            # A first record is only ever replaced by an earlier one, so a match is never taken back.
+            in_time = F.col("record.landed_at") <= F.col("enqueued_at") + self.patience
+            wait = F.greatest(micros_between("enqueued_at", "record.landed_at"), F.lit(0))
+            match = {"record_id": F.col("record.record_id"), "wait_micros": wait}
+            matched = skew_safe_join(waiting, customers, ["customer_id"], "left").withColumns(
+                {name: F.when(in_time, value).otherwise(F.col(name)) for name, value in match.items()}
+            )
+            self.table.replace(matched, batch_id)

@@ -3,19 +3,21 @@
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sectorpulse.functions.numbers import total
-from sectorpulse.functions.times import MINUTE, SECOND, floor_to, micros_between, moment, period_no
+from sectorpulse.functions.times import MINUTE, SECOND, day_label, floor_to, period_no, span_label, spans_touching
 from sectorpulse.operators.spans import merge_spans
 from sectorpulse.quality.feed import TARGET_PER_MINUTE
 from sectorpulse.sources.order_json import payload_size, payload_text
+from sectorpulse.storage.partitioned import PartitionedTable
 from sectorpulse.storage.tables import FolderTable
 from sectorpulse.storage.versions import VersionedTable
-from sectorpulse.streaming.job import StreamJob
+from sectorpulse.streaming.job import PublishedJob, StreamJob
 
+_OPEN_ENDED = "open"
 CAPACITY_BYTES_PER_SECOND = 1_000_000
 
 
@@ -78,48 +80,60 @@ class TopicThroughput(StreamJob):
         return self.minutes.read()
 
 
-class FeedSilences(StreamJob):
+class FeedSilences(PublishedJob):
     """Keeps the stretches in which a partition got no message for longer than `patience`.
 
-    Only each partition's spans of activity are remembered, not its messages. A late message lengthens or joins
-    spans, and so shortens or ends the silence between them.
+    A message can only cut the silence that it falls into, so the silences are all that is remembered. They are stored
+    by their first and last day, and a batch reads only those that reach its own days. The endless silences before a
+    partition's first message and after its last have a null end, and are stored apart.
     """
 
     name = "feed_silences"
     patience = timedelta(minutes=15)
 
     @cached_property
-    def activity(self) -> VersionedTable:
-        schema = "partition_id bigint, first_at timestamp_ntz, last_at timestamp_ntz"
-        return VersionedTable(self.folder / "activity", schema, ["partition_id", "first_at"])
-
-    @cached_property
-    def silences(self) -> VersionedTable:
-        schema = (
-            "partition_id bigint, silent_from timestamp_ntz, silent_to timestamp_ntz, silent_micros bigint, "
-            "is_open boolean"
+    def table(self) -> PartitionedTable:
+        label = F.when(_is_endless(), _OPEN_ENDED).otherwise(span_label("silent_from", "silent_to"))
+        schema = "partition_id bigint, silent_from timestamp_ntz, silent_to timestamp_ntz"
+        return PartitionedTable(self.folder, schema, label)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("partition_id", "enqueued_at")
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        days = self.take_stock(batch, day_label("enqueued_at"))
+        labels = [_OPEN_ENDED, *spans_touching(self.table.labels(before=batch_id), days)]
+        stored = self.table.read(labels, before=batch_id)
+        instants = batch.select("partition_id", "enqueued_at", "enqueued_at").toDF("partition_id", "first", "last")
+        activity = merge_spans(instants, key="partition_id", start="first", end="last", gap=self.patience)
+        unheard = activity.select("partition_id").distinct().join(stored, "partition_id", "left_anti")
+
+        # A sweep along each partition: it is silent where a silence has begun, and no activity of the batch goes on.
+        def edges(spans: DataFrame, start: str, end: str, sign: int) -> DataFrame:
+            begins = F.struct(F.lit(False).alias("is_last"), F.col(start).alias("at"), F.lit(sign).alias("step"))
+            ends = F.struct(F.isnull(end).alias("is_last"), F.col(end).alias("at"), F.lit(-sign).alias("step"))
+            return spans.select("partition_id", F.inline(F.array(begins, ends)))
+
+        in_time = Window.partitionBy("partition_id").orderBy("is_last", "at", "step")
+        silences = (
+            edges(stored.unionByName(unheard, allowMissingColumns=True), "silent_from", "silent_to", 1)
+            .union(edges(activity, "first", "last", -1))
+            .withColumn("level", F.sum("step").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumns({"silent_from": F.col("at"), "silent_to": F.lead("at").over(in_time)})
+            .where(F.col("level") == 1)
+            .where(_is_endless() | (F.col("silent_to") > F.col("silent_from") + self.patience))
         )
-        return VersionedTable(self.folder / "silences", schema, ["partition_id", "silent_from"])
+        self.table.replace(silences, batch_id, labels)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        instants = stream.select("partition_id", "enqueued_at", "enqueued_at")
-        return instants.toDF(*self.activity.columns).writeStream.foreachBatch(self.apply)
+    def result_sql(self) -> str:
+        """A partition's last silence lasts until the latest message of any partition."""
+        return f"""
+            SELECT partition_id, silent_from, ends_at AS silent_to,
+                   (ends_at - silent_from) DIV INTERVAL '0.000001' SECOND AS silent_micros, silent_to IS NULL AS is_open
+            FROM (SELECT *, coalesce(silent_to, {self.clock.as_sql()}) AS ends_at FROM ({self.table.as_sql()}))
+            WHERE ends_at - silent_from > INTERVAL '{self.patience.total_seconds()}' SECOND
+        """
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        known = batch.unionByName(self.activity.read(before=batch_id))
-        merged = merge_spans(known, key="partition_id", start="first_at", end="last_at", gap=self.patience)
-        self.activity.replace(merged, batch_id)
 
-        spans = self.activity.read()
-        now = moment(spans.agg(F.max("last_at")).first()[0])
-        resumed_at = F.lead("first_at").over(Window.partitionBy("partition_id").orderBy("first_at"))
-        silences = (
-            spans.withColumns({"silent_to": F.coalesce(resumed_at, now), "is_open": resumed_at.isNull()})
-            .withColumnRenamed("last_at", "silent_from")
-            .withColumn("silent_micros", micros_between("silent_from", "silent_to"))
-            .where(F.col("silent_to") > F.col("silent_from") + self.patience)
-        )
-        self.silences.replace(silences, batch_id)
-
-    def read(self) -> DataFrame:
-        return self.silences.read()
+def _is_endless() -> Column:
+    return F.isnull("silent_from") | F.isnull("silent_to")

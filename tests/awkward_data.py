@@ -25,7 +25,7 @@ PRICE_TEXTS = ["1.5", " 2.5 ", "+4", "-3.25", "0", "1e1", ".5", "7.", "12,5", "1
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     chance = random.Random(seed)
     orders = _live_orders(chance)
-    return {
+    tables = {
         "live_orders": orders,
         "customer_master": [(key, chance.choice([*NAMES, None]), _industry_list(chance)) for key in CUSTOMERS],
         "product_catalog": [
@@ -39,6 +39,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "order_messages": _messages(chance),
         "order_file_lines": _history(chance, orders),
     }
+    return tables | {"message_repairs": _repairs(chance, tables["order_messages"])}
 
 
 def _time(chance: random.Random) -> datetime:
@@ -173,6 +174,17 @@ def _messages(chance: random.Random) -> list[tuple]:
     return rows
 
 
+def _repairs(chance: random.Random, messages: list[tuple]) -> list[tuple]:
+    places = [message[:2] for message in messages] + [(9, 9)] * 10
+    places += [next(message[:2] for message in messages if message[3] is None)] * 100
+    rows = []
+    for repair_id in chance.sample(range(-50, 10**10), 600):
+        text = _order_text(chance, f"m{chance.randrange(300, 400)}", _time(chance))
+        payload = chance.choice([text.encode()] * 10 + [None, b"\xff"])
+        rows.append((repair_id, *chance.choice(places), NOW + timedelta(hours=chance.randrange(9)), payload))
+    return rows
+
+
 def _history(chance: random.Random, live_orders: list[tuple]) -> list[tuple]:
     texts = [
         _order_text(chance, f"h{chance.randrange(260)}", datetime(2024, 3, 9) + timedelta(minutes=20 * number))

@@ -5,6 +5,7 @@ import json
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -23,6 +24,13 @@ COLUMNS = {
     "product_files": FILES,
     "order_file_lines": {"file_path": TEXT, "line_no": LONG, "line_text": TEXT},
     "order_messages": {"partition_id": LONG, "offset_no": LONG, "enqueued_at": TIME, "payload": pa.binary()},
+    "message_repairs": {
+        "repair_id": LONG,
+        "partition_id": LONG,
+        "offset_no": LONG,
+        "repaired_at": TIME,
+        "payload": pa.binary(),
+    },
     "raw_customers": {
         "record_id": LONG,
         "customer_id": TEXT,
@@ -114,6 +122,36 @@ def physical_plan(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def executions(spark: SparkSession) -> list:
+    """Spark's records of the queries that the session has run lately, the oldest first."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    recorded = spark._jsparkSession.sharedState().statusStore().executionsList()
+    return spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(recorded)
+
+
+@contextmanager
+def recorded_executions(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds the records of the queries that ran within it."""
+    before, recorded = executions(spark), []
+    last_id = before[len(before) - 1].executionId() if len(before) else -1
+    yield recorded
+    recorded += takewhile(lambda execution: execution.executionId() > last_id, reversed(executions(spark)))
+
+
+def rows_scanned(spark: SparkSession, recorded: list) -> int:
+    """How many rows the recorded queries read from Parquet files."""
+    store, as_java = spark._jsparkSession.sharedState().statusStore(), spark._jvm.scala.jdk.javaapi.CollectionConverters
+    counts = {}
+    for execution in recorded:
+        values = store.executionMetrics(execution.executionId()).mkString("\0")
+        values = dict(entry.split(" -> ", 1) for entry in values.split("\0") if entry)
+        for node in as_java.asJava(store.planGraph(execution.executionId()).allNodes()):
+            for metric in as_java.asJava(node.metrics()) if node.name().startswith("Scan parquet") else ():
+                if metric.name() == "number of output rows":
+                    counts[metric.accumulatorId()] = int(values.get(str(metric.accumulatorId()), "0").replace(",", ""))
+    return sum(counts.values())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

@@ -50,5 +50,21 @@ def test_from_real_files_to_the_ranking(spark, tmp_path, capsys):
     command("publish {0}/outbox")
     command("rank --output {0}/ranking")
     assert rows_of(spark.read.parquet(f"{tmp_path}/ranking")) == [(1, "Mining", 20.0, 40.0, 1.0)]
-    assert spark.read.text(f"{tmp_path}/export/*").count() == 3
+    assert spark.read.text(f"{tmp_path}/export").count() == 3
     assert spark.read.parquet(f"{tmp_path}/outbox/events").count() == 3
+
+    command("live --messages {0}/messages")
+    for table, value in (("curated.industry_history", "Mining"), ("raw.landed_files", "products")):
+        main(["sql", f"SELECT * FROM {warehouse[-1]}{table}", *warehouse])
+        assert f"|{value} " in capsys.readouterr().out
+    write_table(tmp_path / "messages" / "1.parquet", "order_messages", [(0, 1, NOW, None)])
+    command("ingest --messages {0}/messages")
+    write_table(tmp_path / "repairs" / "0.parquet", "message_repairs", [(1, 0, 1, NOW, message[3])])
+    assert "duplicate" in command("repair {0}/repairs")
+    assert command("archive --as-of 2024-06-02") == "Archived days: 2024-05-01\n"
+
+
+def test_tail_prints_every_message(spark, tmp_path, capsys):
+    write_table(tmp_path / "0.parquet", "order_messages", [(0, n, NOW, f"text {n}".encode()) for n in range(50)])
+    main(["tail", "--messages", str(tmp_path)])
+    assert capsys.readouterr().out.splitlines() == [f"0\t{n}\treceived\ttext {n}" for n in range(50)]

@@ -3,25 +3,32 @@
 The broken records in here are made up for the tests.
 """
 
+import bz2
+import gzip
 import json
 import math
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from sectorpulse import flow, schemas
+from sectorpulse.analytics.change import top_industries
 from sectorpulse.loading.customers import load_new_customers
 from sectorpulse.loading.export import Outbox, SendError, export_orders, read_export
-from sectorpulse.loading.orders import compact_orders, stored_days
+from sectorpulse.loading.ledger import account_for_customer_files, account_for_order_history
+from sectorpulse.loading.orders import archive_orders, compact_orders, stored_days
+from sectorpulse.loading.repairs import Repairs
 from sectorpulse.loading.summary import IndustryDaily
 from sectorpulse.plans import loading
 from sectorpulse.sources.broker import Topic
+from sectorpulse.sources.landing import read_csv_files, read_history_lines
 from sectorpulse.sources.order_json import decode_orders
 from sectorpulse.sources.snapshot import Snapshot
 from sectorpulse.storage.files import Folder
 from sectorpulse.storage.tables import CatalogTable
+from sectorpulse.streaming.ingest import LiveOrders
 from tests.awkward_data import NOW, awkward_tables
 from tests.support import Stop, assert_matches_sql, order_text, rows_of, stop, write_snapshot
 
@@ -36,6 +43,9 @@ RERUN = [
     "customer_industry_history",
     "backfill_orders_from_history",
     "refresh_industry_daily",
+    "account_for_landed_files",
+    "replay_repaired_messages",
+    "archive_old_orders",
 ]
 
 
@@ -136,6 +146,73 @@ def test_compaction_survives_stops_and_keeps_every_order_once(orders, open_wareh
     assert open_warehouse().orders.read().count() == len(distinct) + 1
 
 
+def test_the_days_of_a_compacted_table(spark, warehouse):
+    line, day = ("p", 1, 1.0), datetime(2024, 5, 6)
+    rows = [("a", "c", [line] * 2, 2.0, day, day), ("b", "c", None, math.nan, day, day)]
+    rows.append(("u", "c", [line], 4.0, None, day))
+    for load in (rows[:1], rows, rows[1:]):
+        warehouse.orders.append(spark.createDataFrame(load, schemas.LIVE_ORDER))
+    compact_orders(warehouse)
+    assert rows_of(stored_days(warehouse)) == [("2024-05-06", 2, 2, 2.0, 1), ("none", 1, 1, 4.0, 1)]
+
+
+def test_every_file_of_a_landing_folder_is_in_the_ledger(spark, tmp_path, warehouse):
+    header, line = b"customer_id,company_name,specialized_industries\n", order_text("o", NOW.isoformat()).encode()
+    files = {
+        "csv/a.csv": (header + b"1,A,\n1,A,\nshort", ("read", 3, 1, 1, 1)),
+        "csv/B.CSV": (header + b"2,B,", ("read", 1, 1, 0, 0)),
+        "csv/deep/c.csv.gz": (gzip.compress(header + b"3,C,"), ("read", 1, 1, 0, 0)),
+        "csv/no extension": (bz2.compress(header + b"4,D,"), ("read", 1, 1, 0, 0)),
+        "csv/cut.gz": (gzip.compress(header, mtime=0)[:9], ("not_utf8", 0, 0, 0, 0)),
+        "csv/zero.csv": (b"", ("empty", 0, 0, 0, 0)),
+        "csv/notes.txt": (b"hello\nworld", ("bad_header", 1, 0, 0, 1)),
+        "csv/_upload.csv": (header + b"5,E,", ("hidden_name", 0, 0, 0, 0)),
+        "json/a.json.gz": (gzip.compress(b"\n".join([line, b"", line, b"{cut"])), ("read", 3, 1, 1, 1)),
+        "json/zero": (b"", ("empty", 0, 0, 0, 0)),
+        "json/.upload": (line, ("hidden_name", 0, 0, 0, 0)),
+    }
+    for name, (content, _) in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content)
+    account_for_customer_files(warehouse, read_csv_files(spark, [f"{tmp_path}/in/csv"]))
+    account_for_order_history(warehouse, read_history_lines(spark, [f"{tmp_path}/in/json"]))
+    entries = {row.file_path.rpartition("/in/")[2]: row[2:] for row in warehouse.ledger.read().collect()}
+    assert entries == {name: entry for name, (_, entry) in files.items()}
+    assert rows_of(warehouse.raw_customers.read(), "customer_id") == [("1",), ("2",), ("3",), ("4",)]
+    assert warehouse.rejected_customer_files.read().count() == 5 and warehouse.rejected_lines.read().count() == 2
+
+
+@pytest.mark.parametrize("name, step", [("account_for_landed_files", "merge"), ("archive_old_orders", "rewrite")])
+def test_a_stop_between_two_tables_is_made_good(spark, awkward, open_warehouse, monkeypatch, name, step):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(CatalogTable, step, stop)
+        getattr(loading, name)(spark, awkward, open_warehouse())
+    assert_matches_sql(getattr(loading, name)(spark, awkward, open_warehouse()), name, awkward)
+
+
+def test_archiving_changes_no_order_and_no_ranking(spark, awkward, orders, warehouse):
+    warehouse.orders.take_over(orders.dropDuplicates(["order_id"]))
+    assert archive_orders(warehouse, as_of=NOW - timedelta(days=100)) == []
+    assert "none" in archive_orders(warehouse, as_of=NOW)
+    assert sorted(whole(warehouse.orders.read()) + whole(warehouse.orders.archive.read())) == sorted(set(whole(orders)))
+    ranking = top_industries(warehouse.orders.read(), Snapshot(spark, awkward)["customer_master"], NOW)
+    assert_matches_sql(ranking, "top_3_industries", awkward)
+
+
+def test_repairs_in_time_slices_and_through_a_stop_equal_one_replay(spark, awkward, warehouse, monkeypatch):
+    tables, repairs = Snapshot(spark, awkward), Repairs(warehouse)
+    LiveOrders(warehouse).catch_up(tables.stream("order_messages"))
+    original, is_early = rows_of(warehouse.quarantine.read()), F.hour("repaired_at") < 19
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(CatalogTable, "append", stop)
+        repairs.replay(tables["message_repairs"].where(is_early))
+    repairs.replay(tables["message_repairs"].where(~is_early))
+    assert_matches_sql(repairs.outcomes(), "replay_repaired_messages", awkward)
+    assert rows_of(repairs.quarantine(), *warehouse.quarantine.read().columns) == original
+    assert {row.status for row in repairs.outcomes().collect()} == {"loaded", "duplicate", "still_invalid", "waiting"}
+    assert {"no_quarantined_message", "not_utf8"} < {row.reason for row in repairs.rejected.read().collect()}
+
+
 def test_a_load_writes_only_its_own_dates_and_loads_come_in_order(spark, awkward, orders, warehouse):
     customers, summary = Snapshot(spark, awkward)["customer_master"], IndustryDaily(warehouse)
     is_late = F.col("ordered_at").cast("date") == "2024-03-10"
@@ -192,7 +269,14 @@ def test_a_second_export_replaces_the_first(spark, orders, tmp_path):
         read_export(spark, str(tmp_path))
     export_orders(orders, str(tmp_path))
     export_orders(orders.where("order_id = 'o1'"), str(tmp_path))
+    with pytest.raises(Exception, match="on purpose"):
+        export_orders(orders.withColumn("customer_id", F.raise_error("on purpose").cast("string")), str(tmp_path))
+    for recursive in (False, True):
+        assert rows_of(spark.read.json(str(tmp_path), recursiveFileLookup=recursive), "order_id") == [("o1",)]
+    (tmp_path / "notes.txt").write_text("not part of any export")
     assert rows_of(read_export(spark, str(tmp_path)), "order_id") == [("o1",)]
+    export_orders(orders.limit(0), str(tmp_path))
+    assert read_export(spark, str(tmp_path)).isEmpty() and (tmp_path / "notes.txt").exists()
 
 
 def test_events_decode_to_their_orders_and_the_others_are_set_aside(spark, orders, tmp_path):

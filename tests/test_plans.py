@@ -5,7 +5,7 @@ import re
 import pytest
 
 from sectorpulse.plans import all_plans, has_expected_sql
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, recorded_executions
 
 PLANS = all_plans()
 STATED = [name for name in PLANS if has_expected_sql(name)]
@@ -13,9 +13,11 @@ STATED = [name for name in PLANS if has_expected_sql(name)]
 
 @pytest.mark.parametrize("name", STATED)
 def test_matches_sql_on_sample_tables(spark, sample, name):
-    result = PLANS[name](spark, sample)
-    assert assert_matches_sql(result, name, sample) > 0
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    with recorded_executions(spark) as steps:
+        assert assert_matches_sql(PLANS[name](spark, sample), name, sample) > 0
+    assert steps
+    for step in steps:
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InArrow", step.physicalPlanDescription())
 
 
 @pytest.mark.parametrize("name", STATED)

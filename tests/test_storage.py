@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sectorpulse import schemas
 from sectorpulse.storage.files import Folder
-from sectorpulse.storage.scratch import materialize, staged
+from sectorpulse.storage.partitioned import PartitionedTable
+from sectorpulse.storage.scratch import materialize, scratch_scope, staged
 from sectorpulse.storage.versions import VersionedTable
 from sectorpulse.storage.warehouse import Warehouse
 from tests.support import Stop, rows_of, stop
@@ -26,45 +27,71 @@ def open_table(spark, tmp_path):
     return lambda **options: VersionedTable(Folder(spark, tmp_path), PAIR, ["key"], **options)
 
 
-def test_upsert_updates_inserts_and_deletes(open_table, pairs):
+@pytest.fixture
+def open_partitioned(spark, tmp_path):
+    """Partitioned by the first letter of the key."""
+    folder = Folder(spark, tmp_path / "it's")
+    return lambda **options: PartitionedTable(folder, PAIR, F.left("key", F.lit(1)), **options)
+
+
+def test_upsert_updates_and_inserts(open_table, pairs):
     table = open_table()
     assert table.read().isEmpty()
-    table.upsert(pairs(a=1, b=1, c=1), 0)
-    table.upsert(pairs(a=2, d=2), 1, instead_of=pairs(a=1, b=1))
+    table.upsert(pairs(a=1, c=1), 0)
+    table.upsert(pairs(a=2, d=2), 1)
     assert rows_of(table.read()) == [("a", 2), ("c", 1), ("d", 2)]
-    assert rows_of(table.read(before=1)) == [("a", 1), ("b", 1), ("c", 1)]
 
 
-def test_a_repeated_batch_is_added_once(open_table, pairs):
+def test_partitions_are_replaced_emptied_or_left(spark, open_partitioned, pairs):
+    table = open_partitioned()
+    assert table.read().isEmpty() and spark.sql(table.as_sql()).dtypes == pairs().dtypes
+    table.replace(pairs(a=1, an=1, b=1, c=1), 0)
+    table.replace(pairs(a=2, d=2), 1, labels=["a", "b"])
+    assert rows_of(table.read()) == rows_of(spark.sql(table.as_sql())) == [("a", 2), ("c", 1), ("d", 2)]
+    assert rows_of(table.read(["a", "b", "z"], before=1)) == [("a", 1), ("an", 1), ("b", 1)]
+    assert len(table.read(["c"]).inputFiles()) == 1
+
+
+def test_a_repeated_batch_is_added_once(open_partitioned, pairs):
     for number in (0, 1, 1):
-        open_table().accumulate(pairs(a=5), number)
-    assert rows_of(open_table().read()) == [("a", 10)]
+        table = open_partitioned()
+        both = table.read(before=number).union(pairs(a=5))
+        table.replace(both.groupBy("key").agg(F.sum("value").alias("value")), number)
+    assert rows_of(open_partitioned().read()) == [("a", 10)]
 
 
-def test_an_unfinished_version_is_not_seen(open_table, pairs, monkeypatch):
-    open_table().replace(pairs(a=1))
+def test_an_unfinished_version_is_not_seen(open_partitioned, pairs, monkeypatch):
+    open_partitioned().replace(pairs(a=1))
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Folder, "mark", stop)
-        open_table().replace(pairs(b=2))
-    assert rows_of(open_table().read()) == [("a", 1)]
+        open_partitioned().replace(pairs(a=2, b=2))
+    assert rows_of(open_partitioned().read()) == [("a", 1)]
 
 
 def test_changes_are_folded_and_only_the_own_old_versions_removed(open_table, pairs, tmp_path):
-    open_table().accumulate(pairs(a=1, b=1, c=1), 0)
+    open_table().upsert(pairs(a=0, b=1), 0)
     (of_earlier_run,) = tmp_path.iterdir()
     table = open_table(fan_in=2, grace=timedelta(0))
-    for number in (1, 2, 3, 3):
-        table.accumulate(pairs(a=1), number)
-    table.upsert(pairs(), 4, instead_of=pairs(c=1))
-    for number in (5, 5, 6):
-        table.accumulate(pairs(a=1), number)
+    for number in (1, 2, 3, 3, 4, 5, 5, 6):
+        table.upsert(pairs(a=number), number)
     assert rows_of(table.read()) == [("a", 6), ("b", 1)]
     assert [version[:2] for version in table.versions.chain()] == [(6, 6), (5, 4), (3, 0)]
     assert table.superseded() == [str(of_earlier_run)]
 
 
-def test_a_query_under_way_outlives_later_versions(open_table, pairs):
-    table = open_table()
+def test_only_own_versions_without_a_current_partition_are_removed(open_partitioned, pairs):
+    open_partitioned().replace(pairs(a=0), 0)
+    table = open_partitioned(grace=timedelta(0))
+    of_earlier_run = table.versions.latest().folder.path
+    for number in range(1, 6):
+        table.replace(pairs(a=number, b=number) if number == 2 else pairs(a=number), number)
+    assert rows_of(table.read()) == [("a", 5), ("b", 2)]
+    assert [version.number for version in table.versions.newest_first()] == [5, 4, 2, 0]
+    assert table.superseded() == [of_earlier_run]
+
+
+def test_a_query_under_way_outlives_later_versions(open_partitioned, pairs):
+    table = open_partitioned()
     table.replace(pairs(a=0))
     under_way = table.read()
     for value in (1, 2, 3):
@@ -74,9 +101,9 @@ def test_a_query_under_way_outlives_later_versions(open_table, pairs):
 
 def test_batch_numbers_that_start_over_are_refused(open_table, pairs):
     for number in (0, 1):
-        open_table().accumulate(pairs(a=1), number)
+        open_table().upsert(pairs(a=1), number)
     with pytest.raises(ValueError, match="checkpoint"):
-        open_table().accumulate(pairs(a=1), 0)
+        open_table().upsert(pairs(a=1), 0)
 
 
 @pytest.mark.parametrize("name", ["raw_orders", "customers", "orders"])
@@ -111,7 +138,7 @@ def test_what_is_listed_as_superseded_can_go(spark, open_warehouse, tmp_path, pa
     for number in range(3):
         warehouse.orders.rewrite(orders.limit(1))
         warehouse.products.merge(products.withColumn("price", F.lit(number + 1.0)))
-        table = VersionedTable(Folder(spark, totals), PAIR, ["key"])
+        table = PartitionedTable(Folder(spark, totals), PAIR)
         table.replace(pairs(a=number), number)
 
     listed = [each.superseded() for each in (warehouse.orders, warehouse.products, table)]
@@ -144,3 +171,10 @@ def test_scratch_data_lies_in_the_shared_folder(spark):
         file = Path(copy.inputFiles()[0].removeprefix("file://"))
         assert file.exists()
     assert not file.exists()
+
+
+def test_a_scope_removes_only_what_was_materialized_within_it(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope():
+        files = [Path(rows.inputFiles()[0].removeprefix("file://")) for rows in (kept, materialize(kept))]
+    assert [file.exists() for file in files] == [True, False]

@@ -5,27 +5,41 @@ The broken payloads in here are made up for the tests.
 
 import random
 import time
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from sectorpulse.loading.orders import stored_days
+from sectorpulse import schemas
+from sectorpulse.analytics.change import top_industries
+from sectorpulse.loading.orders import archive_orders, stored_days
 from sectorpulse.plans import streams
 from sectorpulse.sources.snapshot import Snapshot
+from sectorpulse.storage.partitioned import PartitionedTable
 from sectorpulse.storage.tables import CatalogTable
-from sectorpulse.storage.versions import VersionedTable
 from sectorpulse.streaming.customers import AmountAlerts, CustomerSessions, CustomerTotals
-from sectorpulse.streaming.industries import IndustryHourly, IndustryRanking
-from sectorpulse.streaming.ingest import LiveOrders, order_stream
-from sectorpulse.streaming.orders import DistinctOrders, EnrichedOrders
-from sectorpulse.streaming.topic import TopicLog
+from sectorpulse.streaming.industries import IndustryHourly, IndustryRanking, IndustrySlidingDay
+from sectorpulse.streaming.ingest import LiveOrders, NewCustomers, order_stream
+from sectorpulse.streaming.live_tables import LiveTables
+from sectorpulse.streaming.orders import DistinctOrders, EnrichedOrders, WaitingOrders, orders_and_records
+from sectorpulse.streaming.topic import FeedSilences, TopicLog
 from tests.awkward_data import awkward_tables
-from tests.support import Stop, assert_matches_sql, order_text, rows_of, stop, write_table
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    assert_same_rows,
+    order_text,
+    recorded_executions,
+    rows_of,
+    rows_scanned,
+    stop,
+    write_table,
+)
 
 STREAMED = ("live_orders", "order_messages", "customer_files", "raw_customers")
-PLANS = [name for name in vars(streams) if name.startswith(("stream_", "consume_", "quarantine_"))]
+PLANS = [name for name in vars(streams) if name.startswith(("stream_", "consume_", "quarantine_", "publish_"))]
 NOON = datetime(2024, 5, 1, 12)
 
 
@@ -57,6 +71,21 @@ def glass_customer(spark):
     return spark.createDataFrame([("c", "C", ["Glass"])], schema)
 
 
+@contextmanager
+def running(job, stream):
+    """Keeps the job running, and gives a function that waits until it has processed what has arrived."""
+    query = job.start(stream, every=timedelta(milliseconds=50))
+    try:
+        query.processAllAvailable()
+        yield query.processAllAvailable
+    finally:
+        query.stop()
+
+
+def message(offset_no, order_id, time=NOON, amount=1):
+    return 0, offset_no, NOON, order_text(order_id, time.isoformat(), amount).encode()
+
+
 def forget_commit(warehouse, batch_id):
     """Leave the checkpoint as a crash does that comes after a batch's writes and before its commit."""
     commits = list(Path(warehouse.checkpoints.path).glob(f"*/commits/*{batch_id}*"))
@@ -86,9 +115,10 @@ def test_result_does_not_depend_on_batches_order_or_restarts(spark, awkward, fee
     [
         ("stream_live_orders", CatalogTable, "rewrite"),
         ("stream_new_customer_files", CatalogTable, "rewrite"),
-        ("stream_top_3_industries", VersionedTable, "replace"),
-        ("stream_industry_hourly", VersionedTable, "replace"),
-        ("stream_amount_alerts", VersionedTable, "upsert"),
+        ("stream_top_3_industries", PartitionedTable, "replace"),
+        ("stream_industry_hourly", IndustryHourly, "sum_by_hour"),
+        ("stream_ranking_follows_customers", IndustryRanking, "sum_by_hour"),
+        ("stream_amount_alerts", PartitionedTable, "replace"),
     ],
 )
 def test_a_batch_that_fails_between_its_writes_is_completed(
@@ -167,23 +197,128 @@ def test_limited_memory_forgets_ids_but_drops_no_late_order(feed, warehouse):
     assert rows_of(orders, "order_id") == [("a",), ("a",), ("years late",)]
 
 
-def test_a_limited_search_still_finds_a_copy_with_the_same_date(feed, warehouse):
-    job, payload = LiveOrders(warehouse, remember=timedelta(days=1)), order_text("o", NOON.isoformat()).encode()
-    for offset_no, days in enumerate((0, 90)):
-        feed.add("order_messages", [(0, offset_no, NOON + timedelta(days=days), payload)])
-        assert rows_of(job.catch_up(feed.tables.stream("order_messages")), "offset_no") == [(0,)]
+def test_a_copy_is_recognized_however_late_and_under_whatever_date(feed, warehouse):
+    feed.add("order_messages", [message(0, "o")])
+    with running(job := LiveOrders(warehouse), feed.tables.stream("order_messages")) as process:
+        for offset_no, days in ((1, 0), (2, 90)):
+            payload = order_text("o", (NOON + timedelta(days=days)).isoformat()).encode()
+            feed.add("order_messages", [(0, offset_no, NOON + timedelta(days=90), payload)])
+            process()
+            assert rows_of(job.read(), "offset_no") == [(0,)]
 
 
-def test_the_upkeep_corrects_a_late_first_delivery_and_compacts(feed, warehouse):
+def test_a_late_first_delivery_wins_in_its_own_batch_and_written_days_are_compacted(feed, warehouse):
     job = LiveOrders(warehouse)
-    job.upkeep_every = 4
-    deliveries = [(5, "o", "2024-04-01"), (4, "o", "2024-04-02"), (6, "p", "2024-05-01"), (7, "q", "2024-05-01")]
-    for offset_no, order_id, day in deliveries:
-        feed.add("order_messages", [(0, offset_no, NOON, order_text(order_id, f"{day}T00:00:00").encode())])
-        job.start(feed.tables.stream("order_messages")).awaitTermination()
-        assert job.read().where("order_id = 'o'").count() == 1
-    assert rows_of(job.read(), "offset_no", "order_id", "order_day") == deliveries[1:]
-    assert rows_of(stored_days(warehouse), "row_count", "file_count") == [(1, 1), (2, 1)]
+    job.compact_every = 4
+    deliveries = [(4, "o", "2023-04-02"), (6, "p", "2023-05-01"), (7, "q", "2023-05-01")]
+    feed.add("order_messages", [message(5, "o", datetime(2023, 4, 1), amount=99)])
+    with running(job, feed.tables.stream("order_messages")) as process:
+        for count, (offset_no, order_id, day) in enumerate(deliveries, 1):
+            feed.add("order_messages", [message(offset_no, order_id, datetime.fromisoformat(day))])
+            process()
+            assert rows_of(job.read(), "offset_no", "order_id", "order_day") == deliveries[:count]
+    assert rows_of(stored_days(warehouse), "row_count", "total_amount", "file_count") == [(1, 1.0, 1), (2, 2.0, 1)]
+
+
+def test_a_late_first_customer_record_wins_in_its_own_batch(feed, warehouse):
+    header = ",".join(schemas.CUSTOMER_FIELDS)
+    feed.add("customer_files", [("b.csv", NOON, f"{header}\nc,Second,")])
+    with running(job := NewCustomers(warehouse), feed.tables.stream("customer_files")) as process:
+        feed.add("customer_files", [("a.csv", NOON, f"{header}\nc,First,")])
+        process()
+        assert rows_of(job.read(), "company_name") == [("First",)]
+
+
+def test_orders_that_other_jobs_loaded_or_archived_are_not_added_again(spark, feed, warehouse):
+    def load(order_id, time):
+        warehouse.orders.add_missing(spark.createDataFrame([(order_id, "c", [], 7.0, time, NOON)], schemas.LIVE_ORDER))
+
+    def stream(*order_ids):
+        feed.add("order_messages", [message(n, order_id) for n, order_id in enumerate(order_ids, 10 * feed.files)])
+        return rows_of(LiveOrders(warehouse).catch_up(feed.tables.stream("order_messages")), "order_id", "amount")
+
+    load("archived", datetime(2020, 1, 1))
+    load("undated", None)
+    assert archive_orders(warehouse) == ["2020-01-01"]
+    assert stream("new") == [("new", 1.0), ("undated", 7.0)]
+    load("since", datetime(2024, 4, 1))
+    assert stream("archived", "undated", "since") == [("new", 1.0), ("since", 7.0), ("undated", 7.0)]
+
+
+@pytest.mark.parametrize(
+    "name, job_class",
+    [
+        ("stream_top_3_industries", IndustryRanking),
+        ("stream_industry_hourly", IndustryHourly),
+        ("stream_industry_sliding_day", IndustrySlidingDay),
+    ],
+)
+def test_industry_figures_follow_customers_that_are_added_or_change(spark, awkward, feed, warehouse, name, job_class):
+    orders, tables = awkward_tables()["live_orders"], Snapshot(spark, awkward)
+    warehouse.customers.append(spark.createDataFrame([("c00", "", ["Gone", "Glass"])], schemas.CUSTOMER))
+    feed.add("live_orders", orders[1::2])
+    with running(job := job_class(warehouse), feed.tables.stream("live_orders")) as process:
+        feed.add("live_orders", orders[::2])
+        process()
+        warehouse.customers.merge(tables["customer_master"])
+        feed.add("live_orders", orders[:1])
+        process()
+    assert_matches_sql(job.read(), name, awkward)
+    if job_class is IndustryRanking:
+        expected = top_industries(tables["live_orders"], warehouse.customers.read())
+        assert_same_rows(rows_of(job.read().drop("as_of")), rows_of(expected))
+
+
+@pytest.mark.parametrize(
+    "job_class, most_days",
+    [
+        (LiveOrders, 0),
+        (FeedSilences, 2),
+        (CustomerSessions, 2),
+        (WaitingOrders, 2),
+        (IndustryHourly, 1),
+        (IndustrySlidingDay, 3),
+        (IndustryRanking, 35),
+        (AmountAlerts, 12),
+    ],
+)
+def test_a_batch_of_one_row_reads_only_the_days_it_needs(spark, feed, warehouse, glass_customer, job_class, most_days):
+    def deliver(times):
+        customer = "stranger" if job_class is WaitingOrders else "c"
+        feed.add("live_orders", [(str(time), customer, [], 1.0, time, time) for time in times])
+        feed.add("order_messages", [(0, int(time.timestamp()), time, message(0, str(time), time)[3]) for time in times])
+
+    rows_per_day, days = 20, 80
+    deliver([NOON - timedelta(days=n / rows_per_day) for n in range(rows_per_day * days)])
+    stream = feed.tables.stream("order_messages" if job_class in (LiveOrders, FeedSilences) else "live_orders")
+    if job_class is WaitingOrders:
+        feed.add("raw_customers", [(1, "stranger", "", "", "f", NOON)])
+        stream = orders_and_records(stream, feed.tables.stream("raw_customers"))
+    with running(job_class(warehouse, customers=lambda: glass_customer), stream) as process:
+        with recorded_executions(spark) as steps:
+            deliver([NOON + timedelta(hours=1)])
+            process()
+    assert 0 < rows_scanned(spark, steps) <= (most_days + 1) * rows_per_day
+
+
+def test_sql_reads_the_live_tables_while_they_run_and_in_a_later_session(spark, feed, open_warehouse, glass_customer):
+    def ranking(warehouse):
+        name = warehouse.curated_name("industry_ranking")
+        return rows_of(spark.sql(f"SELECT industry, change_in_24_hours FROM {name}"))
+
+    feed.add("raw_customers", [])
+    live = LiveTables(open_warehouse(), customers=lambda: glass_customer)
+    orders, records = feed.add_orders(("old", 2.0, -3000, 0)), feed.tables.stream("raw_customers")
+    with live.running(orders, records, every=timedelta(milliseconds=50)) as queries:
+        assert ranking(live.warehouse) == []
+        feed.add_orders(("new", 3.0, 0, 0))
+        for query in queries:
+            query.processAllAvailable()
+        assert ranking(live.warehouse) == [("Glass", 0.5)]
+    later = LiveTables(open_warehouse())
+    later.publish()
+    assert ranking(later.warehouse) == [("Glass", 0.5)]
+    assert rows_of(later.control_totals()) == rows_of(live.control_totals())
 
 
 def test_live_figures_can_be_fed_from_messages(feed, warehouse):
