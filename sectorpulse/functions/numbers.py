@@ -10,6 +10,7 @@ from sectorpulse.functions.columns import ColumnOrName, column
 # Two sums of money agree when they are at most half a cent apart.
 MONEY_TOLERANCE = 0.005
 
+_LAST_BITS = 2.0**-50
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 
@@ -45,9 +46,9 @@ def relative_change(new: ColumnOrName, old: ColumnOrName) -> Column:
 
 
 def magnitude(number: ColumnOrName) -> Column:
-    """A sort key for the absolute value that keeps about eleven digits.
+    """A sort key for the absolute value that keeps about eleven significant digits.
 
     Sums of doubles differ in their last bits with the order of addition. Ranking by this key lets true ties
-    fall to the tie-breaker instead of to that noise.
+    fall to the tie-breaker instead of to that noise. So does counting as 0 what the last bits of a ratio of 1 can make.
     """
-    return F.rint(F.log1p(F.abs(number)) * 1e11)
+    return F.rint(F.log(F.when(F.abs(number) < _LAST_BITS, _LAST_BITS).otherwise(F.abs(number))) * 1e11)

@@ -15,37 +15,30 @@ from sectorpulse.storage.scratch import materialize
 
 # Added to every product's count of labels, so that a product with few other buyers has a weaker vote.
 SMOOTHING = 3
-# A product votes only for industries with this share of its labels, which also bounds the votes per purchase.
-MIN_SHARE = 0.1
 
 
-def industry_affinity(bought: DataFrame, customers: DataFrame, k: int) -> DataFrame:
-    """Each customer's `k` strongest industries, with `affinity`, their share of its votes.
+def industry_affinity(bought: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every industry for which a customer has votes, with `affinity`, its share of them.
 
     `bought` holds distinct pairs of customer_id and product_id.
     """
     evidence = _with_labels(bought, customers)
-    same_product = Window.partitionBy("product_id")
-    fewest_other_labels = F.col("labels") - F.max("longest_list").over(same_product)
     buyers = materialize(
         evidence.withColumn("industry", F.explode("industries"))
         .groupBy("product_id", "industry")
-        .agg(F.count("*").alias("buyers"), F.max(F.size("industries")).alias("longest_list"))
-        .withColumn("labels", F.sum("buyers").over(same_product))
-        .withColumn("can_vote", F.col("buyers") >= MIN_SHARE * fewest_other_labels)
-        .where("can_vote")
+        .agg(F.count("*").alias("buyers"))
+        .withColumn("labels", F.sum("buyers").over(Window.partitionBy("product_id")))
     )
     other_buyers = F.col("buyers") - _is_listed(F.col("industry"))
     other_labels = F.col("labels") - F.size("industries")
-    votes = (
+    affinity = F.col("votes") / F.sum("votes").over(Window.partitionBy("customer_id"))
+    return (
         evidence.join(buyers, "product_id")
-        .where((other_buyers > 0) & (other_buyers >= MIN_SHARE * other_labels))
+        .where(other_buyers > 0)
         .groupBy("customer_id", "industry")
         .agg(F.sum(other_buyers / (other_labels + SMOOTHING)).alias("votes"))
-        .withColumn("affinity", F.col("votes") / F.sum("votes").over(Window.partitionBy("customer_id")))
+        .select("customer_id", "industry", affinity.alias("affinity"))
     )
-    strongest = top_k(votes, k, [magnitude("affinity").desc(), "industry"], per=["customer_id"])
-    return strongest.select("customer_id", "industry", "affinity")
 
 
 def predict_industries(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -54,9 +47,10 @@ def predict_industries(orders: DataFrame, customers: DataFrame) -> DataFrame:
     A customer without votes gets the commonest industry of the other customers, with a confidence of 0.
     """
     bought = materialize(purchases(orders).distinct())
+    by_votes = [magnitude("affinity").desc(), "industry"]
     return (
         _with_labels(bought.select("customer_id").distinct(), customers)
-        .join(industry_affinity(bought, customers, k=1), "customer_id", "left")
+        .join(top_k(industry_affinity(bought, customers), 1, by_votes, per=["customer_id"]), "customer_id", "left")
         .select(
             "customer_id",
             (F.size("industries") > 0).alias("is_labelled"),

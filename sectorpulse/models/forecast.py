@@ -1,8 +1,8 @@
 """A forecast of each industry's daily orders.
 
 One industry's day is too noisy to learn a weekly pattern from, so the model works from the top down. The total
-for a weekday is the median of its past totals, which ignores bursts and outages. An industry's part of it is
-its recent share, adjusted to the weekday as far as its own orders support that.
+for a weekday is the median of all its past totals, weighted by how recent they are, which ignores bursts and outages.
+An industry's part of it is its recent share, adjusted to the weekday as far as its own orders support that.
 """
 
 from datetime import date
@@ -17,9 +17,9 @@ from sectorpulse.functions.times import DAY
 from sectorpulse.operators.dedup import once
 from sectorpulse.storage.scratch import materialize
 
-HISTORY_DAYS = 56
 FLAT_DAYS = 28
 SHARE_HALF_LIFE_DAYS = 14
+TOTAL_HALF_LIFE_DAYS = 56
 # An industry's own weekday pattern gets half the weight once it has this many orders on the weekday.
 WEEKDAY_PRIOR_ORDERS = 300
 
@@ -73,14 +73,19 @@ def backtest_last_week(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _weekday_totals(past: DataFrame, start: Column) -> DataFrame:
-    """The median total per weekday. Days without orders count as 0, from the first order on."""
-    dates = F.sequence(F.greatest(F.min("order_date"), start - HISTORY_DAYS), start - 1)
+    """The weighted median total per weekday. Days without orders count as 0, from the first order on."""
+    dates = F.sequence(F.min("order_date"), start - 1)
+    weight = F.sum(F.pow(0.5, F.datediff(start, "order_date") / TOTAL_HALF_LIFE_DAYS))
+    same_weekday = Window.partitionBy("weekday")
     return (
         past.agg(dates.alias("dates"))
         .select(F.explode("dates").alias("order_date"))
         .join(past.groupBy("order_date").agg(F.sum("orders").alias("orders")), "order_date", "left")
-        .groupBy(_weekday())
-        .agg(F.median(F.zeroifnull("orders")).alias("weekday_total"))
+        .select("order_date", _weekday(), F.zeroifnull("orders").alias("orders"))
+        .withColumn("is_upper_half", 2 * weight.over(same_weekday.orderBy("orders")) >= weight.over(same_weekday))
+        .where("is_upper_half")
+        .groupBy("weekday")
+        .agg(F.min("orders").alias("weekday_total"))
     )
 
 

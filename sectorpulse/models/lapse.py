@@ -1,5 +1,6 @@
 """Which customers are about to stop ordering."""
 
+import warnings
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,6 +13,7 @@ from sectorpulse.operators.dedup import once
 from sectorpulse.storage.scratch import materialize
 
 HORIZON = timedelta(days=14)
+MAX_STEPS = 300
 
 
 def predict_lapse(orders: DataFrame, as_of: datetime | None, horizon: timedelta = HORIZON) -> DataFrame:
@@ -35,7 +37,9 @@ def predict_lapse(orders: DataFrame, as_of: datetime | None, horizon: timedelta
     examples = histories.where(F.col("earlier.orders") > 0).select(_features("earlier"), label.alias("label"))
 
     if examples.select("label").distinct().count() == 2:
-        model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(examples)
+        model = LogisticRegression(regParam=0.01, maxIter=MAX_STEPS, tol=1e-4).fit(examples)
+        if model.summary.totalIterations >= MAX_STEPS:
+            warnings.warn(f"The lapse model had not converged after {MAX_STEPS} steps.", stacklevel=2)
         scored = model.transform(histories.select("*", _features("current")))
         score = vector_to_array("probability")[1]
     else:

@@ -1,58 +1,121 @@
 """Product suggestions from what similar customers buy."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorpulse.analytics.customers import purchases
 from sectorpulse.analytics.membership import NO_INDUSTRY, with_industry
 from sectorpulse.functions.numbers import magnitude
 from sectorpulse.models.affinity import industry_affinity
+from sectorpulse.operators.ordered import with_running, with_slices
 from sectorpulse.operators.partitioning import scatter
 from sectorpulse.operators.ranking import top_k
 from sectorpulse.storage.scratch import materialize
 
-INDUSTRIES_PER_CUSTOMER = 3
 OVERALL_WEIGHT = 0.01
+# Lowers a bound by more than the rounding error of a score, so that no product is lost to it.
+_MARGIN = 1 - 1e-9
 
 
 def recommend(orders: DataFrame, products: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
     """For each buyer, the `k` best catalog products that others have bought and it has not.
 
     Every industry has a bestseller list, and there is one over all customers. A customer's score for a product
-    blends the lists of the industries that it buys like. A customer that owns n products needs only the first
-    n + k places of a list, so the work grows with the purchases and not with customers times products.
+    blends the whole lists of all industries that it buys like.
     """
     bought = materialize(purchases(orders).distinct().join(products, "product_id", "left_semi"))
-    owned = bought.groupBy("customer_id").agg(F.count("*").alias("owned"))
-
     # Squaring favours a customer's clear industries over the votes that general products scatter everywhere.
-    tastes = industry_affinity(bought, customers, INDUSTRIES_PER_CUSTOMER).select(
-        "customer_id", "industry", (F.col("affinity") ** 2).alias("weight")
+    tastes = industry_affinity(bought, customers).select("customer_id", "industry", F.col("affinity") ** 2)
+    overall = bought.select("customer_id", F.lit(NO_INDUSTRY), F.lit(OVERALL_WEIGHT)).distinct()
+    weights = tastes.union(overall).toDF("customer_id", "industry", "weight")
+
+    listed = with_industry(bought, customers).unionByName(bought.withColumn("industry", F.lit(NO_INDUSTRY)))
+    buyers = materialize(listed.groupBy("industry", "product_id").count())
+    totals = buyers.groupBy("industry").agg(F.sum("count").alias("total"))
+    shares = buyers.join(totals, "industry").select("industry", "product_id", F.expr("count / total AS share"))
+    return best_of_blend(weights, shares, bought, k)
+
+
+def best_of_blend(weights: DataFrame, shares: DataFrame, bought: DataFrame, k: int) -> DataFrame:
+    """Each customer's exact top `k` unbought products by the sum over industries of its `weight` times their `share`.
+
+    Customers times products are never formed. The heads of a customer's strongest list and of the overall one give a
+    score that k products reach. A product can only match it by having a certain share in some list, so each list is
+    read down to that share (Turtle and Flood, 1995), and only the products found there are scored in full.
+    """
+    lists = _with_places(materialize(shares))
+    tops = lists.groupBy("industry").agg(F.max("share").alias("top_share"), F.max("place").alias("length"))
+    tastes = materialize(weights.join(tops, "industry"))
+    blends = tastes.groupBy("customer_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("industry", "weight"))).alias("weights")
     )
-    overall = owned.select("customer_id", F.lit(NO_INDUSTRY), F.lit(OVERALL_WEIGHT))
-    lists = tastes.union(overall).join(owned, "customer_id")
-    own_products = bought.withColumnRenamed("product_id", "owned_id")
-    # A customer's purchases travel with its lists, so that its many candidates are made, summed, cleared of what
-    # it owns and ranked in one place.
-    scores = (
-        scatter(lists.unionByName(own_products, allowMissingColumns=True), "customer_id")
-        .withColumn("place", F.explode_outer(F.sequence(F.lit(1), F.col("owned") + k)))
-        .join(_bestsellers(bought, customers), ["industry", "place"], "left")
-        .groupBy("customer_id", F.coalesce("product_id", "owned_id").alias("product_id"))
-        .agg(F.when(F.count("owned_id") == 0, F.sum(F.col("weight") * F.col("share"))).alias("score"))
-        .dropna(subset="score")
+
+    def best(depths: DataFrame, position: str) -> DataFrame:
+        """The top k of the products that stand at a `position` from `first` to `last` in a customer's lists."""
+        # A customer's purchases travel with its lists, so that its many candidates are made, cleared of what it owns,
+        # scored and ranked in one place.
+        own_products = bought.withColumnRenamed("product_id", "owned_id")
+        candidates = (
+            scatter(depths.unionByName(own_products, allowMissingColumns=True), "customer_id")
+            .withColumn(position, F.explode_outer(F.sequence("first", "last")))
+            .join(lists.select("industry", position, "product_id", "share"), ["industry", position], "left")
+            .where(F.isnotnull("owned_id") | (F.col("share") >= F.col("min_share")))
+            .groupBy("customer_id", F.coalesce("product_id", "owned_id").alias("product_id"))
+            .agg(F.count("owned_id").alias("owned"))
+            .where(F.col("owned") == 0)
+        )
+        scores = (
+            candidates.join(blends, "customer_id")
+            .join(lists, "product_id")
+            .groupBy("customer_id", "product_id")
+            .agg(F.sum(F.col("weights")[F.col("industry")] * F.col("share")).alias("score"))
+        )
+        return top_k(scores, k, [magnitude("score").desc(), "product_id"], per=["customer_id"])
+
+    reached = best(_heads(tastes, bought, k), "place").where(F.col("rank_no") == k).select("customer_id", "score")
+    return best(_down_to(tastes, materialize(reached)), "level").select("customer_id", "rank_no", "product_id")
+
+
+def _with_places(shares: DataFrame) -> DataFrame:
+    """Add each product's `place` in its list, from 1, and the `level` of its share."""
+    in_list = {"keys": ["industry"], "order": ["rarity", "product_id"]}
+    sliced = with_slices(shares.withColumn("rarity", -F.col("share")), **in_list)
+    counted = with_running(sliced, "ahead", F.sum, F.lit(1), **in_list)
+    place = (F.zeroifnull("ahead") + 1).alias("place")
+    return materialize(counted.select(*shares.columns, place, _level(F.col("share")).alias("level")))
+
+
+def _level(share: Column) -> Column:
+    """How often 1 can be halved before it falls below the share. All shares too small to occur have the last level."""
+    return F.floor(-F.log2(F.greatest(share, F.lit(2.0**-63))))
+
+
+def _heads(tastes: DataFrame, bought: DataFrame, k: int) -> DataFrame:
+    """As many places of a customer's strongest list and of the overall one as hold k products that it lacks."""
+    strongest = F.max(F.struct("weight", "industry")).over(Window.partitionBy("customer_id"))["industry"]
+    return (
+        tastes.withColumn("is_read", F.col("industry").isin(strongest, NO_INDUSTRY))
+        .where("is_read")
+        .join(bought.groupBy("customer_id").count(), "customer_id", "left")
+        .select("customer_id", "industry", F.lit(0.0), F.lit(1), F.least("length", F.zeroifnull("count") + k))
+        .toDF("customer_id", "industry", "min_share", "first", "last")
     )
-    best = top_k(scores, k, [magnitude("score").desc(), "product_id"], per=["customer_id"])
-    return best.select("customer_id", "rank_no", "product_id")
 
 
-def _bestsellers(bought: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each product's `place` and `share` per list. No list is longer than the catalog."""
-    listed = with_industry(bought, customers).unionByName(bought.withColumn("industry", F.lit(NO_INDUSTRY)))
-    same_list = Window.partitionBy("industry")
-    return materialize(
-        listed.groupBy("industry", "product_id")
-        .count()
-        .withColumn("share", F.col("count") / F.sum("count").over(same_list))
-        .withColumn("place", F.row_number().over(same_list.orderBy(F.desc("count"), "product_id")))
+def _down_to(tastes: DataFrame, reached: DataFrame) -> DataFrame:
+    """The levels of a customer's lists that hold every product which can match the `score` that it has reached.
+
+    The weakest lists are not read as long as their best products together make up less than half of the score. The
+    rest must come from the others, in one of which the product's share is then at least the rest over their weights.
+    """
+    goal, most = F.zeroifnull("score") * _MARGIN, F.col("weight") * F.col("top_share")
+    own = Window.partitionBy("customer_id")
+    rest = goal - F.zeroifnull(F.sum(F.when(~F.col("is_read"), most)).over(own))
+    return (
+        tastes.join(reached, "customer_id", "left")
+        .withColumn("is_read", F.sum(most).over(own.orderBy(most, "industry")) >= goal / 2)
+        .withColumn("min_share", F.try_divide(rest, F.sum(F.when(F.col("is_read"), F.col("weight"))).over(own)))
+        .where(F.col("is_read") & (F.col("top_share") >= F.col("min_share")))
+        .select("customer_id", "industry", "min_share", _level(F.col("top_share")), _level(F.col("min_share")))
+        .toDF("customer_id", "industry", "min_share", "first", "last")
     )

@@ -1,5 +1,7 @@
 """Customer segments by how often and how much they order."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,6 +13,7 @@ from sectorpulse.operators.dedup import once
 from sectorpulse.storage.scratch import materialize
 
 FIGURES = ("order_count", "avg_amount", "avg_lines")
+MAX_STEPS = 300
 
 
 def segment_customers(orders: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
@@ -32,7 +35,9 @@ def segment_customers(orders: DataFrame, segments: int = 5, seed: int = 0) -> Da
 
     scaled = [(value - mean) / (deviation or 1.0) for value, (mean, deviation) in zip(logarithms, moments)]
     points = figures.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=MAX_STEPS, tol=0.01).fit(points)
+    if model.summary.numIter >= MAX_STEPS:
+        warnings.warn(f"The segments had not settled after {MAX_STEPS} steps.", stacklevel=2)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(*figures.columns, numbers[F.col("prediction")].alias("segment_no"))

@@ -10,8 +10,6 @@ from sectorpulse.storage.scratch import materialize, staged
 
 # Keeps a value that lies exactly on the limit from being lost to rounding.
 _SLACK = 1 + 1e-12
-# Among nearly equal values the mean's own rounding error can exceed their spread, and would exclude them all.
-_NOISE = 1e-9
 
 
 def sigma_clip(rows: DataFrame, value: str, *, key: str, deviations: float) -> DataFrame:
@@ -19,34 +17,39 @@ def sigma_clip(rows: DataFrame, value: str, *, key: str, deviations: float) -> D
 
     Returns the numbers `kept` and `removed`, the `mean` and `greatest` of the kept values, and the `passes`
     that removed something. What is kept is always a range, so the values are written once, and each pass is
-    one aggregation over them that narrows a range per key.
+    one aggregation over them that narrows a range per key. Values are measured from their key's median, since among
+    large and nearly equal ones the rounding error of a plain mean can exceed their spread.
     """
     if deviations < 1:
         raise ValueError("Less than one standard deviation could remove every value.")
     with staged(rows.select(key, value)) as values:
-        unclipped = values.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf), "passes": F.lit(0)})
+        centres = materialize(values.groupBy(key).agg(F.percentile_approx(value, 0.5, 100).alias("centre")))
+        unbounded = centres.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf), "passes": F.lit(0)})
+        unclipped = skew_safe_join(values, unbounded, [key])
         state = materialize(_measure(unclipped, value, [key], deviations).withColumn("size", F.col("kept")))
         while not (unsettled := state.where("has_outliers")).isEmpty():
-            limits = unsettled.select(key, "size", "low", "high", (F.col("passes") + 1).alias("passes"))
-            inside = skew_safe_join(values, limits, [key]).where(F.col(value).between(F.col("low"), F.col("high")))
+            limits = unsettled.select(key, "size", "centre", "low", "high", (F.col("passes") + 1).alias("passes"))
+            is_inside = (F.col(value) - F.col("centre")).between(F.col("low"), F.col("high"))
+            inside = skew_safe_join(values, limits, [key]).where(is_inside)
             narrowed = _measure(inside, value, [key, "size"], deviations)
             state = materialize(state.where(~F.col("has_outliers")).unionByName(narrowed))
     return state.select(key, "kept", (F.col("size") - F.col("kept")).alias("removed"), "mean", "greatest", "passes")
 
 
 def _measure(kept: DataFrame, value: str, keys: list[str], deviations: float) -> DataFrame:
-    mean, least, greatest = F.avg(value), F.min(value), F.max(value)
-    reach = F.greatest(F.stddev_pop(value) * (deviations * _SLACK), F.abs(mean) * _NOISE)
+    offset = F.col(value) - F.col("centre")
+    mean, least, greatest = F.avg(offset), F.min(offset), F.max(offset)
+    reach = F.stddev_pop(offset) * (deviations * _SLACK)
     low = F.greatest("low", F.nanvl(mean - reach, "low"))
     high = F.least("high", F.nanvl(mean + reach, "high"))
     return (
-        kept.groupBy(*keys, "passes", "low", "high")
+        kept.groupBy(*keys, "centre", "passes", "low", "high")
         .agg(
             F.count("*").alias("kept"),
-            mean.alias("mean"),
-            greatest.alias("greatest"),
+            F.avg(value).alias("mean"),
+            F.max(value).alias("greatest"),
             F.struct(low.alias("low"), high.alias("high")).alias("next"),
             ((least < greatest) & ((least < low) | (greatest > high))).alias("has_outliers"),
         )
-        .select(*keys, "passes", "kept", "mean", "greatest", "has_outliers", "next.*")
+        .select(*keys, "centre", "passes", "kept", "mean", "greatest", "has_outliers", "next.*")
     )

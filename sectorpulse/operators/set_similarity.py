@@ -1,8 +1,10 @@
 """A self-join on the Jaccard similarity of sets.
 
-MinHash banding brings likely pairs together, and is the only step that can miss one. Inside the join a bitmap
-filter (Sandes, Teodoro and Melo, Information Systems 2020) rules out most chance meetings in a few
-instructions, so only near matches are shuffled on to the exact check.
+MinHash banding brings likely pairs together, and is the only step that can miss one. Its shape is fixed, so
+whether a pair is found does not depend on the other sets. In all but the smallest buckets, two sets must also share
+one of their rarest items, so popular items bring no pairs together. Inside the join a bitmap filter (Sandes, Teodoro
+and Melo, Information Systems 2020) rules out most chance meetings in a few instructions, so only near matches are
+shuffled on to the exact check.
 """
 
 import math
@@ -14,33 +16,25 @@ from sectorpulse.operators.joins import member_matches, skew_safe_join
 from sectorpulse.operators.partitioning import scatter
 from sectorpulse.storage.scratch import materialize
 
+ROWS_PER_BAND = 4
+CROWD = 8
+TILE = 1000
+
 _BANDS_PER_STEP = 5
 _BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
 _OUTLINE = ("set_id", "size", *_BITMAP)
 
 
 def similar_sets(
-    holdings: DataFrame, *, threshold: float, min_size: int = 1, recall: float = 0.99, crowd: int = 5000
+    holdings: DataFrame, *, threshold: float, min_size: int = 1, recall: float = 0.99, crowd: int = CROWD
 ) -> DataFrame:
     """owner_a < owner_b, the items `shared` and their `similarity`, for (`owner`, `item`) rows.
 
     Every pair returned reaches `threshold`. One exactly at it is found with probability `recall`, a more
     similar one more surely, and equal sets always. Buckets with more than `crowd` sets are split without loss.
     """
-    held = materialize(holdings.select("owner", "item").distinct())
-    owned = _owned_sets(held.where(~F.col("owner").isin(_alone_in_size(held, threshold))), min_size)
-    sets = materialize(
-        owned.groupBy("set_id", "items")
-        .agg(F.count("*").alias("owners"))
-        .withColumns({"size": F.size("items"), **{name: _bitmap_word(n) for n, name in enumerate(_BITMAP)}})
-    )
-
-    # One more hash per band for every tenfold growth holds the chance meetings of a set in check.
-    rows_per_band = max(3, math.ceil(math.log10(sets.count() + 1)) - 2)
-    missing_band = 1 - threshold**rows_per_band
-    bands = math.ceil(math.log(1 - recall) / math.log(missing_band)) if missing_band else 1
-    members = _split_crowds(_banded(sets, bands, rows_per_band), sets, threshold, crowd)
-
+    owned, sets = _distinct_sets(holdings, threshold, min_size)
+    members = _bucket_members(sets, threshold, recall, crowd)
     items = sets.select("set_id", "items")
     matches = (
         _candidates(members, threshold)
@@ -55,6 +49,30 @@ def similar_sets(
     return member_matches(matches, owned.select("set_id", "owner")).toDF("owner_a", "owner_b", "shared", "similarity")
 
 
+def comparison_count(holdings: DataFrame, *, threshold: float, recall: float = 0.99, crowd: int = CROWD) -> int:
+    """How many times two sets meet in a bucket of `similar_sets`: what its join costs."""
+    _, sets = _distinct_sets(holdings, threshold, min_size=1)
+    sizes = _bucket_members(sets, threshold, recall, crowd).groupBy("bucket").count()
+    return sizes.agg(F.zeroifnull(F.sum(F.expr("count * (count - 1) DIV 2")))).first()[0]
+
+
+def _distinct_sets(holdings: DataFrame, threshold: float, min_size: int) -> tuple[DataFrame, DataFrame]:
+    """The owners with their sets, and each set once, with its number of `owners` and its outline."""
+    held = materialize(holdings.select("owner", "item").distinct())
+    owned = _owned_sets(held.where(~F.col("owner").isin(_alone_in_size(held, threshold))), min_size)
+    return owned, materialize(
+        owned.groupBy("set_id", "items", "hashes")
+        .agg(F.count("*").alias("owners"))
+        .withColumns({"size": F.size("items"), **{name: _bitmap_word(n) for n, name in enumerate(_BITMAP)}})
+    )
+
+
+def _bucket_members(sets: DataFrame, threshold: float, recall: float, crowd: int) -> DataFrame:
+    missing_band = 1 - threshold**ROWS_PER_BAND
+    bands = math.ceil(math.log(1 - recall) / math.log(missing_band)) if missing_band else 1
+    return _split_crowds(_banded(sets, bands, ROWS_PER_BAND), sets, threshold, crowd)
+
+
 def _alone_in_size(held: DataFrame, threshold: float) -> list:
     """The owners whose set is too far in size from every other to match one. A hot owner's is never gathered."""
     size_class = F.floor(F.log("count") / math.log(1.01 / threshold))
@@ -64,7 +82,7 @@ def _alone_in_size(held: DataFrame, threshold: float) -> list:
 
 
 def _owned_sets(held: DataFrame, min_size: int) -> DataFrame:
-    """Each owner's `items` as numbers, rarest first, and a `set_id` that equal sets share.
+    """Each owner's `items` as numbers, rarest first, their `hashes`, and a `set_id` that equal sets share.
 
     A set holds an item once, so its size is bounded by the number of items however many rows its owner has.
     """
@@ -73,7 +91,10 @@ def _owned_sets(held: DataFrame, min_size: int) -> DataFrame:
     return materialize(
         held.join(codes, "item")
         .groupBy("owner")
-        .agg(F.sort_array(F.collect_list("code")).alias("items"))
+        .agg(
+            F.sort_array(F.collect_list("code")).alias("items"),
+            F.sort_array(F.collect_list(F.xxhash64("item"))).alias("hashes"),
+        )
         .where(F.size("items") >= min_size)
         .withColumn("set_id", F.unhex(F.md5(F.col("items").cast("string"))))
     )
@@ -99,7 +120,7 @@ def _banded(sets: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
 
     return materialize(
         scatter(sets, "set_id")
-        .select(*_OUTLINE, F.explode("items").alias("item"))
+        .select(*_OUTLINE, F.explode("hashes").alias("item"))
         .withColumn("step", F.explode(F.lit(list(range(0, bands, _BANDS_PER_STEP)))))
         .withColumn("salted_item", F.xxhash64("step", "item"))
         .groupBy(*_OUTLINE, "step")
@@ -120,18 +141,27 @@ def _split_crowds(members: DataFrame, sets: DataFrame, threshold: float, crowd:
         .withColumn("item", F.explode(rarest))
         .select(F.xxhash64("bucket", "item"), *_OUTLINE)
     )
-    return skew_safe_join(members, crowds, ["bucket"], "left_anti").union(split)
+    return materialize(skew_safe_join(members, crowds, ["bucket"], "left_anti").union(split))
 
 
 def _candidates(members: DataFrame, threshold: float) -> DataFrame:
-    """set_a < set_b that share a bucket, unless their sizes or bitmaps prove that they differ in too many items."""
+    """set_a < set_b that share a bucket, unless their sizes or bitmaps prove that they differ in too many items.
+
+    A bucket that is still large is cut into tiles, so that many tasks share its comparisons.
+    """
+    shared = members.groupBy("bucket").count().where(F.col("count") > 1)
+    tiles = shared.select("bucket", F.ceil(F.col("count") / TILE).alias("tiles"))
+    members = materialize(skew_safe_join(members, tiles, ["bucket"]))
+    in_own_tile = members.withColumn("tile_no", F.pmod(F.hash("set_id"), "tiles"))
+    in_every_tile = members.withColumn("tile_no", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     differing_bits = sum(F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))) for name in _BITMAP)
     differing_at_least = F.greatest(differing_bits, F.abs(F.col("a.size") - F.col("b.size")))
     sizes = F.col("a.size") + F.col("b.size")
     similarity_at_most = (sizes - differing_at_least) / (sizes + differing_at_least)
     return (
-        members.alias("a")
-        .join(members.alias("b"), "bucket")
+        scatter(in_own_tile, "bucket", "tile_no")
+        .alias("a")
+        .join(in_every_tile.alias("b"), ["bucket", "tile_no"])
         .where((similarity_at_most >= threshold) & (F.col("a.set_id") < F.col("b.set_id")))
         .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"))
         .distinct()

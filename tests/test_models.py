@@ -1,6 +1,7 @@
 """The models on data that they have not seen, and proof that they have not seen it."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
@@ -14,10 +15,15 @@ from sectorpulse.functions.times import moment
 from sectorpulse.models.affinity import predict_industries
 from sectorpulse.models.forecast import daily_order_counts, forecast
 from sectorpulse.models.lapse import predict_lapse
+from sectorpulse.models.recommend import best_of_blend
 from sectorpulse.models.unusual import score_orders
 from sectorpulse.plans import models
 from sectorpulse.sources.snapshot import Snapshot
-from tests.support import assert_same_rows, exact, rows_of, write_snapshot
+from tests.support import assert_same_rows, duck, exact, rows_of, write_snapshot
+
+LINES = "(SELECT customer_id, unnest(order_lines, recursive := true) FROM (SELECT DISTINCT * FROM live_orders))"
+COMMONEST_PURCHASE = f"SELECT customer_id, product_id, median(price) FROM {LINES} GROUP BY ALL ORDER BY count(*) DESC"
+UNSOLD_LIST_PRICES = f"SELECT product_id, price FROM product_catalog ANTI JOIN {LINES} USING (product_id)"
 
 
 @pytest.fixture(params=["sample", "larger_sample", "awkward"])
@@ -49,6 +55,13 @@ def test_the_forecast_ignores_later_orders(spark, sample):
     assert_same_rows(rows_of(forecast(daily, first_day)), rows_of(forecast(earlier, first_day)))
 
 
+def test_the_forecast_learns_from_weeks_of_any_age(spark):
+    first_day = datetime(2024, 5, 6).date()
+    rows = [("Glass", first_day - timedelta(days=age), 10 if age <= 35 else 30) for age in range(1, 365)]
+    daily = spark.createDataFrame(rows, "industry string, order_date date, orders bigint")
+    assert_same_rows(rows_of(forecast(daily, first_day), "predicted_orders"), [(30.0,)] * 7)
+
+
 def test_predicted_industries_halve_the_misses_of_guessing(spark, folder, has_patterns):
     labels = dict(exact(folder, "labels_of_buyers"))
     frequency = Counter(label for listed in labels.values() for label in listed)
@@ -134,6 +147,32 @@ def test_recommendations_are_new_and_beat_the_bestsellers(spark, folder, has_pat
     assert hits > plain_hits or not has_patterns
 
 
+def test_the_best_of_a_blend_are_those_of_scoring_every_product(spark, tiny_slices):
+    chance, industries, k = random.Random(3), ["", *"abcdef"], 3
+    shares = {(industry, f"{industry}{n}"): chance.uniform(0.02, 0.03) for industry in industries for n in range(25)}
+    shares |= {(industry, f"p{n}"): chance.random() ** 6 / 40 for industry in industries for n in range(25)}
+    shares |= {("", product): shares.get(("", product), 1e-4) for _, product in list(shares)}
+    shares |= {(industry, "all-rounder"): 0.019 for industry in industries}
+    products = sorted({product for _, product in shares})
+    tastes = {f"c{n}": {i: chance.random() ** 4 for i in ["", *chance.sample(industries, n % 7)]} for n in range(40)}
+    owned = {c: set(chance.sample(products, chance.choice([1, 9, 150, len(products) - 2]))) for c in tastes}
+    tastes["even"], owned["even"] = dict.fromkeys(industries, 0.1), set()
+
+    expected = []
+    for customer, weights in tastes.items():
+        unbought = set(products) - owned[customer]
+        scores = {p: sum(w * shares.get((i, p), 0) for i, w in weights.items()) for p in unbought}
+        expected += [(customer, *entry) for entry in enumerate(sorted(scores, key=lambda p: (-scores[p], p))[:k], 1)]
+    weight_rows = [(customer, *entry) for customer in tastes for entry in tastes[customer].items()]
+    found = best_of_blend(
+        spark.createDataFrame(weight_rows, ["customer_id", "industry", "weight"]),
+        spark.createDataFrame([(*key, share) for key, share in shares.items()], ["industry", "product_id", "share"]),
+        spark.createDataFrame([(c, product) for c in owned for product in owned[c]], ["customer_id", "product_id"]),
+        k,
+    )
+    assert ("even", 1, "all-rounder") in expected and rows_of(found) == sorted(expected)
+
+
 def test_every_order_with_a_product_gets_finite_scores(spark, awkward):
     rows = models.score_unusual_orders(spark, awkward).collect()
     expected = exact(awkward, "orders_with_products")
@@ -143,8 +182,8 @@ def test_every_order_with_a_product_gets_finite_scores(spark, awkward):
 
 def test_planted_oddities_stand_out_for_their_own_reason(spark, sample):
     tables = Snapshot(spark, sample)
-    customer, product, price = exact(sample, "commonest_purchase")[0]
-    unsold = [(product_id, 50, list_price) for product_id, list_price in exact(sample, "unsold_list_prices")]
+    customer, product, price = duck(sample, COMMONEST_PURCHASE)[1][0]
+    unsold = [(product_id, 50, list_price) for product_id, list_price in duck(sample, UNSOLD_LIST_PRICES)[1]]
     planted = {"mix": sorted(unsold)[:6], "volume": [(product, 5000, price)], "price": [(product, 50, price * 40)]}
     rows = [(reason, customer, lines, None, None, None) for reason, lines in planted.items()]
     orders = tables["live_orders"].union(spark.createDataFrame(rows, schemas.LIVE_ORDER))

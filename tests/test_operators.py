@@ -18,7 +18,7 @@ from sectorpulse.operators.itemsets import count_pairs, frequent_itemsets
 from sectorpulse.operators.joins import member_matches
 from sectorpulse.operators.ordered import version_history, with_previous, with_slices
 from sectorpulse.operators.quantiles import exact_quantiles
-from sectorpulse.operators.set_similarity import similar_sets
+from sectorpulse.operators.set_similarity import comparison_count, similar_sets
 from sectorpulse.operators.spans import merge_spans, sum_over_ranges
 from sectorpulse.operators.trailing import trailing_totals
 from tests.support import assert_same_rows, rows_of
@@ -147,9 +147,12 @@ def test_clipping(spark):
     )
 
 
-def test_clipping_keeps_values_that_differ_only_by_rounding(spark):
-    rows = spark.createDataFrame([("k", 0.3)] * 1000 + [("k", 0.1 + 0.2)], "key string, x double")
-    assert rows_of(sigma_clip(rows, "x", key="key", deviations=4), "kept") == [(1001,)]
+def test_clipping_is_exact_among_large_or_nearly_equal_values(spark):
+    groups = {"large": [1e9] * 100 + [1e9 + 0.5, 1e15], "last bit": [0.3] * 1000 + [0.1 + 0.2]}
+    groups["two last bits"] = [0.3, 0.1 + 0.2] * 500
+    rows = spark.createDataFrame([(key, x) for key in groups for x in groups[key]], "key string, x double")
+    clipped = sigma_clip(rows, "x", key="key", deviations=4)
+    assert rows_of(clipped, "key", "kept") == [("large", 100), ("last bit", 1000), ("two last bits", 1000)]
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark, chance):
@@ -218,3 +221,17 @@ def test_splitting_crowded_buckets_loses_no_similar_set(spark, chance):
     assert split == whole
     assert set(whole) <= expected and len(set(whole)) == len(whole) >= 0.95 * len(expected)
     assert (1000, 1002, len(sets[0]), 1.0) in whole
+
+
+def test_popular_items_do_not_make_the_set_join_quadratic(spark, chance):
+    sets = [{0, 1, 2, *chance.sample(range(3, 20_000), 7)} for _ in range(4000)]
+    twins = range(0, 1000, 10)
+    for owner in twins:
+        sets[owner + 1] = {*sorted(sets[owner])[:8], -owner - 1, -owner - 2}
+    holdings = spark.createDataFrame([(n, x) for n, items in enumerate(sets) for x in items], "owner int, item int")
+    quarter = holdings.where("owner < 1000")
+
+    few, many = (comparison_count(part, threshold=0.6) for part in (quarter, holdings))
+    assert many < 6 * few and many < 10 * len(sets)
+    alone, among_more = (rows_of(similar_sets(part, threshold=0.6), "owner_a") for part in (quarter, holdings))
+    assert alone == among_more and len(alone) >= 0.9 * len(twins)

@@ -45,3 +45,10 @@ def test_the_caller_can_give_another_time_in_any_zone(tables):
     given = tables([("c", 1.0, 9 * DAY), ("c", 3.0, 5 * DAY), ("c", 50.0, 5 * DAY - TICK)], c=["Glass"])
     as_of = (NOW - 5 * DAY).replace(tzinfo=timezone.utc).astimezone(timezone(timedelta(hours=9)))
     assert rows_of(top_industries(*given, as_of)) == [(1, "Glass", 1.0, 3.0, 2.0)]
+
+
+def test_tiny_changes_are_ranked_by_their_size_but_rounding_noise_is_not(tables):
+    means = {"a": (1.0, 1 + 1e-12), "b": (1.0, 1 + 4e-12), "c": (0.3, 0.3), "d": (0.3, 0.1 + 0.2)}
+    orders = [(key, amount, age) for key, pair in means.items() for amount, age in zip(pair, (2 * DAY, TICK))]
+    given = tables(orders, **{key: [key] for key in means})
+    assert rows_of(top_industries(*given), "rank_no", "industry") == [(1, "b"), (2, "a"), (3, "c")]
