@@ -1,3 +1,3 @@
 """Order ingestion and industry analytics for a wholesaler, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -17,7 +17,7 @@ from sectorpulse.storage.files import Folder
 from sectorpulse.storage.scratch import staged
 from sectorpulse.storage.tables import FolderTable
 
-_FILE_PREFIX = "orders-export-"
+_FILE_PREFIX = "part-orders-"
 _COMPLETE = "_EXPORT_COMPLETE"
 
 

@@ -23,7 +23,8 @@ records AS (
 ),
 held AS (
     SELECT DISTINCT dataset, list_transform(triple, lambda value: coalesce(value, '')) AS key, true AS is_held
-    FROM (SELECT 'customers' AS dataset, [customer_id, company_name, specialized_industries] AS triple FROM raw_customers
+    FROM (SELECT 'customers' AS dataset, [customer_id, company_name, specialized_industries] AS triple
+          FROM raw_customers
           UNION ALL SELECT 'products', [product_id, product_name, price] FROM raw_products)
 ),
 judged AS (

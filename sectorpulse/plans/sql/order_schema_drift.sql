@@ -19,5 +19,6 @@ counts AS (
 SELECT *, message_count / max(message_count) OVER (PARTITION BY arrival_date) AS message_share,
        arrival_date = min(arrival_date) OVER (PARTITION BY field_path, json_type) AS is_new,
        regexp_full_match(field_path,
-           '\$\.(order_id|customer_id|amount|timestamp|order_lines(\[\](\.(product_id|volume|price))?)?)') AS is_declared
+           '\$\.(order_id|customer_id|amount|timestamp|order_lines(\[\](\.(product_id|volume|price))?)?)'
+       ) AS is_declared
 FROM counts QUALIFY field_path <> '$'

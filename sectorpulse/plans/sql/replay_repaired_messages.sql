@@ -1,5 +1,6 @@
 WITH quarantined AS (
-    SELECT partition_id, offset_no, enqueued_at FROM order_messages ANTI JOIN valid_messages USING (partition_id, offset_no)
+    SELECT partition_id, offset_no, enqueued_at
+    FROM order_messages ANTI JOIN valid_messages USING (partition_id, offset_no)
 ),
 resolving AS (
     SELECT * FROM repair_texts JOIN decoded USING (text) JOIN quarantined USING (partition_id, offset_no)

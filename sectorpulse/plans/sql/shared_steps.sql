@@ -104,7 +104,8 @@ message_texts AS (SELECT *, try(decode(payload)) AS text FROM order_messages),
 repair_texts AS (SELECT *, try(decode(payload)) AS text FROM message_repairs),
 documents AS (
     SELECT text, CASE WHEN json_valid(text) THEN text::JSON END AS doc
-    FROM (SELECT text FROM message_texts UNION SELECT text FROM repair_texts UNION SELECT line_text FROM order_file_lines)
+    FROM (SELECT text FROM message_texts UNION SELECT text FROM repair_texts
+          UNION SELECT line_text FROM order_file_lines)
 ),
 parsed AS (
     SELECT text,

@@ -1,9 +1,12 @@
 WITH lists AS (
     SELECT customer_id, industries
-    FROM (SELECT customer_id, specialized_industries AS industries FROM customer_master UNION ALL BY NAME FROM cleansed_raw)
+    FROM (SELECT customer_id, specialized_industries AS industries FROM customer_master
+          UNION ALL BY NAME FROM cleansed_raw)
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY landed_at DESC NULLS LAST, record_id DESC) = 1
 ),
-members AS (SELECT DISTINCT * FROM (SELECT customer_id, unnest(industries) AS industry FROM lists) WHERE industry <> ''),
+members AS (
+    SELECT DISTINCT * FROM (SELECT customer_id, unnest(industries) AS industry FROM lists) WHERE industry <> ''
+),
 figures AS (
     SELECT industry, count(*) FILTER (NOT recent) AS baseline_orders, count(*) FILTER (recent) AS recent_orders,
            avg(amount) FILTER (NOT recent) AS past_30_days_avg_price,

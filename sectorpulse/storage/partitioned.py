@@ -14,7 +14,7 @@ from sectorpulse.storage.files import Folder
 from sectorpulse.storage.versions import Version, Versions
 
 _WHOLE = "all"
-_FILLED, _EMPTIED = "part", "_emptied"
+_FILLED, _EMPTIED = "part", ".emptied"
 
 
 class PartitionedTable:
@@ -45,12 +45,12 @@ class PartitionedTable:
         with default_settings(self.spark, PARTITION_SETTINGS):
             return self.spark.read.schema(self.schema).parquet(*(folders[label].path for label in sorted(chosen)))
 
-    def replace(self, rows: DataFrame, number: int | None = None, labels: Iterable[str] = (_WHOLE,)) -> None:
+    def replace(self, rows: DataFrame, number: int | None = None, labels: Iterable[str] = ()) -> None:
         """Put `rows` in place of their own partitions and of `labels`, as the version `number` or the next one."""
         number = self.versions.next_number() if number is None else number
         rows = rows.select(*conformed(self.schema, rows.columns))
         if self.label is None:
-            rows = rows.withColumn(_FILLED, F.lit(_WHOLE))
+            rows, labels = rows.withColumn(_FILLED, F.lit(_WHOLE)), [_WHOLE]
         else:
             rows = rows.withColumn(_FILLED, self.label).hint("rebalance", _FILLED)
         with self.versions.writing(number, first=number) as folder, default_settings(self.spark, PARTITION_SETTINGS):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sectorpulse.functions.times import NO_DAY, day_label
+from sectorpulse.functions.times import day_label
 from sectorpulse.loading.customers import check_ids, cleanse
 from sectorpulse.loading.orders import compact_orders
 from sectorpulse.loading.rejects import accepted, original_if_rejected, rejected, set_aside
@@ -100,17 +100,10 @@ class LiveOrders(Loader):
         announced = file_stream(stream.sparkSession, self.announced.schema, maxFilesPerTrigger=str(2**31 - 1))
         announced = announced.parquet(self.announced.folder.path).withColumn("batch_time", F.timestamp_micros(F.lit(0)))
         sightings = peek_at_messages(stream).dropna().withColumn("batch_time", F.current_timestamp()).union(announced)
-        date = F.col("ordered_at").cast("date")
-        dates = F.coalesce(F.sequence(F.min(date), F.max(date)).cast("array<string>"), F.array())
-        repeats = (
-            sightings.groupBy("order_id")
-            .agg(
-                (F.min("batch_time") < F.max("batch_time")).alias("is_repeat"),
-                F.array_append(dates, F.when(F.bool_or(date.isNull()), NO_DAY)).alias("repeat_days"),
-            )
-            .where("is_repeat")
-        )
-        return stream.unionByName(repeats.select("repeat_days"), allowMissingColumns=True)
+        is_repeat = F.min("batch_time") < F.max("batch_time")
+        repeat_days = F.when(is_repeat, F.collect_set(day_label("ordered_at"))).alias("repeat_days")
+        repeats = sightings.groupBy("order_id").agg(repeat_days).select("repeat_days").dropna()
+        return stream.unionByName(repeats, allowMissingColumns=True)
 
     def parse(self, batch: DataFrame) -> DataFrame:
         return original_if_rejected(decode_messages(batch), "payload")
