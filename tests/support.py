@@ -140,13 +140,18 @@ def recorded_executions(spark: SparkSession) -> Iterator[list]:
 
 def rows_scanned(spark: SparkSession, recorded: list) -> int:
     """How many rows the recorded queries read from Parquet files."""
+    return rows_produced(spark, recorded, "Scan parquet")
+
+
+def rows_produced(spark: SparkSession, recorded: list, operator: str) -> int:
+    """How many rows came out of the recorded queries' operators of one kind."""
     store, as_java = spark._jsparkSession.sharedState().statusStore(), spark._jvm.scala.jdk.javaapi.CollectionConverters
     counts = {}
     for execution in recorded:
         values = store.executionMetrics(execution.executionId()).mkString("\0")
         values = dict(entry.split(" -> ", 1) for entry in values.split("\0") if entry)
         for node in as_java.asJava(store.planGraph(execution.executionId()).allNodes()):
-            for metric in as_java.asJava(node.metrics()) if node.name().startswith("Scan parquet") else ():
+            for metric in as_java.asJava(node.metrics()) if node.name().startswith(operator) else ():
                 if metric.name() == "number of output rows":
                     counts[metric.accumulatorId()] = int(values.get(str(metric.accumulatorId()), "0").replace(",", ""))
     return sum(counts.values())
