@@ -1,6 +1,7 @@
 """Edit distance up to a small bound, bit-parallel along the diagonal band (Myers 1999; Hyyrö 2003)."""
 
 import numpy as np
+import xxhash
 
 from sectorpulse.llm.arrays import code_points, mix
 
@@ -14,6 +15,16 @@ def bigram_sketch(text: str) -> np.uint64:
     return np.bitwise_xor.reduce(np.uint64(1) << (mix(points[:-1] << 32 | points[1:]) >> 58))
 
 
+def projection_keys(text: str, limit: int) -> list[int]:
+    """Hashes of which two texts within `limit` edits share at least one, in the same place.
+
+    Each is that of the text reduced to one of 2 * limit + 1 classes of characters, and an edit touches at most two.
+    """
+    points, n_classes = code_points(text), 2 * limit + 1
+    classes = points % n_classes
+    return [xxhash.xxh32_intdigest(points[classes == number]) for number in range(n_classes)]
+
+
 def within_edits(a: str, b: str, limit: int) -> bool:
     """Whether at most `limit` insertions, deletions and substitutions of characters turn `a` into `b`.
 

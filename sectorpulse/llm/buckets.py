@@ -1,18 +1,19 @@
 """Comparing the rows that share a hash bucket, without a task ever holding a whole crowded bucket.
 
-A bucket of more than `tile` rows is cut into tiles, and each pair of tiles is a *cell* that any task may take. Pairs
-are formed and tested inside the task, a block at a time. They never become Spark rows.
+A crowded bucket is first split by further keys, if the operator has some that lose no pair. One that still has more
+than `tile` rows is cut into tiles, and each pair of tiles is a *cell* that any task may take. Pairs are formed and
+tested inside the task, a block at a time. They never become Spark rows.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorpulse.llm.arrays import ranges, run_bounds, slices_by_weight
-from sectorpulse.llm.frames import Columns, map_batches
+from sectorpulse.llm.frames import Columns, map_batches, stored
 from sectorpulse.operators.joins import skew_safe_join
 from sectorpulse.operators.partitioning import scatter
 
@@ -24,6 +25,17 @@ DENSE_PAIRS = 1 << 10
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
+def split_crowds(entries: DataFrame, further_keys: Column, crowd: int) -> DataFrame:
+    """Put each entry of a bucket with more than `crowd` entries into one smaller bucket per element of `further_keys`.
+
+    Two close entries must agree in at least one element.
+    """
+    crowded = stored(entries.groupBy("bucket").count().where(F.col("count") > crowd))
+    smaller = F.transform(further_keys, lambda key, number: F.xxhash64("bucket", number, key))
+    buckets = F.when(F.col("count").isNull(), F.array("bucket")).otherwise(smaller)
+    return skew_safe_join(entries, crowded, ["bucket"], "left").withColumn("bucket", F.explode(buckets)).drop("count")
+
+
 def deal_into_cells(entries: DataFrame, tile: int = TILE_ROWS) -> DataFrame:
     """One row for each cell of each entry that is not alone in its bucket.
 

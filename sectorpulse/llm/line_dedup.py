@@ -3,7 +3,8 @@
 A line cut into `max_edits + 1` segments keeps one of them intact under `max_edits` edits. Each distinct line is
 indexed under its segments, by its length and the segment's number. It probes the indexes of its own and of slightly
 shorter lengths with the few substrings at which an intact segment could stand. Only lines that meet there are fetched
-and compared. Until then, hashes are shuffled and no text.
+and compared. Until then, hashes are shuffled and no text. Where many lines share a segment, as those of a template do,
+they must also agree in one of a few projections of the whole line, which loses no pair.
 
 A line goes if a line within `max_edits` comes before it in the input, in the order of `doc_id` and line number. Lines
 end at line feeds, and edits count characters.
@@ -24,9 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorpulse.llm.arrays import run_bounds
-from sectorpulse.llm.banded_distance import SKETCH_BITS_PER_EDIT, bigram_sketch, within_edits
-from sectorpulse.llm.buckets import TILE_ROWS, close_pairs, deal_into_cells, map_cells
-from sectorpulse.llm.frames import Columns, doc_key, keyed_rows, stored, with_findings
+from sectorpulse.llm.banded_distance import SKETCH_BITS_PER_EDIT, bigram_sketch, projection_keys, within_edits
+from sectorpulse.llm.buckets import TILE_ROWS, close_pairs, deal_into_cells, map_cells, split_crowds
+from sectorpulse.llm.frames import Columns, doc_key, keyed_rows, stored, text_function, with_findings
 from sectorpulse.operators.joins import KeyFilter, skew_safe_join
 
 MAX_EDITS = 2
@@ -78,8 +79,12 @@ def repeated_lines(
     )
     entries = stored(_meetings(distinct, max_edits))
     wanted = stored(distinct.select("node", "first", *DIGEST).join(entries.select("node").distinct(), "node"))
-    fetched = KeyFilter(wanted, DIGEST, MAX_BROADCAST_LINES)(lines).select(*DIGEST, "line").distinct()
-    dealt = skew_safe_join(deal_into_cells(entries, tile), wanted.join(fetched, DIGEST).drop(*DIGEST), ["node"])
+    fetched = KeyFilter(wanted, DIGEST, MAX_BROADCAST_LINES)(lines).select(*DIGEST, F.col("line").cast("binary"))
+    projections = text_function(partial(_projections, max_edits), "array<long>", F.col("line"))
+    texts = stored(wanted.join(fetched.distinct(), DIGEST).drop(*DIGEST).withColumn("projections", projections))
+    keyed = skew_safe_join(entries, texts.select("node", "projections"), ["node"])
+    entries = stored(split_crowds(keyed, F.col("projections"), crowd=tile // 8).drop("projections"))
+    dealt = skew_safe_join(deal_into_cells(entries, tile), texts.drop("projections"), ["node"])
     variants = stored(map_cells(dealt, partial(_later_variants, max_edits), "node long").distinct())
 
     repeated = (
@@ -146,9 +151,17 @@ def _meetings(distinct: DataFrame, max_edits: int) -> DataFrame:
     return hits.select("bucket", F.inline(both)).groupBy("bucket", "node").agg(F.max("indexed").alias("indexed"))
 
 
+def _decoded(lines: pa.Array) -> list[str]:
+    return [line.decode("utf-8", "replace") for line in lines.to_pylist()]
+
+
+def _projections(max_edits: int, lines: pa.Array) -> list[list[int]]:
+    return [projection_keys(line, max_edits) for line in _decoded(lines)]
+
+
 def _later_variants(max_edits: int, cells: pa.RecordBatch) -> Iterator[Columns]:
     """The lines that have an earlier line within `max_edits` in their cell. The first such line settles it."""
-    lines, indexed = cells["line"].to_pylist(), cells["indexed"].to_numpy(zero_copy_only=False)
+    lines, indexed = _decoded(cells["line"]), cells["indexed"].to_numpy(zero_copy_only=False)
     sketches, order = np.array([bigram_sketch(line) for line in lines]), _input_order(cells["first"])
 
     def may_be_close(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sectorpulse.llm.banded_distance import SKETCH_BITS_PER_EDIT, bigram_sketch, within_edits
+from sectorpulse.llm.banded_distance import SKETCH_BITS_PER_EDIT, bigram_sketch, projection_keys, within_edits
 from sectorpulse.llm.line_dedup import dedup_lines, drop_repeated_lines
 from sectorpulse.llm.queries import line_dedup, read_table
 from tests.llm.corpus import assert_columns_untouched, documents, prose
@@ -42,10 +42,11 @@ def edited(chance, line, edits, alphabet="abé😀"):
 
 @settings(max_examples=1500, deadline=None)
 @given(st.text("abé😀", max_size=24), st.integers(0, 7), st.integers(0, 5), st.integers())
-def test_the_band_and_the_sketch_agree_with_the_whole_table(a, edits, limit, seed):
+def test_the_band_and_the_filters_agree_with_the_whole_table(a, edits, limit, seed):
     b = edited(random.Random(seed), a, edits)
     assert within_edits(a, b, limit) == within_edits(b, a, limit) == (distance(a, b) <= limit)
     assert (bigram_sketch(a) ^ bigram_sketch(b)).bit_count() <= SKETCH_BITS_PER_EDIT * distance(a, b)
+    assert any(x == y for x, y in zip(projection_keys(a, edits), projection_keys(b, edits)))
 
 
 @pytest.mark.parametrize("max_edits, tile", [(0, 512), (2, 4), (3, 512)])
