@@ -1,8 +1,9 @@
 """Near-duplicate documents by SimHash, found through pigeonhole blocks (Manku, Jain and Das Sarma, WWW 2007).
 
 A fingerprint is cut into `max_distance + key_blocks` blocks. Two fingerprints that differ in at most `max_distance`
-bits agree in `key_blocks` whole blocks, so joining on every choice of so many blocks misses no pair. Each further
-key block makes for more tables and far smaller buckets: 2 suits up to about 10^8 documents, 4 suits 10^11.
+bits agree in `key_blocks` whole blocks, so joining on every choice of so many blocks misses no pair. In a crowded
+bucket the other bits are cut into blocks again, of which a pair must share one more. The keys so grow from 21 to 30
+bits wherever near copies, or billions of documents, fill the buckets.
 
 Odd input: a null or blank text has the fingerprint 0 and links like any other. A text of fewer words than a shingle
 is one shingle, and a text of any length counts in full. A bit set in exactly half of the shingles is 0. Every row
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorpulse.llm.arrays import offsets_of, ranges
-from sectorpulse.llm.buckets import TILE_ROWS, close_pairs, deal_into_cells, map_cells
+from sectorpulse.llm.buckets import TILE_ROWS, close_pairs, deal_into_cells, map_cells, split_crowds
 from sectorpulse.llm.frames import Columns, doc_key, keyed_rows, stored, text_function
 from sectorpulse.llm.graph import LINK_SCHEMA, Forest, least_in_component
 from sectorpulse.llm.words import LOWER_CASE, Words
@@ -77,15 +78,23 @@ def hamming_links(nodes: DataFrame, max_distance: int, key_blocks: int = 2, tile
             forest.unite(*pairs)
         yield forest.stars()
 
-    masked = nodes.select("node", F.explode(F.lit(_key_masks(max_distance, key_blocks))).alias("mask"))
-    entries = masked.select("node", F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask"))).alias("bucket"))
+    key_masks, further_masks = zip(*_block_masks(max_distance, key_blocks))
+    masked = nodes.select("node", F.posexplode(F.lit(np.array(key_masks))).alias("table", "mask"))
+    keyed = masked.withColumn("bucket", F.xxhash64("table", F.col("node").bitwiseAND(F.col("mask")))).drop("mask")
+    further_keys = F.transform(
+        F.array(*map(F.lit, further_masks))[F.col("table")], lambda mask: F.col("node").bitwiseAND(mask)
+    )
+    entries = split_crowds(keyed, further_keys, crowd=tile // 4).drop("table")
     return map_cells(deal_into_cells(entries, tile), links, LINK_SCHEMA)
 
 
-def _key_masks(max_distance: int, key_blocks: int) -> np.ndarray:
-    blocks = np.array_split(np.arange(BITS), max_distance + key_blocks)
-    block_masks = [sum(1 << int(bit) for bit in block) for block in blocks]
-    return np.array([sum(chosen) for chosen in combinations(block_masks, key_blocks)], dtype=np.uint64).view(np.int64)
+def _block_masks(max_distance: int, key_blocks: int) -> Iterator[tuple[np.int64, np.ndarray]]:
+    """For each table the bits of its key, and `max_distance + 1` blocks of all other bits."""
+    bits = np.int64(1) << np.arange(BITS)
+    for chosen in combinations(np.array_split(bits, max_distance + key_blocks), key_blocks):
+        key = np.bitwise_or.reduce(np.concatenate(chosen))
+        others = np.array_split(bits[bits & key == 0], max_distance + 1)
+        yield key, np.array([np.bitwise_or.reduce(block) for block in others])
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
