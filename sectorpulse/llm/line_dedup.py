@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sectorpulse.functions.columns import with_evaluated
 from sectorpulse.llm.arrays import run_bounds
 from sectorpulse.llm.banded_distance import SKETCH_BITS_PER_EDIT, bigram_sketch, projection_keys, within_edits
 from sectorpulse.llm.buckets import TILE_ROWS, close_pairs, deal_into_cells, map_cells, split_crowds
@@ -72,7 +73,8 @@ def repeated_lines(
         raise ValueError("A line needs a character for each segment: 0 <= max_edits < min_chars.")
     lines = _lines(docs, min_chars)
     distinct = stored(
-        lines.withColumn("probes", _probes(max_edits))
+        with_evaluated(lines, "utf32", F.encode("line", "UTF-32"))
+        .withColumn("probes", _probes(max_edits))
         .groupBy(*DIGEST)
         .agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.first("probes").alias("probes"))
         .withColumn("node", F.monotonically_increasing_id())
@@ -108,7 +110,6 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
         .select(
             F.struct("doc", "line_no").alias("place"),
             "line",
-            F.length("line").alias("length"),
             *(F.xxhash64(F.lit(name), "line").alias(name) for name in DIGEST),
         )
     )
@@ -129,12 +130,16 @@ def _probe_shapes(max_edits: int) -> list[tuple[int, int, int]]:
 
 
 def _probes(max_edits: int) -> Column:
-    """The index key of each probe of a `line`. Those of the same length and without a shift are its own segments."""
+    """The index key of each probe of a line. Those of the same length and without a shift are its own segments.
+
+    The line is given as `utf32`, in which a substring is found without a walk from the start.
+    """
     keys = []
     for shorter, segment, shift in _probe_shapes(max_edits):
-        length = F.col("length") - shorter
+        length = F.shiftright(F.length("utf32"), 2) - shorter
         start, stop = ((length.cast("long") * part / (max_edits + 1)).cast("int") for part in (segment, segment + 1))
-        keys.append(F.xxhash64(length, F.lit(segment), F.substring("line", start + shift + 1, stop - start)))
+        probed = F.substring("utf32", 4 * (start + shift) + 1, 4 * (stop - start))
+        keys.append(F.xxhash64(length, F.lit(segment), probed))
     return F.array(*keys)
 
 
