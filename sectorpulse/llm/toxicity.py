@@ -10,6 +10,7 @@ and equal texts get equal scores. If the examples all have one label, that is th
 examples it is 0. `labelled_sample` says how odd labels count. Only the text is an input of a score.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,8 +27,11 @@ from sectorpulse.llm.words import LOWER_ALPHANUMERIC, SPACE, Words
 NGRAM_SIZES = range(4, 10)
 HASH_BITS = 22
 MAX_FEATURES = 30_000
+MAX_OCCURRENCES = 3_000_000
 # The chi-squared value that an n-gram unrelated to the label exceeds once in a thousand times.
 MIN_CHI_SQUARED = 10.83
+# In a large sample even a slight difference is significant, so an n-gram must also be twice as common on one side.
+MIN_RATIO = math.log(2)
 SMOOTHING = 1.0
 PENALTY = 10.0
 THRESHOLD = 0.3
@@ -44,15 +48,25 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_features: int = MAX_FEATURES
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    max_features: int = MAX_FEATURES,
+    max_occurrences: int = MAX_OCCURRENCES,
 ) -> ToxicityModel:
-    """Fit on at most `max_examples` of the documents that have a `label`, with at most `max_features` n-grams."""
+    """Fit on at most `max_examples` of the documents that have a `label`.
+
+    The model takes the most telling n-grams: at most `max_features`, which together occur in the examples at most
+    `max_occurrences` times. That bounds the memory of the fit, however long the texts are.
+    """
     examples = labelled_sample(docs, labels, max_examples).coalesce(docs.sparkSession.sparkContext.defaultParallelism)
     sizes = dict(examples.groupBy("label").count().collect())
     if len(sizes) < 2:
         return ToxicityModel(np.zeros(0, dtype=np.int64), np.zeros(0), np.zeros(0), np.inf if 1 in sizes else -np.inf)
 
-    ngrams, ratios = _telling_ngrams(examples, sizes[0], sizes[1], max_features)
+    telling = _telling_ngrams(examples, sizes[0], sizes[1]).limit(max_features).toArrow()
+    telling = telling.filter(telling["occurrences"].to_numpy().cumsum() <= max_occurrences)
+    ngrams, ratios = telling["ngram"].to_numpy(), telling["ratio"].to_numpy()
     present = text_function(_FeatureFinder(ngrams).lists, "array<int>", F.col("text"))
     table = examples.select("lot", "label", present.alias("features")).toArrow().sort_by("lot")
     features, targets = table["features"].combine_chunks(), table["label"].to_numpy()
@@ -140,8 +154,8 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     yield {"ngram": seen, "clean": clean[seen], "toxic": toxic[seen]}
 
 
-def _telling_ngrams(examples: DataFrame, n_clean: int, n_toxic: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that depend most on the label, by chi-squared, and their log-count ratios."""
+def _telling_ngrams(examples: DataFrame, n_clean: int, n_toxic: int) -> DataFrame:
+    """Each `ngram` that depends on the label, with its log-count `ratio` and `occurrences`, the surest first."""
     counts = stored(
         map_batches(examples, _count_texts, "ngram int, clean int, toxic int")
         .groupBy("ngram")
@@ -153,11 +167,9 @@ def _telling_ngrams(examples: DataFrame, n_clean: int, n_toxic: int, limit: int)
     spread = (clean + toxic) * (n - clean - toxic) * n_clean * n_toxic
     # Yates's correction keeps the n-grams of one or two texts from looking significant.
     excess = F.greatest(F.abs(toxic * n_clean - clean * n_toxic) - n / 2, F.lit(0.0))
-    best = (
-        counts.select("ngram", ratio.alias("ratio"), F.try_divide(n * excess * excess, spread).alias("chi_squared"))
-        .where(F.col("chi_squared") >= MIN_CHI_SQUARED)
-        .orderBy(F.desc("chi_squared"), "ngram")
-        .limit(limit)
-        .toArrow()
+    chi_squared = F.try_divide(n * excess * excess, spread)
+    return (
+        counts.where((chi_squared >= MIN_CHI_SQUARED) & (F.abs(ratio) >= MIN_RATIO))
+        .orderBy(chi_squared.desc(), "ngram")
+        .select("ngram", ratio.alias("ratio"), (clean + toxic).alias("occurrences"))
     )
-    return best["ngram"].to_numpy(), best["ratio"].to_numpy()
