@@ -29,7 +29,9 @@ def stored(rows: DataFrame) -> DataFrame:
 
 def doc_key() -> Column:
     """`doc`: a document's id and a hash of its text, which tells documents apart where ids are null or repeated."""
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash")).alias("doc")
+    # Nullable like a key that is read from Parquet: a join of the two then needs no cast, and so no shuffle of its own.
+    text_hash = F.when(F.isnotnull("text"), F.xxhash64("text"))
+    return F.struct(F.col("doc_id").cast("long").alias("id"), text_hash.alias("text_hash")).alias("doc")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
