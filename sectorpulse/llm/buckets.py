@@ -36,20 +36,29 @@ def split_crowds(entries: DataFrame, further_keys: Column, crowd: int) -> DataFr
     return skew_safe_join(entries, crowded, ["bucket"], "left").withColumn("bucket", F.explode(buckets)).drop("count")
 
 
-def deal_into_cells(entries: DataFrame, tile: int = TILE_ROWS) -> DataFrame:
-    """One row for each cell of each entry that is not alone in its bucket.
+def deal_into_cells(entries: DataFrame, tile: int = TILE_ROWS, is_settled: Column | None = None) -> DataFrame:
+    """One row for each cell of each entry that has a partner in its bucket. Two entries that are settled do not meet.
 
     `entries` has a long `bucket` and a `node` that differs within a bucket. The added `side` is 0 in a cell that
     compares a tile with itself, and otherwise -1 for one tile and 1 for the other.
     """
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    tiled = skew_safe_join(entries, shared.select("bucket", F.ceil(F.col("count") / tile).alias("tiles")), ["bucket"])
-    own, other = F.pmod(F.xxhash64("node"), "tiles"), F.col("other_tile")
+    is_settled = F.lit(False) if is_settled is None else is_settled
+    open_tiles, settled_tiles = F.col("open_tiles"), F.col("settled_tiles")
+    shared = (
+        entries.groupBy("bucket")
+        .agg(F.count_if(~is_settled).alias("open"), F.count_if(is_settled).alias("settled"))
+        .where((F.col("open") > 0) & (F.col("open") + F.col("settled") > 1))
+        .select("bucket", *(F.ceil(F.col(kind) / tile).alias(f"{kind}_tiles") for kind in ("open", "settled")))
+    )
+    lot, other = F.xxhash64("node"), F.col("other_tile")
+    own = F.when(is_settled, open_tiles + F.pmod(lot, settled_tiles)).otherwise(F.pmod(lot, open_tiles))
+    partner_tiles = open_tiles + F.when(is_settled, 0).otherwise(settled_tiles)
     return (
-        tiled.withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .withColumn("cell", F.least(own, other) * F.col("tiles") + F.greatest(own, other))
+        skew_safe_join(entries, shared, ["bucket"])
+        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), partner_tiles - 1)))
+        .withColumn("cell", F.greatest(own, other) * open_tiles + F.least(own, other))
         .withColumn("side", F.signum(own - other).cast("byte"))
-        .drop("tiles", "other_tile")
+        .drop("open_tiles", "settled_tiles", "other_tile")
     )
 
 

@@ -4,6 +4,9 @@ On unit vectors a cosine is a distance. Each table cuts several random Gaussian
 that agree in all steps of one table share a bucket. Every pair in a bucket is then checked exactly, so no link is
 false; `StableHashing.recall` tells how likely a true one is found.
 
+Near copies crowd the same buckets in every table. Those within half the linking angle of their most central vector are
+a *clique*: by the triangle inequality they all link, so they are counted and compared only with outsiders.
+
 Odd input: a vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors of
 different lengths never link. Equal vectors always link, and are hashed once. Every row is a vector of its own, whether
 its id is null or repeated. Other columns are not read.
@@ -29,6 +32,7 @@ from sectorpulse.operators.partitioning import scatter
 # Components and directions are rounded to multiples of 1 / GRID. Their products then add up without any rounding, so
 # that a vector gets the same buckets on every machine and in every batch.
 GRID = 2.0**20
+ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -83,11 +87,21 @@ def embedding_groups(
     entries = stored(
         map_batches(nodes.select("node", "embedding"), partial(_entries, hashing), "node long, table int, bucket long")
     )
+    crowds = _crowds_with_leaders(entries, crowd=tile // 4)
+    cliques = stored(_cliques(crowds, nodes, min_cosine))
+    # In each crowded bucket, the vectors of its leader's clique need not meet.
+    of_leaders = cliques.select(F.col("node").alias("leader"), "clique")
+    settled = skew_safe_join(crowds.join(cliques, "node"), of_leaders, ["leader", "clique"])["node", "bucket", "clique"]
+    dealt = deal_into_cells(stored(entries.join(settled, ["node", "bucket"], "left")), tile, F.isnotnull("clique"))
+
     # A vector is fetched once and copied only into the buckets that it shares.
-    places = F.collect_list(F.struct("table", "bucket", "cell", "side")).alias("places")
-    wanted = deal_into_cells(entries, tile).groupBy("node").agg(places)
-    dealt = scatter(nodes, "node").join(wanted, "node").select("node", "embedding", "copies", F.inline("places"))
-    found = stored(map_cells(dealt, partial(_links, hashing, min_cosine), f"{LINK_SCHEMA}, partners long"))
+    wanted = dealt.groupBy("node").agg(F.collect_list(F.struct("table", "bucket", "cell", "side")).alias("places"))
+    fetched = scatter(nodes, "node").join(wanted, "node").join(cliques.drop("copies"), "node", "left")
+    cells = fetched.select("node", "embedding", "copies", F.nvl("clique", "node").alias("clique"), F.inline("places"))
+    checked = map_cells(cells, partial(_links, hashing, min_cosine), f"{LINK_SCHEMA}, partners long")
+    sizes = cliques.groupBy("clique").agg(F.sum("copies").alias("size"))
+    implied = skew_safe_join(cliques, sizes, ["clique"]).select("node", "clique", F.col("size") - F.col("copies"))
+    found = stored(checked.union(implied))
 
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     groups = least_in_component(nodes, found, "component_id").join(partners, "node", "left")
@@ -104,12 +118,38 @@ def _has_direction(vector: Column) -> Column:
     return F.coalesce(complete & (largest > 0) & (largest < math.inf), F.lit(False))
 
 
-def _by_dimension(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _crowds_with_leaders(entries: DataFrame, crowd: int) -> DataFrame:
+    """`node` and `bucket` in the crowded buckets, each with the `leader`: its vector with the most company overall."""
+    sizes = stored(entries.groupBy("bucket").count().where(F.col("count") > crowd))
+    crowded = stored(skew_safe_join(entries, sizes, ["bucket"]))
+    company = crowded.groupBy("node").agg(F.sum("count").alias("company"))
+    best = F.max(F.struct("company", F.col("node").alias("leader"))).alias("best")
+    leaders = crowded.join(company, "node").groupBy("bucket").agg(best).select("bucket", "best.*")
+    return skew_safe_join(crowded.select("node", "bucket"), stored(leaders), ["bucket"])
+
+
+def _cliques(crowds: DataFrame, nodes: DataFrame, min_cosine: float) -> DataFrame:
+    """`node`, `copies` and `clique`: the best of a vector's leaders, if that leads itself and is close enough."""
+    half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + ROUNDING_MARGIN
+
+    def close_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for (rows, units), (_, centres) in zip(_by_dimension(batch), _by_dimension(batch, "centre")):
+                yield rows.filter(np.einsum("nk,nk->n", units, centres) >= half_angle_cosine)
+
+    followers = crowds.groupBy("node").agg(F.max_by("leader", F.struct("company", "leader")).alias("clique"))
+    followers = stored(followers.join(nodes.drop("component_id"), "node"))
+    centres = followers.where(F.col("node") == F.col("clique")).select("clique", F.col("embedding").alias("centre"))
+    paired = skew_safe_join(followers, centres, ["clique"], where=F.size("embedding") == F.size("centre"))
+    return map_batches(paired, close_ones, "node long, copies long, clique long")
+
+
+def _by_dimension(batch: pa.RecordBatch, column: str = "embedding") -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """The rows of each vector length, with their vectors scaled to unit length."""
-    dimensions = batch["embedding"].value_lengths().to_numpy()
+    dimensions = batch[column].value_lengths().to_numpy()
     for dimension in np.unique(dimensions):
         rows = batch.filter(dimensions == dimension)
-        matrix = rows["embedding"].flatten().to_numpy().astype(np.float64).reshape(-1, dimension)
+        matrix = rows[column].flatten().to_numpy().astype(np.float64).reshape(-1, dimension)
         # An exact scaling by a power of two comes first, so that the squares neither overflow nor vanish.
         matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
         yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -131,7 +171,7 @@ def _links(hashing: StableHashing, min_cosine: float, batch: pa.RecordBatch) ->
         copies, tables, buckets = cells["copies"].to_numpy(), cells["table"].to_numpy(), hashing.buckets(units)
         forest = Forest(cells["node"].to_numpy())
         partners = np.zeros(len(forest.nodes), dtype=np.int64)
-        for pairs in close_pairs(cells, lambda a, b: np.einsum("...k,...k->...", units[a], units[b]) >= min_cosine):
+        for pairs in close_pairs(cells, partial(_link_across_cliques, units, cells["clique"].to_numpy(), min_cosine)):
             left, right = _first_meetings(*pairs, tables, buckets)
             forest.unite(left, right)
             np.add.at(partners, forest.index_of_row[left], copies[right])
@@ -140,6 +180,12 @@ def _links(hashing: StableHashing, min_cosine: float, batch: pa.RecordBatch) ->
         yield {"node": forest.nodes[linked], "parent": forest.parents()[linked], "partners": partners[linked]}
 
 
+def _link_across_cliques(
+    units: np.ndarray, cliques: np.ndarray, min_cosine: float, a: np.ndarray, b: np.ndarray
+) -> np.ndarray:
+    return (np.einsum("...k,...k->...", units[a], units[b]) >= min_cosine) & (cliques[a] != cliques[b])
+
+
 def _first_meetings(left: np.ndarray, right: np.ndarray, tables: np.ndarray, buckets: np.ndarray) -> Pairs:
     """The pairs that share no bucket of an earlier table, so that each link is counted once."""
     for table in range(tables[left].max(initial=0)):

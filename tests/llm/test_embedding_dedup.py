@@ -6,7 +6,7 @@ import pytest
 from sectorpulse.llm.embedding_dedup import StableHashing, embedding_groups
 from sectorpulse.llm.queries import embedding_near_dedup, read_table
 from tests.llm.corpus import least_reachable, neighbours, with_clashes
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, recorded_executions, rows_of, rows_produced
 
 
 def table(spark, rows):
@@ -34,15 +34,26 @@ def test_the_query_equals_a_comparison_of_all_pairs(spark, sample):
     assert rows_of(embedding_near_dedup(spark, sample)) == plain_groups(ids, np.array(vectors))
 
 
-def test_each_link_of_a_crowded_group_is_counted_once(spark):
+@pytest.mark.parametrize("most_noise", [0.08, 0.19])
+def test_each_link_of_a_crowded_group_is_counted_once(spark, most_noise):
     chance = np.random.default_rng(0)
     centres = chance.standard_normal((40, 64))[np.minimum(chance.geometric(0.35, 400), 39)]
-    matrix = (centres + 0.08 * chance.standard_normal(centres.shape)) * chance.uniform(0.1, 9, (400, 1))
+    noise = chance.choice([0.08, most_noise], (400, 1)) * chance.standard_normal(centres.shape)
+    matrix = (centres + noise) * chance.uniform(0.1, 9, (400, 1))
     matrix = np.concatenate([matrix, matrix[:50], matrix[:5]])
-    found = embedding_groups(table(spark, list(enumerate(matrix.tolist()))), tile=48)
+    found = embedding_groups(table(spark, list(enumerate(matrix.tolist()))), 0.9, StableHashing(tables=150), tile=48)
     assert rows_of(found) == plain_groups(range(len(matrix)), matrix)
 
 
+def test_the_work_on_a_huge_group_of_near_copies_grows_with_its_size_only(spark):
+    chance, size = np.random.default_rng(2), 3000
+    matrix = np.concatenate([1 + 0.1 * chance.standard_normal((size, 64)), chance.standard_normal((500, 64))])
+    with recorded_executions(spark) as steps:
+        found = rows_of(embedding_groups(table(spark, list(enumerate(matrix.tolist()))), tile=32))
+    assert [row[1:3] for row in found] == [(size - 1, 0)] * size + [(0, i) for i in range(size, len(matrix))]
+    assert rows_produced(spark, steps, "Generate") < 3 * StableHashing().tables * size
+
+
 def test_recall_at_the_threshold_and_no_link_below_it(spark):
     chance = np.random.default_rng(1)
     matrix = np.concatenate([pairs_at(0.9001, 1000, chance), pairs_at(0.8999, 300, chance)])
