@@ -81,11 +81,12 @@ def url_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sharding(spark: SparkSession, folder: str) -> DataFrame:
-    """The manifest of a uniform shuffle of all documents into shards with equal numbers of rows."""
+    """The manifest of a uniform shuffle of all documents into shards with equal numbers of rows; null has no bytes."""
+    content = F.coalesce("text", F.lit("")).cast("binary")
     records = read_table(spark, folder, "documents").select(
         "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        (F.length(content).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
+        F.crc32(content).alias("text_crc32"),
         F.lit("rows").alias("law"),
     )
     return shuffle_into_shards(records, N_SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
