@@ -61,16 +61,18 @@ def predict_industries(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _commonest_among_others(customers: DataFrame) -> Column:
-    # Leaving one customer out lowers no more counts than its list is long, so one more leader is enough.
-    lists = industry_lists(customers)
-    longest_list = lists.agg(F.max(F.size("industries"))).first()[0] or 0
-    counts = lists.select(F.explode("industries").alias("industry")).groupBy("industry").count()
-    leaders = counts.orderBy(F.desc("count"), "industry").take(longest_list + 1)
-    standings = [
-        F.when(_is_listed(industry) < count, F.struct(_is_listed(industry) - count, F.lit(industry).alias("industry")))
-        for industry, count in leaders
-    ]
-    return F.array_min(F.array(*standings))["industry"] if standings else F.lit(None)
+    """Leaving one customer out lowers a count by at most one, so only industries that close to the top can lead."""
+    counts = materialize(industry_lists(customers).select(F.explode("industries")).groupBy("col").count())
+    most = counts.agg(F.max("count")).first()[0] or 0
+    contenders = counts.where(F.col("count") >= most - 1).collect()
+
+    def standing(industry: Column, count: Column) -> Column:
+        others = count - _is_listed(industry)
+        return F.when(others > 0, F.struct((-others).alias("rank"), industry.alias("industry")))
+
+    if not contenders:
+        return F.lit(None)
+    return F.array_min(F.zip_with(*(F.lit(list(values)) for values in zip(*contenders)), standing))["industry"]
 
 
 def _with_labels(rows: DataFrame, customers: DataFrame) -> DataFrame:
@@ -78,6 +80,6 @@ def _with_labels(rows: DataFrame, customers: DataFrame) -> DataFrame:
     return labelled.withColumn("industries", F.coalesce("industries", F.array()))
 
 
-def _is_listed(industry: Column | str) -> Column:
+def _is_listed(industry: Column) -> Column:
     """1 if the row's customer lists the industry, else 0."""
     return F.array_contains("industries", industry).cast("int")

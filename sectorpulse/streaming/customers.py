@@ -146,16 +146,19 @@ class AmountAlerts(PublishedJob):
 
         measured = shifted_days(own_days, range(self.lookback_days + 1)).intersection(self.daily_sums.labels())
         _, other_alerts = _split_by_customers(self.table.read(measured, before=batch_id), batch)
-        with staged(self._suspect_instants(batch, measured)) as instants:
+        with staged(self._history(batch, measured)) as history, staged(self._suspects(history, measured)) as instants:
             suspects = skew_safe_join(self.journal.read_days(measured), instants, ["customer_id", "enqueued_at"])
             alerts = suspects.where(F.col("amount") > self.factor * F.col("history_avg"))
             self.table.replace(other_alerts.unionByName(alerts), batch_id, measured)
 
-    def _suspect_instants(self, batch: DataFrame, days: set[str]) -> DataFrame:
-        """The times in `days` at which a customer of the batch sent an order that is too large, with its history."""
+    def _history(self, batch: DataFrame, days: set[str]) -> DataFrame:
+        """What the batch's customers ordered in `days` and within reach before them."""
         edges = shifted_days(days, (-self.lookback_days, 0))
         between = self.daily_sums.read(shifted_days(days, range(-self.lookback_days, 0)) - edges)
-        history, _ = _split_by_customers(between.unionByName(_counted_once(self.journal.read_days(edges))), batch)
+        return _split_by_customers(between.unionByName(_counted_once(self.journal.read_days(edges))), batch)[0]
+
+    def _suspects(self, history: DataFrame, days: set[str]) -> DataFrame:
+        """The times in `days` at which a customer sent an order that is too large, with the figures of its history."""
         totals = trailing_totals(
             history, "amount", key="customer_id", time="enqueued_at", length=self.lookback_days * DAY, count="orders"
         )
