@@ -13,6 +13,14 @@ BATCH_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Streams and iterative jobs run the same small plans again and again. With these, each plan is compiled once and not
+# once per stream or batch, and building a column takes one call into the JVM instead of four.
+REPEATED_PLAN_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Stream state holds one key per order, so it belongs on disk and is checkpointed by its changes.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,7 +40,7 @@ PARTITION_SETTINGS = {
 
 def session_builder() -> SparkSession.Builder:
     """A builder with the recommended settings; master and sizing are left to the deployment."""
-    return SparkSession.builder.appName("sectorpulse").config(map=BATCH_SETTINGS)
+    return SparkSession.builder.appName("sectorpulse").config(map=BATCH_SETTINGS | REPEATED_PLAN_SETTINGS)
 
 
 @contextmanager

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from sectorpulse.operators import ordered
+from sectorpulse.session import REPEATED_PLAN_SETTINGS
 from sectorpulse.storage.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.support import write_snapshot
@@ -17,6 +18,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config(map=REPEATED_PLAN_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
