@@ -1,6 +1,6 @@
 """Preparing a text corpus for language model training: filters, deduplication, tokens and shards.
 
-Documents are rows with a `doc_id` and a `text`. Nothing else in the library depends on this package.
+Documents are rows with an integer `doc_id` and a `text`. Nothing else in the library depends on this package.
 """
 
 import sys

@@ -7,20 +7,31 @@ the pieces depend on no partitioning or retry, another seed gives others, and a
 
 Odd input: null stays null in both directions, and an empty text has no ids. Characters without a piece are encoded by
 their UTF-8 bytes, and texts and words of any length in full. A null id is a key like any other, and repeated rows get
-the same pieces. In decoding, control ids give nothing, and null or unknown ids give U+FFFD. A column named like the
-added one is replaced.
+the same pieces. In decoding, control ids give nothing, and null or unknown ids give U+FFFD. Columns named like the
+added ones are replaced.
 """
 
 import heapq
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorpulse.llm.arrays import GOLDEN, MIX_1, code_points, list_array, mix, offsets_of, ranges
+from sectorpulse.llm.arrays import (
+    CHUNK_BYTES,
+    GOLDEN,
+    MIX_1,
+    code_points,
+    list_array,
+    mix,
+    offsets_of,
+    ranges,
+    slices_by_weight,
+)
 from sectorpulse.llm.frames import text_function
 from sectorpulse.llm.piece_vocabulary import NO_PIECE, PieceVocabulary
 
@@ -33,28 +44,34 @@ POSITION_BITS = 32
 
 def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """`docs` with the `token_ids` of each `text`."""
-    if not 0 <= dropout <= 1:
-        raise ValueError("The dropout is a probability.")
-    key = F.xxhash64(F.lit(seed), "doc_id", "text")
-    ids = text_function(partial(_encode, vocabulary, dropout), "array<int>", F.col("text"), key)
+    ids = text_function(_encoder(vocabulary, dropout), "array<int>", F.col("text"), _text_key(seed))
     return docs.withColumn("token_ids", ids)
 
 
 def decode_pieces(encoded: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     """`encoded` with the text that its `token_ids` spell, as `decoded`."""
-    spellings, unknown_id, prefix = vocabulary.spellings, vocabulary.unknown_id, vocabulary.prefix
 
     @F.arrow_udf("binary")
     def spell(id_lists: pa.Array) -> pa.Array:
-        ids = id_lists.flatten().fill_null(unknown_id).to_numpy()
-        pieces = spellings.take(np.where((ids >= 0) & (ids < len(spellings)), ids, unknown_id))
-        sizes = id_lists.value_lengths().fill_null(0).to_numpy()
-        texts = pc.binary_join(list_array(pieces, sizes, id_lists.is_null()), b"")
-        return pc.if_else(pc.starts_with(texts, prefix), pc.binary_replace_slice(texts, 0, len(prefix), b""), texts)
+        return _decode(vocabulary, id_lists)
 
     return encoded.withColumn("decoded", spell("token_ids").cast("string"))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: PieceVocabulary, dropout: float = 0.1, seed: int = 0) -> DataFrame:
+    """`encode_pieces` and then `decode_pieces`, with one Python worker per task instead of two."""
+    encode = _encoder(vocabulary, dropout)
+
+    def there_and_back(texts: pa.Array, keys: pa.Array) -> pa.StructArray:
+        ids = encode(texts, keys)
+        return pa.StructArray.from_arrays([ids, _decode(vocabulary, ids)], ["ids", "text"])
+
+    both = text_function(there_and_back, "struct<ids: array<int>, text: binary>", F.col("text"), _text_key(seed))
+    return docs.withColumn("token_ids", both).withColumns(
+        {"token_ids": F.col("token_ids.ids"), "decoded": F.col("token_ids.text").cast("string")}
+    )
+
+
 class Agenda:
     """The pieces of a chunk of texts as a linked list over their first characters, and the merges that are due.
 
@@ -131,6 +148,16 @@ class Agenda:
         self.previous[following] = lefts
 
 
+def _text_key(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
+def _encoder(vocabulary: PieceVocabulary, dropout: float) -> Callable[[pa.Array, pa.Array], pa.ListArray]:
+    if not 0 <= dropout <= 1:
+        raise ValueError("The dropout is a probability.")
+    return partial(_encode, vocabulary, dropout)
+
+
 def _encode(vocabulary: PieceVocabulary, dropout: float, texts: pa.Array, text_keys: pa.Array) -> pa.ListArray:
     parts = [vocabulary.prefix + text.decode("utf-8", "surrogateescape") if text else "" for text in texts.to_pylist()]
     sizes, points = np.array([len(part) for part in parts]), code_points("".join(parts))
@@ -139,7 +166,11 @@ def _encode(vocabulary: PieceVocabulary, dropout: float, texts: pa.Array, text_k
     begins[1:-1] = ~vocabulary.may_join(ids)
     begins[text_starts] = True
     keys = ranges(text_keys.to_numpy(), sizes).view(np.uint64) * GOLDEN
-    Agenda(vocabulary, dropout, ids, keys).work_off(begins)
+    # A very long text is worked off a few stretches at a time, which bounds the agenda's memory.
+    bounds = np.flatnonzero(begins)
+    for part in slices_by_weight(np.diff(bounds), CHUNK_BYTES):
+        start, stop = bounds[part.start], bounds[part.stop]
+        Agenda(vocabulary, dropout, ids[start:stop], keys[start:stop]).work_off(begins[start : stop + 1])
 
     firsts = np.flatnonzero(ids != ABSORBED)
     ids, widths = ids[firsts], np.ones(len(firsts), dtype=np.int64)
@@ -150,3 +181,12 @@ def _encode(vocabulary: PieceVocabulary, dropout: float, texts: pa.Array, text_k
         ids[ids == NO_PIECE] = vocabulary.byte_ids[np.frombuffer(b"".join(spelled), dtype=np.uint8)]
     counts = np.diff(offsets_of(widths)[np.searchsorted(firsts, text_starts)])
     return list_array(ids.astype(np.int32), counts, texts.is_null())
+
+
+def _decode(vocabulary: PieceVocabulary, id_lists: pa.ListArray) -> pa.Array:
+    spellings, unknown_id, prefix = vocabulary.spellings, vocabulary.unknown_id, vocabulary.prefix
+    ids = id_lists.flatten().fill_null(unknown_id).to_numpy()
+    pieces = spellings.take(np.where((ids >= 0) & (ids < len(spellings)), ids, unknown_id))
+    sizes = id_lists.value_lengths().fill_null(0).to_numpy()
+    texts = pc.binary_join(list_array(pieces, sizes, id_lists.is_null()), b"")
+    return pc.if_else(pc.starts_with(texts, prefix), pc.binary_replace_slice(texts, 0, len(prefix), b""), texts)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sectorpulse.llm.decontamination import contamination_report
 from sectorpulse.llm.embedding_dedup import embedding_groups
 from sectorpulse.llm.line_dedup import dedup_lines
-from sectorpulse.llm.piece_dropout import decode_pieces, encode_pieces
+from sectorpulse.llm.piece_dropout import encode_and_decode
 from sectorpulse.llm.piece_vocabulary import load_vocabulary
 from sectorpulse.llm.quality import quality_score, train_quality
 from sectorpulse.llm.sharding import shuffle_into_shards
@@ -49,9 +49,7 @@ def training_labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
 
 def checked_tokens(docs: DataFrame) -> DataFrame:
     """`doc_id`, `token_ids` with a tenth of the merges dropped, `n_tokens`, and whether decoding is `lossless`."""
-    vocabulary = load_vocabulary()
-    decoded = decode_pieces(encode_pieces(docs.select("doc_id", "text"), vocabulary, dropout=0.1), vocabulary)
-    return decoded.select(
+    return encode_and_decode(docs.select("doc_id", "text"), load_vocabulary(), dropout=0.1).select(
         "doc_id",
         "token_ids",
         F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),

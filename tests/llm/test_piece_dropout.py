@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from sectorpulse.llm.arrays import GOLDEN, MIX_1, mix
-from sectorpulse.llm.piece_dropout import decode_pieces, encode_pieces
+from sectorpulse.llm.piece_dropout import decode_pieces, encode_and_decode, encode_pieces
 from sectorpulse.llm.piece_vocabulary import DEFAULT_MODEL, load_vocabulary
 from sectorpulse.llm.queries import read_table, sentencepiece_dropout
 from tests.llm.corpus import assert_columns_untouched, documents, prose
@@ -80,6 +80,7 @@ def test_odd_texts_come_back_exactly(spark, vocabulary, model, dropout):
     assert [row.decoded for row in results] == [text for _, text in rows]
     assert all(model.decode(row.token_ids) == row.text for row in results if row.text)
     assert results[0].token_ids == [] and results[-3].token_ids is None and results[-2] == results[-1]
+    assert encode_and_decode(docs, vocabulary, dropout).collect() == results
     assert_columns_untouched(decoded.drop("token_ids", "decoded"), docs)
 
 
