@@ -84,6 +84,24 @@ def embedding_groups(
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("component_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
+    found = stored(_find_links(nodes, min_cosine, hashing, tile))
+    partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
+    groups = least_in_component(nodes, found, "component_id").join(partners, "node", "left")
+    n_links = F.coalesce("partners", F.lit(0)) + F.col("copies") - 1
+    linked = skew_safe_join(usable, groups, ["embedding"]).select("vec_id", n_links.alias("n_links"), "component_id")
+    alone = rows.where(~_has_direction(F.col("embedding"))).select("vec_id", F.lit(0).cast("long"), "vec_id")
+    return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def _has_direction(vector: Column) -> Column:
+    """NaN is greater than infinity to Spark, so the largest magnitude tells whether all are finite."""
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    complete = F.size(F.array_compact(vector)) == F.size(vector)
+    return F.coalesce(complete & (largest > 0) & (largest < math.inf), F.lit(False))
+
+
+def _find_links(nodes: DataFrame, min_cosine: float, hashing: StableHashing, tile: int) -> DataFrame:
+    """Rows of a `node`, a `parent` that it is connected to, and `partners`, which add up to its linked rows."""
     entries = stored(
         map_batches(nodes.select("node", "embedding"), partial(_entries, hashing), "node long, table int, bucket long")
     )
@@ -101,21 +119,7 @@ def embedding_groups(
     checked = map_cells(cells, partial(_links, hashing, min_cosine), f"{LINK_SCHEMA}, partners long")
     sizes = cliques.groupBy("clique").agg(F.sum("copies").alias("size"))
     implied = skew_safe_join(cliques, sizes, ["clique"]).select("node", "clique", F.col("size") - F.col("copies"))
-    found = stored(checked.union(implied))
-
-    partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-    groups = least_in_component(nodes, found, "component_id").join(partners, "node", "left")
-    n_links = F.coalesce("partners", F.lit(0)) + F.col("copies") - 1
-    linked = skew_safe_join(usable, groups, ["embedding"]).select("vec_id", n_links.alias("n_links"), "component_id")
-    alone = rows.where(~_has_direction(F.col("embedding"))).select("vec_id", F.lit(0).cast("long"), "vec_id")
-    return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
-
-
-def _has_direction(vector: Column) -> Column:
-    """NaN is greater than infinity to Spark, so the largest magnitude tells whether all are finite."""
-    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
-    complete = F.size(F.array_compact(vector)) == F.size(vector)
-    return F.coalesce(complete & (largest > 0) & (largest < math.inf), F.lit(False))
+    return checked.union(implied)
 
 
 def _crowds_with_leaders(entries: DataFrame, crowd: int) -> DataFrame:
