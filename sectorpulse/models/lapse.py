@@ -40,13 +40,14 @@ def predict_lapse(orders: DataFrame, as_of: datetime | None, horizon: timedelta
         model = LogisticRegression(regParam=0.01, maxIter=MAX_STEPS, tol=1e-4).fit(examples)
         if model.summary.totalIterations >= MAX_STEPS:
             warnings.warn(f"The lapse model had not converged after {MAX_STEPS} steps.", stacklevel=2)
-        scored = model.transform(histories.select("*", _features("current")))
-        score = vector_to_array("probability")[1]
+        # The model's own `transform` would send its training summary, and with that the session, to every task.
+        features = vector_to_array(_features("current"))
+        logit = sum((features[n] * float(weight) for n, weight in enumerate(model.coefficients)), model.intercept)
+        score = 1 / (1 + F.exp(-logit))
     else:
         # With nothing to learn from, orders are taken to come at random at the customer's rate so far.
-        scored = histories
         score = F.exp(-(horizon / DAY) * F.col("current.orders") / (F.col("current.days_known") + horizon / DAY))
-    return scored.select(
+    return histories.select(
         "customer_id", F.col("current.orders").alias("past_orders"), "lapsed", score.alias("lapse_score")
     )
 

@@ -10,7 +10,7 @@ from datetime import timedelta
 from functools import cached_property, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorpulse.analytics.change import most_changed, with_means
@@ -85,16 +85,13 @@ class _IndustryJob(PublishedJob):
         """Bring `members` up to date, and return the days with orders of the customers that changed."""
         industries = F.sort_array(distinct_industries("specialized_industries")).alias("specialized_industries")
         current = self.customers().select("customer_id", industries)
-        checksum = F.coalesce(F.bit_xor(F.xxhash64(*current.columns)), F.lit(0)).alias("checksum")
-        if self._members_checksum is not None and current.agg(checksum).first()[0] == self._members_checksum:
-            # A repeated batch finds the members that its first attempt stored, and must restate the same days.
-            if self.members.versions.latest().number < batch_id:
-                return set()
-        else:
-            self._members_checksum, stored = None, Observation()
-            self.members.replace(current.observe(stored, checksum), batch_id)
-            self._members_checksum = stored.get["checksum"]
-        if batch_id == 0:
+        checksum = current.agg(F.zeroifnull(F.bit_xor(F.xxhash64(*current.columns)))).first()[0]
+        if checksum != self._members_checksum:
+            self._members_checksum = None
+            self.members.replace(current, batch_id)
+            self._members_checksum = checksum
+        # A repeated batch finds the members that its first attempt stored, and must restate the same days.
+        if batch_id == 0 or self.members.versions.latest().number < batch_id:
             return set()
         both = self.members.read().union(self.members.read(before=batch_id))
         with staged(both.groupBy(*both.columns).count().where(F.col("count") == 1).select("customer_id")) as changed:

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from sectorpulse import schemas
@@ -127,6 +128,12 @@ def test_lapse_scores_ignore_later_orders(spark, sample):
     assert with_later == pytest.approx(without, abs=1e-6)
 
 
+@pytest.mark.parametrize("plan", [models.predict_customer_lapse, models.segment_customers])
+def test_models_work_in_a_session_that_has_observed_metrics(spark, awkward, plan):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert plan(spark, awkward).collect()
+
+
 def test_recommendations_are_new_and_beat_the_bestsellers(spark, folder, has_patterns):
     past, later, suggested = defaultdict(set), defaultdict(set), defaultdict(dict)
     for customer, product, is_past in exact(folder, "past_and_later_purchases"):
