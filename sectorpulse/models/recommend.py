@@ -12,7 +12,7 @@ from sectorpulse.operators.partitioning import scatter
 from sectorpulse.operators.ranking import top_k
 from sectorpulse.storage.scratch import materialize
 
-OVERALL_WEIGHT = 0.01
+OVERALL_WEIGHT = 0.0005
 # Lowers a bound by more than the rounding error of a score, so that no product is lost to it.
 _MARGIN = 1 - 1e-9
 
@@ -24,8 +24,8 @@ def recommend(orders: DataFrame, products: DataFrame, customers: DataFrame, k: i
     blends the whole lists of all industries that it buys like.
     """
     bought = materialize(purchases(orders).distinct().join(products, "product_id", "left_semi"))
-    # Squaring favours a customer's clear industries over the votes that general products scatter everywhere.
-    tastes = industry_affinity(bought, customers).select("customer_id", "industry", F.col("affinity") ** 2)
+    # The power favours a customer's clear industries over the votes that general products scatter everywhere.
+    tastes = industry_affinity(bought, customers).select("customer_id", "industry", F.col("affinity") ** 4)
     overall = bought.select("customer_id", F.lit(NO_INDUSTRY), F.lit(OVERALL_WEIGHT)).distinct()
     weights = tastes.union(overall).toDF("customer_id", "industry", "weight")
 
