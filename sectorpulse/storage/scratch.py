@@ -28,7 +28,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession)
     _SCOPE.get([]).append(folder)
-    return _written(rows, folder)
+    return written(rows, folder)
 
 
 @contextmanager
@@ -49,12 +49,13 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
     """Like `materialize`, but the copy is removed after the block. It is read through `spark`, if given."""
     folder = scratch_folder(spark or rows.sparkSession)
     try:
-        yield _written(rows, folder)
+        yield written(rows, folder)
     finally:
         folder.remove()
 
 
-def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+def written(rows: DataFrame, folder: Folder) -> DataFrame:
+    """`rows` as read back from the empty `folder`, after being written there."""
     rows.write.mode("append").parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
