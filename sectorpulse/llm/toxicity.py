@@ -11,8 +11,9 @@ examples it is 0. `labelled_sample` says how odd labels count. Only the text is
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from sectorpulse.llm.words import LOWER_ALPHANUMERIC, SPACE, Words
 
 NGRAM_SIZES = range(4, 10)
 HASH_BITS = 22
+# N-grams are made for so many characters at a time, however long a text or a word is.
+BLOCK_CHARS = 1 << 15
 MAX_FEATURES = 30_000
 MAX_OCCURRENCES = 3_000_000
 # The chi-squared value that an n-gram unrelated to the label exceeds once in a thousand times.
@@ -109,45 +112,61 @@ class _FeatureFinder:
         if self._feature_of is None:
             self._feature_of = np.full(1 << HASH_BITS, -1, dtype=np.min_scalar_type(-1 - len(self._ngrams)))
             self._feature_of[self._ngrams] = np.arange(len(self._ngrams))
-        found = []
-        for text_no, ngram in _ngrams(texts):
-            feature = self._feature_of[ngram]
-            known = np.flatnonzero(feature >= 0)
-            found.append((text_no[known], feature[known]))
-        return _distinct_pairs(found)
+        return _distinct_pairs(self._known(*found) for found in _ngrams(texts))
 
     def lists(self, texts: pa.Array) -> pa.ListArray:
         text_no, feature = self.find(texts)
         return list_array(feature, np.bincount(text_no, minlength=len(texts)))
 
+    def _known(self, text_no: np.ndarray, ngram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        feature = self._feature_of[ngram]
+        known = np.flatnonzero(feature >= 0)
+        return text_no[known], feature[known]
+
 
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The text's number and the hash of all n-grams, for one size after the other."""
+    """The text's number and the hash of all n-grams, by the block in which they begin and by size."""
     words = Words(texts, LOWER_ALPHANUMERIC)
-    points = code_points(" " + words.data.decode("utf-8", "replace").lower()).astype(np.uint64)
-    text_no = np.repeat(owners(words.counts), np.diff(np.flatnonzero(points == SPACE)))
-    last, hashes = np.arange(len(points) - 1), points[:-1] * GOLDEN
-    for size in range(2, NGRAM_SIZES.stop):
-        last += 1
-        added = points[last]
-        hashes = (hashes ^ added) * GOLDEN
-        if size in NGRAM_SIZES:
-            yield text_no, (hashes >> 64 - HASH_BITS).view(np.int64)
-        growing = np.flatnonzero(added != SPACE)
-        text_no, last, hashes = text_no[growing], last[growing], hashes[growing]
-
-
-def _distinct_pairs(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    packed = np.sort(np.concatenate([text_no << HASH_BITS | value for text_no, value in parts]))
-    packed = packed[run_bounds(packed)[:-1]]
+    cuts = [*words.starts[::BLOCK_CHARS], None]
+    lowered = (words.data[start:stop].decode("utf-8", "replace").lower() for start, stop in pairwise(cuts))
+    points = code_points("".join([" ", *lowered, " " * NGRAM_SIZES.stop]))
+    text_starts = np.flatnonzero(points == SPACE)[words.bounds]
+    for start in range(0, text_starts[-1], BLOCK_CHARS):
+        text_no = owners(np.diff(np.clip(text_starts, start, start + BLOCK_CHARS)))
+        ahead = points[start : start + BLOCK_CHARS + NGRAM_SIZES.stop].astype(np.uint64)
+        hashes, in_one_word = ahead[: len(text_no)] * GOLDEN, np.ones(len(text_no), dtype=bool)
+        for size in range(2, NGRAM_SIZES.stop):
+            added = ahead[size - 1 :][: len(text_no)]
+            hashes ^= added
+            hashes *= GOLDEN
+            if size in NGRAM_SIZES:
+                firsts = np.flatnonzero(in_one_word)
+                yield text_no[firsts], (hashes[firsts] >> 64 - HASH_BITS).view(np.int64)
+            in_one_word &= added != SPACE
+
+
+def _distinct_pairs(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Repeats also go on the way, so that a long text never holds much more than each hash once."""
+    held = [np.zeros(0, dtype=np.int64)]
+    for text_no, value in parts:
+        held.append(text_no << HASH_BITS | value)
+        if len(held) * BLOCK_CHARS > 1 << HASH_BITS:
+            held = [_distinct(held)]
+    packed = _distinct(held)
     return packed >> HASH_BITS, packed & (1 << HASH_BITS) - 1
 
 
+def _distinct(parts: list[np.ndarray]) -> np.ndarray:
+    values = np.concatenate(parts)
+    values.sort()
+    return values[run_bounds(values)[:-1]]
+
+
 def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """In how many of a task's clean and toxic texts each n-gram occurs."""
     counts = np.zeros(2 << HASH_BITS, dtype=np.int32)
     for chunk in chunks_of(batches):
-        text_no, ngram = _distinct_pairs(list(_ngrams(chunk["text"])))
+        text_no, ngram = _distinct_pairs(_ngrams(chunk["text"]))
         np.add.at(counts, 2 * ngram + chunk["label"].to_numpy()[text_no], np.int32(1))
     clean, toxic = counts[::2], counts[1::2]
     seen = np.flatnonzero(clean | toxic)
