@@ -59,6 +59,15 @@ def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def blocks(sizes: np.ndarray, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The part of each element and its number within that, for `limit` elements of consecutive parts at a time."""
+    offsets = offsets_of(sizes)
+    for start in range(0, offsets[-1], limit):
+        bounds = np.clip(offsets, start, start + limit)
+        part = owners(np.diff(bounds))
+        yield part, np.arange(start, bounds[-1]) - offsets[part]
+
+
 def text_chunks(texts: pa.Array) -> Iterator[slice]:
     """Slices of whole texts, of about `CHUNK_BYTES` each."""
     return slices_by_weight(pc.binary_length(texts).fill_null(0).to_numpy() + 64, CHUNK_BYTES)

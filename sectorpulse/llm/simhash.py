@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorpulse.llm.arrays import offsets_of, ranges
+from sectorpulse.llm.arrays import blocks, run_bounds
 from sectorpulse.llm.buckets import TILE_ROWS, close_pairs, deal_into_cells, map_cells, split_crowds
 from sectorpulse.llm.frames import Columns, doc_key, keyed_rows, stored, text_function
 from sectorpulse.llm.graph import LINK_SCHEMA, Forest, least_in_component
@@ -29,6 +29,10 @@ from sectorpulse.operators.joins import skew_safe_join
 
 BITS = 64
 HASH_SEED = 42
+# Shingles are hashed so many at a time. Their votes then fit 16 bits, and one sum of longs counts four bits at once.
+BLOCK_SHINGLES = 1 << 13
+LANE_BITS = 16
+LANE_ONES = np.uint64(0x0001_0001_0001_0001)
 
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:
@@ -99,15 +103,22 @@ def _block_masks(max_distance: int, key_blocks: int) -> Iterator[tuple[np.int64,
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     words = Words(texts, LOWER_CASE)
-    worded = np.flatnonzero(words.counts)
-    widths = np.minimum(words.counts[worded], shingle_words)
-    counts = words.counts[worded] - widths + 1
-    firsts = ranges(words.bounds[worded], counts)
-    shingles = words.phrases(firsts, firsts + np.repeat(widths, counts))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64, len(shingles))
-
-    prints, starts = np.zeros(len(texts), dtype=np.uint64), offsets_of(counts)[:-1]
-    for bit in range(BITS):
-        votes = np.add.reduceat((hashes >> bit) & 1, starts)
-        prints[worded] |= (2 * votes > counts).astype(np.uint64) << bit
-    return prints.view(np.int64)
+    widths = np.clip(words.counts, 1, shingle_words)
+    counts = words.counts - widths + 1
+    votes = np.zeros((len(texts), BITS), dtype=np.int64)
+    for text_no, place in blocks(counts, BLOCK_SHINGLES):
+        firsts = words.bounds[text_no] + place
+        shingles = words.phrases(firsts, firsts + widths[text_no])
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64, len(shingles))
+        starts = run_bounds(text_no)[:-1]
+        votes[text_no[starts]] += _set_bits(hashes, starts)
+    return np.packbits(2 * votes > counts[:, None], axis=1, bitorder="little").view("<i8").ravel()
+
+
+def _set_bits(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For the run of hashes from each of `starts`, how many have each bit set."""
+    counts = np.empty((len(starts), BITS), dtype=np.int64)
+    for bit in range(LANE_BITS):
+        lanes = np.add.reduceat(hashes >> bit & LANE_ONES, starts)
+        counts[:, bit::LANE_BITS] = lanes.astype("<u8").view("<u2").reshape(len(starts), -1)
+    return counts
