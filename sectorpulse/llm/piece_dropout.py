@@ -160,27 +160,42 @@ def _encoder(vocabulary: PieceVocabulary, dropout: float) -> Callable[[pa.Array,
 
 def _encode(vocabulary: PieceVocabulary, dropout: float, texts: pa.Array, text_keys: pa.Array) -> pa.ListArray:
     parts = [vocabulary.prefix + text.decode("utf-8", "surrogateescape") if text else "" for text in texts.to_pylist()]
-    sizes, points = np.array([len(part) for part in parts]), code_points("".join(parts))
-    text_starts, ids = offsets_of(sizes), vocabulary.ids_of(points)
-    begins = np.ones(len(ids) + 1, dtype=bool)
-    begins[1:-1] = ~vocabulary.may_join(ids)
+    text_starts, points = offsets_of(np.array([len(part) for part in parts])), code_points("".join(parts))
+    begins = _stretch_marks(vocabulary, points)
     begins[text_starts] = True
-    keys = ranges(text_keys.to_numpy(), sizes).view(np.uint64) * GOLDEN
     # A very long text is worked off a few stretches at a time, which bounds the agenda's memory.
     bounds = np.flatnonzero(begins)
+    encoded, counts = [np.zeros(0, dtype=np.int32)], np.zeros(len(texts), dtype=np.int64)
     for part in slices_by_weight(np.diff(bounds), CHUNK_BYTES):
         start, stop = bounds[part.start], bounds[part.stop]
-        Agenda(vocabulary, dropout, ids[start:stop], keys[start:stop]).work_off(begins[start : stop + 1])
-
-    firsts = np.flatnonzero(ids != ABSORBED)
-    ids, widths = ids[firsts], np.ones(len(firsts), dtype=np.int64)
-    if len(unknown := np.flatnonzero(ids == NO_PIECE)):
-        spelled = [chr(point).encode("utf-8", "surrogateescape") for point in points[firsts[unknown]].tolist()]
-        widths[unknown] = [len(character) for character in spelled]
-        ids = np.repeat(ids, widths)
-        ids[ids == NO_PIECE] = vocabulary.byte_ids[np.frombuffer(b"".join(spelled), dtype=np.uint8)]
-    counts = np.diff(offsets_of(widths)[np.searchsorted(firsts, text_starts)])
-    return list_array(ids.astype(np.int32), counts, texts.is_null())
+        cuts, ids = np.clip(text_starts, start, stop), vocabulary.ids_of(points[start:stop])
+        keys = ranges(text_keys.to_numpy() + (cuts - text_starts)[:-1], np.diff(cuts)).view(np.uint64) * GOLDEN
+        Agenda(vocabulary, dropout, ids, keys).work_off(begins[start : stop + 1])
+        tokens, places = _tokens(vocabulary, ids, points[start:stop])
+        encoded.append(tokens)
+        counts += np.diff(np.searchsorted(places, cuts - start))
+    return list_array(np.concatenate(encoded), counts, texts.is_null())
+
+
+def _stretch_marks(vocabulary: PieceVocabulary, points: np.ndarray) -> np.ndarray:
+    """Marks the characters that no piece joins to the one before, and the end."""
+    begins = np.ones(len(points) + 1, dtype=bool)
+    for start in range(1, len(points), CHUNK_BYTES):
+        joins = vocabulary.may_join(vocabulary.ids_of(points[start - 1 : start + CHUNK_BYTES]))
+        begins[start : start + len(joins)] = ~joins
+    return begins
+
+
+def _tokens(vocabulary: PieceVocabulary, ids: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces that merging has left, with bytes for the unknown characters, and the character of each."""
+    places = np.flatnonzero(ids != ABSORBED)
+    unknown, widths = ids[places] == NO_PIECE, np.ones(len(places), dtype=np.int64)
+    spelled = [chr(point).encode("utf-8", "surrogateescape") for point in points[places[unknown]].tolist()]
+    widths[unknown] = [len(character) for character in spelled]
+    places = np.repeat(places, widths)
+    tokens = ids[places].astype(np.int32)
+    tokens[tokens == NO_PIECE] = vocabulary.byte_ids[np.frombuffer(b"".join(spelled), dtype=np.uint8)]
+    return tokens, places
 
 
 def _decode(vocabulary: PieceVocabulary, id_lists: pa.ListArray) -> pa.Array:
