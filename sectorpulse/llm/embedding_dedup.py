@@ -139,7 +139,7 @@ def _cliques(crowds: DataFrame, nodes: DataFrame, min_cosine: float) -> DataFram
     def close_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for (rows, units), (_, centres) in zip(_by_dimension(batch), _by_dimension(batch, "centre")):
-                yield rows.filter(np.einsum("nk,nk->n", units, centres) >= half_angle_cosine)
+                yield rows.filter(_cosines(units, centres) >= half_angle_cosine)
 
     followers = crowds.groupBy("node").agg(F.max_by("leader", F.struct("company", "leader")).alias("clique"))
     followers = stored(followers.join(nodes.drop("component_id"), "node"))
@@ -187,7 +187,20 @@ def _links(hashing: StableHashing, min_cosine: float, batch: pa.RecordBatch) ->
 def _link_across_cliques(
     units: np.ndarray, cliques: np.ndarray, min_cosine: float, a: np.ndarray, b: np.ndarray
 ) -> np.ndarray:
-    return (np.einsum("...k,...k->...", units[a], units[b]) >= min_cosine) & (cliques[a] != cliques[b])
+    """Tests a list of pairs, or a column of rows against a row of rows."""
+    if a.ndim == 1:
+        cosines = _cosines(units[a], units[b])
+    else:
+        # A matrix product is many times faster, but its rounding depends on the tile. So it decides only clear cases.
+        cosines = units[a.ravel()] @ units[b.ravel()].T
+        doubtful = (cosines > min_cosine - ROUNDING_MARGIN) & (cosines < min_cosine + ROUNDING_MARGIN)
+        for row in np.flatnonzero(doubtful.any(axis=1)):
+            cosines[row, doubtful[row]] = _cosines(units[a[row]], units[b[0, doubtful[row]]])
+    return (cosines >= min_cosine) & (cliques[a] != cliques[b])
+
+
+def _cosines(units: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.einsum("...k,...k->...", units, others)
 
 
 def _first_meetings(left: np.ndarray, right: np.ndarray, tables: np.ndarray, buckets: np.ndarray) -> Pairs:

@@ -62,6 +62,14 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert np.mean(found[:2000]) >= 0.95 and max(found[:2000]) == 1 and not any(found[2000:])
 
 
+def test_pairs_a_hair_from_the_threshold_are_decided_exactly_in_a_crowded_bucket(spark):
+    chance = np.random.default_rng(3)
+    matrix = np.concatenate([pairs_at(0.9 + 1e-12, 30, chance), pairs_at(0.9 - 1e-12, 30, chance)])
+    one_bucket = StableHashing(tables=1, projections=1, step=1e9)
+    found = embedding_groups(table(spark, list(enumerate(matrix.tolist()))), 0.9, one_bucket)
+    assert rows_of(found, "vec_id", "n_links") == [(i, int(i < 60)) for i in range(120)]
+
+
 def test_odd_rows(spark):
     useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, -math.inf]] * 2
     rows = [(20, [1.0, 0.0]), (20, [1.0, -0.0]), (21, [1e300, 1e298]), (None, [1e-320, 0.0]), (22, [1.0, 0.0, 0.0])]
