@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorpulse.llm.decontamination import drop_contaminated
-from sectorpulse.llm.frames import stored
+from sectorpulse.llm.frames import through_stages
 from sectorpulse.llm.line_dedup import drop_repeated_lines
 from sectorpulse.llm.queries import SCORE_THRESHOLD, checked_tokens, read_table, training_labels
 from sectorpulse.llm.simhash import drop_near_duplicates
@@ -62,7 +62,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet to the shared checkpoint folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    stages = [lambda docs, stage=stage: stage(spark, docs, sf_dir) for _, stage in STAGES]
+    return through_stages(read_table(spark, sf_dir, "documents"), stages)

@@ -1,6 +1,6 @@
 """How the operators name documents, pass texts to array code, and store what they need twice."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType
 from sectorpulse.llm.arrays import text_chunks
 from sectorpulse.operators.joins import skew_safe_join
 from sectorpulse.session import default_settings
-from sectorpulse.storage.scratch import materialize
+from sectorpulse.storage.scratch import materialize, scratch_folder, scratch_scope, written
 
 Columns = Mapping[str, object]
 
@@ -27,6 +27,27 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def through_stages(rows: DataFrame, stages: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each stage to the stored result of the one before.
+
+    When a stage ends, the result before it and all that it stored on the way are removed. So the shared folder holds
+    at most two results at a time.
+    """
+    spark, earlier = rows.sparkSession, None
+    for stage in stages:
+        folder = scratch_folder(spark)
+        try:
+            with scratch_scope():
+                result = stage(rows)
+                with default_settings(spark, STORE_SETTINGS):
+                    rows = written(result, folder)
+        finally:
+            if earlier:
+                earlier.remove()
+        earlier = folder
+    return rows
+
+
 def doc_key() -> Column:
     """`doc`: a document's id and a hash of its text, which tells documents apart where ids are null or repeated."""
     # Nullable like a key that is read from Parquet: a join of the two then needs no cast, and so no shuffle of its own.

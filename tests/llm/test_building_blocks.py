@@ -1,6 +1,8 @@
 import random
 import re
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from sectorpulse.llm.arrays import blocks
 from sectorpulse.llm.buckets import close_pairs, deal_into_cells, map_cells
+from sectorpulse.llm.frames import stored, through_stages
 from sectorpulse.llm.graph import roots
 from sectorpulse.llm.training import minimise
 from sectorpulse.llm.words import AS_WRITTEN, LOWER_ALPHANUMERIC, Words
@@ -31,6 +35,33 @@ def test_words_are_those_of_the_patterns(texts):
         assert len(set(zip(pairs, words.hashes(2)))) == len(set(pairs)) == len(set(words.hashes(2)))
 
 
+@given(st.lists(st.integers(0, 12), max_size=6), st.integers(1, 9))
+def test_blocks_hold_every_element_once(sizes, limit):
+    found = [list(zip(*block)) for block in blocks(np.array(sizes, dtype=np.int64), limit)]
+    assert sum(found, []) == [(part, place) for part, size in enumerate(sizes) for place in range(size)]
+    assert all(0 < len(block) <= limit for block in found)
+
+
+def test_stages_leave_only_their_last_result_and_nothing_after_a_failure(spark):
+    source, read = stored(spark.range(3)), []
+
+    def is_on_disk(files):
+        return all(Path(unquote(urlparse(file).path)).exists() for file in files)
+
+    def doubled(rows):
+        on_the_way = stored(rows.selectExpr("id * 2 AS id"))
+        read.extend([rows.inputFiles(), on_the_way.inputFiles()])
+        return on_the_way
+
+    assert rows_of(through_stages(source, [doubled] * 3)) == [(0,), (8,), (16,)]
+    assert list(map(is_on_disk, read)) == [True] + [False] * 5
+
+    read.clear()
+    with pytest.raises(Exception, match="no luck"):
+        through_stages(source, [doubled, lambda rows: doubled(rows).where("isnull(raise_error('no luck'))")])
+    assert list(map(is_on_disk, read)) == [True] + [False] * 3
+
+
 @pytest.mark.parametrize("tile", [4, 40, 1000])
 def test_every_pair_of_a_bucket_meets_exactly_once(spark, tile):
     members = {1: range(1), 2: range(2), 3: range(9), 4: range(100)}
