@@ -5,7 +5,8 @@ within k edits holds one of them intact, nearly in place. Texts are compared onl
 
 Real names share whole stretches, such as a legal form or a parent's name. So the cuts are placed where the
 texts of a bucket differ, and a bucket that is still crowded is split again by the same rule, applied to what is
-left of its texts without the shared segment. No pair is lost either way.
+left of its texts without the shared segment. A bucket with too little variety for that is shared out over tasks in
+tiles. No pair is lost in any of these steps.
 """
 
 from functools import reduce
@@ -13,10 +14,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorpulse.operators.joins import skew_safe_join
+from sectorpulse.operators.joins import skew_safe_join, tiled_join
 from sectorpulse.operators.partitioning import scatter
 from sectorpulse.storage.scratch import materialize
 
+TILE = 1000
+
 
 def similar_texts(texts: DataFrame, max_edits: int, comparisons_per_text: int = 200) -> DataFrame:
     """text_a, text_b and edit_distance, once for each pair of the distinct `text` values within `max_edits`.
@@ -56,7 +59,7 @@ def candidate_pairs(texts: DataFrame, max_edits: int, comparisons_per_text: int)
     indexed = members.where(~F.col("probes")).select("bucket", F.col("text").alias("text_a"))
     probing = members.where("probes").select("bucket", "surplus", F.col("text").alias("text_b"))
     is_first_meeting = (F.col("surplus") > 0) | (F.col("text_a") < F.col("text_b"))
-    return indexed.join(probing, "bucket").where(is_first_meeting).select("text_a", "text_b")
+    return tiled_join(indexed, probing, "bucket", "text_a", TILE).where(is_first_meeting).select("text_a", "text_b")
 
 
 def _crowded(members: DataFrame, comparisons_per_text: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorpulse.operators.partitioning import scatter
+from sectorpulse.storage.scratch import materialize
 
 # Five million 8-byte hashes make a broadcast table of about 200 MB.
 MAX_BROADCAST_KEYS = 5_000_000
@@ -28,6 +29,19 @@ def skew_safe_join(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str, member: str, tile: int) -> DataFrame:
+    """An inner join in which a key has many rows on both sides, so that its pairs are too many for one task.
+
+    A key's left rows are dealt by their `member` into tiles of about `tile` rows, and its right rows visit each tile.
+    """
+    counts = materialize(left.groupBy(key).agg(F.ceil(F.count("*") / tile).alias("_tiles")).where("_tiles > 1"))
+    left, right = (skew_safe_join(side, counts, [key], "left").fillna(1, "_tiles") for side in (left, right))
+    in_own_tile = left.withColumn("_tile_no", F.pmod(F.hash(member), "_tiles")).drop("_tiles")
+    in_every_tile = right.withColumn("_tile_no", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))).drop("_tiles")
+    place = [key, "_tile_no"]
+    return scatter(in_own_tile, *place).join(scatter(in_every_tile, *place), place).drop("_tile_no")
+
+
 def member_matches(matches: DataFrame, members: DataFrame, tile: int = 256) -> DataFrame:
     """Turn matches of groups, in the first two columns, into matches of their members: member_a < member_b.
 
