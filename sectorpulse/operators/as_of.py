@@ -1,12 +1,17 @@
 """The as-of join: each fact with the version of its key that was in force at its time."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorpulse.functions.columns import with_evaluated
 from sectorpulse.operators.joins import skew_safe_join
-from sectorpulse.operators.ordered import with_running, with_slices
+from sectorpulse.operators.ordered import with_count_up_to
 from sectorpulse.storage.scratch import materialize
 
+MIN_ERA_VERSIONS = 256
+
 
 def as_of_join(
     facts: DataFrame,
@@ -17,37 +22,37 @@ def as_of_join(
     at: str,
     since: str,
     tie_break: str,
-    max_fan_out: int = 256,
+    era_versions: int | None = None,
 ) -> DataFrame:
     """Give each fact the `value` of its key's last version with `since` at or before `at`, else null.
 
-    While no key has versions at more than `max_fan_out` times, a fact is simply tested against its key's
-    periods. Beyond that, facts and versions are merged into one timeline, so that the work stays a sort and does
-    not become facts times versions.
+    A key's history is cut into *eras* of about `era_versions` versions, by default the root of the number of all.
+    A fact finds its era by one binary search and its version by another. So facts are neither sorted nor multiplied,
+    and no row or task holds the whole history of a hot key.
     """
     dated = versions.withColumnRenamed(since, "_since").dropna(subset=[key, "_since"])
-    current = materialize(dated.groupBy(key, "_since").agg(F.max_by(value, tie_break).alias(value)))
-    fan_out = current.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    join = _through_periods if fan_out <= max_fan_out else _through_timeline
-    return join(facts, current, value, key, at).select(*facts.columns, value)
-
-
-def _through_periods(facts: DataFrame, versions: DataFrame, value: str, key: str, at: str) -> DataFrame:
-    in_time = Window.partitionBy(key).orderBy("_since")
-    periods = materialize(
-        versions.withColumn("_is_change", ~F.col(value).eqNullSafe(F.lag(value).over(in_time)))
-        .where("_is_change")
-        .select(key, value, "_since", F.lead("_since").over(in_time).alias("_until"))
-    )
-    is_in_force = (F.col("_since") <= F.col(at)) & (F.isnull("_until") | (F.col(at) < F.col("_until")))
-    return skew_safe_join(facts, periods, [key], "left", where=is_in_force)
-
-
-def _through_timeline(facts: DataFrame, versions: DataFrame, value: str, key: str, at: str) -> DataFrame:
-    events = versions.select(key, F.col("_since").alias(at), F.struct("_since", value).alias("_version"))
-    # The serial number lets the facts of one instant be sliced. Versions have none, and so sort before them.
-    numbered = facts.withColumn("_serial", F.monotonically_increasing_id())
-    timeline = {"keys": [key], "order": [at, "_serial"]}
-    sliced = with_slices(materialize(numbered.unionByName(events, allowMissingColumns=True)), **timeline)
-    in_force = with_running(sliced, "_in_force", F.max, F.col("_version"), **timeline)
-    return in_force.where(F.isnull("_version")).withColumn(value, F.col("_in_force")[value])
+    current = materialize(dated.groupBy(key, "_since").agg(F.max_by(value, tie_break).alias("_value")))
+    era_versions = era_versions or max(MIN_ERA_VERSIONS, math.isqrt(current.count()))
+
+    drawn = F.when(F.pmod(F.xxhash64(key, "_since"), F.lit(era_versions)) == 0, F.col("_since"))
+    starts = F.sort_array(F.array_union(F.collect_list(drawn), F.array(F.min("_since"))))
+    eras = _Timetable(current.groupBy(key).agg(starts.alias("_times")), [key])
+    history = F.sort_array(F.collect_list(F.struct("_since", "_value")))
+    by_era = eras.look_up(current, "_since", "_times", "_era").groupBy(key, "_era")
+    changes = _Timetable(by_era.agg(history["_since"].alias("_times"), history["_value"].alias("_all")), [key, "_era"])
+    return changes.look_up(eras.look_up(facts, at, "_times", "_era"), at, "_all", value).drop("_era")
+
+
+class _Timetable:
+    """One stored row per `keys`, with the ascending array `_times` and any further arrays of the same length."""
+
+    def __init__(self, rows: DataFrame, keys: list[str]):
+        self._rows, self._keys = materialize(rows), keys
+        self._longest = self._rows.agg(F.max(F.size("_times"))).first()[0] or 0
+
+    def look_up(self, rows: DataFrame, at: str, array: str, name: str) -> DataFrame:
+        """Add as `name` the element of `array` that belongs to the last time at or before `at`."""
+        joined = skew_safe_join(rows, self._rows, self._keys, "left")
+        counted = with_count_up_to(joined, "_passed", F.col(at), "_times", self._longest)
+        # A filter that was pushed through the steps of the search would grow threefold with each.
+        return with_evaluated(counted, name, F.get(array, F.col("_passed") - 1)).select(*rows.columns, name)

@@ -32,13 +32,21 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     if most_cuts is None:
         return rows.withColumn("slice_no", F.lit(None).cast("int"))
 
-    # A binary search for the number of cuts up to the row, written out so that it stays in generated code.
-    slice_no = F.col("slice_no")
-    sliced = skew_safe_join(grouped, cuts.withColumn("slice_no", F.lit(0)), ["_group"], "left")
-    for bit in reversed(range(most_cuts.bit_length())):
-        is_past = F.get("_cuts", slice_no + (2**bit - 1)) <= position
-        sliced = sliced.withColumn("slice_no", F.when(is_past, slice_no + 2**bit).otherwise(slice_no))
-    return sliced.drop("_group", "_cuts")
+    with_cuts = skew_safe_join(grouped, cuts, ["_group"], "left")
+    return with_count_up_to(with_cuts, "slice_no", position, "_cuts", most_cuts).drop("_group", "_cuts")
+
+
+def with_count_up_to(rows: DataFrame, name: str, value: Column, ascending: str, max_size: int) -> DataFrame:
+    """Add how many elements of the array `ascending`, which has at most `max_size`, are at most `value`.
+
+    It is null where the array is. The binary search is written out, so that it stays in generated code.
+    """
+    count = F.col(name)
+    rows = rows.withColumn(name, F.when(F.isnotnull(ascending), 0))
+    for bit in reversed(range(max_size.bit_length())):
+        is_past = F.get(ascending, count + (2**bit - 1)) <= value
+        rows = rows.withColumn(name, F.when(is_past, count + 2**bit).otherwise(count))
+    return rows
 
 
 def with_running(

@@ -15,7 +15,7 @@ from sectorpulse.operators.clipping import sigma_clip
 from sectorpulse.operators.components import connected_components
 from sectorpulse.operators.edit_distance import candidate_pairs, similar_texts
 from sectorpulse.operators.itemsets import count_pairs, frequent_itemsets
-from sectorpulse.operators.joins import member_matches
+from sectorpulse.operators.joins import member_matches, tiled_join
 from sectorpulse.operators.ordered import version_history, with_previous, with_slices
 from sectorpulse.operators.quantiles import exact_quantiles
 from sectorpulse.operators.set_similarity import comparison_count, similar_sets
@@ -69,8 +69,8 @@ def test_previous_row_across_slices(spark, chance, tiny_slices):
     assert_same_rows(rows_of(found, "key", "n", "previous.n"), expected)
 
 
-@pytest.mark.parametrize("max_fan_out", [256, 2])
-def test_as_of_join_by_periods_and_by_timeline(spark, chance, tiny_slices, max_fan_out):
+@pytest.mark.parametrize("era_versions", [None, 3, 1])
+def test_as_of_join_within_and_across_eras(spark, chance, era_versions):
     facts = [(n, chance.choice(["a", "a", "b", "c", None]), at(10 * chance.randrange(90))) for n in range(300)]
     versions = [(chance.choice("ab"), at(30 * chance.randrange(3, 25)), n, chance.choice([n, None])) for n in range(40)]
     joined = as_of_join(
@@ -81,12 +81,27 @@ def test_as_of_join_by_periods_and_by_timeline(spark, chance, tiny_slices, max_f
         at="time",
         since="since",
         tie_break="id",
-        max_fan_out=max_fan_out,
+        era_versions=era_versions,
     )
     in_force = [max((v for v in versions if v[0] == f[1] and v[1] <= f[2]), default=[None])[-1] for f in facts]
     assert rows_of(joined, "n", "value") == list(enumerate(in_force))
 
 
+def test_as_of_join_of_a_key_that_is_hot_on_both_sides(spark):
+    versions = spark.range(100_000).selectExpr("'hot' AS key", "id * 10 AS since", "id", "id AS value")
+    facts = spark.range(-5, 1_000_000, 3).selectExpr("'hot' AS key", "nullif(id, 1) AS time")
+    joined = as_of_join(facts, versions, "value", key="key", at="time", since="since", tie_break="id")
+    assert joined.where("value <=> if(time >= 0, time DIV 10, NULL)").count() == joined.count() == facts.count()
+
+
+def test_a_tiled_join_forms_each_pair_once_and_shares_out_a_crowded_key(spark):
+    left = spark.range(330).selectExpr("greatest(id - 299, 0) AS key", "id AS a")
+    right = spark.range(60).selectExpr("greatest(id - 9, 0) AS key", "id AS b")
+    tiled = tiled_join(left, right, "key", "a", tile=10)
+    assert rows_of(tiled) == rows_of(left.join(right, "key"))
+    assert tiled.withColumn("task", F.spark_partition_id()).where("key = 0").select("task").distinct().count() > 4
+
+
 def test_trailing_totals_keep_no_trace_of_an_expired_huge_value(spark, chance):
     rows = [(0, "a", at(0), 1e200)]
     rows += [(n, chance.choice("aab"), at(15 * chance.randrange(60)), chance.random()) for n in range(1, 200)]
