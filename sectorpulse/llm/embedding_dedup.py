@@ -33,13 +33,15 @@ from sectorpulse.operators.partitioning import scatter
 # that a vector gets the same buckets on every machine and in every batch.
 GRID = 2.0**20
 ROUNDING_MARGIN = 1e-9
+# Steps are never made for a higher cosine than this, which keeps them far wider than the grid.
+MAX_HASHED_COSINE = 0.9999
 
 
 @dataclass(frozen=True)
 class StableHashing:
     """`tables` hash tables, each keyed by `projections` projections in steps of `step`.
 
-    The defaults find 97% of the pairs at cosine 0.9 and 99.99% at 0.95, and compare 0.3% of all unrelated pairs. Each
+    The defaults find 97% of the pairs at cosine 0.9 and 99.98% at 0.95, and compare 0.3% of all unrelated pairs. Each
     further projection halves the chance meetings in a table, and takes a quarter more tables for the same recall.
     """
 
@@ -48,6 +50,20 @@ class StableHashing:
     step: float = 1.8
     seed: int = 0
 
+    @classmethod
+    def for_threshold(cls, min_cosine: float, recall: float = 0.97, projections: int = 12) -> "StableHashing":
+        """As few tables as find a pair at `min_cosine` with probability `recall`, and closer pairs more surely.
+
+        The step is about four times the distance of such a pair. A lower threshold so costs more chance meetings, and
+        more `projections` trade those for more tables.
+        """
+        if not (-1 <= min_cosine <= 1 and 0 < recall < 1 and projections >= 1):
+            raise ValueError("Hashing needs -1 <= min_cosine <= 1, 0 < recall < 1 and at least one projection.")
+        cosine = min(min_cosine, MAX_HASHED_COSINE)
+        step = cls.step * math.sqrt((1 - cosine) / (1 - 0.9))
+        in_one_table = cls(1, projections, step).recall(cosine)
+        return cls(math.ceil(math.log1p(-recall) / math.log1p(-in_one_table)), projections, step)
+
     def recall(self, cosine: float) -> float:
         """The probability that two vectors with this cosine share a bucket."""
         if cosine >= 1:
@@ -70,13 +86,15 @@ class StableHashing:
 
 
 def embedding_groups(
-    vectors: DataFrame, min_cosine: float = 0.9, hashing: StableHashing = StableHashing(), tile: int = TILE_ROWS
+    vectors: DataFrame, min_cosine: float = 0.9, hashing: StableHashing | None = None, tile: int = TILE_ROWS
 ) -> DataFrame:
     """`vec_id`, `n_links`, `component_id` and `kept` for every row of `vec_id` and `embedding`.
 
     `n_links` counts the other rows found with at least `min_cosine`. `component_id` is the least non-null id that
-    links can reach, and a row is kept if that equals its own id, or if both are null.
+    links can reach, and a row is kept if that equals its own id, or if both are null. Without a `hashing`, one is
+    taken that finds 97% of the pairs at `min_cosine`.
     """
+    hashing = hashing or StableHashing.for_threshold(min_cosine)
     rows = vectors.select("vec_id", "embedding")
     usable = rows.where(_has_direction(F.col("embedding")))
     nodes = stored(

@@ -62,6 +62,23 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert np.mean(found[:2000]) >= 0.95 and max(found[:2000]) == 1 and not any(found[2000:])
 
 
+@pytest.mark.parametrize("min_cosine", [0.75, 0.99])
+def test_recall_holds_at_other_thresholds(spark, min_cosine):
+    matrix = pairs_at(min_cosine + 1e-4, 500, np.random.default_rng(4))
+    found = rows_of(embedding_groups(table(spark, list(enumerate(matrix.tolist()))), min_cosine), "n_links")
+    assert np.mean(found) >= 0.94 and np.max(found) == 1
+
+
+def test_tables_are_sized_for_the_wanted_recall():
+    assert StableHashing.for_threshold(0.9) == StableHashing()
+    finer = StableHashing.for_threshold(0.9, projections=18)
+    assert finer.recall(0.9) >= 0.97 and finer.recall(0) < StableHashing().recall(0) / 20
+    for min_cosine in (-1, 0, 0.8, 1):
+        assert StableHashing.for_threshold(min_cosine, recall=0.999).recall(min_cosine) >= 0.999
+    with pytest.raises(ValueError):
+        StableHashing.for_threshold(0.9, recall=1)
+
+
 def test_pairs_a_hair_from_the_threshold_are_decided_exactly_in_a_crowded_bucket(spark):
     chance = np.random.default_rng(3)
     matrix = np.concatenate([pairs_at(0.9 + 1e-12, 30, chance), pairs_at(0.9 - 1e-12, 30, chance)])
