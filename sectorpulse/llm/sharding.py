@@ -10,14 +10,16 @@ With fewer rows than shards, the last shards stay empty. Columns named `shard` o
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorpulse.llm.arrays import offsets_of
+from sectorpulse.llm.arrays import offsets_of, run_bounds
 from sectorpulse.llm.frames import stored
 
 CELL_ROWS = 200_000
@@ -49,10 +51,10 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, cell_rows
     matrix = CommunicationMatrix(partition_sizes, cell_sizes.ravel(), seed)
 
     @F.arrow_udf("struct<shard: int, first_slot: long>")
-    def cell_of(places: pa.Array) -> pa.Array:
-        cells = matrix.targets(*np.divmod(places.to_numpy(), 1 << ROW_BITS))
-        shards = (cells // cells_per_shard).astype(np.int32)
-        return pa.StructArray.from_arrays([shards, first_slots[cells]], ["shard", "first_slot"])
+    def cell_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for cells in matrix.targets(np.divmod(places.to_numpy(), 1 << ROW_BITS) for places in batches):
+            shards = (cells // cells_per_shard).astype(np.int32)
+            yield pa.StructArray.from_arrays([shards, first_slots[cells]], ["shard", "first_slot"])
 
     arrived = Window.partitionBy("shard", "first_slot").orderBy(F.xxhash64("place", F.lit(seed)), "place")
     slotted = (
@@ -92,25 +94,34 @@ class CommunicationMatrix:
             low, high, quota = (low, middle, lower) if source < middle else (middle, high, quota - lower)
         return quota
 
-    def targets(self, sources: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-        """The target of each row, given its source and its rank there."""
-        targets = np.empty(len(sources), dtype=np.int64)
-        for source in np.unique(sources):
-            own = sources == source
-            targets[own] = np.searchsorted(self.row(source).cumsum(), ranks[own], "right")
-        return targets
+    def targets(self, batches: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+        """The targets of each batch of rows, given their sources and their ranks there.
+
+        A source's row of the matrix is drawn once for as long as its rows follow one another, also across batches.
+        """
+        stops_of = lru_cache(maxsize=1)(lambda source: self.row(source).cumsum())
+        for sources, ranks in batches:
+            targets, bounds = np.empty(len(sources), dtype=np.int64), run_bounds(sources)
+            for start, stop in zip(bounds, bounds[1:]):
+                targets[start:stop] = np.searchsorted(stops_of(sources[start]), ranks[start:stop], "right")
+            yield targets
 
 
 def draw_without_replacement(random: np.random.Generator, colours: np.ndarray, size: int) -> np.ndarray:
     """An exact multivariate hypergeometric draw, also from the more than 10^9 items at which numpy's own gives up.
 
     Tossing a coin for each item gives a uniform subset of about the right size. Tossing again among the others, or
-    among the chosen, mends the difference and keeps the subset uniform.
+    among the chosen, mends the difference and keeps the subset uniform. The last few items are picked one by one.
     """
     chosen = np.zeros_like(colours)
     while missing := size - chosen.sum():
         pool = colours - chosen if missing > 0 else chosen
-        chosen = chosen + np.sign(missing) * random.binomial(pool, abs(missing) / pool.sum())
+        if abs(missing) > len(pool):
+            drawn = random.binomial(pool, abs(missing) / pool.sum())
+        else:
+            items = np.sort(random.choice(pool.sum(), abs(missing), replace=False, shuffle=False))
+            drawn = np.diff(np.searchsorted(items, offsets_of(pool)))
+        chosen = chosen + np.sign(missing) * drawn
     return chosen
 
 

@@ -48,6 +48,15 @@ def test_the_matrix_has_the_law_of_a_uniform_permutation():
         assert abs(seen[cells] - trials * chance) < 4 * math.sqrt(trials * chance)
 
 
+def test_a_source_that_spans_batches_has_its_row_drawn_once(monkeypatch):
+    sizes, drawn, row = np.array([25, 0, 7, 18]), [], CommunicationMatrix.row
+    monkeypatch.setattr(CommunicationMatrix, "row", lambda matrix, source: drawn.append(source) or row(matrix, source))
+    sources, ranks = np.repeat(np.arange(4), sizes), np.concatenate([np.arange(size) for size in sizes])
+    targets = CommunicationMatrix(sizes, np.full(5, 10), 0).targets(zip(np.split(sources, 5), np.split(ranks, 5)))
+    assert np.bincount(np.concatenate(list(targets))).tolist() == [10] * 5
+    assert drawn == [0, 2, 3]
+
+
 def test_draws_from_a_trillion_rows_are_exact_and_spread_as_they_should():
     chance, colours, size = np.random.default_rng(0), np.array([6 * 10**11, 4 * 10**11, 0]), 5 * 10**11
     draws = np.array([draw_without_replacement(chance, colours, size) for _ in range(2000)])
