@@ -78,8 +78,10 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, overlap: Overlap
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """The rows that contain no window of the benchmark, with all their columns."""
-    contaminated = stored(contained_windows(docs, benchmark, overlap).select("doc").distinct())
+    """The rows that contain no window of the benchmark's `text`, with all their columns."""
+    # Without ids nothing is gathered for a window that most items share, such as the lead of their template.
+    nameless = benchmark.select(F.lit(None).cast("long").alias("item_id"), "text")
+    contaminated = stored(contained_windows(docs, nameless, overlap).select("doc").distinct())
     return keyed_rows(docs).join(contaminated, "doc", "left_anti").select("row.*")
 
 

@@ -69,6 +69,13 @@ def test_odd_rows(spark):
     assert_columns_untouched(clean, docs)
 
 
+def test_a_lead_that_all_items_share(spark):
+    benchmark = items(spark, [(i, f"{QUESTION} {prose(i, 3)}") for i in range(500)])
+    docs = documents(spark, [(1, f"first {QUESTION} last"), (2, prose(-1000, 40))])
+    assert rows_of(contamination_report(docs, benchmark), "doc_id", "item_ids") == [(1, list(range(500))), (2, [])]
+    assert rows_of(drop_contaminated(docs, benchmark.select("text")), "doc_id") == [(2,)]
+
+
 def test_the_query_equals_its_sql(spark, sample):
     columns, expected = sql_result(sample, BENCHMARK_OVERLAP_SQL, "documents", "benchmark")
     result = decontamination(spark, sample)
