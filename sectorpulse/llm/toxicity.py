@@ -3,7 +3,8 @@
 This is the model of Wang and Manning (ACL 2012). A feature says whether a hashed n-gram occurs anywhere in the text,
 so a toxic remark weighs as much at the end of a long text as in a short one. N-grams lie within one word and the
 spaces around it, in lower case. Spark counts them over a bounded sample of the labelled texts, and the weights
-of the n-grams that tell most about the label are then fitted on that sample.
+of the n-grams that tell most about the label are then fitted on that sample. In both steps a group of near copies
+counts as one text, so that its ordinary words do not pass for signs of its label.
 
 Odd input: a null or empty text has no n-grams and gets the score of the bias. Texts of any length are read in full,
 and equal texts get equal scores. If the examples all have one label, that is the score of every text, and without
@@ -13,6 +14,7 @@ examples it is 0. `labelled_sample` says how odd labels count. Only the text is
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorpulse.llm.arrays import GOLDEN, code_points, list_array, owners, run_bounds
+from sectorpulse.llm.arrays import GOLDEN, code_points, list_array, owners, run_bounds, slices_by_weight
 from sectorpulse.llm.frames import Columns, chunks_of, map_batches, stored, text_function
-from sectorpulse.llm.training import MAX_EXAMPLES, labelled_sample, log_loss, minimise, sigmoid
+from sectorpulse.llm.near_copies import weigh_near_copies
+from sectorpulse.llm.training import MAX_EXAMPLES, Loss, labelled_sample, minimise, sigmoid
 from sectorpulse.llm.words import LOWER_ALPHANUMERIC, SPACE, Words
 
 NGRAM_SIZES = range(4, 10)
@@ -30,7 +33,10 @@ HASH_BITS = 22
 # N-grams are made for so many characters at a time, however long a text or a word is.
 BLOCK_CHARS = 1 << 15
 MAX_FEATURES = 30_000
-MAX_OCCURRENCES = 3_000_000
+# Examples that hold up to so many features in all are collected for the fit. For more, Spark sums the loss.
+MAX_COLLECTED = 10_000_000
+# The loss is summed over about so many of the examples' features at a time.
+BLOCK_FEATURES = 1 << 18
 # The chi-squared value that an n-gram unrelated to the label exceeds once in a thousand times.
 MIN_CHI_SQUARED = 10.83
 # In a large sample even a slight difference is significant, so an n-gram must also be twice as common on one side.
@@ -55,31 +61,28 @@ def train_toxicity(
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
     max_features: int = MAX_FEATURES,
-    max_occurrences: int = MAX_OCCURRENCES,
+    max_collected: int = MAX_COLLECTED,
 ) -> ToxicityModel:
     """Fit on at most `max_examples` of the documents that have a `label`.
 
-    The model takes the most telling n-grams: at most `max_features`, which together occur in the examples at most
-    `max_occurrences` times. That bounds the memory of the fit, however long the texts are.
+    The model takes the `max_features` most telling n-grams, however often they occur. `max_collected` bounds the
+    memory of the fit: it decides where the loss is summed, and not what is summed.
     """
-    examples = labelled_sample(docs, labels, max_examples).coalesce(docs.sparkSession.sparkContext.defaultParallelism)
-    sizes = dict(examples.groupBy("label").count().collect())
+    sample = labelled_sample(docs, labels, max_examples).coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    examples = weigh_near_copies(sample)
+    sizes = dict(examples.groupBy("label").sum("weight").collect())
     if len(sizes) < 2:
         return ToxicityModel(np.zeros(0, dtype=np.int64), np.zeros(0), np.zeros(0), np.inf if 1 in sizes else -np.inf)
 
     telling = _telling_ngrams(examples, sizes[0], sizes[1]).limit(max_features).toArrow()
-    telling = telling.filter(telling["occurrences"].to_numpy().cumsum() <= max_occurrences)
     ngrams, ratios = telling["ngram"].to_numpy(), telling["ratio"].to_numpy()
     present = text_function(_FeatureFinder(ngrams).lists, "array<int>", F.col("text"))
-    table = examples.select("lot", "label", present.alias("features")).toArrow().sort_by("lot")
-    features, targets = table["features"].combine_chunks(), table["label"].to_numpy()
-    rows, columns = features.value_parent_indices().to_numpy(), features.flatten().to_numpy().astype(np.int64)
+    sample_loss = _loss_over(examples.select("lot", "label", "weight", present.alias("features")), max_collected)
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, bias = parameters[:-1], parameters[-1]
-        value, slopes = log_loss(np.bincount(rows, (weights * ratios)[columns], len(targets)) + bias, targets)
-        gradient = np.bincount(columns, slopes[rows], len(ratios)) * ratios + PENALTY * weights
-        return value + PENALTY / 2 * (weights @ weights), np.append(gradient, slopes.sum())
+        weights, scales = parameters[:-1], np.append(ratios, 1.0)
+        value, gradient = sample_loss(parameters * scales)
+        return value + PENALTY / 2 * (weights @ weights), gradient * scales + np.append(PENALTY * weights, 0.0)
 
     fitted = minimise(loss, np.append(np.zeros(len(ratios)), np.log(sizes[1] / sizes[0])))
     return ToxicityModel(ngrams, ratios, fitted[:-1], float(fitted[-1]))
@@ -162,23 +165,57 @@ def _distinct(parts: list[np.ndarray]) -> np.ndarray:
     return values[run_bounds(values)[:-1]]
 
 
+def _loss_over(examples: DataFrame, max_collected: int) -> Loss:
+    """`_summed_loss` of all examples, as a function of the effects."""
+    examples = stored(examples).coalesce(examples.sparkSession.sparkContext.defaultParallelism)
+    if examples.agg(F.sum(F.size("features"))).first()[0] <= max_collected:
+        return partial(_summed_loss, examples.toArrow().sort_by("lot").to_batches())
+
+    def loss(effects: np.ndarray) -> tuple[float, np.ndarray]:
+        def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            yield {"sums": [np.append(*_summed_loss(batches, effects))]}
+
+        by_task = map_batches(examples, task_sums, "sums array<double>").toArrow()["sums"]
+        sums = sum(task.values.to_numpy() for task in by_task)
+        return sums[0], sums[1:]
+
+    return loss
+
+
+def _summed_loss(batches: Iterable[pa.RecordBatch], effects: np.ndarray) -> tuple[float, np.ndarray]:
+    """The weighted cross-entropy, and its gradient by `effects`: what each feature adds to a logit, then the bias."""
+    value, gradient = 0.0, np.zeros(len(effects))
+    for batch in batches:
+        sizes = batch["features"].value_lengths().to_numpy()
+        for part in slices_by_weight(sizes, BLOCK_FEATURES):
+            block, rows = batch[part], owners(sizes[part])
+            targets, weights = block["label"].to_numpy(), block["weight"].to_numpy()
+            columns = block["features"].flatten().to_numpy().astype(np.int64)
+            logits = np.bincount(rows, effects[columns], len(block)) + effects[-1]
+            slopes = weights * (sigmoid(logits) - targets)
+            value += np.sum(weights * (np.logaddexp(0, logits) - targets * logits))
+            gradient += np.bincount(columns, slopes[rows], len(effects))
+            gradient[-1] += slopes.sum()
+    return value, gradient
+
+
 def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """In how many of a task's clean and toxic texts each n-gram occurs."""
-    counts = np.zeros(2 << HASH_BITS, dtype=np.int32)
+    """The weight of a task's clean and toxic texts in which each n-gram occurs."""
+    counts = np.zeros(2 << HASH_BITS)
     for chunk in chunks_of(batches):
         text_no, ngram = _distinct_pairs(_ngrams(chunk["text"]))
-        np.add.at(counts, 2 * ngram + chunk["label"].to_numpy()[text_no], np.int32(1))
+        np.add.at(counts, 2 * ngram + chunk["label"].to_numpy()[text_no], chunk["weight"].to_numpy()[text_no])
     clean, toxic = counts[::2], counts[1::2]
-    seen = np.flatnonzero(clean | toxic)
+    seen = np.flatnonzero(np.logical_or(clean, toxic))
     yield {"ngram": seen, "clean": clean[seen], "toxic": toxic[seen]}
 
 
-def _telling_ngrams(examples: DataFrame, n_clean: int, n_toxic: int) -> DataFrame:
-    """Each `ngram` that depends on the label, with its log-count `ratio` and `occurrences`, the surest first."""
+def _telling_ngrams(examples: DataFrame, n_clean: float, n_toxic: float) -> DataFrame:
+    """Each `ngram` that depends on the label, with its log-count `ratio`, the surest first."""
     counts = stored(
-        map_batches(examples, _count_texts, "ngram int, clean int, toxic int")
+        map_batches(examples, _count_texts, "ngram int, clean double, toxic double")
         .groupBy("ngram")
-        .agg(*(F.sum(name).cast("double").alias(name) for name in ("clean", "toxic")))
+        .agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
     )
     clean, toxic, n = F.col("clean"), F.col("toxic"), float(n_clean + n_toxic)
     all_clean, all_toxic = counts.agg(F.sum(clean + SMOOTHING), F.sum(toxic + SMOOTHING)).first()
@@ -190,5 +227,5 @@ def _telling_ngrams(examples: DataFrame, n_clean: int, n_toxic: int) -> DataFram
     return (
         counts.where((chi_squared >= MIN_CHI_SQUARED) & (F.abs(ratio) >= MIN_RATIO))
         .orderBy(chi_squared.desc(), "ngram")
-        .select("ngram", ratio.alias("ratio"), (clean + toxic).alias("occurrences"))
+        .select("ngram", ratio.alias("ratio"))
     )

@@ -1,3 +1,4 @@
+import random
 import zlib
 
 import numpy as np
@@ -97,6 +98,33 @@ def test_an_insult_at_the_end_of_a_long_text_is_found(spark):
     assert_columns_untouched(drop_toxic(docs, model), docs)
 
 
+@pytest.mark.parametrize("group_label", [0, 1])
+def test_near_copies_in_a_third_of_the_examples_do_not_displace_the_insults(spark, group_label):
+    # The words and the insults are random letters, made up for the test.
+    chance = random.Random(0)
+    template = ["".join(chance.choices("abcdefghijklmnop", k=12)) for _ in range(1000)]
+    insults = ["".join(chance.choices("qrstuvxyz", k=12)) for _ in range(5)]
+    texts = [prose(i, 40) + f" {insults[i % 5]}" * (i % 4 == 0) for i in range(600)]
+    copies = [" ".join(word for word in template if chance.random() > 0.03) for _ in range(200)]
+    docs = documents(spark, list(enumerate(texts[:400] + copies)))
+    model = train_toxicity(docs, labels(spark, [(i, int(i % 4 == 0) if i < 400 else group_label) for i in range(600)]))
+    held_out = documents(spark, list(enumerate(texts))[400:])
+    assert rows_of(drop_toxic(held_out, model), "doc_id") == [(i,) for i in range(400, 600) if i % 4]
+
+
+def test_ngrams_stay_however_often_they_occur_and_wherever_the_loss_is_summed(spark):
+    # The words are random letters, made up for the test. Their n-grams occur nearly four million times.
+    chance = random.Random(0)
+    words = ["".join(chance.choices("abcdefghijklmnop", k=12)) for _ in range(800)]
+    texts = [" ".join(chance.sample(words[i % 2 :: 2], 200)) for i in range(500)]
+    docs, marks = documents(spark, list(enumerate(texts))), labels(spark, [(i, i % 2) for i in range(500)])
+    collected = train_toxicity(docs, marks)
+    assert len(collected.ngrams) == 30_000
+    spread = train_toxicity(docs, marks, max_collected=0)
+    assert spread.ngrams.tolist() == collected.ngrams.tolist()
+    assert [*spread.weights, spread.bias] == pytest.approx([*collected.weights, collected.bias], abs=1e-7)
+
+
 def test_words_with_the_same_neighbours_get_the_same_context_vector(spark):
     vectors = learn_word_vectors(documents(spark, list(enumerate(["the cat sat", "the dog sat", "sat mat the"]))))
     cat, dog, mat = vectors.pool(pa.array([b"cat", b"dog", b"mat"]))[:, : vectors.contexts.shape[1]]
