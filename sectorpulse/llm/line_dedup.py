@@ -9,10 +9,10 @@ they must also agree in one of a few projections of the whole line, which loses
 A line goes if a line within `max_edits` comes before it in the input, in the order of `doc_id` and line number. Lines
 end at line feeds, and edits count characters.
 
-Odd input: blank lines and those under `min_chars` characters always stay, since a few edits turn any short line into
-any other. A null text stays null and has no lines. Lines of any length are compared in full. A null id comes first,
-and documents that tie in their id are ordered by a hash of their text. Rows that agree in id and text are one
-document and all get its result. Other columns are not read.
+Odd input: blank lines always stay. A line under `min_chars` characters matches only its exact copies, since a few edits
+turn any short line into any other. A null text stays null and has no lines. Lines of any length are compared in full.
+A null id comes first, and documents that tie in their id are ordered by a hash of their text. Rows that agree in id and
+text are one document and all get its result. Other columns are not read.
 """
 
 from collections.abc import Iterator
@@ -71,10 +71,10 @@ def repeated_lines(
     """`doc` and its sorted `removed_lines`, for the documents that have any."""
     if not 0 <= max_edits < min_chars:
         raise ValueError("A line needs a character for each segment: 0 <= max_edits < min_chars.")
-    lines = _lines(docs, min_chars)
+    lines, is_long = _lines(docs), F.length(F.substring("line", 1, min_chars)) == min_chars
     distinct = stored(
         with_evaluated(lines, "utf32", F.encode("line", "UTF-32"))
-        .withColumn("probes", _probes(max_edits))
+        .withColumn("probes", F.when(is_long, _probes(max_edits)))
         .groupBy(*DIGEST)
         .agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.first("probes").alias("probes"))
         .withColumn("node", F.monotonically_increasing_id())
@@ -102,11 +102,11 @@ def repeated_lines(
     )
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
+def _lines(docs: DataFrame) -> DataFrame:
     return (
         docs.select(doc_key(), "text")
         .select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where((F.length(F.substring("line", 1, min_chars)) == min_chars) & F.col("line").rlike(r"\S"))
+        .where(F.col("line").rlike(r"\S"))
         .select(
             F.struct("doc", "line_no").alias("place"),
             "line",

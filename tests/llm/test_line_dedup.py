@@ -54,7 +54,7 @@ def test_the_join_equals_a_comparison_of_all_lines(spark, max_edits, tile):
     chance = random.Random(max_edits)
     seeds = ["".join(chance.choices("abé😀", k=chance.randint(3, 22))) for _ in range(40)]
     docs = [[edited(chance, chance.choice(seeds), chance.randrange(5)) for _ in range(4)] for _ in range(60)]
-    expected, before = [], []
+    expected, before, short = [], [], set()
     for doc_id, lines in enumerate(docs):
         removed = []
         for line_no, line in enumerate(lines):
@@ -62,6 +62,10 @@ def test_the_join_equals_a_comparison_of_all_lines(spark, max_edits, tile):
                 if any(abs(len(line) - len(x)) <= max_edits and distance(line, x) <= max_edits for x in before):
                     removed.append(line_no)
                 before.append(line)
+            elif line in short:
+                removed.append(line_no)
+            elif line:
+                short.add(line)
         expected.append((doc_id, "\n".join(x for i, x in enumerate(lines) if i not in removed), 4, removed))
     table = documents(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in enumerate(docs)][::-1])
     assert rows_of(dedup_lines(table, max_edits, min_chars=5, tile=tile)) == expected
@@ -74,7 +78,7 @@ def test_odd_rows(spark):
             (1, None, 0, []),
             (2, "", 1, []),
             (None, f"{FOOTER}\nshort", 2, []),
-            (3, f"short\n{' ' * 30}\n{' ' * 30}\n", 5, [2]),
+            (3, f"{' ' * 30}\n{' ' * 30}\n", 5, [0, 2]),
             (4, LONG, 2, [1]),
             (4, LONG, 2, [1]),
             (5, " \n", 3, [0]),
@@ -83,6 +87,13 @@ def test_odd_rows(spark):
     )
 
 
+def test_short_lines_go_only_when_they_repeat_exactly(spark):
+    page = f"Home\n\n{FOOTER}"
+    docs = documents(spark, [(1, page), (2, page), (3, "Hose\n\nx\nx\n \n \nHome\nx")])
+    assert rows_of(dedup_lines(docs), "doc_id", "removed_lines") == [(1, []), (2, [0, 2]), (3, [3, 6, 7])]
+    assert rows_of(drop_repeated_lines(docs), "doc_id", "text") == [(1, page), (3, "Hose\n\nx\n \n ")]
+
+
 def test_only_emptied_documents_are_dropped(spark):
     docs = documents(spark, ODD_ROWS)
     kept = drop_repeated_lines(docs)
