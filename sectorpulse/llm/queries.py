@@ -81,13 +81,15 @@ def url_filter(spark: SparkSession, folder: str) -> DataFrame:
 def sharding(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest of a uniform shuffle of all documents into shards with equal numbers of rows; null has no bytes."""
     content = F.coalesce("text", F.lit("")).cast("binary")
-    records = read_table(spark, folder, "documents").select(
+    return shuffle_into_shards(read_table(spark, folder, "documents"), N_SHARDS).select(
         "doc_id",
         (F.length(content).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
         F.crc32(content).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return shuffle_into_shards(records, N_SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:

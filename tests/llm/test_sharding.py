@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from sectorpulse.llm import queries
 from sectorpulse.llm.queries import read_table, sharding
 from sectorpulse.llm.sharding import CommunicationMatrix, draw_without_replacement, shuffle_into_shards, write_shards
 from tests.llm.corpus import assert_columns_untouched, documents
@@ -25,6 +26,16 @@ def test_the_manifest_places_every_document_once(spark, sample):
     assert rows_of(manifest, "shard", "slot") == all_slots(len(texts), 40)
 
 
+def test_the_manifest_describes_the_texts_that_arrive_in_the_shards(spark, sample, monkeypatch):
+    def damaging_shuffle(rows, n_shards):
+        assert rows.dtypes == read_table(spark, sample, "documents").dtypes
+        # The damage is made up for the test.
+        return shuffle_into_shards(rows, n_shards).withColumn("text", F.lit("lost"))
+
+    monkeypatch.setattr(queries, "shuffle_into_shards", damaging_shuffle)
+    assert set(rows_of(sharding(spark, sample), "size", "text_crc32")) == {(4 + 16, zlib.crc32(b"lost"))}
+
+
 def test_skewed_partitions_are_mixed_evenly_and_the_seed_decides_how(spark):
     rows = spark.range(0, 40_000, numPartitions=10).where("id < 8000 or id % 50 = 0 and id >= 12000")
     first, again, other = (rows_of(shuffle_into_shards(rows, 7, seed, cell_rows=20)) for seed in (1, 1, 2))
