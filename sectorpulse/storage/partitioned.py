@@ -1,6 +1,6 @@
 """Result tables whose partitions, mostly days, are replaced whole."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from sectorpulse.functions.columns import conformed, no_rows
 from sectorpulse.functions.times import HOUR
 from sectorpulse.session import PARTITION_SETTINGS, default_settings
 from sectorpulse.storage.files import Folder
+from sectorpulse.storage.scratch import staged
 from sectorpulse.storage.versions import Version, Versions
 
 _WHOLE = "all"
@@ -53,12 +54,20 @@ class PartitionedTable:
             rows, labels = rows.withColumn(_FILLED, F.lit(_WHOLE)), [_WHOLE]
         else:
             rows = rows.withColumn(_FILLED, self.label).hint("rebalance", _FILLED)
-        with self.versions.writing(number, first=number) as folder, default_settings(self.spark, PARTITION_SETTINGS):
+        with self.versions.writing(number) as folder, default_settings(self.spark, PARTITION_SETTINGS):
             rows.write.parquet(folder.path, mode="append", partitionBy=_FILLED)
             for label in set(labels).difference(name.partition("=")[2] for name in folder.names()):
                 folder.mark(f"{_EMPTIED}={label}")
         self.versions.remove_own(self._needed, self.grace)
 
+    def upsert(self, rows: DataFrame, number: int, keys: Sequence[str]) -> None:
+        """Merge `rows`, one per key, into their partitions as the version `number`. The `keys` must fix the label."""
+        with staged(rows.select(*conformed(self.schema, rows.columns)), self.spark) as changed:
+            labels = None if self.label is None else changed.agg(F.collect_set(self.label)).first()[0]
+            stored = self.read(labels, before=number)
+            unchanged = stored.join(changed, [stored[key].eqNullSafe(changed[key]) for key in keys], "left_anti")
+            self.replace(unchanged.unionByName(changed), number)
+
     def as_sql(self) -> str:
         """A query for the rows as they are now, which later versions do not change."""
         fields, root = StructType.fromDDL(self.schema), self.versions.root
@@ -89,5 +98,7 @@ class PartitionedTable:
             for kind, _, label in (name.partition("=") for name in entries[version.folder.path]):
                 if kind in (_FILLED, _EMPTIED):
                     writes.setdefault(label, (version, kind))
+                elif kind.endswith(".parquet"):
+                    raise ValueError(f"{version.folder.path} has no partitions. Start its stream again in new folders.")
         self._entries = entries if before is None else known | entries
         return writes

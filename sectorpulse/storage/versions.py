@@ -7,28 +7,22 @@ it starts from the state before its number again, and supersedes its own first a
 
 import re
 import time
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from sectorpulse.functions.columns import conformed, no_rows
-from sectorpulse.functions.times import HOUR
-from sectorpulse.operators.dedup import last_per_key
 from sectorpulse.storage.files import Folder, OwnFolder
 
 _COMMITTED = "_COMMITTED"
-_NAME = re.compile(r"(?P<number>\d+)-\d+-from-(?P<first>\d+)")
+# The folders of older tables have a suffix.
+_NAME = re.compile(r"(?P<number>\d+)-\d+(-from-\d+)?")
 
 
 class Version(NamedTuple):
-    """A folder that holds the effect of the versions `first` to `number`."""
+    """A folder that holds what was written as the version `number`."""
 
     number: int
-    first: int
     folder: Folder
 
 
@@ -41,11 +35,11 @@ class Versions:
 
     def newest_first(self, before: int | None = None) -> Iterator[Version]:
         """All complete versions, or those before the number `before`. Of several attempts only the last counts."""
-        return self._walk(before, lambda version: version.number)
-
-    def chain(self, before: int | None = None) -> list[Version]:
-        """The fewest versions that together give the latest state, or the state before the version `before`."""
-        return list(self._walk(before, lambda version: version.first))
+        for name in filter(None, map(_NAME.fullmatch, reversed(self.root.names()))):
+            version = Version(int(name["number"]), self.root / name[0])
+            if (before is None or version.number < before) and version.folder.is_marked(_COMMITTED):
+                before = version.number
+                yield version
 
     def latest(self) -> Version | None:
         return next(self.newest_first(), None)
@@ -55,11 +49,11 @@ class Versions:
         return latest.number + 1 if latest else 0
 
     @contextmanager
-    def writing(self, number: int, first: int = 0) -> Iterator[OwnFolder]:
+    def writing(self, number: int) -> Iterator[OwnFolder]:
         """An empty folder that becomes a version if the block succeeds. Only the latest can be written again."""
         if number < self.next_number() - 1:
             raise ValueError(f"{self.root.path} is already past version {number}. Was a checkpoint reset?")
-        folder = self.root.new_child(f"{number:012d}-{time.time_ns()}-from-{first}")
+        folder = self.root.new_child(f"{number:012d}-{time.time_ns()}")
         yield folder
         folder.mark(_COMMITTED)
         self._own.append((number, time.monotonic(), folder))
@@ -79,57 +73,3 @@ class Versions:
             if number < horizon and folder.path not in needed:
                 folder.remove()
                 self._own.remove((number, written_at, folder))
-
-    def _walk(self, before: int | None, go_on_before: Callable[[Version], int]) -> Iterator[Version]:
-        for name in filter(None, map(_NAME.fullmatch, reversed(self.root.names()))):
-            version = Version(int(name["number"]), int(name["first"]), self.root / name[0])
-            if (before is None or version.number < before) and version.folder.is_marked(_COMMITTED):
-                before = go_on_before(version)
-                yield version
-
-
-class VersionedTable:
-    """The sink of a stream in update mode, which holds its own state: a keyed table that a batch only writes to.
-
-    Every `fan_in` versions are folded into one, every `fan_in` of those again, and so on, which keeps the folders
-    few and rewrites each row only a few times.
-    """
-
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], fan_in: int = 10, grace: timedelta = HOUR):
-        self.spark = folder.spark
-        self.schema = schema
-        self.keys = list(keys)
-        self.fan_in = fan_in
-        self.grace = grace
-        self.versions = Versions(folder)
-
-    def read(self) -> DataFrame:
-        return self._latest_rows(self.versions.chain())
-
-    def upsert(self, rows: DataFrame, number: int) -> None:
-        """Insert or update `rows` as the version `number`."""
-        self._write(rows, number, first=number)
-        span = 1
-        while (number + 1) % (span * self.fan_in) == 0:
-            span *= self.fan_in
-        folded = [version for version in self.versions.chain() if version.number > number - span]
-        if len(folded) > 1:
-            self._write(self._latest_rows(folded), number, folded[-1].first)
-        self.versions.remove_own(self.versions.chain, self.grace)
-
-    def superseded(self) -> list[str]:
-        """The folders that neither a reader nor a retry needs. They may be deleted while no job is running."""
-        needed = self.versions.chain() + self.versions.chain(before=self.versions.next_number() - 1)
-        return [folder.path for folder in self.versions.all_except(needed)]
-
-    def _write(self, rows: DataFrame, number: int, first: int) -> None:
-        version_no = F.lit(number).cast("bigint").alias("_version")
-        with self.versions.writing(number, first) as folder:
-            rows.select(*conformed(self.schema, rows.columns), version_no).write.parquet(folder.path, "append")
-
-    def _latest_rows(self, versions: list[Version]) -> DataFrame:
-        if not versions:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, _version bigint")
-        rows = reader.parquet(*(version.folder.path for version in versions))
-        return (last_per_key(rows, self.keys, ["_version"]) if len(versions) > 1 else rows).drop("_version")

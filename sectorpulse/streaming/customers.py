@@ -1,7 +1,7 @@
 """Figures per customer kept current from the stream of orders. Customers need not be in the customer table."""
 
 from datetime import timedelta
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,22 +19,26 @@ from sectorpulse.operators.trailing import trailing_totals
 from sectorpulse.storage.partitioned import PartitionedTable
 from sectorpulse.storage.scratch import scratch_scope, staged
 from sectorpulse.storage.tables import ByDay, FolderTable
-from sectorpulse.storage.versions import VersionedTable
 from sectorpulse.streaming.job import PublishedJob, StreamJob, new_orders
 
 
 class CustomerTotals(StreamJob):
-    """Keeps one row per customer with running totals and the latest order. A late order displaces no newer one."""
+    """Keeps one row per customer with running totals and the latest order. A late order displaces no newer one.
+
+    A batch rewrites the hash buckets of its customers. The number of `buckets` is fixed once the table has rows.
+    """
 
     name = "customer_totals"
+    buckets = 64
 
     @cached_property
-    def totals(self) -> VersionedTable:
+    def totals(self) -> PartitionedTable:
         schema = (
             "customer_id string, order_count bigint, total_amount double, first_ordered_at timestamp_ntz, "
             "last_order_id string, last_ordered_at timestamp_ntz, last_amount double"
         )
-        return VersionedTable(self.folder, schema, ["customer_id"])
+        bucket = F.pmod(F.xxhash64("customer_id"), F.lit(self.buckets)).cast("string")
+        return PartitionedTable(self.folder, schema, bucket)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         usable = stream.where(F.col("customer_id").isNotNull() & is_measurable())
@@ -49,7 +53,7 @@ class CustomerTotals(StreamJob):
                 *(latest[name].alias(f"last_{name}") for name in ("order_id", "ordered_at", "amount")),
             )
         )
-        return changed.writeStream.outputMode("update").foreachBatch(self.totals.upsert)
+        return changed.writeStream.outputMode("update").foreachBatch(partial(self.totals.upsert, keys=["customer_id"]))
 
     def read(self) -> DataFrame:
         return self.totals.read()

@@ -1,7 +1,7 @@
 """Watching the order topic itself, whatever its messages hold."""
 
 from datetime import timedelta
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,6 @@ from sectorpulse.quality.feed import TARGET_PER_MINUTE
 from sectorpulse.sources.order_json import payload_size, payload_text
 from sectorpulse.storage.partitioned import PartitionedTable
 from sectorpulse.storage.tables import FolderTable
-from sectorpulse.storage.versions import VersionedTable
 from sectorpulse.streaming.job import PublishedJob, StreamJob
 
 _OPEN_ENDED = "open"
@@ -53,12 +52,12 @@ class TopicThroughput(StreamJob):
     name = "topic_throughput"
 
     @cached_property
-    def minutes(self) -> VersionedTable:
+    def minutes(self) -> PartitionedTable:
         schema = (
             "minute_start timestamp_ntz, message_count bigint, byte_count bigint, peak_second_bytes bigint, "
             "capacity_share double, over_target boolean"
         )
-        return VersionedTable(self.folder, schema, ["minute_start"])
+        return PartitionedTable(self.folder, schema, day_label("minute_start"))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         # A minute's state holds one sum per second, so that a late message can still raise the peak.
@@ -74,7 +73,8 @@ class TopicThroughput(StreamJob):
             .withColumn("capacity_share", F.col("peak_second_bytes") / CAPACITY_BYTES_PER_SECOND)
             .withColumn("over_target", F.col("message_count") > TARGET_PER_MINUTE)
         )
-        return changed.writeStream.outputMode("update").foreachBatch(self.minutes.upsert)
+        merge = partial(self.minutes.upsert, keys=["minute_start"])
+        return changed.writeStream.outputMode("update").foreachBatch(merge)
 
     def read(self) -> DataFrame:
         return self.minutes.read()

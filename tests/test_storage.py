@@ -9,7 +9,6 @@ from sectorpulse import schemas
 from sectorpulse.storage.files import Folder
 from sectorpulse.storage.partitioned import PartitionedTable
 from sectorpulse.storage.scratch import materialize, scratch_scope, staged
-from sectorpulse.storage.versions import VersionedTable
 from sectorpulse.storage.warehouse import Warehouse
 from tests.support import Stop, rows_of, stop
 
@@ -22,11 +21,6 @@ def pairs(spark):
     return lambda **values: spark.createDataFrame(list(values.items()), PAIR)
 
 
-@pytest.fixture
-def open_table(spark, tmp_path):
-    return lambda **options: VersionedTable(Folder(spark, tmp_path), PAIR, ["key"], **options)
-
-
 @pytest.fixture
 def open_partitioned(spark, tmp_path):
     """Partitioned by the first letter of the key."""
@@ -34,12 +28,22 @@ def open_partitioned(spark, tmp_path):
     return lambda **options: PartitionedTable(folder, PAIR, F.left("key", F.lit(1)), **options)
 
 
-def test_upsert_updates_and_inserts(open_table, pairs):
-    table = open_table()
+def test_upsert_updates_and_inserts(open_partitioned, pairs):
+    table = open_partitioned()
     assert table.read().isEmpty()
-    table.upsert(pairs(a=1, c=1), 0)
-    table.upsert(pairs(a=2, d=2), 1)
-    assert rows_of(table.read()) == [("a", 2), ("c", 1), ("d", 2)]
+    table.upsert(pairs(a=1, an=1, c=1), 0, ["key"])
+    untouched = table.read(["c"]).inputFiles()
+    table.upsert(pairs(a=2, d=2), 1, ["key"])
+    table.upsert(pairs(), 2, ["key"])
+    assert rows_of(table.read()) == [("a", 2), ("an", 1), ("c", 1), ("d", 2)]
+    assert table.read(["c"]).inputFiles() == untouched
+
+
+def test_a_table_that_was_stored_without_partitions_is_refused(open_partitioned, pairs):
+    with open_partitioned().versions.writing(0) as folder:
+        pairs(a=1).write.parquet(folder.path, "append")
+    with pytest.raises(ValueError, match="no partitions"):
+        open_partitioned().upsert(pairs(b=1), 1, ["key"])
 
 
 def test_partitions_are_replaced_emptied_or_left(spark, open_partitioned, pairs):
@@ -68,15 +72,15 @@ def test_an_unfinished_version_is_not_seen(open_partitioned, pairs, monkeypatch)
     assert rows_of(open_partitioned().read()) == [("a", 1)]
 
 
-def test_changes_are_folded_and_only_the_own_old_versions_removed(open_table, pairs, tmp_path):
-    open_table().upsert(pairs(a=0, b=1), 0)
-    (of_earlier_run,) = tmp_path.iterdir()
-    table = open_table(fan_in=2, grace=timedelta(0))
+def test_changes_are_merged_and_only_the_own_old_versions_removed(open_partitioned, pairs):
+    open_partitioned().upsert(pairs(a=0, an=1), 0, ["key"])
+    table = open_partitioned(grace=timedelta(0))
+    of_earlier_run = table.versions.latest().folder.path
     for number in (1, 2, 3, 3, 4, 5, 5, 6):
-        table.upsert(pairs(a=number), number)
-    assert rows_of(table.read()) == [("a", 6), ("b", 1)]
-    assert [version[:2] for version in table.versions.chain()] == [(6, 6), (5, 4), (3, 0)]
-    assert table.superseded() == [str(of_earlier_run)]
+        table.upsert(pairs(a=number), number, ["key"])
+    assert rows_of(table.read()) == [("a", 6), ("an", 1)]
+    assert [version.number for version in table.versions.newest_first()] == [6, 5, 0]
+    assert table.superseded() == [of_earlier_run]
 
 
 def test_only_own_versions_without_a_current_partition_are_removed(open_partitioned, pairs):
@@ -99,11 +103,11 @@ def test_a_query_under_way_outlives_later_versions(open_partitioned, pairs):
     assert rows_of(under_way) == [("a", 0)]
 
 
-def test_batch_numbers_that_start_over_are_refused(open_table, pairs):
+def test_batch_numbers_that_start_over_are_refused(open_partitioned, pairs):
     for number in (0, 1):
-        open_table().upsert(pairs(a=1), number)
+        open_partitioned().upsert(pairs(a=1), number, ["key"])
     with pytest.raises(ValueError, match="checkpoint"):
-        open_table().upsert(pairs(a=1), 0)
+        open_partitioned().upsert(pairs(a=1), 0, ["key"])
 
 
 @pytest.mark.parametrize("name", ["raw_orders", "customers", "orders"])

@@ -8,6 +8,7 @@ import time
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -24,7 +25,7 @@ from sectorpulse.streaming.industries import IndustryHourly, IndustryRanking, In
 from sectorpulse.streaming.ingest import LiveOrders, NewCustomers, order_stream
 from sectorpulse.streaming.live_tables import LiveTables
 from sectorpulse.streaming.orders import DistinctOrders, EnrichedOrders, WaitingOrders, orders_and_records
-from sectorpulse.streaming.topic import FeedSilences, TopicLog
+from sectorpulse.streaming.topic import FeedSilences, TopicLog, TopicThroughput
 from tests.awkward_data import awkward_tables
 from tests.support import (
     Stop,
@@ -328,6 +329,16 @@ def test_live_figures_can_be_fed_from_messages(feed, warehouse):
     assert rows_of(totals) == [("c", 1, 5.0, NOON, "o", NOON, 5.0)]
 
 
+def test_running_figures_are_stored_as_plain_parquet_with_one_row_per_key(spark, feed, warehouse):
+    for number in range(2):
+        totals = CustomerTotals(warehouse).catch_up(feed.add_orders((f"o{number}", 5.0, 0, 0)))
+        feed.add("order_messages", [(0, number, NOON, b"text")])
+        minutes = TopicThroughput(warehouse).catch_up(feed.tables.stream("order_messages"))
+    totals, minutes = (spark.read.parquet(*map(unquote, table.inputFiles())) for table in (totals, minutes))
+    assert rows_of(totals, "customer_id", "total_amount") == [("c", 10.0)]
+    assert rows_of(minutes, "minute_start", "message_count") == [(NOON, 2)]
+
+
 def test_the_topic_log_reports_unreadable_messages(feed, warehouse):
     feed.add("order_messages", [(0, 1, NOON, b"\xff"), (0, 2, NOON, b"text"), (0, 3, NOON, None)])
     query = TopicLog(warehouse).start(feed.tables.stream("order_messages"))
