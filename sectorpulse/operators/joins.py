@@ -10,6 +10,13 @@ from sectorpulse.storage.scratch import materialize
 
 # Five million 8-byte hashes make a broadcast table of about 200 MB.
 MAX_BROADCAST_KEYS = 5_000_000
+# Half a million rows of an id and a few numbers make one of about 100 MB.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(lookup: DataFrame, entries: int | None = None) -> DataFrame:
+    """Hint a table of narrow rows for broadcast if their count allows. Give `entries` if its rows hold many each."""
+    return F.broadcast(lookup) if (lookup.count() if entries is None else entries) <= MAX_BROADCAST_ROWS else lookup
 
 
 def skew_safe_join(

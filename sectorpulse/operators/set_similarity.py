@@ -1,28 +1,42 @@
 """A self-join on the Jaccard similarity of sets.
 
 MinHash banding brings likely pairs together, and is the only step that can miss one. Its shape is fixed, so
-whether a pair is found does not depend on the other sets. In all but the smallest buckets, two sets must also share
-one of their rarest items, so popular items bring no pairs together. Inside the join a bitmap filter (Sandes, Teodoro
-and Melo, Information Systems 2020) rules out most chance meetings in a few instructions, so only near matches are
-shuffled on to the exact check.
+whether a pair is found does not depend on the other sets. A set is shuffled once per band, as a list of short numbers,
+and is compared within the task that gets its bucket. Only matches leave that task, however full the buckets are.
+
+In all but the smallest buckets, two sets must also share one of their rarest items, so popular items bring no pairs
+together. A bitmap filter (Sandes, Teodoro and Melo, Information Systems 2020) rules out most chance meetings in a few
+instructions, before the exact check.
 """
 
 import math
+import sys
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from sectorpulse.operators.joins import member_matches, skew_safe_join
-from sectorpulse.operators.partitioning import scatter
+from sectorpulse.operators.joins import broadcast_if_few, member_matches
+from sectorpulse.operators.numbering import numbered
+from sectorpulse.operators.partitioning import scatter, shuffle_width
 from sectorpulse.storage.scratch import materialize
 
+# Tasks get this module's code with their function, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ROWS_PER_BAND = 4
 CROWD = 8
-TILE = 1000
+SETS_PER_TILE = 10_000
+ITEMS_PER_LOAD = 2_000_000
 
 _BANDS_PER_STEP = 5
-_BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
-_OUTLINE = ("set_id", "size", *_BITMAP)
+_BITMAP_WORDS = 4
+_ITEMS_PER_PIECE = 2**16
+_LOADS_PER_TASK = 8
+_PENDING_PAIRS = 1_000_000
 
 
 def similar_sets(
@@ -34,49 +48,52 @@ def similar_sets(
     similar one more surely, and equal sets always. Buckets with more than `crowd` sets are split without loss.
     """
     owned, sets = _distinct_sets(holdings, threshold, min_size)
-    members = _bucket_members(sets, threshold, recall, crowd)
-    items = sets.select("set_id", "items")
-    matches = (
-        _candidates(members, threshold)
-        .union(sets.where(F.col("owners") > 1).select("set_id", "set_id"))
-        .join(items.toDF("set_a", "items_a"), "set_a")
-        .join(items.toDF("set_b", "items_b"), "set_b")
-        .withColumn("shared", F.size(F.array_intersect("items_a", "items_b")).cast("bigint"))
-        .withColumn("similarity", F.col("shared") / (F.size("items_a") + F.size("items_b") - F.col("shared")))
-        .where(F.col("similarity") >= threshold)
-        .select("set_a", "set_b", "shared", "similarity")
+    schema = "set_a binary, set_b binary, shared bigint, similarity double"
+    matches = materialize(
+        _loads(sets, threshold, recall)
+        .applyInArrow(lambda members: _Load(members, threshold, crowd).matches(), schema)
+        .select(F.least("set_a", "set_b").alias("a"), F.greatest("set_a", "set_b").alias("b"), "shared", "similarity")
+        .distinct()
+        .union(sets.where(F.col("owners") > 1).select("set_id", "set_id", F.size("items"), F.lit(1.0)))
     )
     return member_matches(matches, owned.select("set_id", "owner")).toDF("owner_a", "owner_b", "shared", "similarity")
 
 
 def comparison_count(holdings: DataFrame, *, threshold: float, recall: float = 0.99, crowd: int = CROWD) -> int:
     """How many times two sets meet in a bucket of `similar_sets`: what its join costs."""
+
+    def count(members: pa.Table) -> pa.Table:
+        return pa.table({"count": [sum(len(a) for a, _ in _Load(members, threshold, crowd).meetings())]})
+
     _, sets = _distinct_sets(holdings, threshold, min_size=1)
-    sizes = _bucket_members(sets, threshold, recall, crowd).groupBy("bucket").count()
-    return sizes.agg(F.zeroifnull(F.sum(F.expr("count * (count - 1) DIV 2")))).first()[0]
+    counts = _loads(sets, threshold, recall).applyInArrow(count, "count bigint")
+    return counts.agg(F.zeroifnull(F.sum("count"))).first()[0]
 
 
 def _distinct_sets(holdings: DataFrame, threshold: float, min_size: int) -> tuple[DataFrame, DataFrame]:
-    """The owners with their sets, and each set once, with its number of `owners` and its outline."""
-    held = materialize(holdings.select("owner", "item").distinct())
-    owned = _owned_sets(held.where(~F.col("owner").isin(_alone_in_size(held, threshold))), min_size)
-    return owned, materialize(
-        owned.groupBy("set_id", "items", "hashes")
-        .agg(F.count("*").alias("owners"))
-        .withColumns({"size": F.size("items"), **{name: _bitmap_word(n) for n, name in enumerate(_BITMAP)}})
-    )
-
+    """The owners with their sets, and each set once, with its number of `owners`.
 
-def _bucket_members(sets: DataFrame, threshold: float, recall: float, crowd: int) -> DataFrame:
-    missing_band = 1 - threshold**ROWS_PER_BAND
-    bands = math.ceil(math.log(1 - recall) / math.log(missing_band)) if missing_band else 1
-    return _split_crowds(_banded(sets, bands, ROWS_PER_BAND), sets, threshold, crowd)
+    Items are numbered, rarest first, before they are shuffled. A set is first gathered in pieces of bounded size.
+    """
+    by_rarity = holdings.groupBy("item").count().orderBy("count", "item")
+    codes = broadcast_if_few(numbered(by_rarity.select("item"), "code"))
+    pieces = materialize(
+        holdings.select("owner", "item")
+        .join(codes, "item")
+        .groupBy("owner", F.floor(F.col("code") / _ITEMS_PER_PIECE))
+        .agg(F.collect_set("code").alias("codes"))
+        .select("owner", "codes")
+    )
+    held = pieces.where(~F.col("owner").isin(_alone_in_size(pieces, threshold)))
+    owned = _owned_sets(held.select("owner", F.explode("codes").alias("code")).join(codes, "code"), min_size)
+    return owned, materialize(owned.groupBy("set_id", "items", "hashes").agg(F.count("*").alias("owners")))
 
 
-def _alone_in_size(held: DataFrame, threshold: float) -> list:
+def _alone_in_size(pieces: DataFrame, threshold: float) -> list:
     """The owners whose set is too far in size from every other to match one. A hot owner's is never gathered."""
-    size_class = F.floor(F.log("count") / math.log(1.01 / threshold))
-    classes = held.groupBy("owner").count().groupBy(size_class).agg(F.count("*"), F.min("owner")).collect()
+    sizes = pieces.groupBy("owner").agg(F.sum(F.size("codes")).alias("size"))
+    size_class = F.floor(F.log("size") / math.log(1.01 / threshold))
+    classes = sizes.groupBy(size_class).agg(F.count("*"), F.min("owner")).collect()
     taken = {number for number, _, _ in classes}
     return [owner for number, owners, owner in classes if owners == 1 and not taken & {number - 1, number + 1}]
 
@@ -86,11 +103,8 @@ def _owned_sets(held: DataFrame, min_size: int) -> DataFrame:
 
     A set holds an item once, so its size is bounded by the number of items however many rows its owner has.
     """
-    by_rarity = held.groupBy("item").count().orderBy("count", "item")
-    codes = materialize(by_rarity.select("item", F.monotonically_increasing_id().alias("code")))
     return materialize(
-        held.join(codes, "item")
-        .groupBy("owner")
+        held.groupBy("owner")
         .agg(
             F.sort_array(F.collect_list("code")).alias("items"),
             F.sort_array(F.collect_list(F.xxhash64("item"))).alias("hashes"),
@@ -100,17 +114,6 @@ def _owned_sets(held: DataFrame, min_size: int) -> DataFrame:
     )
 
 
-def _bitmap_word(word_no: int) -> Column:
-    """64 bits of a bitmap in which every item flips one bit. Bitmaps differ in no more bits than sets in items."""
-
-    def flip(word: Column, item: Column) -> Column:
-        bit = F.pmod(F.hash(item), F.lit(64 * len(_BITMAP))) - 64 * word_no
-        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-        return F.when(bit.between(0, 63), word.bitwiseXOR(mask)).otherwise(word)
-
-    return F.aggregate("items", F.lit(0).cast("bigint"), flip)
-
-
 def _banded(sets: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
     """Each set's bucket in every band. Bands are taken several at a time, to pass fewer rows to the aggregation."""
 
@@ -120,49 +123,122 @@ def _banded(sets: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
 
     return materialize(
         scatter(sets, "set_id")
-        .select(*_OUTLINE, F.explode("hashes").alias("item"))
+        .select("set_id", F.explode("hashes").alias("item"))
         .withColumn("step", F.explode(F.lit(list(range(0, bands, _BANDS_PER_STEP)))))
         .withColumn("salted_item", F.xxhash64("step", "item"))
-        .groupBy(*_OUTLINE, "step")
+        .groupBy("set_id", "step")
         .agg(F.array(*map(bucket, range(_BANDS_PER_STEP))).alias("buckets"))
-        .select(F.explode("buckets").alias("bucket"), *_OUTLINE)
+        .drop("step")
     )
 
 
-def _split_crowds(members: DataFrame, sets: DataFrame, threshold: float, crowd: int) -> DataFrame:
-    """Split the buckets that popular items fill. Two similar sets must also share one of their rarest items."""
-    crowds = materialize(members.groupBy("bucket").count().where(F.col("count") > crowd))
-    if crowds.isEmpty():
-        return members
-    rarest = F.slice("items", 1, (F.col("size") - F.floor(F.col("size") * threshold) + 1).cast("int"))
-    split = (
-        skew_safe_join(members, crowds, ["bucket"], "left_semi")
-        .join(sets.select("set_id", "items"), "set_id")
-        .withColumn("item", F.explode(rarest))
-        .select(F.xxhash64("bucket", "item"), *_OUTLINE)
-    )
-    return materialize(skew_safe_join(members, crowds, ["bucket"], "left_anti").union(split))
+def _loads(sets: DataFrame, threshold: float, recall: float) -> GroupedData:
+    """The members of all buckets, grouped into loads of whole buckets whose number follows the data.
 
-
-def _candidates(members: DataFrame, threshold: float) -> DataFrame:
-    """set_a < set_b that share a bucket, unless their sizes or bitmaps prove that they differ in too many items.
-
-    A bucket that is still large is cut into tiles, so that many tasks share its comparisons.
+    A very large bucket is cut into tiles, and every two of them make a bucket of their own, so that many tasks share
+    its comparisons. There, `side` is -1 and 1 for the members of the two tiles. Elsewhere it is 0.
     """
-    shared = members.groupBy("bucket").count().where(F.col("count") > 1)
-    tiles = shared.select("bucket", F.ceil(F.col("count") / TILE).alias("tiles"))
-    members = materialize(skew_safe_join(members, tiles, ["bucket"]))
-    in_own_tile = members.withColumn("tile_no", F.pmod(F.hash("set_id"), "tiles"))
-    in_every_tile = members.withColumn("tile_no", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    differing_bits = sum(F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))) for name in _BITMAP)
-    differing_at_least = F.greatest(differing_bits, F.abs(F.col("a.size") - F.col("b.size")))
-    sizes = F.col("a.size") + F.col("b.size")
-    similarity_at_most = (sizes - differing_at_least) / (sizes + differing_at_least)
+    missing_band = 1 - threshold**ROWS_PER_BAND
+    bands = math.ceil(math.log(1 - recall) / math.log(missing_band)) if missing_band else 1
+    banded, bucket = _banded(sets, bands, ROWS_PER_BAND), F.explode("buckets").alias("bucket")
+    tiles = banded.select(bucket).groupBy("bucket").agg(F.ceil(F.count("*") / SETS_PER_TILE).alias("tiles"))
+    items = sets.agg(F.zeroifnull(F.sum(F.size("items")))).first()[0]
+    tasks = max(shuffle_width(sets.sparkSession), math.ceil(items * bands / (ITEMS_PER_LOAD * _LOADS_PER_TASK)))
+    own, other = F.pmod(F.hash("set_id"), "tiles"), F.col("other_tile")
     return (
-        scatter(in_own_tile, "bucket", "tile_no")
-        .alias("a")
-        .join(in_every_tile.alias("b"), ["bucket", "tile_no"])
-        .where((similarity_at_most >= threshold) & (F.col("a.set_id") < F.col("b.set_id")))
-        .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"))
-        .distinct()
+        banded.repartition(tasks, "set_id")
+        .join(sets.select("set_id", "items"), "set_id")
+        .select("set_id", "items", bucket)
+        .join(broadcast_if_few(materialize(tiles.where(F.col("tiles") > 1))), "bucket", "left")
+        .fillna(1, "tiles")
+        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .select(
+            F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("bucket"),
+            F.signum(own - other).cast("tinyint").alias("side"),
+            "set_id",
+            "items",
+        )
+        .withColumn("load_no", F.pmod("bucket", F.lit(tasks * _LOADS_PER_TASK)))
+        .repartition(tasks, "load_no")
+        .groupBy("load_no")
     )
+
+
+class _Load:
+    """The comparisons within one load of buckets. Sets are named by their row in `members`."""
+
+    def __init__(self, members: pa.Table, threshold: float, crowd: int):
+        lists = members["items"].combine_chunks()
+        self.threshold, self.ids, self.sides = threshold, members["set_id"], members["side"].to_numpy()
+        self.items = lists.flatten().to_numpy().astype(np.int64)
+        self.sizes = lists.value_lengths().to_numpy().astype(np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.rows = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.span = self.items.max() + 1
+        _, self.buckets, counts = np.unique(members["bucket"].to_numpy(), return_inverse=True, return_counts=True)
+        self.is_crowded = counts[self.buckets] > crowd
+
+    def matches(self) -> pa.Table:
+        """The pairs that meet and reach the threshold. A pair may come more than once."""
+        held = self.rows * self.span + self.items
+        found = [np.empty((3, 0), np.int64)]
+        for a, b in self._candidates():
+            pair, items = self._first_items(a, self.sizes[a])
+            wanted = b[pair] * self.span + items
+            is_shared = held.take(np.searchsorted(held, wanted), mode="clip") == wanted
+            shared = np.bincount(pair[is_shared], minlength=len(a))
+            found.append(np.stack([a, b, shared])[:, self._similarity(a, b, shared) >= self.threshold])
+        a, b, shared = np.concatenate(found, axis=1)
+        columns = [self.ids.take(a), self.ids.take(b), shared, self._similarity(a, b, shared)]
+        return pa.table(columns, names=["set_a", "set_b", "shared", "similarity"])
+
+    def meetings(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In batches, the pairs that share a bucket and, if that is crowded, one of their rarest items."""
+        rarest = np.minimum(self.sizes, self.sizes - np.floor(self.sizes * self.threshold).astype(np.int64) + 1)
+        rows, items = self._first_items(np.arange(len(self.sizes)), np.where(self.is_crowded, rarest, 1))
+        places = self.buckets[rows] * self.span + items * self.is_crowded[rows]
+        order = np.argsort(places, kind="stable")
+        rows, places = rows[order], np.append(places[order], -1)
+        first, distance = np.arange(len(rows)), 1
+        while len(first := first[places[first] == places[first + distance]]):
+            a, b = rows[first], rows[first + distance]
+            is_due = self.sides[a] == -self.sides[b]
+            yield a[is_due], b[is_due]
+            distance += 1
+
+    def _candidates(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In batches, the meetings whose sizes and bitmaps do not prove that they differ in too many items.
+
+        Every item flips one bit of its set's bitmap, so bitmaps differ in no more bits than sets in items.
+        """
+        bitmaps = np.zeros((_BITMAP_WORDS, len(self.sizes)), np.uint64)
+        bits = np.uint64(1) << (self.items // _BITMAP_WORDS % 64).astype(np.uint64)
+        np.bitwise_xor.at(bitmaps.reshape(-1), self.items % _BITMAP_WORDS * len(self.sizes) + self.rows, bits)
+        pending, count = [], 0
+        for a, b in self.meetings():
+            size_a, size_b = self.sizes[a], self.sizes[b]
+            differing = sum(np.bitwise_count(words[a] ^ words[b]).astype(np.int16) for words in bitmaps)
+            differing = np.maximum(differing, np.abs(size_a - size_b))
+            is_near = (size_a + size_b - differing) / (size_a + size_b + differing) >= self.threshold
+            pending.append(a[is_near] * len(self.sizes) + b[is_near])
+            count += len(pending[-1])
+            if count >= _PENDING_PAIRS:
+                yield from self._distinct_pairs(pending)
+                pending, count = [], 0
+        if count:
+            yield from self._distinct_pairs(pending)
+
+    def _distinct_pairs(self, pending: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each pair once, in batches that hold no more items than a load."""
+        a, b = np.divmod(np.unique(np.concatenate(pending)), len(self.sizes))
+        cuts = np.flatnonzero(np.diff(np.cumsum(self.sizes[a]) // ITEMS_PER_LOAD)) + 1
+        return zip(np.split(a, cuts), np.split(b, cuts))
+
+    def _first_items(self, rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first `counts` items of the sets `rows`: for each, the position of its set in `rows`, and the item."""
+        positions = np.repeat(np.arange(len(rows)), counts)
+        shifts = self.starts[rows] - (np.cumsum(counts) - counts)
+        return positions, self.items[shifts[positions] + np.arange(len(positions))]
+
+    def _similarity(self, a: np.ndarray, b: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        return shared / (self.sizes[a] + self.sizes[b] - shared)

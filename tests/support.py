@@ -157,6 +157,13 @@ def rows_produced(spark: SparkSession, recorded: list, operator: str) -> int:
     return sum(counts.values())
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How many bytes the session has shuffled so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

@@ -10,18 +10,20 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from sectorpulse.operators import joins, set_similarity
 from sectorpulse.operators.as_of import as_of_join
 from sectorpulse.operators.clipping import sigma_clip
 from sectorpulse.operators.components import connected_components
 from sectorpulse.operators.edit_distance import candidate_pairs, similar_texts
 from sectorpulse.operators.itemsets import count_pairs, frequent_itemsets
 from sectorpulse.operators.joins import member_matches, tiled_join
+from sectorpulse.operators.numbering import numbered
 from sectorpulse.operators.ordered import version_history, with_previous, with_slices
 from sectorpulse.operators.quantiles import exact_quantiles
 from sectorpulse.operators.set_similarity import comparison_count, similar_sets
 from sectorpulse.operators.spans import merge_spans, sum_over_ranges
 from sectorpulse.operators.trailing import trailing_totals
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings, shuffled_bytes
 
 START = datetime(1969, 12, 31, 20)
 
@@ -250,3 +252,33 @@ def test_popular_items_do_not_make_the_set_join_quadratic(spark, chance):
     assert many < 6 * few and many < 10 * len(sets)
     alone, among_more = (rows_of(similar_sets(part, threshold=0.6), "owner_a") for part in (quarter, holdings))
     assert alone == among_more and len(alone) >= 0.9 * len(twins)
+
+
+def test_crowded_buckets_add_nothing_to_the_shuffle(spark, chance):
+    sets = [{*range(20), *chance.sample(range(20, 3000), 20)} for _ in range(600)]
+    holdings = spark.createDataFrame([(n, x) for n, items in enumerate(sets) for x in items], "owner int, item int")
+
+    def cost(crowd):
+        before = shuffled_bytes(spark)
+        assert similar_sets(holdings, threshold=0.6, crowd=crowd).collect() == []
+        return shuffled_bytes(spark) - before
+
+    assert cost(crowd=2) < 1.2 * cost(crowd=len(sets))
+
+
+def test_tiles_pieces_and_small_loads_change_no_similar_set(spark, chance, monkeypatch):
+    sets = [{*range(6), *chance.sample(range(6, 20), chance.randrange(2, 7))} for _ in range(60)]
+    holdings = spark.createDataFrame([(n, x) for n, items in enumerate(sets) for x in items], "owner int, item int")
+    whole = rows_of(similar_sets(holdings, threshold=0.6))
+    for name, value in {"SETS_PER_TILE": 4, "ITEMS_PER_LOAD": 200, "_ITEMS_PER_PIECE": 4, "_PENDING_PAIRS": 5}.items():
+        monkeypatch.setattr(set_similarity, name, value)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert whole and rows_of(similar_sets(holdings, threshold=0.6, crowd=3)) == whole
+
+
+@pytest.mark.parametrize("count, kind", [(0, "smallint"), (2**15, "smallint"), (2**15 + 1, "int")])
+def test_numbers_have_no_gaps_across_partitions(spark, count, kind):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = numbered(spark.range(count).orderBy(F.desc("id")), "number")
+    assert dict(rows.dtypes)["number"] == kind
+    assert rows.where(F.col("number") == count - 1 - F.col("id")).count() == count
