@@ -1,13 +1,17 @@
 """Scores for orders that do not look like their customer's or its industries' usual ones."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorpulse.analytics.membership import with_industry
+from sectorpulse.analytics.membership import industry_lists
 from sectorpulse.analytics.products import list_prices
-from sectorpulse.functions.numbers import finite
-from sectorpulse.operators.dedup import lines_once
-from sectorpulse.operators.joins import skew_safe_join
+from sectorpulse.functions.numbers import finite, total
+from sectorpulse.functions.orders import line_count
+from sectorpulse.operators.joins import broadcast_if_few, skew_safe_join
+from sectorpulse.operators.numbering import numbered
+from sectorpulse.operators.partitioning import shuffle_width
 from sectorpulse.storage.scratch import materialize
 
 ASPECTS = ("mix", "volume", "price")
@@ -15,6 +19,11 @@ ASPECTS = ("mix", "volume", "price")
 # A customer's own habits count as much as the wider norm once it has bought this many items.
 PRIOR_ITEMS = 20
 
+LINES_PER_TASK = 250_000
+LINES_PER_TILE = 100_000
+
+_TILE = ["customer_id", "tile_no"]
+
 
 def score_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """For each order with a product: a score per aspect, their combination, and the aspect that stands out most.
@@ -25,23 +34,23 @@ def score_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -
 
     Each score is in standard deviations above the mean order, and 0 for anything below that.
     """
-    items = materialize(
-        lines_once(orders, ["product_id", "volume", "price"], "customer_id")
-        .dropna(subset="product_id")
-        .groupBy("order_id", "customer_id", "product_id")
-        .agg(F.avg("volume").alias("volume"), F.avg(F.asinh(finite("price"))).alias("log_price"))
-    )
+    ordered = orders.select(F.explode("order_lines.product_id").alias("product_id")).dropna().distinct()
+    numbers = numbered(ordered, "product_no")
+    items = _items(orders, customers, numbers)
     item_count, volume_mean, volume_variance = items.agg(F.count("*"), F.avg("volume"), F.var_pop("volume")).first()
     price_distance = F.least(F.abs(F.col("log_price") - F.col("usual")), F.abs(F.col("log_price") - F.col("listed")))
-    expected_share = (F.coalesce("industry_share", "share") + F.col("share")) / 2
+    expected_share = (F.coalesce(_industry_share(), "share") + F.col("share")) / 2
     other_times = F.zeroifnull(F.col("times_bought") - 1)
+    with_habits, bought = _habits(items)
+    listed = list_prices(products).join(numbers, "product_id")
     per_order = (
-        items.join(_habits(items, customers), ["customer_id", "product_id"], "left")
-        .join(_product_norms(items, item_count, products), "product_id")
+        with_habits.join(broadcast_if_few(_product_norms(items, item_count, listed)), "product_no")
+        .join(_industry_shares(bought), "product_no", "left")
+        .withColumn("log_familiarity", F.log(other_times + PRIOR_ITEMS * expected_share))
         .groupBy("order_id", "customer_id")
         .agg(
             F.count("*").alias("size"),
-            F.avg(F.log(other_times + PRIOR_ITEMS * expected_share)).alias("log_familiarity"),
+            F.avg("log_familiarity").alias("log_familiarity"),
             F.min("volume").alias("least_volume"),
             F.max("volume").alias("greatest_volume"),
             F.max(price_distance).alias("price"),
@@ -60,17 +69,59 @@ def score_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -
     return _combined(materialize(measured))
 
 
-def _product_norms(items: DataFrame, item_count: int, products: DataFrame) -> DataFrame:
+def _items(orders: DataFrame, customers: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Each product of each distinct order, with its mean `volume` and `log_price` and the customer's `industries`.
+
+    Lines are shuffled once, with a number for their product, to the tile that holds their customer's orders.
+    `times_bought` counts the tile's orders with the product, and `is_first` marks one of them. The orders of a busy
+    customer, and those without one, are dealt over many tiles, which `is_spread` says.
+    """
+    sizes = materialize(orders.groupBy("customer_id").agg(total(line_count()).alias("lines")))
+    tasks = max(shuffle_width(orders.sparkSession), math.ceil(sizes.agg(total("lines")).first()[0] / LINES_PER_TASK))
+    tile_counts = sizes.select("customer_id", F.ceil(F.col("lines") / LINES_PER_TILE).cast("int").alias("tiles"))
+    busy = broadcast_if_few(tile_counts.where(F.col("tiles") > 1))
+    is_anonymous = F.col("customer_id").isNull()
+    tiles = F.when(is_anonymous, tasks).otherwise(F.coalesce("tiles", F.lit(1)))
+    industries = (
+        industry_lists(customers)
+        .groupBy("customer_id")
+        .agg(F.flatten(F.collect_list("industries")).alias("industries"))
+        .join(busy, "customer_id", "left")
+        .select("customer_id", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile_no"), "industries")
+    )
+    of_product = Window.partitionBy(*_TILE, "product_no")
+    return materialize(
+        orders.select("order_id", "customer_id", "order_lines")
+        .join(busy, "customer_id", "left")
+        .withColumns({"tile_no": F.pmod(F.hash("order_id"), tiles), "is_spread": is_anonymous | (tiles > 1)})
+        .select(*_TILE, "is_spread", "order_id", F.posexplode("order_lines").alias("line_no", "line"))
+        .join(broadcast_if_few(numbers), F.col("line.product_id") == F.col("product_id"))
+        .select(*_TILE, "is_spread", "order_id", "line_no", "product_no", "line.volume", "line.price")
+        .repartition(tasks, *_TILE)
+        .distinct()
+        .groupBy(*_TILE, "is_spread", "order_id", "product_no")
+        .agg(F.avg("volume").alias("volume"), F.avg(F.asinh(finite("price"))).alias("log_price"))
+        .join(industries.repartition(tasks, *_TILE).hint("shuffle_hash"), _TILE, "left")
+        .select(
+            "*",
+            F.count("*").over(of_product).alias("times_bought"),
+            F.col("order_id").eqNullSafe(F.min("order_id").over(of_product)).alias("is_first"),
+        )
+        .sortWithinPartitions(*_TILE, "order_id")
+    )
+
+
+def _product_norms(items: DataFrame, item_count: int, listed: DataFrame) -> DataFrame:
     """Each product's `share` of all items, and its `usual` and `listed` price on a logarithmic scale."""
     return materialize(
-        items.groupBy("product_id", "log_price")
+        items.groupBy("product_no", "log_price")
         .count()
-        .groupBy("product_id")
+        .groupBy("product_no")
         .agg(
             F.try_divide(F.sum("count"), F.lit(item_count)).alias("share"),
             F.max(F.struct("count", "log_price"))["log_price"].alias("usual"),
         )
-        .join(list_prices(products).select("product_id", F.asinh("list_price").alias("listed")), "product_id", "left")
+        .join(listed.select("product_no", F.asinh("list_price").alias("listed")), "product_no", "left")
     )
 
 
@@ -85,20 +136,30 @@ def _customer_norms(items: DataFrame) -> DataFrame:
     )
 
 
-def _habits(items: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per customer and product: in how many orders, and the product's mean share in the customer's industries."""
-    bought = materialize(items.groupBy("customer_id", "product_id").agg(F.count("*").alias("times_bought")))
-    by_industry = with_industry(bought, customers)
-    buyers = materialize(by_industry.groupBy("industry", "product_id").agg(F.count("*").alias("buyers")))
+def _habits(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The items with `times_bought` over all tiles of their customer, and each customer's products once."""
+    whole, spread = items.where(~F.col("is_spread")), items.where("is_spread").drop("times_bought")
+    keys = ["customer_id", "product_no"]
+    counts = materialize(spread.groupBy(*keys, "industries").agg(F.count("*").alias("times_bought")))
+    recounted = skew_safe_join(spread, broadcast_if_few(counts.drop("industries")), keys, "left")
+    return whole.unionByName(recounted), whole.where("is_first").select(*counts.columns).union(counts)
+
+
+def _industry_shares(bought: DataFrame) -> DataFrame:
+    """Per product, `industry_shares`: a map from each industry that buys it to its share of that one's purchases."""
+    by_industry = bought.select(F.explode("industries").alias("industry"), "product_no")
+    buyers = materialize(by_industry.groupBy("industry", "product_no").agg(F.count("*").alias("buyers")))
     sizes = buyers.groupBy("industry").agg(F.sum("buyers").alias("purchases"))
     # The customer itself is one of the buyers, and is no evidence for its own order.
-    others = materialize(buyers.join(sizes, "industry").withColumn("share", (F.col("buyers") - 1) / F.col("purchases")))
-    return materialize(
-        by_industry.join(others, ["industry", "product_id"])
-        .unionByName(bought, allowMissingColumns=True)
-        .groupBy(*bought.columns)
-        .agg(F.avg("share").alias("industry_share"))
-    )
+    others = F.collect_list(F.struct("industry", (F.col("buyers") - 1) / F.col("purchases")))
+    shares = buyers.join(sizes, "industry").groupBy("product_no").agg(F.map_from_entries(others))
+    return broadcast_if_few(materialize(shares.toDF("product_no", "industry_shares")), buyers.count())
+
+
+def _industry_share() -> Column:
+    """The product's mean share in the customer's industries; null if it has none."""
+    summed = F.aggregate("industries", F.lit(0.0), lambda so_far, industry: so_far + F.col("industry_shares")[industry])
+    return F.try_divide(summed, F.array_size("industries"))
 
 
 def _blended(own: str, overall: float | None) -> Column:

@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from sectorpulse import schemas
 from sectorpulse.analytics.periods import latest_arrival
 from sectorpulse.functions.times import moment
+from sectorpulse.models import unusual
 from sectorpulse.models.affinity import predict_industries
 from sectorpulse.models.forecast import daily_order_counts, forecast
 from sectorpulse.models.lapse import predict_lapse
 from sectorpulse.models.recommend import best_of_blend
 from sectorpulse.models.unusual import score_orders
+from sectorpulse.operators import joins
 from sectorpulse.plans import models
 from sectorpulse.sources.snapshot import Snapshot
-from tests.support import assert_same_rows, duck, exact, rows_of, write_snapshot
+from tests.bulk_data import bulk_tables
+from tests.support import assert_same_rows, duck, exact, rows_of, settings, shuffled_bytes, write_snapshot
 
 LINES = "(SELECT customer_id, unnest(order_lines, recursive := true) FROM (SELECT DISTINCT * FROM live_orders))"
 COMMONEST_PURCHASE = f"SELECT customer_id, product_id, median(price) FROM {LINES} GROUP BY ALL ORDER BY count(*) DESC"
@@ -187,6 +190,22 @@ def test_every_order_with_a_product_gets_finite_scores(spark, awkward):
     assert all(0 <= score < math.inf for row in rows for score in row[2:6])
 
 
+def test_scoring_shuffles_no_more_than_one_copy_of_the_orders(spark, tmp_path):
+    folder, start = write_snapshot(tmp_path, **bulk_tables()), shuffled_bytes(spark)
+    Snapshot(spark, folder)["live_orders"].repartition("order_id").write.format("noop").mode("append").save()
+    before = shuffled_bytes(spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert len(models.score_unusual_orders(spark, folder).collect()) == 6000
+    assert shuffled_bytes(spark) - before < before - start
+
+
+def test_dealing_busy_customers_over_tiles_changes_no_score(spark, awkward, monkeypatch):
+    whole = rows_of(models.score_unusual_orders(spark, awkward))
+    monkeypatch.setattr(unusual, "LINES_PER_TILE", 5)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(rows_of(models.score_unusual_orders(spark, awkward)), whole)
+
+
 def test_planted_oddities_stand_out_for_their_own_reason(spark, sample):
     tables = Snapshot(spark, sample)
     customer, product, price = duck(sample, COMMONEST_PURCHASE)[1][0]
