@@ -11,8 +11,9 @@ from sectorpulse.functions.numbers import finite, total
 from sectorpulse.functions.orders import line_count
 from sectorpulse.functions.times import NO_DAY, day_label
 from sectorpulse.loading.landing import land_order_history
-from sectorpulse.operators.dedup import once
+from sectorpulse.operators.dedup import once, once_in_place
 from sectorpulse.schemas import ORDER_FIELDS
+from sectorpulse.storage.scratch import scratch_scope
 from sectorpulse.storage.warehouse import Warehouse
 
 SMALL_FILE_BYTES = 8 * 1024 * 1024
@@ -70,7 +71,9 @@ def archive_orders(warehouse: Warehouse, as_of: datetime | None = None) -> list[
     old = table.read().where(((F.col("order_day") < first_day) | (F.col("order_day") == NO_DAY)) & is_old)
     days = sorted(old.where(first_day != NO_DAY).agg(F.collect_set("order_day")).first()[0])
     if days:
-        table.archive.add_missing(once(old), days)
+        # The rows are read day by day, so they need no shuffle to be stored by day again.
+        with scratch_scope():
+            table.archive.add_missing(once_in_place(old), days, shuffle=False)
         table.rewrite(table.read_days({NO_DAY}.intersection(days)).where(~is_old), days)
     return days
 

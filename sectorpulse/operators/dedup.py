@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorpulse.functions.columns import ColumnOrName
+from sectorpulse.operators.joins import MAX_BROADCAST_KEYS
+from sectorpulse.storage.scratch import materialize
 
 
 def once(orders: DataFrame, *columns: ColumnOrName) -> DataFrame:
@@ -17,6 +19,23 @@ def once(orders: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return orders.select("order_id", *columns).distinct() if columns else orders.dropDuplicates(["order_id"])
 
 
+def once_in_place(orders: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Each order once and whole, like `once`, but only those whose id's hash repeats are shuffled.
+
+    `orders` should be cheap to read several times. If more than `max_keys` of them repeat, all are shuffled.
+    """
+    id_hash = F.xxhash64("order_id")
+    repeated = materialize(orders.groupBy(id_hash.alias("_repeated")).count().where(F.col("count") > 1).drop("count"))
+    count = repeated.count()
+    if count == 0:
+        return orders
+    if count > max_keys:
+        return once(orders)
+    is_repeated = id_hash == F.col("_repeated")
+    single, copies = (orders.join(F.broadcast(repeated), is_repeated, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(once(copies))
+
+
 def lines_once(orders: DataFrame, fields: Sequence[str], *columns: ColumnOrName) -> DataFrame:
     """One row per line of each distinct order: order_id, the order's `columns` and the line's `fields`."""
     lists = [F.col("order_lines")[name].alias(name) for name in fields]

@@ -13,7 +13,7 @@ from sectorpulse.functions.times import DAY, moment
 from sectorpulse.loading import customers, export, landing, ledger, orders, products, recovery, setup
 from sectorpulse.loading.repairs import Repairs
 from sectorpulse.loading.summary import IndustryDaily
-from sectorpulse.operators.dedup import once
+from sectorpulse.operators.dedup import once_in_place
 from sectorpulse.schemas import CUSTOMER_FIELDS
 from sectorpulse.sources.broker import Topic
 from sectorpulse.sources.snapshot import Snapshot
@@ -110,7 +110,7 @@ def product_price_history(spark: SparkSession, folder: str, warehouse: Warehouse
 def backfill_orders_from_history(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Add the history files' orders to the curated table, and list its orders with their origin."""
     tables, warehouse = Snapshot(spark, folder), warehouse or Warehouse.temporary(spark)
-    warehouse.orders.take_over(once(tables["live_orders"]))
+    warehouse.orders.take_over(once_in_place(tables["live_orders"]))
     orders.backfill_orders(warehouse, tables["order_file_lines"])
     return warehouse.orders.read().select(
         "order_id",
@@ -146,7 +146,7 @@ def archive_old_orders(
 
     All orders are then offered again, as a replay would, so that the list also shows that none comes back.
     """
-    given, warehouse = once(Snapshot(spark, folder)["live_orders"]), warehouse or Warehouse.temporary(spark)
+    given, warehouse = once_in_place(Snapshot(spark, folder)["live_orders"]), warehouse or Warehouse.temporary(spark)
     warehouse.orders.take_over(given)
     orders.archive_orders(warehouse, as_of)
     warehouse.orders.add_missing(given)

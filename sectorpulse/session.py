@@ -37,6 +37,9 @@ PARTITION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
 }
 
+# A task whose rows belong to few days keeps a file open for each, where it would otherwise sort and spill them.
+UNSHUFFLED_WRITE_SETTINGS = PARTITION_SETTINGS | {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder with the recommended settings; master and sizing are left to the deployment."""

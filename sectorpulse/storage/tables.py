@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from sectorpulse.functions.columns import conformed, no_rows
 from sectorpulse.functions.times import day_label
-from sectorpulse.operators.joins import KeyFilter, skew_safe_join
-from sectorpulse.session import PARTITION_SETTINGS, default_settings
+from sectorpulse.operators.joins import KeyFilter
+from sectorpulse.session import PARTITION_SETTINGS, UNSHUFFLED_WRITE_SETTINGS, default_settings
 from sectorpulse.storage.files import Folder
 from sectorpulse.storage.scratch import staged
 from sectorpulse.storage.versions import Versions
@@ -54,9 +54,10 @@ class FolderTable:
         with default_settings(self.spark, PARTITION_SETTINGS):
             return self.spark.read.schema(self.schema).parquet(*((self.folder / name).path for name in names))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, shuffle: bool = True) -> None:
+        """Add `rows`. Without the `shuffle` by day, each task writes a file for every day that it holds."""
         partition = self.by_day.name if self.by_day else None
-        writer = self._laid_out(rows).write.option(_ATTEMPT_ID, _new_attempt_id())
+        writer = self._laid_out(rows, shuffle).write.option(_ATTEMPT_ID, _new_attempt_id())
         with default_settings(self.spark, PARTITION_SETTINGS):
             writer.parquet(self.folder.path, mode="append", partitionBy=partition)
 
@@ -64,15 +65,21 @@ class FolderTable:
         """The rows whose keys must not be added again, of all days or of some."""
         return self.read() if days is None else self.read_days(days)
 
-    def add_missing(self, rows: DataFrame, days: Iterable[str] | None = None) -> None:
+    def add_missing(self, rows: DataFrame, days: Iterable[str] | None = None, shuffle: bool = True) -> None:
         """Append the rows whose keys the table lacks, so that a second run adds nothing twice.
 
-        If earlier copies of the rows can only lie in certain `days`, only those are looked at.
+        If earlier copies of the rows can only lie in certain `days`, only those are looked at. Keys alone are compared,
+        so that the rows which the table holds already can be dropped where they are read.
         """
         stored = self.taken(days).select(*self.keys)
-        if not stored.isEmpty():
-            rows = skew_safe_join(rows, KeyFilter(rows, self.keys)(stored).distinct(), self.keys, "left_anti")
-        self.append(rows)
+        if stored.isEmpty():
+            self.append(rows, shuffle)
+            return
+        offered, held = rows.select(*self.keys).distinct(), KeyFilter(rows, self.keys)(stored).distinct()
+        with staged(offered.join(held, self.keys, "left_anti")) as missing:
+            likely = rows.limit(0) if missing.isEmpty() else KeyFilter(missing, self.keys)(rows)
+            is_missing = [likely[key].eqNullSafe(missing[key]) for key in self.keys]
+            self.append(likely.join(missing, is_missing, "left_semi"), shuffle)
 
     def append_batch(self, rows: DataFrame, batch_id: int, days: Iterable[str] | None = None) -> None:
         """Append a stream's batch of new keys exactly once.
@@ -96,12 +103,13 @@ class FolderTable:
     def _stored_schema(self) -> str:
         return f"{self.schema}, {self.by_day.name} string" if self.by_day else self.schema
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, shuffle: bool = True) -> DataFrame:
         rows = rows.select(*conformed(self.schema, rows.columns))
         if not self.by_day:
             return rows
+        rows = rows.withColumn(self.by_day.name, day_label(self.by_day.time))
         # Rebalancing gives a small day one file and splits a large day over as many tasks as it needs.
-        return rows.withColumn(self.by_day.name, day_label(self.by_day.time)).hint("rebalance", self.by_day.name)
+        return rows.hint("rebalance", self.by_day.name) if shuffle else rows
 
 
 class CatalogTable(FolderTable):
@@ -141,12 +149,12 @@ class CatalogTable(FolderTable):
     def read_days(self, days: Iterable[str]) -> DataFrame:
         return self.read().where(F.col(self.by_day.name).isin(list(days))).drop(self.by_day.name)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, shuffle: bool = True) -> None:
         self._follow_rewrites()
         self.spark.catalog.refreshTable(self.name)
         target = f"{self.name} WITH ('{_ATTEMPT_ID}' = '{_new_attempt_id()}')"
-        with default_settings(self.spark, PARTITION_SETTINGS):
-            self.spark.sql(f"INSERT INTO {target} SELECT * FROM {{rows}}", rows=self._laid_out(rows))
+        with default_settings(self.spark, PARTITION_SETTINGS if shuffle else UNSHUFFLED_WRITE_SETTINGS):
+            self.spark.sql(f"INSERT INTO {target} SELECT * FROM {{rows}}", rows=self._laid_out(rows, shuffle))
 
     def rewrite(self, rows: DataFrame, days: Sequence[str] = ()) -> None:
         """Replace the table by `rows`; if it is partitioned, only `days` and the days of `rows`."""

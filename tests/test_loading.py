@@ -21,6 +21,7 @@ from sectorpulse.loading.ledger import account_for_customer_files, account_for_o
 from sectorpulse.loading.orders import archive_orders, compact_orders, stored_days
 from sectorpulse.loading.repairs import Repairs
 from sectorpulse.loading.summary import IndustryDaily
+from sectorpulse.operators.dedup import once_in_place
 from sectorpulse.plans import loading
 from sectorpulse.sources.broker import Topic
 from sectorpulse.sources.landing import read_csv_files, read_history_lines
@@ -30,7 +31,8 @@ from sectorpulse.storage.files import Folder
 from sectorpulse.storage.tables import CatalogTable
 from sectorpulse.streaming.ingest import LiveOrders
 from tests.awkward_data import NOW, awkward_tables
-from tests.support import Stop, assert_matches_sql, order_text, rows_of, stop, write_snapshot
+from tests.bulk_data import bulk_tables
+from tests.support import Stop, assert_matches_sql, order_text, rows_of, settings, shuffled_bytes, stop, write_snapshot
 
 RERUN = [
     "set_up_tables",
@@ -199,6 +201,20 @@ def test_archiving_changes_no_order_and_no_ranking(spark, awkward, orders, wareh
     assert_matches_sql(ranking, "top_3_industries", awkward)
 
 
+def test_loading_archiving_and_replaying_shuffle_the_orders_about_once(spark, tmp_path):
+    folder, start = write_snapshot(tmp_path, **bulk_tables()), shuffled_bytes(spark)
+    Snapshot(spark, folder)["live_orders"].repartition("order_id").write.format("noop").mode("append").save()
+    before = shuffled_bytes(spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(loading.archive_old_orders(spark, folder), "archive_old_orders", folder)
+    assert shuffled_bytes(spark) - before < 1.5 * (before - start)
+
+
+@pytest.mark.parametrize("max_keys", [0, 1000])
+def test_replays_are_dropped_however_many_orders_have_them(orders, max_keys):
+    assert sorted(whole(once_in_place(orders, max_keys))) == sorted(set(whole(orders))) != sorted(whole(orders))
+
+
 def test_repairs_in_time_slices_and_through_a_stop_equal_one_replay(spark, awkward, warehouse, monkeypatch):
     tables, repairs = Snapshot(spark, awkward), Repairs(warehouse)
     LiveOrders(warehouse).catch_up(tables.stream("order_messages"))
