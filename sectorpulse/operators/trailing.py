@@ -3,11 +3,13 @@
 import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sectorpulse.functions.times import DAY, HOUR, MICROSECOND, period_no
+from sectorpulse.operators.joins import broadcast_if_few
 from sectorpulse.operators.partitioning import shuffle_width
+from sectorpulse.storage.scratch import materialize
 
 
 def with_overlap(rows: DataFrame, time: str, reach: timedelta, slice_length: timedelta) -> DataFrame:
@@ -27,19 +29,44 @@ def with_overlap(rows: DataFrame, time: str, reach: timedelta, slice_length: tim
 
 
 def trailing_totals(
-    rows: DataFrame, value: str, *, key: str, time: str, length: timedelta, count: str | None = None
+    rows: DataFrame, value: str, *, key: str, time: str, length: timedelta, count: str | None = None, short: int = 0
 ) -> DataFrame:
     """Per key and time: the `greatest` value then, and `trailing_count` and `trailing_sum` in [time - length, time).
 
-    That range is the end of one slice, a run of whole slices, and the start of the time's own. The three parts are
-    added; nothing is subtracted, so a huge value leaves no rounding error once it has expired. The column `count`,
-    if given, says how many rows each row stands for.
+    Nothing is subtracted, so a huge value leaves no rounding error once it has expired. The column `count`,
+    if given, says how many rows each row stands for. A key with at most `short` rows is not sliced: its rows are
+    shuffled once, and each range is summed anew, which is quadratic in `short`.
     """
+    parts = [F.sum(count or F.lit(1)).alias("_count"), F.sum(value).alias("_sum"), F.max(value).alias("greatest")]
+    if not short:
+        return _sliced_totals(rows, parts, key, time, length)
+    sizes = rows.groupBy(F.col(key).alias("_long_key")).count()
+    long_keys = broadcast_if_few(materialize(sizes.where(F.col("count") > short).select("_long_key")))
+    is_long = F.col(key).eqNullSafe(F.col("_long_key"))
+    whole, sliced = (rows.join(long_keys, is_long, how) for how in ("left_anti", "left_semi"))
+    return _whole_totals(whole, parts, key, time, length).union(_sliced_totals(sliced, parts, key, time, length))
+
+
+def _whole_totals(rows: DataFrame, parts: list[Column], key: str, time: str, length: timedelta) -> DataFrame:
+    before = Window.partitionBy(key).orderBy("_tick").rangeBetween(-(length // MICROSECOND), -1)
+    totals = [F.zeroifnull(F.sum(f"_{part}").over(before)).alias(f"trailing_{part}") for part in ("count", "sum")]
+    return (
+        rows.dropna(subset=time)
+        .repartition(key)
+        .groupBy(key, time)
+        .agg(*parts)
+        .withColumn("_tick", period_no(time, MICROSECOND))
+        .select(key, time, "greatest", *totals)
+    )
+
+
+def _sliced_totals(rows: DataFrame, parts: list[Column], key: str, time: str, length: timedelta) -> DataFrame:
+    """A range is the end of one slice, a run of whole slices, and the start of the time's own. The three are added."""
     slice_length = _slice_length(rows.sparkSession, length)
     slices = length // slice_length
     instants = (
         rows.groupBy(key, time)
-        .agg(F.sum(count or F.lit(1)).alias("_count"), F.sum(value).alias("_sum"), F.max(value).alias("greatest"))
+        .agg(*parts)
         .withColumns({"_slice": period_no(time, slice_length), "_tick": period_no(time, MICROSECOND)})
     )
     expiring = instants.select(

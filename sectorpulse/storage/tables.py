@@ -2,7 +2,7 @@
 
 import secrets
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import cached_property
 from itertools import takewhile
 from typing import NamedTuple, Self
@@ -19,6 +19,8 @@ from sectorpulse.storage.files import Folder
 from sectorpulse.storage.scratch import staged
 from sectorpulse.storage.versions import Versions
 
+MIN_FILE_ROWS = 1000
+
 _TAKEN_OVER = "_TAKEN_OVER"
 _ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 _FOLLOWED = "sectorpulse.followed_rewrite"
@@ -81,17 +83,21 @@ class FolderTable:
             is_missing = [likely[key].eqNullSafe(missing[key]) for key in self.keys]
             self.append(likely.join(missing, is_missing, "left_semi"), shuffle)
 
-    def append_batch(self, rows: DataFrame, batch_id: int, days: Iterable[str] | None = None) -> None:
+    def append_batch(self, rows: DataFrame, batch_id: int, days: Collection[str] | None = None) -> None:
         """Append a stream's batch of new keys exactly once.
 
         Only the first batch after a start or a failure can be a repetition, so only that one is looked up.
+        A batch with enough rows for several files in each of its `days` is not shuffled by day.
         """
+        files_per_day = rows.count() // (MIN_FILE_ROWS * len(days)) if days else 0
+        shuffle = files_per_day < 2
+        rows = rows if shuffle else rows.coalesce(files_per_day)
         is_new = batch_id == self._next_batch_id
         self._next_batch_id = None
         if is_new:
-            self.append(rows)
+            self.append(rows, shuffle)
         else:
-            self.add_missing(rows, days)
+            self.add_missing(rows, days, shuffle)
         self._next_batch_id = batch_id + 1
 
     def take_over(self, rows: DataFrame) -> None:

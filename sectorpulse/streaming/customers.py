@@ -13,11 +13,11 @@ from sectorpulse.functions.orders import is_measurable
 from sectorpulse.functions.text import trimmed
 from sectorpulse.functions.times import DAY, day_label, floor_to, shifted_days, span_label, spans_touching
 from sectorpulse.loading.customers import industry_history
-from sectorpulse.operators.joins import skew_safe_join
+from sectorpulse.operators.joins import KeyFilter, skew_safe_join
 from sectorpulse.operators.spans import merge_spans
 from sectorpulse.operators.trailing import trailing_totals
 from sectorpulse.storage.partitioned import PartitionedTable
-from sectorpulse.storage.scratch import scratch_scope, staged
+from sectorpulse.storage.scratch import materialize, scratch_scope
 from sectorpulse.storage.tables import ByDay, FolderTable
 from sectorpulse.streaming.job import PublishedJob, StreamJob, new_orders
 
@@ -80,7 +80,10 @@ class CustomerSessions(PublishedJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         usable = stream.dropna(subset=["customer_id", "ordered_at"])
-        return new_orders(usable, ["customer_id", "ordered_at", "amount"], self.remember).select(
+        return self.pick(new_orders(usable, ["customer_id", "ordered_at", "amount"], self.remember))
+
+    def pick(self, orders: DataFrame) -> DataFrame:
+        return orders.dropna(subset=["customer_id", "ordered_at"]).select(
             "customer_id",
             F.col("ordered_at").alias("session_start"),
             F.col("ordered_at").alias("session_end"),
@@ -116,6 +119,7 @@ class AmountAlerts(PublishedJob):
     lookback_days = 30
     min_history = 5
     factor = 5
+    short_history = 500
 
     @cached_property
     def journal(self) -> FolderTable:
@@ -134,8 +138,11 @@ class AmountAlerts(PublishedJob):
         return PartitionedTable(self.folder / "alerts", schema, day_label("enqueued_at"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        usable = stream.where(F.col("customer_id").isNotNull() & is_finite("amount"))
-        return new_orders(usable, ["customer_id", "enqueued_at", "amount"], self.remember)
+        return new_orders(self.pick(stream), ["customer_id", "enqueued_at", "amount"], self.remember)
+
+    def pick(self, orders: DataFrame) -> DataFrame:
+        usable = orders.where(F.col("customer_id").isNotNull() & is_finite("amount"))
+        return usable.select("order_id", "customer_id", "enqueued_at", "amount")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         own_days = self.take_stock(batch, day_label("enqueued_at"))
@@ -150,8 +157,10 @@ class AmountAlerts(PublishedJob):
 
         measured = shifted_days(own_days, range(self.lookback_days + 1)).intersection(self.daily_sums.labels())
         _, other_alerts = _split_by_customers(self.table.read(measured, before=batch_id), batch)
-        with staged(self._history(batch, measured)) as history, staged(self._suspects(history, measured)) as instants:
-            suspects = skew_safe_join(self.journal.read_days(measured), instants, ["customer_id", "enqueued_at"])
+        with scratch_scope():
+            instants = materialize(self._suspects(materialize(self._history(batch, measured)), measured))
+            keys = ["customer_id", "enqueued_at"]
+            suspects = skew_safe_join(KeyFilter(instants, keys)(self.journal.read_days(measured)), instants, keys)
             alerts = suspects.where(F.col("amount") > self.factor * F.col("history_avg"))
             self.table.replace(other_alerts.unionByName(alerts), batch_id, measured)
 
@@ -163,9 +172,8 @@ class AmountAlerts(PublishedJob):
 
     def _suspects(self, history: DataFrame, days: set[str]) -> DataFrame:
         """The times in `days` at which a customer sent an order that is too large, with the figures of its history."""
-        totals = trailing_totals(
-            history, "amount", key="customer_id", time="enqueued_at", length=self.lookback_days * DAY, count="orders"
-        )
+        series = {"key": "customer_id", "time": "enqueued_at", "length": self.lookback_days * DAY}
+        totals = trailing_totals(history, "amount", **series, count="orders", short=self.short_history)
         size, mean = F.col("trailing_count"), F.try_divide("trailing_sum", "trailing_count")
         return (
             totals.where(day_label("enqueued_at").isin(days))

@@ -2,8 +2,10 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -129,6 +131,10 @@ class PublishedJob(BatchwiseJob):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch's effect, like `apply`."""
 
+    def pick(self, orders: DataFrame) -> DataFrame:
+        """Turn `orders` that are already free of repeats into what `prepare` would have made of them."""
+        return orders
+
     def result_sql(self) -> str:
         return self.table.as_sql()
 
@@ -141,6 +147,8 @@ class PublishedJob(BatchwiseJob):
         self.publish()
 
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        if self.warehouse.checkpoints.is_marked(_shared_marker(self)):
+            raise ValueError(f"{self.name} shares its stream with other live tables here. Resume them together.")
         self.publish()
         return super().start(stream, every)
 
@@ -149,6 +157,47 @@ class PublishedJob(BatchwiseJob):
             return self.warehouse.spark.sql(self.result_sql())
 
 
+class SharedOrders(BatchwiseJob):
+    """One stream for several `jobs`, so that each order is read, shuffled, remembered and staged once for all.
+
+    The jobs work a batch in side by side. If one fails, the batch comes again for all. They have no checkpoints of
+    their own, so none of them can be resumed alone.
+    """
+
+    name = "shared_orders"
+
+    def __init__(self, warehouse: Warehouse, jobs: Sequence[PublishedJob]):
+        spans = [job.remember for job in jobs]
+        super().__init__(warehouse, remember=None if None in spans else max(spans))
+        self.jobs = jobs
+
+    def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        for job in self.jobs:
+            self.warehouse.checkpoints.mark(_shared_marker(job))
+            job.publish()
+        return super().start(stream, every)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return new_orders(stream, ["customer_id", "ordered_at", "amount", "enqueued_at"], self.remember)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with ThreadPoolExecutor(len(self.jobs)) as pool:
+            # The threads inherit the stream's job group, so that stopping the stream cancels their work too.
+            runs = [
+                pool.submit(inheritable_thread_target(self.warehouse.spark)(job.apply), job.pick(batch), batch_id)
+                for job in self.jobs
+            ]
+        for run in runs:
+            run.result()
+
+    def read(self) -> DataFrame:
+        raise TypeError("A shared stream has no result table. Read those of its jobs.")
+
+
+def _shared_marker(job: StreamJob) -> str:
+    return f"{job.name}_is_shared"
+
+
 def triggered(writer: DataStreamWriter, every: timedelta | None) -> DataStreamWriter:
     if every is None:
         return writer.trigger(availableNow=True)

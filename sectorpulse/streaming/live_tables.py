@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sectorpulse.storage.warehouse import Warehouse
 from sectorpulse.streaming.customers import AmountAlerts, CustomerSessions, IndustryHistory
 from sectorpulse.streaming.industries import IndustryHourly, IndustryRanking
+from sectorpulse.streaming.job import SharedOrders
 
 # For each table, the column that dates its rows and the one that is added up to compare two copies of it.
 CONTROLS = {
@@ -26,7 +27,8 @@ CONTROLS = {
 class LiveTables:
     """Keeps industry_ranking, industry_hourly, customer_sessions, amount_alerts and industry_history in `curated`.
 
-    Each table has a stream and a checkpoint of its own, so a slow one holds up no other.
+    The tables that follow the orders share one stream and checkpoint. One that has a checkpoint of its own already,
+    because it was first run alone, goes on from that in a stream of its own.
     """
 
     def __init__(self, warehouse: Warehouse, customers: Callable[[], DataFrame] | None = None):
@@ -43,9 +45,13 @@ class LiveTables:
         self, orders: DataFrame, raw_customers: DataFrame, every: timedelta | None = None
     ) -> Iterator[list[StreamingQuery]]:
         """Start or resume all streams, and stop them at the end of the block."""
+        sharing = [job for job in self.jobs if not isinstance(job, IndustryHistory) and not job.checkpoint.names()]
+        streams = [job for job in self.jobs if job not in sharing]
+        if sharing:
+            streams.append(SharedOrders(self.warehouse, sharing))
         with ExitStack() as stack:
             queries = []
-            for job in self.jobs:
+            for job in streams:
                 queries.append(job.start(raw_customers if isinstance(job, IndustryHistory) else orders, every))
                 stack.callback(queries[-1].stop)
             yield queries

@@ -114,6 +114,15 @@ def test_trailing_totals_keep_no_trace_of_an_expired_huge_value(spark, chance):
     assert_same_rows(rows_of(found.drop("greatest")), expected)
 
 
+@pytest.mark.parametrize("short", [70, 1000])
+def test_short_series_get_the_same_trailing_totals_unsliced(spark, chance, short):
+    rows = [("b", at(0), 1e200), ("b", None, 1.0)]
+    rows += [(chance.choice([*"aaab", None]), at(15 * chance.randrange(60)), chance.random()) for _ in range(200)]
+    frame = spark.createDataFrame(rows, "key string, time timestamp_ntz, x double")
+    series = {"key": "key", "time": "time", "length": timedelta(hours=3)}
+    assert_same_rows(*(rows_of(trailing_totals(frame, "x", **series, short=limit)) for limit in (short, 0)))
+
+
 def test_spans_merge_through_a_long_one(spark):
     minutes = [(0, 200), (10, 20), (100, 110), (230, 230), (261, 270), (262, 263)]
     schema = "key int, first timestamp_ntz, last timestamp_ntz, n int"

@@ -27,6 +27,7 @@ from sectorpulse.streaming.live_tables import LiveTables
 from sectorpulse.streaming.orders import DistinctOrders, EnrichedOrders, WaitingOrders, orders_and_records
 from sectorpulse.streaming.topic import FeedSilences, TopicLog, TopicThroughput
 from tests.awkward_data import awkward_tables
+from tests.bulk_data import bulk_tables
 from tests.support import (
     Stop,
     assert_matches_sql,
@@ -35,6 +36,7 @@ from tests.support import (
     recorded_executions,
     rows_of,
     rows_scanned,
+    shuffled_bytes,
     stop,
     write_table,
 )
@@ -322,6 +324,40 @@ def test_sql_reads_the_live_tables_while_they_run_and_in_a_later_session(spark,
     assert rows_of(later.control_totals()) == rows_of(live.control_totals())
 
 
+def test_the_live_tables_remember_each_order_once_for_all(feed, warehouse, glass_customer, monkeypatch):
+    feed.add("raw_customers", [])
+    orders, records = feed.add_orders(("o", 2.0, 0, 0), ("o", 2.0, 0, 0)), feed.tables.stream("raw_customers")
+    live = LiveTables(warehouse, customers=lambda: glass_customer)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        patch.setattr(AmountAlerts, "update", stop)
+        live.run(orders, records)
+    live.run(orders, records)
+    assert rows_of(CustomerSessions(warehouse).read()) == [("c", NOON, NOON, 1, 2.0)]
+    assert len(list(Path(warehouse.checkpoints.path).glob("*/state"))) == 1
+    with pytest.raises(ValueError, match="Resume them together"):
+        CustomerSessions(warehouse).start(orders)
+
+
+def test_a_live_table_that_began_alone_resumes_among_the_others(feed, warehouse, glass_customer):
+    feed.add("raw_customers", [])
+    for number in range(2):
+        CustomerSessions(warehouse).catch_up(feed.add_orders((f"o{number}", 2.0, 0, 0)))
+    orders = feed.add_orders(("o1", 2.0, 0, 0), ("o2", 2.0, 0, 0))
+    LiveTables(warehouse, customers=lambda: glass_customer).run(orders, feed.tables.stream("raw_customers"))
+    assert rows_of(CustomerSessions(warehouse).read()) == [("c", NOON, NOON, 3, 6.0)]
+    assert rows_of(IndustryHourly(warehouse).hours.read(), "order_count", "total_amount") == [(3, 6.0)]
+
+
+def test_a_large_batch_is_journalled_once_and_without_a_shuffle(spark, feed, warehouse):
+    feed.add("live_orders", bulk_tables(order_count=4000, days=2)["live_orders"][:4000])
+    batch, days = feed.tables["live_orders"], {"2024-03-01", "2024-03-02"}
+    journal, before = AmountAlerts(warehouse).journal, shuffled_bytes(spark)
+    journal.append_batch(batch, 0, days)
+    assert shuffled_bytes(spark) - before < 1000
+    journal.append_batch(batch, 0, days)
+    assert rows_of(journal.read_days(days), "order_id") == rows_of(batch, "order_id")
+
+
 def test_live_figures_can_be_fed_from_messages(feed, warehouse):
     payloads = [order_text("o", NOON.isoformat(), 5).encode()] * 2 + [b"{cut"]
     feed.add("order_messages", [(0, offset_no, NOON, payload) for offset_no, payload in enumerate(payloads)])
