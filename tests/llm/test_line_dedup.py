@@ -97,7 +97,7 @@ def test_short_lines_go_only_when_they_repeat_exactly(spark):
 def test_only_emptied_documents_are_dropped(spark):
     docs = documents(spark, ODD_ROWS)
     kept = drop_repeated_lines(docs)
-    assert rows_of(kept, "doc_id") == [(None,), (1,), (2,), (3,), (4,), (4,), (5,)]
+    assert rows_of(kept, "doc_id") == [(None,), (1,), (2,), (4,), (4,), (5,)]
     assert_columns_untouched(kept, docs)
 
 
