@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from sectorpulse.operators.joins import broadcast_if_few, member_matches
 from sectorpulse.operators.numbering import numbered
 from sectorpulse.operators.partitioning import scatter, shuffle_width
+from sectorpulse.session import SMALL_SPLIT_SETTINGS, default_settings
 from sectorpulse.storage.scratch import materialize
 
 # Tasks get this module's code with their function, so executors need not have the library installed.
@@ -77,13 +78,14 @@ def _distinct_sets(holdings: DataFrame, threshold: float, min_size: int) -> tupl
     """
     by_rarity = holdings.groupBy("item").count().orderBy("count", "item")
     codes = broadcast_if_few(numbered(by_rarity.select("item"), "code"))
-    pieces = materialize(
-        holdings.select("owner", "item")
-        .join(codes, "item")
-        .groupBy("owner", F.floor(F.col("code") / _ITEMS_PER_PIECE))
-        .agg(F.collect_set("code").alias("codes"))
-        .select("owner", "codes")
-    )
+    with default_settings(holdings.sparkSession, SMALL_SPLIT_SETTINGS):
+        pieces = materialize(
+            holdings.select("owner", "item")
+            .join(codes, "item")
+            .groupBy("owner", F.floor(F.col("code") / _ITEMS_PER_PIECE))
+            .agg(F.collect_set("code").alias("codes"))
+            .select("owner", "codes")
+        )
     held = pieces.where(~F.col("owner").isin(_alone_in_size(pieces, threshold)))
     owned = _owned_sets(held.select("owner", F.explode("codes").alias("code")).join(codes, "code"), min_size)
     return owned, materialize(owned.groupBy("set_id", "items", "hashes").agg(F.count("*").alias("owners")))

@@ -7,9 +7,10 @@ from pyspark.sql import SparkSession
 
 from sectorpulse.operators import ordered
 from sectorpulse.session import REPEATED_PLAN_SETTINGS
+from sectorpulse.storage.scratch import materialize
 from sectorpulse.storage.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
-from tests.support import write_snapshot
+from tests.support import settings, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -63,6 +64,28 @@ def tiny_slices(monkeypatch):
     monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 5)
 
 
+@pytest.fixture
+def watch_splits(spark, tmp_path, monkeypatch):
+    """Stores rows in six files that weigh 16 MB each, and notes how many splits they make in each step of a module.
+
+    A step is a call of `materialize`, and is named by its last column.
+    """
+
+    def watch(module, rows):
+        folder, splits = str(tmp_path / "six files"), {}
+        rows.repartition(6).write.parquet(folder)
+
+        def noted(step):
+            splits[step.columns[-1]] = spark.read.parquet(folder).rdd.getNumPartitions()
+            return materialize(step)
+
+        monkeypatch.setattr(module, "materialize", noted)
+        return spark.read.parquet(folder), splits
+
+    with settings(spark, {"spark.sql.files.openCostInBytes": "16m", "spark.sql.files.minPartitionNum": "1"}):
+        yield watch
+
+
 @pytest.fixture
 def open_warehouse(spark, tmp_path):
     """Opens the same folders under new database names each time, as a restart with an empty catalog would."""

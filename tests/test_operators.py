@@ -275,6 +275,14 @@ def test_crowded_buckets_add_nothing_to_the_shuffle(spark, chance):
     assert cost(crowd=2) < 1.2 * cost(crowd=len(sets))
 
 
+def test_sets_are_gathered_from_small_splits(spark, watch_splits):
+    rows = spark.createDataFrame([(owner, item) for owner in (1, 2) for item in range(30)], "owner int, item int")
+    holdings, splits = watch_splits(set_similarity, rows.coalesce(1))
+    assert rows_of(similar_sets(holdings, threshold=0.6)) == [(1, 2, 30, 1.0)]
+    assert splits["codes"] == 6
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
 def test_tiles_pieces_and_small_loads_change_no_similar_set(spark, chance, monkeypatch):
     sets = [{*range(6), *chance.sample(range(6, 20), chance.randrange(2, 7))} for _ in range(60)]
     holdings = spark.createDataFrame([(n, x) for n, items in enumerate(sets) for x in items], "owner int, item int")
