@@ -12,6 +12,7 @@ from sectorpulse.functions.orders import line_count
 from sectorpulse.operators.joins import broadcast_if_few, skew_safe_join
 from sectorpulse.operators.numbering import numbered
 from sectorpulse.operators.partitioning import shuffle_width
+from sectorpulse.session import SMALL_SPLIT_SETTINGS, default_settings
 from sectorpulse.storage.scratch import materialize
 
 ASPECTS = ("mix", "volume", "price")
@@ -90,7 +91,7 @@ def _items(orders: DataFrame, customers: DataFrame, numbers: DataFrame) -> DataF
         .select("customer_id", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile_no"), "industries")
     )
     of_product = Window.partitionBy(*_TILE, "product_no")
-    return materialize(
+    items = (
         orders.select("order_id", "customer_id", "order_lines")
         .join(busy, "customer_id", "left")
         .withColumns({"tile_no": F.pmod(F.hash("order_id"), tiles), "is_spread": is_anonymous | (tiles > 1)})
@@ -109,6 +110,8 @@ def _items(orders: DataFrame, customers: DataFrame, numbers: DataFrame) -> DataF
         )
         .sortWithinPartitions(*_TILE, "order_id")
     )
+    with default_settings(orders.sparkSession, SMALL_SPLIT_SETTINGS):
+        return materialize(items)
 
 
 def _product_norms(items: DataFrame, item_count: int, listed: DataFrame) -> DataFrame:

@@ -199,6 +199,14 @@ def test_scoring_shuffles_no_more_than_one_copy_of_the_orders(spark, tmp_path):
     assert shuffled_bytes(spark) - before < before - start
 
 
+def test_lines_are_shuffled_from_small_splits(spark, awkward, watch_splits):
+    tables = Snapshot(spark, awkward)
+    orders, splits = watch_splits(unusual, tables["live_orders"])
+    score_orders(orders, tables["customer_master"], tables["product_catalog"])
+    assert splits["is_first"] == 6
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
 def test_dealing_busy_customers_over_tiles_changes_no_score(spark, awkward, monkeypatch):
     whole = rows_of(models.score_unusual_orders(spark, awkward))
     monkeypatch.setattr(unusual, "LINES_PER_TILE", 5)
