@@ -60,7 +60,7 @@ def score_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -
     other_items = F.zeroifnull(F.col("items_bought") - F.col("size"))
     usual_volume = _blended("volume_mean", volume_mean)
     volume_distance = F.greatest(F.col("greatest_volume") - usual_volume, usual_volume - F.col("least_volume"))
-    measured = skew_safe_join(per_order, _customer_norms(items), ["customer_id"], "left").select(
+    measured = skew_safe_join(per_order, broadcast_if_few(_customer_norms(items)), ["customer_id"], "left").select(
         "order_id",
         "customer_id",
         (F.log(other_items + PRIOR_ITEMS) - F.col("log_familiarity")).alias("mix"),
