@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sectorpulse.functions.columns import ColumnOrName
 from sectorpulse.operators.joins import MAX_BROADCAST_KEYS
+from sectorpulse.operators.runs import gather
 from sectorpulse.storage.scratch import materialize
 
 
@@ -19,21 +20,28 @@ def once(orders: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return orders.select("order_id", *columns).distinct() if columns else orders.dropDuplicates(["order_id"])
 
 
-def once_in_place(orders: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def once_in_place(orders: DataFrame, max_keys: int = MAX_BROADCAST_KEYS, by: Column | None = None) -> DataFrame:
     """Each order once and whole, like `once`, but only those whose id's hash repeats are shuffled.
 
     `orders` should be cheap to read several times. If more than `max_keys` of them repeat, all are shuffled.
+    Orders read from Parquet can also be gathered `by` a label, to be written by it without a further shuffle.
     """
+    single, copies = _single_and_copies(orders, max_keys)
+    return single.unionByName(once(copies)) if by is None else gather(single, by, once(copies))
+
+
+def _single_and_copies(orders: DataFrame, max_keys: int) -> tuple[DataFrame, DataFrame]:
+    """The rows known to be alone with their id, and the rest."""
     id_hash = F.xxhash64("order_id")
     repeated = materialize(orders.groupBy(id_hash.alias("_repeated")).count().where(F.col("count") > 1).drop("count"))
     count = repeated.count()
     if count == 0:
-        return orders
+        return orders, orders.limit(0)
     if count > max_keys:
-        return once(orders)
+        return orders.limit(0), orders
     is_repeated = id_hash == F.col("_repeated")
     single, copies = (orders.join(F.broadcast(repeated), is_repeated, how) for how in ("left_anti", "left_semi"))
-    return single.unionByName(once(copies))
+    return single, copies
 
 
 def lines_once(orders: DataFrame, fields: Sequence[str], *columns: ColumnOrName) -> DataFrame:

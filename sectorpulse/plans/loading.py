@@ -9,7 +9,7 @@ from sectorpulse.analytics.periods import latest_arrival
 from sectorpulse.flow import run_flow
 from sectorpulse.functions.numbers import finite, parse_decimal
 from sectorpulse.functions.orders import line_count, order_summary
-from sectorpulse.functions.times import DAY, moment
+from sectorpulse.functions.times import DAY, day_label, moment
 from sectorpulse.loading import customers, export, landing, ledger, orders, products, recovery, setup
 from sectorpulse.loading.repairs import Repairs
 from sectorpulse.loading.summary import IndustryDaily
@@ -110,7 +110,7 @@ def product_price_history(spark: SparkSession, folder: str, warehouse: Warehouse
 def backfill_orders_from_history(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Add the history files' orders to the curated table, and list its orders with their origin."""
     tables, warehouse = Snapshot(spark, folder), warehouse or Warehouse.temporary(spark)
-    warehouse.orders.take_over(once_in_place(tables["live_orders"]))
+    warehouse.orders.take_over(once_in_place(tables["live_orders"], by=day_label("ordered_at")), shuffle=False)
     orders.backfill_orders(warehouse, tables["order_file_lines"])
     return warehouse.orders.read().select(
         "order_id",
@@ -146,10 +146,10 @@ def archive_old_orders(
 
     All orders are then offered again, as a replay would, so that the list also shows that none comes back.
     """
-    given, warehouse = once_in_place(Snapshot(spark, folder)["live_orders"]), warehouse or Warehouse.temporary(spark)
-    warehouse.orders.take_over(given)
+    given, warehouse = Snapshot(spark, folder)["live_orders"], warehouse or Warehouse.temporary(spark)
+    warehouse.orders.take_over(once_in_place(given, by=day_label("ordered_at")), shuffle=False)
     orders.archive_orders(warehouse, as_of)
-    warehouse.orders.add_missing(given)
+    warehouse.orders.add_missing(once_in_place(given))
     return orders.stored_orders(warehouse).select(
         "order_id",
         "stored_in",

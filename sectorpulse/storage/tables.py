@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sectorpulse.functions.columns import conformed, no_rows
 from sectorpulse.functions.times import day_label
 from sectorpulse.operators.joins import KeyFilter
-from sectorpulse.session import PARTITION_SETTINGS, UNSHUFFLED_WRITE_SETTINGS, default_settings
+from sectorpulse.session import PARTITION_SETTINGS, SMALL_SPLIT_SETTINGS, UNSHUFFLED_WRITE_SETTINGS, default_settings
 from sectorpulse.storage.files import Folder
 from sectorpulse.storage.scratch import staged
 from sectorpulse.storage.versions import Versions
@@ -60,7 +60,7 @@ class FolderTable:
         """Add `rows`. Without the `shuffle` by day, each task writes a file for every day that it holds."""
         partition = self.by_day.name if self.by_day else None
         writer = self._laid_out(rows, shuffle).write.option(_ATTEMPT_ID, _new_attempt_id())
-        with default_settings(self.spark, PARTITION_SETTINGS):
+        with default_settings(self.spark, PARTITION_SETTINGS | self._split_settings()):
             writer.parquet(self.folder.path, mode="append", partitionBy=partition)
 
     def taken(self, days: Iterable[str] | None = None) -> DataFrame:
@@ -100,15 +100,22 @@ class FolderTable:
             self.add_missing(rows, days, shuffle)
         self._next_batch_id = batch_id + 1
 
-    def take_over(self, rows: DataFrame) -> None:
-        """Load the table's initial rows as they are. Once that has succeeded, it is never done again."""
+    def take_over(self, rows: DataFrame, shuffle: bool = True) -> None:
+        """Load the table's initial rows as they are. Once that has succeeded, it is never done again.
+
+        Rows that are gathered by day need no `shuffle`, unless a join with the table's earlier rows parts them again.
+        """
         if not self.folder.is_marked(_TAKEN_OVER):
-            self.add_missing(rows)
+            self.add_missing(rows, shuffle=shuffle or not self.taken().isEmpty())
             self.folder.mark(_TAKEN_OVER)
 
     def _stored_schema(self) -> str:
         return f"{self.schema}, {self.by_day.name} string" if self.by_day else self.schema
 
+    def _split_settings(self) -> dict[str, str]:
+        """Rows that are sorted by day, for a shuffle or for their files, are read in small splits to avoid spills."""
+        return SMALL_SPLIT_SETTINGS if self.by_day else {}
+
     def _laid_out(self, rows: DataFrame, shuffle: bool = True) -> DataFrame:
         rows = rows.select(*conformed(self.schema, rows.columns))
         if not self.by_day:
@@ -159,14 +166,15 @@ class CatalogTable(FolderTable):
         self._follow_rewrites()
         self.spark.catalog.refreshTable(self.name)
         target = f"{self.name} WITH ('{_ATTEMPT_ID}' = '{_new_attempt_id()}')"
-        with default_settings(self.spark, PARTITION_SETTINGS if shuffle else UNSHUFFLED_WRITE_SETTINGS):
+        settings = PARTITION_SETTINGS if shuffle else UNSHUFFLED_WRITE_SETTINGS
+        with default_settings(self.spark, settings | self._split_settings()):
             self.spark.sql(f"INSERT INTO {target} SELECT * FROM {{rows}}", rows=self._laid_out(rows, shuffle))
 
     def rewrite(self, rows: DataFrame, days: Sequence[str] = ()) -> None:
         """Replace the table by `rows`; if it is partitioned, only `days` and the days of `rows`."""
         partition = self.by_day.name if self.by_day else None
         with self._rewrites.writing(self._rewrites.next_number()) as folder:
-            with default_settings(self.spark, PARTITION_SETTINGS):
+            with default_settings(self.spark, PARTITION_SETTINGS | self._split_settings()):
                 self._laid_out(rows).write.parquet(folder.path, mode="append", partitionBy=partition)
             for emptied in {f"{partition}={day}" for day in days}.difference(folder.names()):
                 (folder / emptied).make()

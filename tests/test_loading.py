@@ -7,6 +7,7 @@ import bz2
 import gzip
 import json
 import math
+import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sectorpulse import flow, schemas
 from sectorpulse.analytics.change import top_industries
+from sectorpulse.functions.times import day_label
 from sectorpulse.loading.customers import load_new_customers
 from sectorpulse.loading.export import Outbox, SendError, export_orders, read_export
 from sectorpulse.loading.ledger import account_for_customer_files, account_for_order_history
@@ -32,7 +34,17 @@ from sectorpulse.storage.tables import CatalogTable
 from sectorpulse.streaming.ingest import LiveOrders
 from tests.awkward_data import NOW, awkward_tables
 from tests.bulk_data import bulk_tables
-from tests.support import Stop, assert_matches_sql, order_text, rows_of, settings, shuffled_bytes, stop, write_snapshot
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    order_text,
+    rows_of,
+    settings,
+    shuffled_bytes,
+    stop,
+    write_snapshot,
+    write_table,
+)
 
 RERUN = [
     "set_up_tables",
@@ -210,6 +222,29 @@ def test_loading_archiving_and_replaying_shuffle_the_orders_about_once(spark, tm
     assert shuffled_bytes(spark) - before < 1.5 * (before - start)
 
 
+@pytest.mark.parametrize("name", ["archive_old_orders", "backfill_orders_from_history"])
+def test_orders_stored_with_their_day_are_loaded_without_a_shuffle(spark, tmp_path, name):
+    rows = bulk_tables(days=3)["live_orders"] + [("new", "c", [], 1.0, NOW, NOW)]
+    folder, start = write_snapshot(tmp_path, live_orders=rows), shuffled_bytes(spark)
+    Snapshot(spark, folder)["live_orders"].repartition("order_id").write.format("noop").mode("append").save()
+    before = shuffled_bytes(spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(getattr(loading, name)(spark, folder), name, folder)
+    assert shuffled_bytes(spark) - before < 0.5 * (before - start)
+
+
+@pytest.mark.parametrize("days, max_keys, most_files", [(2, 1000, 2), (2, 0, 1), (12, 1000, 1)])
+def test_orders_in_any_sequence_are_stored_once_in_few_files(spark, tmp_path, warehouse, days, max_keys, most_files):
+    rows = bulk_tables(days=days)["live_orders"] + [("undated", None, None, None, None, NOW)]
+    random.Random(1).shuffle(rows)
+    for number, part in enumerate([rows[:5000], rows[5000:5400], rows[5400:5800], rows[5800:]]):
+        write_table(tmp_path / "live_orders.parquet" / f"{number}.parquet", "live_orders", part)
+    given = Snapshot(spark, tmp_path)["live_orders"]
+    warehouse.orders.take_over(once_in_place(given, max_keys, by=day_label("ordered_at")), shuffle=False)
+    assert sorted(whole(warehouse.orders.read())) == sorted(set(whole(given)))
+    assert stored_days(warehouse).agg(F.max("file_count")).first()[0] == most_files
+
+
 @pytest.mark.parametrize("max_keys", [0, 1000])
 def test_replays_are_dropped_however_many_orders_have_them(orders, max_keys):
     assert sorted(whole(once_in_place(orders, max_keys))) == sorted(set(whole(orders))) != sorted(whole(orders))

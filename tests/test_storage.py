@@ -10,7 +10,7 @@ from sectorpulse.storage.files import Folder
 from sectorpulse.storage.partitioned import PartitionedTable
 from sectorpulse.storage.scratch import materialize, scratch_scope, staged
 from sectorpulse.storage.warehouse import Warehouse
-from tests.support import Stop, rows_of, stop
+from tests.support import Stop, rows_of, settings, stop
 
 PAIR = "key string, value bigint"
 MONDAY, TUESDAY = datetime(2024, 5, 6), datetime(2024, 5, 7)
@@ -119,6 +119,17 @@ def test_the_finished_tasks_of_a_killed_append_are_not_published_by_the_next(spa
     assert table.read().count() == 1
 
 
+@pytest.mark.parametrize("write", ["append", "rewrite"])
+def test_rows_to_store_by_day_are_read_in_small_splits(spark, warehouse, tmp_path, write):
+    folder = str(tmp_path / "six files")
+    spark.range(6, numPartitions=6).write.parquet(folder)
+    rows = spark.read.parquet(folder).select(F.col("id").alias("order_id"), F.spark_partition_id().alias("amount"))
+    with settings(spark, {"spark.sql.files.openCostInBytes": "16m", "spark.sql.files.minPartitionNum": "1"}):
+        getattr(warehouse.orders, write)(rows)
+    assert rows_of(warehouse.orders.read(), "amount") == [(split,) for split in range(6)]
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
 def test_an_upsert_can_move_the_only_order_of_a_day(spark, open_warehouse):
     for day in (MONDAY, TUESDAY):
         open_warehouse().orders.upsert(spark.createDataFrame([("o", "c", [], 1.0, day, day)], schemas.LIVE_ORDER))
