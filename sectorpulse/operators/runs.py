@@ -1,13 +1,18 @@
 """Bringing rows together by a label without shuffling those that their files hold together already."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorpulse.operators.joins import MAX_BROADCAST_KEYS
+from sectorpulse.session import MAX_OPEN_FILES, SMALL_SPLIT_SETTINGS, default_settings
 from sectorpulse.storage.scratch import materialize
 
 BLOCK_ROWS = 16_000
 MIN_RUN_ROWS = 1000
+# A row group that would need more scans than this is left to Spark's sorting on disk.
+MAX_SCANS = 16
 
 
 def gather(
@@ -17,15 +22,51 @@ def gather(
 
     `stored` is a Parquet scan, filtered or not. Where a block of a file has many rows of one label, that run stays in
     the task that reads it. All other rows are rebalanced, so the order of the files decides only the cost.
+
+    A split cannot cut a row group. One that is too large to sort in memory is read by several scans, each for a share.
     """
     # Unlike the task that reads it, a row's place in its file is the same in every scan.
     block = F.floor(F.col("_metadata.row_index") / BLOCK_ROWS)
     placed = stored.withColumn("_run", F.xxhash64("_metadata.file_path", block, label))
-    runs = materialize(placed.groupBy("_run").count().where(F.col("count") >= MIN_RUN_ROWS).drop("count"))
-    staying, moving = stored.limit(0), stored
-    if 0 < runs.count() <= max_runs:
-        staying = placed.join(F.broadcast(runs), "_run", "left_semi").drop("_run")
-        moving = placed.join(F.broadcast(runs), "_run", "left_anti").drop("_run")
-    if others is not None:
-        moving = moving.unionByName(others)
-    return staying.unionByName(moving.withColumn("_label", label).hint("rebalance", "_label").drop("_label"))
+    runs, is_long = _measured_runs(placed, label), F.col("_rows") >= MIN_RUN_ROWS
+    long_runs, staying = runs.where(is_long), []
+    if 0 < long_runs.count() <= max_runs:
+        staying = [placed.join(F.broadcast(share), "_run", "left_semi").drop("_run") for share in _shares(long_runs)]
+        placed, runs = placed.join(F.broadcast(long_runs), "_run", "left_anti"), runs.where(~is_long)
+    scans = _scan_count(runs, F.sum("_load"))
+    moving = [placed.where(F.pmod("_run", scans) == scan).drop("_run") for scan in range(scans)]
+    moved = reduce(DataFrame.unionByName, moving if others is None else [*moving, others])
+    rebalanced = moved.withColumn("_label", label).hint("rebalance", "_label").drop("_label")
+    return reduce(DataFrame.unionByName, [*staying, rebalanced])
+
+
+def _measured_runs(placed: DataFrame, label: Column) -> DataFrame:
+    """Each run with its label, split, rows and load: its bytes as a part of what one task should sort."""
+    runs = placed.groupBy("_run").agg(
+        F.min(F.xxhash64(label)).alias("_label"),
+        F.min(F.xxhash64("_metadata.file_path")).alias("_file"),
+        F.min(F.xxhash64("_metadata.file_path", "_metadata.file_block_start")).alias("_split"),
+        F.max("_metadata.file_size").alias("_file_bytes"),
+        F.max("_metadata.file_block_length").alias("_split_bytes"),
+        F.max("_metadata.row_index").alias("_last_row"),
+        F.count("*").alias("_rows"),
+    )
+    row_bytes = F.col("_file_bytes") / (F.max("_last_row").over(Window.partitionBy("_file")) + 1)
+    # A row group belongs to the split that has its middle, so twice a split's length is still an ordinary task.
+    load = F.col("_rows") * row_bytes / (2 * F.col("_split_bytes"))
+    with default_settings(placed.sparkSession, SMALL_SPLIT_SETTINGS):
+        return materialize(runs.select("_run", "_label", "_split", "_rows", load.alias("_load")))
+
+
+def _shares(runs: DataFrame) -> list[DataFrame]:
+    """`runs` dealt by label, so that a task has few enough labels to need no sorting, or else few rows to sort."""
+    numbered = runs.withColumn("_label_no", F.dense_rank().over(Window.partitionBy("_split").orderBy("_label")))
+    # Spark starts to sort as soon as the last allowed file is open.
+    scans = _scan_count(numbered, F.least(F.max("_label_no") / (MAX_OPEN_FILES - 1), F.sum("_load")))
+    return [runs] if scans == 1 else [numbered.where(F.col("_label_no") % scans == scan) for scan in range(scans)]
+
+
+def _scan_count(runs: DataFrame, needed: Column) -> int:
+    """The most scans that are `needed` by the runs of any one split."""
+    most = runs.groupBy("_split").agg(F.ceil(needed).alias("_scans")).agg(F.max("_scans")).first()[0]
+    return min(most or 1, MAX_SCANS)

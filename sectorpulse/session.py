@@ -38,7 +38,8 @@ PARTITION_SETTINGS = {
 }
 
 # A task whose rows belong to few days keeps a file open for each, where it would otherwise sort and spill them.
-UNSHUFFLED_WRITE_SETTINGS = PARTITION_SETTINGS | {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+MAX_OPEN_FILES = 16
+UNSHUFFLED_WRITE_SETTINGS = PARTITION_SETTINGS | {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)}
 
 # Nested lines take about ten times their Parquet size once each is a row with its order's ids. A task that sorts such
 # rows for a shuffle would spill them if it read a split of the usual size.

@@ -12,6 +12,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from sectorpulse import flow, schemas
@@ -30,6 +31,7 @@ from sectorpulse.sources.landing import read_csv_files, read_history_lines
 from sectorpulse.sources.order_json import decode_orders
 from sectorpulse.sources.snapshot import Snapshot
 from sectorpulse.storage.files import Folder
+from sectorpulse.storage.scratch import materialize
 from sectorpulse.storage.tables import CatalogTable
 from sectorpulse.streaming.ingest import LiveOrders
 from tests.awkward_data import NOW, awkward_tables
@@ -245,6 +247,30 @@ def test_orders_in_any_sequence_are_stored_once_in_few_files(spark, tmp_path, wa
     assert stored_days(warehouse).agg(F.max("file_count")).first()[0] == most_files
 
 
+@pytest.mark.parametrize("days, tasks", [(15, 1), (16, 2), (40, 3)])
+def test_no_task_gets_more_days_of_a_large_row_group_than_it_writes_unsorted(spark, tmp_path, warehouse, days, tasks):
+    rows = [(str(n), "c", [], 1.0, NOW + timedelta(days=n // 2000), NOW) for n in range(2000 * days)]
+    given = Snapshot(spark, write_snapshot(tmp_path, live_orders=rows))["live_orders"]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        gathered = once_in_place(given, by=day_label("ordered_at"))
+        warehouse.orders.take_over(gathered.withColumn("partition_id", F.spark_partition_id()), shuffle=False)
+    per_task = warehouse.orders.read().groupBy("partition_id").agg(F.count_distinct("order_day").alias("days"))
+    assert [task.days < 16 for task in per_task.collect()] == [True] * tasks
+    assert whole(warehouse.orders.read()) == whole(given)
+    assert {day.file_count for day in stored_days(warehouse).collect()} == {1}
+
+
+@pytest.mark.parametrize("together", [0, 2000])
+def test_scattered_orders_of_a_large_row_group_are_shuffled_by_several_tasks(spark, tmp_path, together):
+    rows = [(str(n), "c", [], 1.0, None if n < together else NOW + timedelta(days=n % 40), NOW) for n in range(30_000)]
+    given = Snapshot(spark, write_snapshot(tmp_path, live_orders=rows + rows[:100]))["live_orders"]
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        gathered = materialize(once_in_place(given.withColumn("task", task("amount")), by=day_label("ordered_at")))
+    assert gathered.groupBy("task").count().agg(F.max("count")).first()[0] < len(rows) / 2
+    assert sorted(whole(gathered)) == sorted(set(whole(given)))
+
+
 @pytest.mark.parametrize("max_keys", [0, 1000])
 def test_replays_are_dropped_however_many_orders_have_them(orders, max_keys):
     assert sorted(whole(once_in_place(orders, max_keys))) == sorted(set(whole(orders))) != sorted(whole(orders))
